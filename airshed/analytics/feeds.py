@@ -37,8 +37,8 @@ def feed_health(responses: Mapping[str, DataFrame]) -> DataFrame:
 def revision_audit(hours: DataFrame) -> DataFrame:
     """Per city, how often and how far the last fetched temperature of an hour differs from the first.
 
-    `hours` are cleaned weather hours. Only an hour's two extreme versions are kept, so copies of a
-    payload change nothing and need no shuffle of their own.
+    `hours` are cleaned weather hours. Only an hour's first and last version are kept, in every task,
+    so an hour may have been fetched any number of times.
     """
     version = F.struct("fetched_at", "payload_id", "position", "temperature")
     first, last = F.min(version), F.max(version)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airshed.functions.times import day_of
 from airshed.models.marts import CITY_DAY, DAILY_WEATHER_MEASURES
 from airshed.operators.regression import fit_least_squares
-from airshed.runtime import checkpoint
+from airshed.scratch import materialize
 
 FEATURES = ("log_previous", "log_usual", *(f"{measure}_change" for measure in DAILY_WEATHER_MEASURES))
 _USUAL_DAYS = 28
@@ -50,7 +50,7 @@ def next_day_forecast(combined_daily: DataFrame, first_scored_day: date) -> Data
 
     Without anything to learn from, the prediction is the previous day's value.
     """
-    examples = checkpoint(forecast_examples(combined_daily))
+    examples = materialize(forecast_examples(combined_daily))
     scored = day_of("date") >= F.lit(first_scored_day)
     training = examples.where(~scored).withColumn("log_actual", F.log1p("actual_pm25"))
     model = fit_least_squares(training, FEATURES, "log_actual").rounded(8)

@@ -31,19 +31,16 @@ class StagingModel:
         """The view's name in the warehouse."""
         return f"staging.{self.name}"
 
-    def apply(self, raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-        """The model's rows. `loaded_at` is UTC unless it has a zone, and defaults to the time of reading."""
-        return raw.where(self.condition).selectExpr(*self.columns, _loaded_at(loaded_at))
-
-    def view_query(self, table: str, loaded_at: datetime | None = None) -> str:
-        """The model as a query over the catalog table `table`."""
-        return f"SELECT {', '.join(self.columns)}, {_loaded_at(loaded_at)} FROM {table} WHERE {self.condition}"
+    def expressions(self, loaded_at: datetime | None = None) -> list[str]:
+        """The columns, then `loaded_at`, which is UTC unless it has a zone and defaults to the time of reading."""
+        if loaded_at is None:
+            return [*self.columns, "current_timestamp() AS loaded_at"]
+        instant = loaded_at.replace(tzinfo=loaded_at.tzinfo or UTC)
+        return [*self.columns, f"TIMESTAMP_LTZ '{instant.isoformat()}' AS loaded_at"]
 
-
-def _loaded_at(time: datetime | None) -> str:
-    if time is None:
-        return "current_timestamp() AS loaded_at"
-    return f"TIMESTAMP_LTZ '{time.replace(tzinfo=time.tzinfo or UTC).isoformat()}' AS loaded_at"
+    def apply(self, raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+        """The model's rows for any DataFrame with the raw table's columns."""
+        return raw.where(self.condition).selectExpr(*self.expressions(loaded_at))
 
 
 STG_WEATHER = StagingModel(

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.runtime import checkpoint
+from airshed.scratch import materialize
 
 _CORESET_SIZE = 2_000
 _STARTS = 20
@@ -29,7 +29,7 @@ def assign_clusters(
     of the rows lie nearer to another cluster's mean than to their own. With `k` or more distinct
     points no cluster is empty.
     """
-    rows = checkpoint(df.dropna(subset=list(features)))
+    rows = materialize(df.dropna(subset=list(features)))
     scaled = _standardise(rows, features)
     points = rows.select(*(column.alias(f"x{index}") for index, column in enumerate(scaled)))
     coreset, weights = _coreset(points, seed)

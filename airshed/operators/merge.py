@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName
 from airshed.operators.joins import lookup_join, missing_from
-from airshed.runtime import checkpoint
+from airshed.scratch import Workspace
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -57,16 +57,18 @@ def upsert(
         .withColumns({name: current(name) for name in revised})
         .select(*stored.columns)
     )
-    return kept.unionByName(missing_from(incoming, stored, key).select(*stored.columns))
+    # A full outer join would be shorter, but can be neither broadcast nor split where a key is hot.
+    matched = lookup_join(stored.select(*key), incoming.select(*key), key, "left_semi")
+    return kept.unionByName(missing_from(incoming, matched, key).select(*stored.columns))
 
 
-def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, name: str, workspace: Workspace) -> tuple[DataFrame, int]:
     """Add a column that numbers the rows from 1 without holes, and return their number too.
 
     Nothing is sorted or shuffled: each partition counts on from the sizes of those before it. The
-    rows are checkpointed first, so a lost executor cannot change which row has which number.
+    rows are kept in `workspace` first, so a lost executor cannot change which row has which number.
     """
-    marked = checkpoint(df.withColumn(name, F.monotonically_increasing_id()))
+    marked = workspace.keep(df.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(marked.groupBy(partition).count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))

@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Inputs count as linearly dependent when their correlations leave less than this share of variance.
-_RANK_TOLERANCE = 1e-13
+# The rounding noise in a correlation between inputs that are centred on 0. Inputs count as linearly
+# dependent when no more than noise tells them apart.
+_NOISE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -53,9 +54,10 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], target: str) -> Line
         covariance[i, j] = covariance[j, i] = moment
     # On correlations, the test for dependent inputs does not depend on their units.
     spread = np.sqrt(np.diag(covariance)[:-1])
-    spread[spread == 0] = 1.0
+    spread[spread == 0] = np.inf
+    noise = _NOISE * (1 + np.max(np.abs(means[:-1]) / spread))
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)
-    solution, _, rank, _ = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=_RANK_TOLERANCE)
+    solution, _, rank, _ = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=noise)
     weights = solution / spread
     intercept = float(means[-1] - weights @ means[:-1])
     unique = count > len(inputs) and int(rank) == len(inputs)

@@ -17,7 +17,7 @@ from airshed.functions.geo import cartesian, chord_km, great_circle_distance, is
 from airshed.operators.components import connected_components
 from airshed.operators.joins import lookup_join
 from airshed.operators.union import union_all
-from airshed.runtime import checkpoint
+from airshed.scratch import materialize
 
 # A cell with more points than this is divided instead of being compared point by point.
 CELL_CAPACITY = 32
@@ -62,12 +62,12 @@ def chain_clusters(points: DataFrame, link_km: float) -> DataFrame:
     size = (chord_km(link_km) - _SLACK_KM) / math.sqrt(3)
     valid = is_valid_position("latitude", "longitude")
     located = points.where(valid).select(_point().alias("point")).withColumn("cell", _cell(F.col("point"), size))
-    cells = checkpoint(_summarise(located, "cell"))
+    cells = materialize(_summarise(located, "cell"))
 
     graph = _links_between(cells, _distinct_points(points), size, link_km)
     nodes = cells.select("cell", F.col("first.id").alias("node"), "points")
     labelled = nodes.join(connected_components(graph), "node", "left")
-    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     clusters = labelled.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("points").alias("cluster_size")
     )
@@ -87,7 +87,7 @@ def _links_between(cells: DataFrame, points: DataFrame, size: float, link_km: fl
     theirs = cells.select(F.struct("*").alias("b"), _cell(F.col("first"), block).alias("block"))
     a, b = F.col("a"), F.col("b")
     within_reach = _gap(a["low"], a["high"], b["low"], b["high"]) <= reach
-    pairs = checkpoint(ours.join(theirs, "block").where((a["first"]["id"] < b["first"]["id"]) & within_reach))
+    pairs = materialize(ours.join(theirs, "block").where((a["first"]["id"] < b["first"]["id"]) & within_reach))
 
     # Most pairs are settled by their first points. In the others each point searches the other cell.
     edge = F.struct(a["first"]["id"].alias("src"), b["first"]["id"].alias("dst")).alias("edge")
@@ -115,8 +115,8 @@ def _search_cells(probes: DataFrame, targets: DataFrame, size: float, max_km: fl
         candidates.append(lookup_join(probes, sparse.withColumnRenamed("point", "target"), ["cell"], "inner"))
         if crowded is None:
             break
-        probes = checkpoint(_descend(lookup_join(probes, crowded, ["cell"], "inner")))
-        targets = checkpoint(lookup_join(located, crowded, ["cell"], "left_semi").select("point"))
+        probes = materialize(_descend(lookup_join(probes, crowded, ["cell"], "inner")))
+        targets = materialize(lookup_join(located, crowded, ["cell"], "left_semi").select("point"))
         size /= _DIVISIONS
 
     return (
@@ -137,7 +137,7 @@ def _crowded_cells(located: DataFrame, size: float) -> DataFrame | None:
     cells = parts.groupBy("cell").agg(
         F.sum("points").alias("points"), F.collect_list(F.struct("part", "first", "low", "high")).alias("parts")
     )
-    crowded = checkpoint(cells.where(F.col("points") > CELL_CAPACITY).drop("points"))
+    crowded = materialize(cells.where(F.col("points") > CELL_CAPACITY).drop("points"))
     return None if crowded.isEmpty() else crowded
 
 

@@ -19,14 +19,15 @@ def insert_missing(
     warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], dated_by: str, days: Collection[date]
 ) -> None:
     """Append those `rows`, all falling on `days`, whose key the table does not hold yet."""
-    warehouse.prepare(name, rows.schema.toDDL(), dated_by)
-    warehouse.append(name, missing_from(rows, warehouse.read(name, days), key), dated_by)
+    if warehouse.resume(name):
+        rows = missing_from(rows, warehouse.read(name, days), key)
+    warehouse.append(name, rows, dated_by)
 
 
 def replace_matching(
     warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], dated_by: str, days: Collection[date]
 ) -> None:
     """Put `rows`, all falling on `days`, in place of the stored rows with their keys, or add them."""
-    warehouse.prepare(name, rows.schema.toDDL(), dated_by)
-    others = missing_from(warehouse.read(name, days), rows, key)
-    warehouse.replace_days(name, others.unionByName(rows), dated_by, days)
+    if warehouse.resume(name):
+        rows = rows.unionByName(missing_from(warehouse.read(name, days), rows, key))
+    warehouse.replace_days(name, rows, dated_by, days)

@@ -5,15 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.columns import as_literal
 from airshed.functions.numbers import is_finite, parse_number
 from airshed.functions.text import tidy_name
-from airshed.functions.times import utc_now
 from airshed.models.raw import AIR_QUALITY, WEATHER_HOURLY
 from airshed.operators.joins import missing_from
 from airshed.operators.merge import latest_per_key, number_rows
 from airshed.plans.increments import days_in
-from airshed.plans.loading import Load, load, prepare_raw_table
+from airshed.plans.loading import Load, as_new_rows, load, prepare_raw_table
+from airshed.scratch import Workspace
 from airshed.sources import aqi_feed, weather_feed
 from airshed.sources.warehouse import Warehouse
 
@@ -56,10 +55,9 @@ def backfill_weather(warehouse: Warehouse, archive: DataFrame, run_time: datetim
 
     stored = warehouse.read(table.relation, days_in(archive, "timestamp"))
     gaps = missing_from(candidates, stored.withColumn("city", tidy_name("city")), table.key)
-    gaps, count = number_rows(gaps, "id")
-    if count:
-        new_id = F.col("id") + warehouse.reserve_ids(table.relation, count)
-        rows = gaps.withColumns({"id": new_id, "created_at": as_literal(run_time or utc_now())})
+    with Workspace(warehouse.spark) as workspace:
+        gaps, count = number_rows(gaps, "id", workspace)
+        rows = as_new_rows(warehouse, table, gaps, count, run_time)
         warehouse.append(table.relation, rows.to(stored.schema), dated_by="timestamp")
     return count
 

@@ -26,8 +26,7 @@ def publish_staging(
 ) -> None:
     """Define the staging views. They store nothing and follow the raw tables as these change."""
     for model in models:
-        query = model.view_query(warehouse.sql_name(model.source.relation), loaded_at)
-        warehouse.publish_view(model.relation, query)
+        warehouse.publish_view(model.relation, model.source.relation, model.expressions(loaded_at), model.condition)
 
 
 def build_marts(warehouse: Warehouse, days: Days = None) -> None:

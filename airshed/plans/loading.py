@@ -14,7 +14,8 @@ from airshed.functions.times import day_of, utc_now
 from airshed.models.raw import VERSION, VERSION_TYPES, RawTable
 from airshed.operators.merge import latest_per_key, number_rows, upsert
 from airshed.plans.increments import insert_missing
-from airshed.runtime import concurrently
+from airshed.runtime import concurrently, small_frame
+from airshed.scratch import Workspace
 from airshed.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,7 +32,8 @@ class Load:
 
 def prepare_raw_table(warehouse: Warehouse, table: RawTable) -> None:
     """Create a raw table with its declared schema unless it exists, and complete any stopped write."""
-    warehouse.prepare(table.relation, table.stored_schema, dated_by="timestamp")
+    if not warehouse.resume(table.relation):
+        warehouse.replace(table.relation, small_frame(warehouse.spark, [], table.stored_schema), "timestamp")
 
 
 def adopt(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> None:
@@ -57,29 +59,37 @@ def load(warehouse: Warehouse, table: RawTable, batch: DataFrame, run_time: date
     judged = table.judge(batch.select(*table.key, *table.values, *VERSION))
     # Rejects are told apart by version too: they lose only their copies and never outrank a good row.
     survivors = latest_per_key(judged, [*table.key, F.when(rejected, F.struct(*VERSION))], VERSION)
-    survivors, count = number_rows(survivors, "id")
-    summary = survivors.agg(
-        F.count_if(rejected).alias("rejected"),
-        F.collect_set(F.when(rejected, day_of("fetched_at"))).alias("reject_days"),
-        F.collect_set(F.when(~rejected, day_of("timestamp"))).alias("days"),
-    ).first()
-
-    def quarantine() -> None:
-        if summary.rejected:
-            rejects = survivors.where(rejected).drop("id")
-            key = [*table.key, *VERSION]
-            insert_missing(warehouse, table.quarantine, rejects, key, "fetched_at", summary.reject_days)
-
-    def merge() -> None:
-        if summary.days:
-            new_id = F.col("id") + warehouse.reserve_ids(table.relation, count)
-            created_at = as_literal(run_time or utc_now())
-            incoming = survivors.where(~rejected).withColumns({"id": new_id, "created_at": created_at})
-            stored = warehouse.read(table.relation, summary.days)
-            merged = upsert(stored, incoming, table.key, table.values, VERSION)
-            warehouse.replace_days(table.relation, merged, "timestamp", summary.days)
-
-    concurrently(warehouse.spark, quarantine, merge)
-    result = Load(count - summary.rejected, summary.rejected, sorted(summary.days))
-    logger.info("%s: %d keys loaded, %d rows rejected", table.relation, result.accepted, result.rejected)
-    return result
+    with Workspace(warehouse.spark) as workspace:
+        survivors, count = number_rows(survivors, "id", workspace)
+        rejects, reject_days, days = survivors.agg(
+            F.count_if(rejected),
+            F.collect_set(F.when(rejected, day_of("fetched_at"))),
+            F.collect_set(F.when(~rejected, day_of("timestamp"))),
+        ).first()
+        incoming = as_new_rows(warehouse, table, survivors, count, run_time).where(~rejected)
+        concurrently(
+            warehouse.spark,
+            lambda: _quarantine(warehouse, table, survivors.where(rejected).drop("id"), reject_days),
+            lambda: _merge(warehouse, table, incoming, days),
+        )
+    logger.info("%s: %d keys loaded, %d rows rejected", table.relation, count - rejects, rejects)
+    return Load(count - rejects, rejects, sorted(days))
+
+
+def as_new_rows(
+    warehouse: Warehouse, table: RawTable, numbered: DataFrame, count: int, run_time: datetime | None
+) -> DataFrame:
+    """Give rows whose `id` runs from 1 to `count` ids that the table has never used, and their `created_at`."""
+    new_id = F.col("id") + warehouse.reserve_ids(table.relation, count)
+    return numbered.withColumns({"id": new_id, "created_at": as_literal(run_time or utc_now())})
+
+
+def _quarantine(warehouse: Warehouse, table: RawTable, rejects: DataFrame, fetch_days: Sequence[date]) -> None:
+    if fetch_days:
+        insert_missing(warehouse, table.quarantine, rejects, [*table.key, *VERSION], "fetched_at", fetch_days)
+
+
+def _merge(warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Sequence[date]) -> None:
+    if days:
+        merged = upsert(warehouse.read(table.relation, days), incoming, table.key, table.values, VERSION)
+        warehouse.replace_days(table.relation, merged, "timestamp", days)

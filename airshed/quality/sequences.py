@@ -37,10 +37,10 @@ class SequentialValues(Rule):
 
     def _off_step(self, previous: Column) -> Column:
         if self.period is None:
-            expected = previous["value"] + self.step
+            expected = F.try_add(previous["value"], F.lit(self.step))
         else:
             expected = F.timestamp_add(self.period, F.lit(self.step), previous["value"])
-        return F.col(self.column) != expected
+        return previous.isNotNull() & ~F.col(self.column).eqNullSafe(expected)
 
 
 @dataclass(frozen=True)

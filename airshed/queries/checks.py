@@ -33,7 +33,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.Unique("record_id").violations(read_table(spark, data_dir, "aqi_records"))
 
 
-CHECK_UNIQUE_SQL = "SELECT record_id AS unique_field, count(*) AS n_records FROM aqi_records GROUP BY 1 HAVING n_records > 1"
+CHECK_UNIQUE_SQL = """
+SELECT record_id AS unique_field, count(*) AS n_records FROM aqi_records GROUP BY 1 HAVING n_records > 1
+"""
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:

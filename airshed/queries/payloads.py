@@ -47,8 +47,7 @@ FROM (SELECT DISTINCT *, {_JSON_BODY} AS body FROM aqi_payloads)
 
 def weather_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the parallel arrays of weather responses into one row per hour, before any cleaning."""
-    payloads = read_table(spark, data_dir, "weather_payloads")
-    return weather_feed.unnest_hours(payloads.dropDuplicates(["payload_id"]))
+    return weather_feed.unnest_hours(read_table(spark, data_dir, "weather_payloads"))
 
 
 WEATHER_UNNEST_SQL = f"""
@@ -88,7 +87,7 @@ FROM (SELECT *, replace(time, 'T', ' ') || if(length(time) = 16, ':00', '') AS s
 
 def aqi_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten air-quality snapshots into one record per pollutant."""
-    return aqi_feed.unnest_records(read_table(spark, data_dir, "aqi_payloads")).drop("fetched_at").distinct()
+    return aqi_feed.unnest_records(read_table(spark, data_dir, "aqi_payloads")).drop("fetched_at")
 
 
 FETCHED_RECORDS_SQL = f"""

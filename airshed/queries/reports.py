@@ -12,7 +12,8 @@ from airshed.quality import Check, above, volumes
 from airshed.queries.common import CHECK_TIME, aqi_days, linked_warehouse, weather_days
 from airshed.queries.models import MODELS_SQL
 from airshed.queries.sql_fragments import POLLUTANT_LIST
-from airshed.runtime import checkpoint, concurrently
+from airshed.runtime import concurrently
+from airshed.scratch import materialize
 from airshed.sources.tables import read_table
 from airshed.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ _WITH_MODELS = "WITH " + ", ".join(f"{name} AS ({model})" for name, model in MOD
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 22 standard assertions on freshly built models, and report a verdict for each."""
     weather, aqi = concurrently(
-        spark, lambda: checkpoint(weather_days(spark, data_dir)), lambda: checkpoint(aqi_days(spark, data_dir))
+        spark, lambda: materialize(weather_days(spark, data_dir)), lambda: materialize(aqi_days(spark, data_dir))
     )
     models = {
         **{model.relation: model.apply(read_table(spark, data_dir, model.source.name)) for model in STAGING_MODELS},

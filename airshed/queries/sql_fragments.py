@@ -47,7 +47,8 @@ def host(url: str) -> str:
 
 def on_globe(table: str) -> str:
     """Whether a row has a valid position."""
-    return f"({table}.latitude BETWEEN -90 AND 90 AND {table}.longitude BETWEEN -180 AND 180)"
+    latitude, longitude = f"{table}.latitude", f"{table}.longitude"
+    return f"(abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND NOT isnan({latitude} + {longitude}))"
 
 
 def miles_between(a: str, b: str) -> str:

@@ -1,7 +1,5 @@
-"""Helpers for running jobs on a cluster whose executors may disappear at any time."""
+"""Two small conveniences for jobs that consist of several Spark actions."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -13,34 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
-
-    A local session without one gets a temporary folder. On a cluster that would be a different
-    folder on every machine, so there the missing setting is an error.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="airshed-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def unique_name(label: str) -> str:
-    """A name that no other run uses, valid as a folder name and as a SQL identifier."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` now and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few summary rows. Going through Arrow spares it a Python worker."""
     struct = StructType.fromDDL(schema)

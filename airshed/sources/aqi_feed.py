@@ -24,25 +24,20 @@ _BODY_SCHEMA = (
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload: its `outcome` and, if that is "ok", its time and station as sent."""
     usable = F.col("outcome") == "ok"
-    return (
-        _snapshots(payloads)
-        .select(
-            "payload_id",
-            "city",
-            "fetched_at",
-            "outcome",
-            F.when(usable, F.col("body.data.time.s")).alias("time_text"),
-            F.when(usable, F.col("body.data.city.name")).alias("station_name"),
-        )
-        .distinct()
+    return _snapshots(payloads).select(
+        "payload_id",
+        "city",
+        "fetched_at",
+        "outcome",
+        F.when(usable, F.col("body.data.time.s")).alias("time_text"),
+        F.when(usable, F.col("body.data.city.name")).alias("station_name"),
     )
 
 
 def unnest_records(payloads: DataFrame) -> DataFrame:
     """One flat record per usable payload and pollutant that has a number.
 
-    The city comes from the request's slug, and stands in for a missing station name. Nothing is
-    shuffled, so a payload that landed twice gives its records twice.
+    The city comes from the request's slug, and stands in for a missing station name.
     """
     city_name = F.upper(F.translate("city", "-", " "))
     readings = [

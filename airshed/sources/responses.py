@@ -15,23 +15,28 @@ _STRICT_JSON = {
 
 
 def parse_responses(responses: DataFrame, body_schema: str) -> DataFrame:
-    """Replace the text column `payload` by the parsed `body`, and add `fault`.
+    """One row per `payload_id`, with the text column `payload` replaced by the parsed `body`, and `fault`.
 
     `fault` is "http_error" without status 200, "malformed" unless the payload is one complete JSON
     object, and otherwise null. `body` is null whenever there is a fault. A field whose type differs
     from `body_schema` is null and leaves the other fields intact.
+
+    Copies are dropped first. That shuffle costs far less than parsing, and it spreads bodies that
+    compress into a few input splits over the whole cluster.
     """
+    responses = responses.dropDuplicates(["payload_id"])
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
-    # from_json stops at the end of the first value and ignores what follows. Inside an envelope,
-    # trailing text keeps the parser from reaching the closing flag.
-    envelope = F.concat(F.lit('{"documents":['), F.when(answered, F.col("payload")), F.lit('],"closed":true}'))
-    schema = f"documents array<struct<{body_schema}>>, closed boolean, suspect string"
+    # from_json stops at the end of the first value and ignores what follows. So the payload goes into
+    # an array before an end marker, which comes out second only if the payload is exactly one value.
+    opening, closing = '{"documents":[', ',{"_end_of_payload":true}]}'
+    envelope = F.concat(F.lit(opening), F.when(answered, F.col("payload")), F.lit(closing))
+    schema = f"documents array<struct<{body_schema}, _end_of_payload boolean>>, suspect string"
     # Filters cannot be pushed through a generator, so each payload is parsed once, not once per use.
     parsed = responses.select("*", F.inline_outer(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
 
     # from_json flags bad syntax and unexpected types alike; only flagged payloads get a second look.
     well_formed = F.col("suspect").isNull() | F.try_parse_json("payload").isNotNull()
-    complete = F.col("closed") & (F.array_size("documents") == 1) & well_formed
+    complete = (F.array_size("documents") == 2) & F.get("documents", 1)["_end_of_payload"] & well_formed
     fault = first_label([(~answered, "http_error"), (F.col("body").isNull(), "malformed")])
     return (
         parsed.withColumn("body", F.when(complete, F.get("documents", 0)))

@@ -9,8 +9,9 @@ changed nothing, and one that is killed while writing back is completed by the t
 A table must have only one writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from airshed.functions.columns import quote
 from airshed.functions.times import day_of
-from airshed.runtime import shared_folder, small_frame, unique_name
+from airshed.runtime import concurrently
+from airshed.scratch import shared_folder, unique_name
 from airshed.sources.files import StoragePath
 
 PARTITION = "partition_day"
@@ -43,7 +45,7 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""
         name = unique_name("warehouse")
-        return cls(spark, f"{shared_folder(spark)}/{name}", schema_prefix=f"{name}_")
+        return cls(spark, str(shared_folder(spark) / name), schema_prefix=f"{name}_")
 
     def sql_name(self, name: str) -> str:
         """How SQL in this session refers to the relation `name`."""
@@ -92,24 +94,29 @@ class Warehouse:
         """Give a name to Parquet files outside the warehouse. They are neither copied nor ever written."""
         self._register(name, StructType.fromDDL(schema), StoragePath(self.spark, path))
 
-    def publish_view(self, name: str, query: str) -> None:
-        """Define or redefine a view. It lasts as long as the session's catalog does."""
+    def publish_view(self, name: str, source: str, columns: Sequence[str], condition: str) -> None:
+        """Define a view of the relation `source` by SQL expressions. It lasts as long as the catalog does."""
+        self._require(source)
         self._open_layer(split_name(name)[0])
+        query = f"SELECT {', '.join(columns)} FROM {self.sql_name(source)} WHERE {condition}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
 
-    def prepare(self, name: str, schema: str, dated_by: str | None = None) -> None:
-        """Make a table ready for its writer: create it if missing, complete a stopped write if not."""
+    def resume(self, name: str) -> bool:
+        """Complete any stopped write to a table, and tell whether the table exists.
+
+        A writer calls this before it reads the rows that it is going to revise.
+        """
         self._finish_pending(name)
-        if self.exists(name):
-            self._announce(name, self._stored_days(name))
-        else:
-            self.replace(name, small_frame(self.spark, [], schema), dated_by)
+        if not self.exists(name):
+            return False
+        self._announce(name, self._stored_days(name))
+        return True
 
     def append(self, name: str, rows: DataFrame, dated_by: str | None = None) -> None:
         """Add rows to a table, creating it if need be. No stored file is touched."""
-        self._require_own(name)
-        self._finish_pending(name)
-        self._write(name, _dated(rows, dated_by), mode="append")
+        rows = _dated(rows, dated_by)
+        self._prepare_update(name, rows)
+        self._write(name, rows, mode="append")
         self._announce(name, self._stored_days(name))
 
     def replace(self, name: str, rows: DataFrame, dated_by: str | None = None) -> None:
@@ -129,14 +136,14 @@ class Warehouse:
 
         The files of other days stay as they are. `rows` may be computed from the table itself.
         """
-        self._require_own(name)
-        self._finish_pending(name)
+        rows = _dated(rows, dated_by)
+        self._prepare_update(name, rows)
         labels = {day.isoformat() for day in days}
         at_stake = labels & self._stored_days(name)
         if at_stake:
-            self._overwrite(name, _dated(rows, dated_by), at_stake)
+            self._overwrite(name, rows, at_stake)
         else:
-            self._write(name, _dated(rows, dated_by), mode="append")
+            self._write(name, rows, mode="append")
             self._announce(name, labels & self._stored_days(name))
 
     def reserve_ids(self, name: str, count: int) -> int:
@@ -167,10 +174,7 @@ class Warehouse:
                 (pending / "_APPLIED").touch()
 
     def _write_back(self, name: str, rows: DataFrame, replaced_days: set[str]) -> None:
-        self._write(name, rows, mode="overwrite")
-        written = set()
-        if PARTITION in rows.columns:
-            written = {str(day or _NO_DAY) for (day,) in rows.select(PARTITION).distinct().collect()}
+        written, _ = concurrently(self.spark, lambda: _days_of(rows), lambda: self._write(name, rows, "overwrite"))
         for day in replaced_days - written:
             self._write_empty_day(name, rows, day)
         self._announce(name, written)
@@ -226,7 +230,7 @@ class Warehouse:
             return
         schema, location = quote(self.schema_prefix + layer), str(self.root / layer)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_sql_text(location)}")
-        actual = str(StoragePath(self.spark, self.spark.catalog.getDatabase(schema).locationUri))
+        actual = str(StoragePath(self.spark, unquote(self.spark.catalog.getDatabase(schema).locationUri)))
         if actual != location:
             raise ValueError(f"Schema {schema} belongs to {actual}; choose another schema prefix")
         self._open_layers.add(layer)
@@ -235,9 +239,15 @@ class Warehouse:
         if not self.exists(name):
             raise UnknownRelation(f"{name} is not in the warehouse {self.root}")
 
-    def _require_own(self, name: str) -> None:
-        if self.exists(name) and self._location(name) != str(self._folder(name)):
+    def _prepare_update(self, name: str, rows: DataFrame) -> None:
+        self._finish_pending(name)
+        if not self.exists(name):
+            return
+        if self._location(name) != str(self._folder(name)):
             raise ValueError(f"{name} is not stored in the warehouse, so it cannot be updated")
+        stored = self.spark.table(self.sql_name(name)).dtypes
+        if rows.dtypes != stored:
+            raise ValueError(f"{name} has the columns {stored}, not {rows.dtypes}; replace it whole to change them")
 
     def _location(self, name: str) -> str | None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)}").collect()
@@ -265,5 +275,11 @@ def _dated(rows: DataFrame, dated_by: str | None) -> DataFrame:
     return rows.withColumn(PARTITION, day_of(dated_by)) if dated_by else rows
 
 
+def _days_of(rows: DataFrame) -> set[str]:
+    if PARTITION not in rows.columns:
+        return set()
+    return {str(day or _NO_DAY) for (day,) in rows.select(PARTITION).distinct().collect()}
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -25,25 +25,20 @@ _BODY_SCHEMA = "hourly struct<" + ", ".join(f"{name} array<string>" for name in
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload: its `outcome`, its complete `hours`, and whether its arrays are `ragged`."""
     hours = F.least(*_array_lengths())
-    return (
-        parse_responses(payloads, _BODY_SCHEMA)
-        .select(
-            "payload_id",
-            "city",
-            "fetched_at",
-            F.coalesce("fault", F.when(hours == 0, "no_hours").otherwise("ok")).alias("outcome"),
-            hours.alias("hours"),
-            ((hours > 0) & (hours < F.greatest(*_array_lengths()))).alias("ragged"),
-        )
-        .distinct()
+    return parse_responses(payloads, _BODY_SCHEMA).select(
+        "payload_id",
+        "city",
+        "fetched_at",
+        F.coalesce("fault", F.when(hours == 0, "no_hours").otherwise("ok")).alias("outcome"),
+        hours.alias("hours"),
+        ((hours > 0) & (hours < F.greatest(*_array_lengths()))).alias("ragged"),
     )
 
 
 def unnest_hours(payloads: DataFrame) -> DataFrame:
     """One row per payload and array `position`, up to the shortest array, with the `time` as text.
 
-    A measure that is no finite number is null. Nothing is shuffled, so a payload that landed twice
-    gives its hours twice.
+    A measure that is no finite number is null. Unusable payloads give no rows.
     """
     zipped = F.arrays_zip(*(F.col(f"body.hourly.{name}").alias(name) for name in _ARRAYS))
     complete_hours = F.slice(zipped, 1, F.least(*_array_lengths()))

@@ -12,7 +12,8 @@ from airshed.plans.increments import days_in, replace_matching
 from airshed.plans.ingest import ingest_aqi_records, ingest_weather_rows
 from airshed.plans.layers import build_combined_daily, build_daily_aqi, build_daily_weather
 from airshed.plans.loading import Load
-from airshed.runtime import checkpoint, concurrently
+from airshed.runtime import concurrently
+from airshed.scratch import Workspace
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.runner import start_job
 
@@ -27,9 +28,10 @@ def start_daily_aqi(warehouse: Warehouse, readings: DataFrame, every: str | None
     figures = daily_aqi(STG_AIR_QUALITY.apply(readings))
 
     def publish(batch: DataFrame) -> None:
-        changed = checkpoint(batch)
-        key = [*CITY_DAY, "pollutant_type"]
-        replace_matching(warehouse, DAILY_AQI, changed, key, "date", days_in(changed, "date"))
+        with Workspace(warehouse.spark) as workspace:
+            changed = workspace.keep(batch)
+            key = [*CITY_DAY, "pollutant_type"]
+            replace_matching(warehouse, DAILY_AQI, changed, key, "date", days_in(changed, "date"))
 
     return start_job(warehouse, "daily_aqi", figures, publish, "update", every)
 

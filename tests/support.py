@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airshed.runtime import small_frame
+from airshed.scratch import unique_name
 from airshed.sources.tables import SCHEMAS
+from airshed.sources.warehouse import Warehouse
 
 
 def at(text: str) -> datetime:
@@ -18,8 +20,9 @@ def at(text: str) -> datetime:
 
 
 def frame(spark, schema: str, *rows) -> DataFrame:
-    """A DataFrame of the given rows; a bare value is a row of one column."""
-    return small_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], SCHEMAS.get(schema, schema))
+    """The given rows under a DDL schema or that of an input table. A bare value is a row of one column."""
+    tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return small_frame(spark, tuples, SCHEMAS.get(schema, schema))
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
@@ -47,6 +50,11 @@ def data_files(folder) -> set[Path]:
     return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a new process without a metastore sees it: with nothing in the catalog."""
+    return Warehouse(warehouse.spark, str(warehouse.root), unique_name("reopened") + "_")
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in `data_dir`."""
     with duckdb.connect() as connection:

@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.columns import all_of
+from airshed.functions.numbers import varies
 from airshed.functions.text import tidy_name
 from airshed.functions.times import day_of
 from airshed.models.marts import DAILY_WEATHER_MEASURES
@@ -80,7 +82,9 @@ def weather_correlation(combined_daily: DataFrame) -> DataFrame:
     # In ANSI mode corr() raises on a constant side, so the coefficient is put together from its parts.
     spread = F.sqrt(F.regr_sxx(*both) * F.regr_syy(*both))
     coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.regr_sxy(*both), spread)))
-    defined = (F.regr_count(*both) >= _MIN_CORRELATED_DAYS) & (spread > 0)
+    paired = F.col("avg_pm25").isNotNull() & F.col("value").isNotNull()
+    both_vary = all_of(varies(F.when(paired, F.col(side))) for side in both)
+    defined = (F.regr_count(*both) >= _MIN_CORRELATED_DAYS) & both_vary
     return pairs.groupBy("city_name", "measure").agg(
         F.regr_count(*both).alias("days"), F.when(defined, coefficient).alias("correlation")
     )

@@ -49,6 +49,14 @@ def exact_mean(measure: ColumnOrName) -> Column:
     return rounded_mean(F.sum(measure), F.count(measure))
 
 
+def varies(number: ColumnOrName) -> Column:
+    """Aggregate: whether a column has two different values.
+
+    Its variance cannot tell: merged over several tasks, that of a constant is often not exactly 0.
+    """
+    return F.min(number) < F.max(number)
+
+
 def safe_add(terms: Sequence[ColumnOrName]) -> Column:
     """The sum of `terms`, counting null as 0."""
     return reduce(operator.add, _zero_filled(terms))

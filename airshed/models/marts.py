@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airshed.functions.numbers import exact_mean
 from airshed.functions.times import midnight
 from airshed.operators.reshape import pivot
+from airshed.sources.parquet import ByDay
 
 POLLUTANTS = ("PM25", "PM10", "O3", "NO2", "CO", "SO2")
 CITY_DAY = ["date", "city_name"]
@@ -22,6 +23,7 @@ DAILY_WEATHER = "marts.mart_daily_weather"
 DAILY_AQI = "marts.mart_daily_aqi"
 COMBINED_DAILY = "marts.mart_combined_daily"
 MARTS = (DAILY_WEATHER, DAILY_AQI, COMBINED_DAILY)
+MART_LAYOUT = ByDay("date")
 
 
 def daily_weather(stg_weather: DataFrame) -> DataFrame:

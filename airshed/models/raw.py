@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import first_label
+from airshed.sources.parquet import ByDay
 from airshed.sources.tables import SCHEMAS
 
 # Which fetch a stored row's values came from, most significant part first. Keeping this with the
@@ -14,6 +15,9 @@ from airshed.sources.tables import SCHEMAS
 VERSION_TYPES = {"fetched_at": "timestamp_ntz", "source_id": "bigint", "source_position": "int"}
 VERSION = tuple(VERSION_TYPES)
 
+RAW_LAYOUT = ByDay("timestamp", cluster_by=("city", "id"))
+QUARANTINE_LAYOUT = ByDay("fetched_at")
+
 
 @dataclass(frozen=True)
 class RawTable:

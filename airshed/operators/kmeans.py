@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.numbers import varies
 from airshed.scratch import materialize
 
 _CORESET_SIZE = 2_000
@@ -41,7 +42,8 @@ def assign_clusters(
 
 def _standardise(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     columns = [F.col(name).cast("double") for name in features]
-    means, spreads = rows.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))).first()
+    deviations = (F.when(varies(column), F.stddev_pop(column)) for column in columns)
+    means, spreads = rows.agg(F.array(*map(F.avg, columns)), F.array(*deviations)).first()
     return [
         (column - _stable(mean)) / _stable(spread) if spread else F.lit(0.0)
         for column, mean, spread in zip(columns, means, spreads)

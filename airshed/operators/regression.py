@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.numbers import varies
+
 # The rounding noise in a correlation between inputs that are centred on 0. Inputs count as linearly
 # dependent when no more than noise tells them apart.
 _NOISE = 1e-14
@@ -41,9 +43,10 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], target: str) -> Line
     names = [*inputs, target]
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     rows = df.select(*(F.col(name).cast("double") for name in names)).dropna()
-    count, means, moments = rows.agg(
+    count, means, varying, moments = rows.agg(
         F.count("*"),
         F.array(*map(F.avg, names)),
+        F.array(*map(varies, inputs)),
         F.array(*(F.covar_pop(names[i], names[j]) for i, j in pairs)),
     ).first()
     if count == 0:
@@ -53,8 +56,7 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], target: str) -> Line
     for (i, j), moment in zip(pairs, moments):
         covariance[i, j] = covariance[j, i] = moment
     # On correlations, the test for dependent inputs does not depend on their units.
-    spread = np.sqrt(np.diag(covariance)[:-1])
-    spread[spread == 0] = np.inf
+    spread = np.sqrt(np.where(varying, np.diag(covariance)[:-1], np.inf))
     noise = _NOISE * (1 + np.max(np.abs(means[:-1]) / spread))
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)
     solution, _, rank, _ = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=noise)

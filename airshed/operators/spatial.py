@@ -116,6 +116,8 @@ def _search_cells(probes: DataFrame, targets: DataFrame, size: float, max_km: fl
         if crowded is None:
             break
         probes = materialize(_descend(lookup_join(probes, crowded, ["cell"], "inner")))
+        if probes.isEmpty():
+            break
         targets = materialize(lookup_join(located, crowded, ["cell"], "left_semi").select("point"))
         size /= _DIVISIONS
 

@@ -1,4 +1,4 @@
-"""Repeatable changes to a few days of a dated table. Their cost does not grow with its history."""
+"""Repeatable changes to a few days of a table. Their cost does not grow with its history."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.times import day_of
 from airshed.operators.joins import missing_from
+from airshed.sources.parquet import ByDay
 from airshed.sources.warehouse import Warehouse
 
 
@@ -16,18 +17,18 @@ def days_in(rows: DataFrame, time_column: str) -> list[date]:
 
 
 def insert_missing(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], dated_by: str, days: Collection[date]
+    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], layout: ByDay, days: Collection[date]
 ) -> None:
     """Append those `rows`, all falling on `days`, whose key the table does not hold yet."""
     if warehouse.resume(name):
         rows = missing_from(rows, warehouse.read(name, days), key)
-    warehouse.append(name, rows, dated_by)
+    warehouse.append(name, rows, layout)
 
 
 def replace_matching(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], dated_by: str, days: Collection[date]
+    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], layout: ByDay, days: Collection[date]
 ) -> None:
     """Put `rows`, all falling on `days`, in place of the stored rows with their keys, or add them."""
     if warehouse.resume(name):
         rows = rows.unionByName(missing_from(warehouse.read(name, days), rows, key))
-    warehouse.replace_days(name, rows, dated_by, days)
+    warehouse.replace_days(name, rows, layout, days)

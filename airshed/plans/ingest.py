@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.numbers import is_finite, parse_number
 from airshed.functions.text import tidy_name
-from airshed.models.raw import AIR_QUALITY, WEATHER_HOURLY
+from airshed.models.raw import AIR_QUALITY, RAW_LAYOUT, WEATHER_HOURLY
 from airshed.operators.joins import missing_from
 from airshed.operators.merge import latest_per_key, number_rows
 from airshed.plans.increments import days_in
@@ -58,7 +58,7 @@ def backfill_weather(warehouse: Warehouse, archive: DataFrame, run_time: datetim
     with Workspace(warehouse.spark) as workspace:
         gaps, count = number_rows(gaps, "id", workspace)
         rows = as_new_rows(warehouse, table, gaps, count, run_time)
-        warehouse.append(table.relation, rows.to(stored.schema), dated_by="timestamp")
+        warehouse.append(table.relation, rows.to(stored.schema), RAW_LAYOUT)
     return count
 
 

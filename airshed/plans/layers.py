@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.models import marts
-from airshed.models.marts import COMBINED_DAILY, DAILY_AQI, DAILY_WEATHER, MARTS
+from airshed.models.marts import COMBINED_DAILY, DAILY_AQI, DAILY_WEATHER, MART_LAYOUT, MARTS
 from airshed.models.raw import RAW_TABLES
 from airshed.models.staging import STAGING_MODELS, STG_AIR_QUALITY, STG_WEATHER, StagingModel
 from airshed.operators.union import union_all
@@ -84,6 +84,6 @@ def _scope(warehouse: Warehouse, mart: str, days: Days) -> Days:
 
 def _publish(warehouse: Warehouse, mart: str, rows: DataFrame, days: Days) -> None:
     if days is None:
-        warehouse.replace(mart, rows, dated_by="date")
+        warehouse.replace(mart, rows, MART_LAYOUT)
     elif days:
-        warehouse.replace_days(mart, rows, "date", days)
+        warehouse.replace_days(mart, rows, MART_LAYOUT, days)

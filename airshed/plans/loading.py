@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from airshed.functions.columns import as_literal
 from airshed.functions.times import day_of, utc_now
-from airshed.models.raw import VERSION, VERSION_TYPES, RawTable
+from airshed.models.raw import QUARANTINE_LAYOUT, RAW_LAYOUT, VERSION, VERSION_TYPES, RawTable
 from airshed.operators.merge import latest_per_key, number_rows, upsert
 from airshed.plans.increments import insert_missing
 from airshed.runtime import concurrently, small_frame
@@ -33,7 +33,7 @@ class Load:
 def prepare_raw_table(warehouse: Warehouse, table: RawTable) -> None:
     """Create a raw table with its declared schema unless it exists, and complete any stopped write."""
     if not warehouse.resume(table.relation):
-        warehouse.replace(table.relation, small_frame(warehouse.spark, [], table.stored_schema), "timestamp")
+        warehouse.replace(table.relation, small_frame(warehouse.spark, [], table.stored_schema), RAW_LAYOUT)
 
 
 def adopt(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> None:
@@ -43,7 +43,7 @@ def adopt(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> None:
     """
     unversioned = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in VERSION_TYPES.items()})
     stored = unversioned.to(StructType.fromDDL(table.stored_schema))
-    warehouse.replace(table.relation, stored, dated_by="timestamp")
+    warehouse.replace(table.relation, stored, RAW_LAYOUT)
 
 
 def load(warehouse: Warehouse, table: RawTable, batch: DataFrame, run_time: datetime | None = None) -> Load:
@@ -86,10 +86,10 @@ def as_new_rows(
 
 def _quarantine(warehouse: Warehouse, table: RawTable, rejects: DataFrame, fetch_days: Sequence[date]) -> None:
     if fetch_days:
-        insert_missing(warehouse, table.quarantine, rejects, [*table.key, *VERSION], "fetched_at", fetch_days)
+        insert_missing(warehouse, table.quarantine, rejects, [*table.key, *VERSION], QUARANTINE_LAYOUT, fetch_days)
 
 
 def _merge(warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Sequence[date]) -> None:
     if days:
         merged = upsert(warehouse.read(table.relation, days), incoming, table.key, table.values, VERSION)
-        warehouse.replace_days(table.relation, merged, "timestamp", days)
+        warehouse.replace_days(table.relation, merged, RAW_LAYOUT, days)

@@ -62,7 +62,7 @@ def daily_run(
     with _stage("row_count_gate"):
         enforce_row_counts({table.name: warehouse.read(table.relation) for table in RAW_TABLES}, min_rows)
     days = {*weather.days, *aqi.days} if incremental else None
-    return Run(weather, aqi, _publish_and_check(warehouse, days))
+    return Run(weather, aqi, _publish_and_check(warehouse, run_time, days))
 
 
 def bootstrap_run(
@@ -73,7 +73,7 @@ def bootstrap_run(
         for table in RAW_TABLES:
             prepare_raw_table(warehouse, table)
     weather, aqi = _ingest_feeds(warehouse, weather_payloads, aqi_payloads, run_time or utc_now())
-    return Run(weather, aqi, _publish_and_check(warehouse, days=None))
+    return Run(weather, aqi, _publish_and_check(warehouse, run_time, days=None))
 
 
 def describe_run(warehouse: Warehouse, run: Run) -> DataFrame:
@@ -99,9 +99,9 @@ def _ingest_feeds(warehouse: Warehouse, weather: DataFrame, aqi: DataFrame, run_
     return concurrently(warehouse.spark, load_weather, load_aqi)
 
 
-def _publish_and_check(warehouse: Warehouse, days: Days) -> Report:
+def _publish_and_check(warehouse: Warehouse, run_time: datetime | None, days: Days) -> Report:
     with _stage("staging"):
-        publish_staging(warehouse)
+        publish_staging(warehouse, loaded_at=run_time)
     with _stage("marts"):
         build_marts(warehouse, days)
     with _stage("checks"):

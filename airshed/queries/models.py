@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.models.marts import COMBINED_DAILY, DAILY_AQI, DAILY_WEATHER, combined_all_pollutants
+from airshed.models.marts import COMBINED_DAILY, DAILY_AQI, DAILY_WEATHER, MART_LAYOUT, combined_all_pollutants
 from airshed.models.observations import long_observations
 from airshed.models.staging import STG_AIR_QUALITY, STG_WEATHER, StagingModel
 from airshed.plans import layers
@@ -73,7 +73,7 @@ FROM ({STG_AIR_QUALITY_SQL}) GROUP BY 1, 2, 3
 def mart_combined_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table: each city's daily weather with its PM2.5 level, newest first."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(COMBINED_DAILY, combined_days(spark, data_dir), dated_by="date")
+    warehouse.replace(COMBINED_DAILY, combined_days(spark, data_dir), MART_LAYOUT)
     return warehouse.read(COMBINED_DAILY).orderBy(F.desc("date"), "city_name")
 
 
@@ -113,7 +113,7 @@ def combined_daily_all_pollutants(spark: SparkSession, data_dir: str) -> DataFra
     """A wider dashboard table: daily weather beside every pollutant, also where one feed is missing."""
     warehouse, name = Warehouse.scratch(spark), "marts.combined_daily_all_pollutants"
     wide = combined_all_pollutants(weather_days(spark, data_dir), aqi_days(spark, data_dir))
-    warehouse.replace(name, wide, dated_by="date")
+    warehouse.replace(name, wide, MART_LAYOUT)
     return warehouse.read(name)
 
 

@@ -1,14 +1,11 @@
 """A warehouse in a folder: plain Parquet tables and SQL views, named in Spark's catalog.
 
-A relation is called "layer.name" and its files lie in `<root>/<layer>/<name>`. Large tables are
-partitioned by day, so that jobs read and rewrite only the days they touch.
-
-Stored rows are never overwritten straight from a running computation. The new rows first go to a
-pending copy, which is kept until they are in place. A job that fails while computing has therefore
-changed nothing, and one that is killed while writing back is completed by the table's next writer.
-A table must have only one writer at a time.
+A relation is called "layer.name", and a table's files lie in `<root>/<layer>/<name>`. The folder is
+the truth: a table that the catalog has forgotten, as it does without a metastore, is registered
+again on first use. A table must have only one writer at a time.
 """
 
+import threading
 from collections.abc import Collection, Sequence
 from datetime import date
 from urllib.parse import unquote
@@ -18,13 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.functions.columns import quote
-from airshed.functions.times import day_of
-from airshed.runtime import concurrently
 from airshed.scratch import shared_folder, unique_name
 from airshed.sources.files import StoragePath
+from airshed.sources.parquet import NO_DAY, PARTITION, ByDay, ParquetTable, with_partition
 
-PARTITION = "partition_day"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _LAST_ID = "airshed.last_id"
 
 
@@ -40,6 +34,8 @@ class Warehouse:
         self.root = StoragePath(spark, root)
         self.schema_prefix = schema_prefix
         self._open_layers: set[str] = set()
+        # Registering takes several statements, and a reader between them would see no partitions.
+        self._catalog_lock = threading.RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -50,30 +46,25 @@ class Warehouse:
     def sql_name(self, name: str) -> str:
         """How SQL in this session refers to the relation `name`."""
         layer, table = split_name(name)
-        return f"{quote(self.schema_prefix + layer)}.{quote(table)}"
+        return f"{self._schema(layer)}.{quote(table)}"
 
     def exists(self, name: str) -> bool:
-        """Whether `name` is a relation. A table that only the folder knows is registered on the way."""
+        """Whether `name` is a table or a view."""
         layer, _ = split_name(name)
         if layer not in self._open_layers and not (self.root / layer).exists():
             return False
-        self._open_layer(layer)
-        if self.spark.catalog.tableExists(self.sql_name(name)):
-            return True
-        if not self._folder(name).children():
-            return False
-        self._register(name, self.spark.read.parquet(str(self._folder(name))).schema, self._folder(name))
-        self._announce(name, self._stored_days(name))
-        return True
+        with self._catalog_lock:
+            self._open_layer(layer)
+            return self.spark.catalog.tableExists(self.sql_name(name)) or self._register_from_files(name)
 
     def names(self) -> list[str]:
         """All relations, sorted."""
         found = set()
-        for layer in self.root.children():
+        for layer in filter(str.isidentifier, self.root.children()):
             self._open_layer(layer)
-            listed = self.spark.sql(f"SHOW TABLES IN {quote(self.schema_prefix + layer)}").collect()
+            listed = self.spark.sql(f"SHOW TABLES IN {self._schema(layer)}").collect()
             tables = [row.tableName for row in listed if not row.isTemporary] + (self.root / layer).children()
-            found.update(f"{layer}.{table}" for table in tables)
+            found.update(f"{layer}.{table}" for table in tables if table.isidentifier())
         return sorted(filter(self.exists, found))
 
     def kind(self, name: str) -> str:
@@ -82,7 +73,7 @@ class Warehouse:
         return "view" if self.spark.catalog.getTable(self.sql_name(name)).tableType == "VIEW" else "table"
 
     def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of a relation; with `days`, only those partitions of a dated table."""
+        """The rows of a relation; with `days`, only those partitions of a table stored by day."""
         self._require(name)
         rows = self.spark.table(self.sql_name(name))
         if days is not None:
@@ -92,7 +83,7 @@ class Warehouse:
 
     def link(self, name: str, path: str, schema: str) -> None:
         """Give a name to Parquet files outside the warehouse. They are neither copied nor ever written."""
-        self._register(name, StructType.fromDDL(schema), StoragePath(self.spark, path))
+        self._register(name, StructType.fromDDL(schema), StoragePath(self.spark, path), days=())
 
     def publish_view(self, name: str, source: str, columns: Sequence[str], condition: str) -> None:
         """Define a view of the relation `source` by SQL expressions. It lasts as long as the catalog does."""
@@ -106,162 +97,123 @@ class Warehouse:
 
         A writer calls this before it reads the rows that it is going to revise.
         """
-        self._finish_pending(name)
+        files = self._files(name)
+        if files.finish_pending():
+            return self._register_from_files(name)
         if not self.exists(name):
             return False
-        self._announce(name, self._stored_days(name))
+        self._announce(name, files.days())
         return True
 
-    def append(self, name: str, rows: DataFrame, dated_by: str | None = None) -> None:
-        """Add rows to a table, creating it if need be. No stored file is touched."""
-        rows = _dated(rows, dated_by)
-        self._prepare_update(name, rows)
-        self._write(name, rows, mode="append")
-        self._announce(name, self._stored_days(name))
-
-    def replace(self, name: str, rows: DataFrame, dated_by: str | None = None) -> None:
-        """Make `rows` the whole content of a table, partitioned by the day of the column `dated_by`."""
-        self._finish_pending(name)
-        if self.exists(name):
+    def replace(self, name: str, rows: DataFrame, layout: ByDay | None = None) -> None:
+        """Make `rows` the whole content of a table. Its columns may change."""
+        files = self._files(name)
+        if self.resume(name):
             self.spark.sql(f"ALTER TABLE {self.sql_name(name)} UNSET TBLPROPERTIES IF EXISTS ('{_LAST_ID}')")
-        rows = _dated(rows, dated_by)
-        if self._folder(name).children():
-            self._overwrite(name, rows, self._stored_days(name) if dated_by else set())
+        if not files.exists():
+            files.append(rows, layout)
+        elif bool(layout) == bool(stored_days := files.days()):
+            files.overwrite(rows, layout, stored_days)
         else:
-            self._write(name, rows, mode="append")
-            self._announce(name, self._stored_days(name))
+            raise ValueError(f"{name} is stored {'by day' if stored_days else 'whole'}, and has to stay so")
+        self._register(name, with_partition(rows, layout).schema, files.folder, files.days())
 
-    def replace_days(self, name: str, rows: DataFrame, dated_by: str, days: Collection[date]) -> None:
+    def replace_days(self, name: str, rows: DataFrame, layout: ByDay, days: Collection[date]) -> None:
         """Make `rows`, which must all fall on `days`, the whole content of those days.
 
         The files of other days stay as they are. `rows` may be computed from the table itself.
         """
-        rows = _dated(rows, dated_by)
-        self._prepare_update(name, rows)
-        labels = {day.isoformat() for day in days}
-        at_stake = labels & self._stored_days(name)
-        if at_stake:
-            self._overwrite(name, rows, at_stake)
-        else:
-            self._write(name, rows, mode="append")
-            self._announce(name, labels & self._stored_days(name))
+        self._update(name, rows, layout, {day.isoformat() for day in days})
+
+    def append(self, name: str, rows: DataFrame, layout: ByDay | None = None) -> None:
+        """Add rows to a table, creating it if need be. No stored file is touched."""
+        self._update(name, rows, layout, set())
 
     def reserve_ids(self, name: str, count: int) -> int:
         """Set aside `count` values of the table's `id` column and return the one before the first.
 
         The catalog remembers the last id given out, so the table is scanned for it only once. As
-        with a database sequence, ids that a failed load had reserved leave a hole.
+        with a database sequence, ids that were reserved but not used leave a hole.
         """
         self._require(name)
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect())
+        table = self.sql_name(name)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
         last = int(properties.get(_LAST_ID) or self.read(name).agg(F.max("id")).first()[0] or 0)
-        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET TBLPROPERTIES ('{_LAST_ID}' = '{last + count}')")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_LAST_ID}' = '{last + count}')")
         return last
 
-    def _overwrite(self, name: str, rows: DataFrame, replaced_days: set[str]) -> None:
-        pending = self.root / f"_pending/{name}/{unique_name('write')}"
-        rows.write.parquet(str(pending))
-        self._write_back(name, self.spark.read.schema(rows.schema).parquet(str(pending)), replaced_days)
-        # The marker goes first, so that a half-removed copy never looks complete.
-        (pending / "_SUCCESS").remove()
-        pending.remove()
-
-    def _finish_pending(self, name: str) -> None:
-        copies = self.root / f"_pending/{name}"
-        for pending in (copies / child for child in copies.children()):
-            if (pending / "_SUCCESS").exists() and not (pending / "_APPLIED").exists():
-                self._write_back(name, self.spark.read.parquet(str(pending)), set())
-                (pending / "_APPLIED").touch()
-
-    def _write_back(self, name: str, rows: DataFrame, replaced_days: set[str]) -> None:
-        written, _ = concurrently(self.spark, lambda: _days_of(rows), lambda: self._write(name, rows, "overwrite"))
-        for day in replaced_days - written:
-            self._write_empty_day(name, rows, day)
-        self._announce(name, written)
-
-    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        folder = self._folder(name)
-        if PARTITION not in rows.columns:
-            rows.write.parquet(str(folder), mode=mode)
+    def _update(self, name: str, rows: DataFrame, layout: ByDay | None, replaced_days: set[str]) -> None:
+        files, stored_form = self._files(name), with_partition(rows, layout)
+        files.finish_pending()
+        if self.exists(name):
+            if self._location(name) != str(files.folder):
+                raise ValueError(f"{name} is not stored in the warehouse, so it cannot be updated")
+            if (columns := self.spark.table(self.sql_name(name)).dtypes) != stored_form.dtypes:
+                raise ValueError(f"{name} has the columns {columns}, not {stored_form.dtypes}")
+        if at_stake := replaced_days & files.days():
+            files.overwrite(rows, layout, at_stake)
         else:
-            if any(not child.startswith(f"{PARTITION}=") for child in folder.children()):
-                raise ValueError(f"{name} is not partitioned by day")
-            # Rebalancing packs small days into one file each and spreads a large day over many tasks.
-            writer = rows.hint("rebalance", PARTITION).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(str(folder), mode=mode, partitionBy=PARTITION)
-            if not folder.children():
-                self._write_empty_day(name, rows, _NO_DAY)
-        self._register(name, rows.schema, folder)
-
-    def _write_empty_day(self, name: str, like: DataFrame, day: str) -> None:
-        """Leave a day with one file of no rows, which still tells readers the table's columns."""
-        folder = self._folder(name) / f"{PARTITION}={day}"
-        like.drop(PARTITION).limit(0).write.parquet(str(folder), mode="overwrite")
-
-    def _register(self, name: str, schema: StructType, location: StoragePath) -> None:
+            files.append(rows, layout)
+        self._register(name, stored_form.schema, files.folder, files.days())
+
+    def _files(self, name: str) -> ParquetTable:
+        path = "/".join(split_name(name))
+        return ParquetTable(self.spark, self.root / path, self.root / f"_pending/{path}")
+
+    def _require(self, name: str) -> None:
+        if not self.exists(name):
+            raise UnknownRelation(f"{name} is not in the warehouse {self.root}")
+
+    def _register_from_files(self, name: str) -> bool:
+        files = self._files(name)
+        if not files.exists():
+            return False
+        self._register(name, files.schema(), files.folder, files.days())
+        return True
+
+    def _register(self, name: str, schema: StructType, location: StoragePath, days: Collection[str]) -> None:
         """Point the catalog at `location`. Tables are external, so redefining one deletes no file."""
-        self._open_layer(split_name(name)[0])
         table = self.sql_name(name)
-        columns = StructType([field for field in schema.toNullable() if field.name != PARTITION])
-        dated = PARTITION in schema.names
-        if self.spark.catalog.tableExists(table):
-            known = self.spark.table(table)
-            unchanged = known.drop(PARTITION).schema.simpleString() == columns.simpleString()
-            if unchanged and dated == (PARTITION in known.columns) and self._location(name) == str(location):
-                return
-            self.spark.sql(f"DROP TABLE {table}")
-        partitioning = f"PARTITIONED BY ({PARTITION} DATE)" if dated else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_sql_text(str(location))}"
-        )
-
-    def _announce(self, name: str, days: set[str]) -> None:
-        """Tell the catalog of newly written days, and make it forget the table's earlier files."""
+        partitioning = f"PARTITIONED BY ({PARTITION})" if PARTITION in schema.names else ""
+        with self._catalog_lock:
+            self._open_layer(split_name(name)[0])
+            if self.spark.catalog.tableExists(table):
+                known = (self.spark.table(table).schema.simpleString(), self._location(name))
+                if known != (schema.simpleString(), str(location)):
+                    self.spark.sql(f"DROP TABLE {table}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
+                f"LOCATION {_sql_text(str(location))}"
+            )
+            self._announce(name, days)
+
+    def _announce(self, name: str, days: Collection[str]) -> None:
+        """Tell the catalog of a table's days, and make it forget the table's earlier files."""
         table = self.sql_name(name)
         if days:
-            values = ("null" if day == _NO_DAY else _sql_text(day) for day in days)
+            values = ("null" if day == NO_DAY else _sql_text(day) for day in days)
             partitions = " ".join(f"PARTITION ({PARTITION} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(table)
 
+    def _location(self, name: str) -> str | None:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)}").collect()
+        location = {row.col_name: row.data_type for row in details}.get("Location")
+        return location and str(StoragePath(self.spark, location))
+
+    def _schema(self, layer: str) -> str:
+        return quote(self.schema_prefix + layer)
+
     def _open_layer(self, layer: str) -> None:
         if layer in self._open_layers:
             return
-        schema, location = quote(self.schema_prefix + layer), str(self.root / layer)
+        schema, location = self._schema(layer), str(self.root / layer)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_sql_text(location)}")
         actual = str(StoragePath(self.spark, unquote(self.spark.catalog.getDatabase(schema).locationUri)))
         if actual != location:
             raise ValueError(f"Schema {schema} belongs to {actual}; choose another schema prefix")
         self._open_layers.add(layer)
 
-    def _require(self, name: str) -> None:
-        if not self.exists(name):
-            raise UnknownRelation(f"{name} is not in the warehouse {self.root}")
-
-    def _prepare_update(self, name: str, rows: DataFrame) -> None:
-        self._finish_pending(name)
-        if not self.exists(name):
-            return
-        if self._location(name) != str(self._folder(name)):
-            raise ValueError(f"{name} is not stored in the warehouse, so it cannot be updated")
-        stored = self.spark.table(self.sql_name(name)).dtypes
-        if rows.dtypes != stored:
-            raise ValueError(f"{name} has the columns {stored}, not {rows.dtypes}; replace it whole to change them")
-
-    def _location(self, name: str) -> str | None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)}").collect()
-        location = {row.col_name: row.data_type for row in details}.get("Location")
-        return location and str(StoragePath(self.spark, location))
-
-    def _folder(self, name: str) -> StoragePath:
-        return self.root / "/".join(split_name(name))
-
-    def _stored_days(self, name: str) -> set[str]:
-        prefix = f"{PARTITION}="
-        children = self._folder(name).children()
-        return {child.removeprefix(prefix) for child in children if child.startswith(prefix)}
-
 
 def split_name(name: str) -> tuple[str, str]:
     """The layer and the bare name of "layer.name", both in lower case."""
@@ -271,15 +223,5 @@ def split_name(name: str) -> tuple[str, str]:
     return parts[0], parts[1]
 
 
-def _dated(rows: DataFrame, dated_by: str | None) -> DataFrame:
-    return rows.withColumn(PARTITION, day_of(dated_by)) if dated_by else rows
-
-
-def _days_of(rows: DataFrame) -> set[str]:
-    if PARTITION not in rows.columns:
-        return set()
-    return {str(day or _NO_DAY) for (day,) in rows.select(PARTITION).distinct().collect()}
-
-
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

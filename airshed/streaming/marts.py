@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.models.marts import CITY_DAY, DAILY_AQI, daily_aqi
+from airshed.models.marts import CITY_DAY, DAILY_AQI, MART_LAYOUT, daily_aqi
 from airshed.models.staging import STG_AIR_QUALITY
 from airshed.plans.increments import days_in, replace_matching
 from airshed.plans.ingest import ingest_aqi_records, ingest_weather_rows
@@ -31,7 +31,7 @@ def start_daily_aqi(warehouse: Warehouse, readings: DataFrame, every: str | None
         with Workspace(warehouse.spark) as workspace:
             changed = workspace.keep(batch)
             key = [*CITY_DAY, "pollutant_type"]
-            replace_matching(warehouse, DAILY_AQI, changed, key, "date", days_in(changed, "date"))
+            replace_matching(warehouse, DAILY_AQI, changed, key, MART_LAYOUT, days_in(changed, "date"))
 
     return start_job(warehouse, "daily_aqi", figures, publish, "update", every)
 

@@ -11,6 +11,7 @@ from airshed.functions.times import hour_start, utc_now
 from airshed.models.observations import with_tidy_names
 from airshed.plans.increments import days_in, insert_missing
 from airshed.sources.aqi_feed import record_outcome
+from airshed.sources.parquet import ByDay
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.runner import start_job
 
@@ -18,6 +19,7 @@ RECORD_OUTCOMES = "monitoring.record_outcomes"
 RECORD_QUALITY = "monitoring.record_quality"
 STATION_OUTAGES = "monitoring.station_outages"
 
+_BY_FETCH_DAY = ByDay("fetch_hour")
 _STATION = ("city_name", "station_name")
 
 
@@ -34,10 +36,10 @@ def start_record_quality(warehouse: Warehouse, records: DataFrame, every: str |
 
     def publish(batch: DataFrame) -> None:
         days = days_in(batch, "fetch_hour")
-        insert_missing(warehouse, RECORD_OUTCOMES, batch.distinct(), ["record_id"], "fetch_hour", days)
+        insert_missing(warehouse, RECORD_OUTCOMES, batch.distinct(), ["record_id"], _BY_FETCH_DAY, days)
         seen = warehouse.read(RECORD_OUTCOMES, days)
         counts = seen.groupBy("fetch_hour", "outcome").agg(F.count("*").alias("records"))
-        warehouse.replace_days(RECORD_QUALITY, counts, "fetch_hour", days)
+        warehouse.replace_days(RECORD_QUALITY, counts, _BY_FETCH_DAY, days)
 
     return start_job(warehouse, "record_quality", outcomes, publish, every=every)
 

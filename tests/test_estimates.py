@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.analytics import forecast, weather
+from airshed.analytics import forecast, pollution, weather
 from airshed.models.marts import DAILY_WEATHER_MEASURES
 from airshed.operators import sketches
 from airshed.operators.clipping import sigma_clip
@@ -221,3 +221,21 @@ def test_a_day_exactly_two_deviations_out_is_not_unusual(spark):
     df = frame(spark, "date timestamp_ntz, city_name string, avg_temperature decimal(18,2)", *rows)
     unusual = weather.temperature_deviations(df).where("unusual")
     assert rows_of(unusual, "date", "city_name") == [(at("03-11"), "beyond")]
+
+
+def test_a_constant_is_recognised_although_its_merged_variance_is_not_zero(spark):
+    days = spark.range(0, 33, 1, 3).selectExpr(
+        "id AS date",
+        "'ÅBY' AS city_name",
+        "id * id AS avg_pm25",
+        "id AS avg_temperature",
+        "id % 2 AS avg_humidity",
+        "id % 3 AS avg_windspeed",
+        "0.1 AS total_precipitation",
+    )
+    assert days.agg(F.var_pop("total_precipitation")).first()[0] > 0
+    undefined = pollution.weather_correlation(days).where("correlation IS NULL")
+    assert rows_of(undefined, "measure", "days") == [("total_precipitation", 33)]
+    assert set(rows_of(pollution.weather_regression(days), "coefficient", "training_rows")) == {(None, 33)}
+    dry = days.withColumn("total_precipitation", F.lit(0))
+    assert rows_of(weather.day_types(days)) == rows_of(weather.day_types(dry))

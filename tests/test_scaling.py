@@ -13,6 +13,7 @@ from airshed.queries.catalog import QUERIES
 from airshed.queries.common import adopted_warehouse, aqi_days, combined_days
 from airshed.runtime import concurrently
 from airshed.scratch import Workspace, materialize, shared_folder
+from airshed.sources.parquet import ByDay
 from tests.support import plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -97,10 +98,12 @@ def test_the_partition_of_a_hot_key_is_split_in_joins(configure, skewed, operati
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_large_day_is_written_by_many_tasks(configure, skewed, warehouse):
+@pytest.mark.parametrize("cluster_by", [(), ("key", "v")])
+def test_a_large_day_and_its_hot_key_are_written_by_many_tasks(configure, skewed, warehouse, cluster_by):
     configure(SKEW_AT_SMALL_SIZES)
-    warehouse.replace("raw.t", skewed.withColumn("time", F.date_from_unix_date((F.col("key") % 2).cast("int"))), "time")
-    assert len(warehouse.read("raw.t", [date(1970, 1, 1)]).inputFiles()) >= 6
+    warehouse.replace("raw.t", skewed.withColumn("time", F.lit(date(2024, 3, 10))), ByDay("time", cluster_by))
+    files = warehouse.read("raw.t").withColumn("file", F.input_file_name()).groupBy("file").count()
+    assert files.agg(F.max("count")).first()[0] <= skewed.count() / 10
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

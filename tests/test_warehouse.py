@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from airshed.scratch import unique_name
 from airshed.sources import discovery
+from airshed.sources.parquet import ByDay, ParquetTable
 from airshed.sources.settings import WarehouseSettings
 from airshed.sources.warehouse import UnknownRelation, Warehouse
 from tests.support import at, data_files, frame, reopened, rows_of, values_of
 
 TABLE = "marts.figures"
+BY_DAY = ByDay("time")
 
 
 def figures(spark, *days_and_ids):
@@ -83,34 +85,34 @@ def test_a_name_cannot_point_outside_its_layer(spark, warehouse, name):
 
 
 def test_nothing_of_a_replaced_dated_table_survives(spark, warehouse):
-    warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 2), (None, 3)), dated_by="time")
+    warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 2), (None, 3)), BY_DAY)
     assert values_of(warehouse.read(TABLE), "id") == [1, 2, 3]
     wider = figures(spark, ("03-02", 4), ("03-03", 5)).withColumn("note", F.lit("new"))
-    warehouse.replace(TABLE, wider, dated_by="time")
+    warehouse.replace(TABLE, wider, BY_DAY)
     assert rows_of(warehouse.read(TABLE)) == rows_of(reopened(warehouse).read(TABLE)) == rows_of(wider)
 
 
 def test_a_failed_rebuild_leaves_a_dated_table_readable(spark, warehouse):
-    warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 2)), dated_by="time")
+    warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 2)), BY_DAY)
     with pytest.raises(Exception, match="stop"):
-        warehouse.replace(TABLE, failing(figures(spark, ("03-01", -1), ("03-02", 3))), dated_by="time")
+        warehouse.replace(TABLE, failing(figures(spark, ("03-01", -1), ("03-02", 3))), BY_DAY)
     assert warehouse.resume(TABLE)
     assert values_of(warehouse.read(TABLE), "id") == [1, 2]
 
 
 def test_replacing_days_leaves_the_files_of_other_days(spark, warehouse):
-    warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 2), ("03-03", 3)), dated_by="time")
+    warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 2), ("03-03", 3)), BY_DAY)
     before = data_files(warehouse.root)
     days = [date(2024, 3, 2), date(2024, 3, 3)]
     revised = warehouse.read(TABLE, days).where("id = 2").withColumn("id", F.col("id") * 10)
-    warehouse.replace_days(TABLE, revised, "time", days)
+    warehouse.replace_days(TABLE, revised, BY_DAY, days)
     assert values_of(warehouse.read(TABLE), "id") == [1, 20]
     assert [path.parent.name for path in before & data_files(warehouse.root)] == ["partition_day=2024-03-01"]
     assert not data_files(warehouse.root / "_pending")
 
 
 def test_the_next_writer_completes_a_write_that_was_killed(spark, warehouse, monkeypatch):
-    warehouse.replace(TABLE, figures(spark, ("03-01", 1)), dated_by="time")
+    warehouse.replace(TABLE, figures(spark, ("03-01", 1)), BY_DAY)
 
     def killed_at_the_worst_moment(*_):
         for path in data_files(warehouse.root / "marts"):
@@ -118,34 +120,36 @@ def test_the_next_writer_completes_a_write_that_was_killed(spark, warehouse, mon
         raise SystemError("killed")
 
     with monkeypatch.context() as patch, pytest.raises(SystemError):
-        patch.setattr(Warehouse, "_write", killed_at_the_worst_moment)
+        patch.setattr(ParquetTable, "_write", killed_at_the_worst_moment)
         rows = warehouse.read(TABLE).union(figures(spark, ("03-01", 2)))
-        warehouse.replace_days(TABLE, rows, "time", [date(2024, 3, 1)])
+        warehouse.replace_days(TABLE, rows, BY_DAY, [date(2024, 3, 1)])
 
     restarted = reopened(warehouse)
     assert restarted.resume(TABLE)
     assert values_of(restarted.read(TABLE), "id") == [1, 2]
-    restarted.replace(TABLE, figures(spark, ("03-01", 3)), dated_by="time")
+    restarted.replace(TABLE, figures(spark, ("03-01", 3)), BY_DAY)
     restarted.resume(TABLE)
     assert values_of(restarted.read(TABLE), "id") == [3]
 
 
 def test_an_empty_dated_table_keeps_its_columns_across_sessions(spark, warehouse):
-    warehouse.replace(TABLE, figures(spark), dated_by="time")
+    warehouse.replace(TABLE, figures(spark), BY_DAY)
     later = reopened(warehouse)
     assert later.names() == [TABLE]
     assert later.read(TABLE).dtypes == figures(spark).dtypes
-    later.append(TABLE, figures(spark, ("03-01", 1)), dated_by="time")
+    later.append(TABLE, figures(spark, ("03-01", 1)), BY_DAY)
     assert values_of(later.read(TABLE, [date(2024, 3, 1)]), "id") == [1]
 
 
 def test_rows_of_another_shape_are_not_added(spark, warehouse):
     rows = figures(spark, ("03-01", 1))
-    warehouse.replace(TABLE, rows, dated_by="time")
+    warehouse.replace(TABLE, rows, BY_DAY)
     with pytest.raises(ValueError, match="columns"):
-        warehouse.append(TABLE, rows.withColumn("id", F.lit("one")), dated_by="time")
+        warehouse.append(TABLE, rows.withColumn("id", F.lit("one")), BY_DAY)
     with pytest.raises(ValueError, match="columns"):
         warehouse.append(TABLE, rows)
+    with pytest.raises(ValueError, match="stored by day"):
+        warehouse.replace(TABLE, rows)
     assert rows_of(warehouse.read(TABLE)) == rows_of(rows)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.numbers import rounded_mean
+from airshed.functions.hundredths import rounded_mean
 from airshed.functions.times import day_of
 from airshed.models.marts import CITY_DAY, DAILY_WEATHER_MEASURES
 from airshed.operators.kmeans import assign_clusters
@@ -36,7 +36,7 @@ def temperature_deviations(daily_weather: DataFrame, baseline_days: int = 7, sig
         *CITY_DAY,
         today,
         n,
-        rounded_mean(F.col("baseline_total"), n).alias("baseline_mean"),
+        rounded_mean(F.col("baseline_total") * 100, n).alias("baseline_mean"),
         "baseline_stddev",
         ((n >= _MIN_BASELINE_DAYS) & far_out).alias("unusual"),
     )

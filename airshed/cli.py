@@ -197,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("daily", _daily, warehouse, feeds, files)
     options.add_argument("--min-rows", type=int, default=1, help="rows that each raw table must hold")
-    options.add_argument("--incremental", action="store_true", help="rebuild only the days that were loaded")
+    options.add_argument("--incremental", action="store_true", help="rebuild and check only the days loaded")
 
     options = command("ingest", _ingest, warehouse, files)
     options.add_argument("kind", choices=_INGESTS)

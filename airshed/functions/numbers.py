@@ -3,7 +3,6 @@
 import math
 import operator
 from collections.abc import Sequence
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName, as_column
 
-MEASURE_TYPE = "decimal(18,2)"
-
 
 def is_finite(number: ColumnOrName) -> Column:
     """False for NaN and both infinities. Spark orders NaN above every other number."""
@@ -33,22 +30,6 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(is_finite(number) & ~text.rlike("[dDfFxX]"), number)
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """`total / count` to two places, halves away from zero; null when `total` is null.
-
-    `total` is a sum of two-place decimals. Whole-number division rounds exactly once, whereas
-    `round(avg(x), 2)` first rounds to six places and can land on the wrong side of a half.
-    """
-    half = F.when(total < 0, -count).otherwise(count)
-    hundredths = F.call_function("div", total * 200 + half, F.greatest(count, F.lit(1)) * 2)
-    return (hundredths * F.lit(Decimal("0.01"))).cast(MEASURE_TYPE)
-
-
-def exact_mean(measure: ColumnOrName) -> Column:
-    """Aggregate: the mean of a two-place decimal column, rounded once to two places."""
-    return rounded_mean(F.sum(measure), F.count(measure))
-
-
 def varies(number: ColumnOrName) -> Column:
     """Aggregate: whether a column has two different values.
 

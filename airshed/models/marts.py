@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.numbers import exact_mean
+from airshed.functions.hundredths import exact_mean, exact_total, from_hundredths
 from airshed.functions.times import midnight
+from airshed.models.staging import STG_AIR_QUALITY, STG_WEATHER
 from airshed.operators.reshape import pivot
 from airshed.sources.parquet import ByDay
 
@@ -26,25 +27,27 @@ MARTS = (DAILY_WEATHER, DAILY_AQI, COMBINED_DAILY)
 MART_LAYOUT = ByDay("date")
 
 
-def daily_weather(stg_weather: DataFrame) -> DataFrame:
-    """Temperature, humidity, wind and precipitation per day and city."""
-    return stg_weather.groupBy(midnight("measured_at").alias("date"), "city_name").agg(
+def daily_weather(weather_hourly: DataFrame) -> DataFrame:
+    """Temperature, humidity, wind and precipitation per day and city, over the staged hours."""
+    staged = STG_WEATHER.in_hundredths(weather_hourly)
+    return staged.groupBy(midnight("measured_at").alias("date"), "city_name").agg(
         exact_mean("temperature_celsius").alias("avg_temperature"),
-        F.max("temperature_celsius").alias("max_temperature"),
-        F.min("temperature_celsius").alias("min_temperature"),
+        from_hundredths(F.max("temperature_celsius")).alias("max_temperature"),
+        from_hundredths(F.min("temperature_celsius")).alias("min_temperature"),
         exact_mean("humidity_pct").alias("avg_humidity"),
         exact_mean("windspeed_kmh").alias("avg_windspeed"),
-        F.sum("precipitation_mm").alias("total_precipitation"),
+        exact_total("precipitation_mm").alias("total_precipitation"),
         F.count("*").alias("hourly_readings"),
     )
 
 
-def daily_aqi(stg_air_quality: DataFrame) -> DataFrame:
-    """Mean, extremes and number of readings per day, city and pollutant, over all stations."""
-    return stg_air_quality.groupBy(midnight("measured_at").alias("date"), "city_name", "pollutant_type").agg(
+def daily_aqi(air_quality: DataFrame) -> DataFrame:
+    """Mean, extremes and number of the staged readings per day, city and pollutant, over all stations."""
+    staged = STG_AIR_QUALITY.in_hundredths(air_quality)
+    return staged.groupBy(midnight("measured_at").alias("date"), "city_name", "pollutant_type").agg(
         exact_mean("measurement_value").alias("avg_value"),
-        F.max("measurement_value").alias("max_value"),
-        F.min("measurement_value").alias("min_value"),
+        from_hundredths(F.max("measurement_value")).alias("max_value"),
+        from_hundredths(F.min("measurement_value")).alias("min_value"),
         F.count("*").alias("reading_count"),
     )
 

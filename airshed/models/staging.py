@@ -1,15 +1,17 @@
 """Staging: the raw tables with tidy names, two-place measures and no unusable rows.
 
-A catalog view has to be SQL text, so the models are lists of SQL expressions. The same expressions
-serve as the view's definition and as a transformation of any DataFrame, streaming ones included.
+A catalog view has to be SQL text, so a model is made of SQL expressions. The same expressions
+define the view and transform any DataFrame, streaming ones included.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.functions.numbers import MEASURE_TYPE
+from airshed.functions.hundredths import MEASURE_TYPE, to_hundredths
 from airshed.models.raw import AIR_QUALITY, WEATHER_HOURLY, RawTable
 
 # The first number that MEASURE_TYPE cannot hold. Comparing the stored double with it also rules
@@ -19,12 +21,13 @@ _TOO_LARGE = "1e16"
 
 @dataclass(frozen=True)
 class StagingModel:
-    """A filter and a projection of one raw table."""
+    """A filter and a projection of one raw table. The `measures` among its columns are rounded."""
 
     name: str
     source: RawTable
     condition: str
-    columns: tuple[str, ...]
+    columns: Mapping[str, str]
+    measures: tuple[str, ...]
 
     @property
     def relation(self) -> str:
@@ -33,44 +36,56 @@ class StagingModel:
 
     def expressions(self, loaded_at: datetime | None = None) -> list[str]:
         """The columns, then `loaded_at`, which is UTC unless it has a zone and defaults to the time of reading."""
-        if loaded_at is None:
-            return [*self.columns, "current_timestamp() AS loaded_at"]
-        instant = loaded_at.replace(tzinfo=loaded_at.tzinfo or UTC)
-        return [*self.columns, f"TIMESTAMP_LTZ '{instant.isoformat()}' AS loaded_at"]
+        rounded = {name: f"try_cast({self.columns[name]} AS {MEASURE_TYPE})" for name in self.measures}
+        columns = {**self.columns, **rounded, "loaded_at": _instant(loaded_at)}
+        return [f"{expression} AS {name}" for name, expression in columns.items()]
 
     def apply(self, raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-        """The model's rows for any DataFrame with the raw table's columns."""
+        """The view's rows for any DataFrame with the raw table's columns."""
         return raw.where(self.condition).selectExpr(*self.expressions(loaded_at))
 
+    def in_hundredths(self, raw: DataFrame) -> DataFrame:
+        """The same rows with their measures in whole hundredths, which is how the marts add them up."""
+        rows = raw.where(self.condition).select(*(F.expr(sql).alias(name) for name, sql in self.columns.items()))
+        return rows.withColumns({name: to_hundredths(name) for name in self.measures})
+
+
+def _instant(time: datetime | None) -> str:
+    if time is None:
+        return "current_timestamp()"
+    return f"TIMESTAMP_LTZ '{time.replace(tzinfo=time.tzinfo or UTC).isoformat()}'"
+
 
 STG_WEATHER = StagingModel(
     name="stg_weather",
     source=WEATHER_HOURLY,
     condition=f"timestamp IS NOT NULL AND temperature > -{_TOO_LARGE} AND temperature < {_TOO_LARGE}",
-    columns=(
-        "id",
-        "timestamp AS measured_at",
-        "upper(trim(city)) AS city_name",
-        f"try_cast(temperature AS {MEASURE_TYPE}) AS temperature_celsius",
-        f"try_cast(humidity AS {MEASURE_TYPE}) AS humidity_pct",
-        f"try_cast(windspeed AS {MEASURE_TYPE}) AS windspeed_kmh",
-        f"try_cast(precipitation AS {MEASURE_TYPE}) AS precipitation_mm",
-    ),
+    columns={
+        "id": "id",
+        "measured_at": "timestamp",
+        "city_name": "upper(trim(city))",
+        "temperature_celsius": "temperature",
+        "humidity_pct": "humidity",
+        "windspeed_kmh": "windspeed",
+        "precipitation_mm": "precipitation",
+    },
+    measures=("temperature_celsius", "humidity_pct", "windspeed_kmh", "precipitation_mm"),
 )
 
 STG_AIR_QUALITY = StagingModel(
     name="stg_air_quality",
     source=AIR_QUALITY,
     condition=f"timestamp IS NOT NULL AND value >= 0 AND value < {_TOO_LARGE}",
-    columns=(
-        "id",
-        "timestamp AS measured_at",
-        "upper(trim(city)) AS city_name",
-        "upper(parameter) AS pollutant_type",
-        f"try_cast(value AS {MEASURE_TYPE}) AS measurement_value",
-        "unit",
-        "trim(location) AS station_name",
-    ),
+    columns={
+        "id": "id",
+        "measured_at": "timestamp",
+        "city_name": "upper(trim(city))",
+        "pollutant_type": "upper(parameter)",
+        "measurement_value": "value",
+        "unit": "unit",
+        "station_name": "trim(location)",
+    },
+    measures=("measurement_value",),
 )
 
 STAGING_MODELS = (STG_WEATHER, STG_AIR_QUALITY)

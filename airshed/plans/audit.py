@@ -40,7 +40,8 @@ def audit(
             raise ValueError(f"Several checks would store their failures in {shared}; name them apart")
     report = run_checks(warehouse.spark, read or warehouse.read, checks, keep if store_failures else None)
     warehouse.replace(report_name, report.to_frame(warehouse.spark).coalesce(1))
-    logger.info("%d checks ran, verdict: %s", len(checks), report.verdict)
+    level = logging.INFO if report.verdict == "pass" else logging.WARNING
+    logger.log(level, "%d checks ran, verdict: %s", len(checks), report.verdict)
     return report
 
 

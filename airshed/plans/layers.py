@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from airshed.models import marts
 from airshed.models.marts import COMBINED_DAILY, DAILY_AQI, DAILY_WEATHER, MART_LAYOUT, MARTS
-from airshed.models.raw import RAW_TABLES
-from airshed.models.staging import STAGING_MODELS, STG_AIR_QUALITY, STG_WEATHER, StagingModel
+from airshed.models.raw import AIR_QUALITY, RAW_TABLES, WEATHER_HOURLY
+from airshed.models.staging import STAGING_MODELS, StagingModel
 from airshed.operators.union import union_all
 from airshed.runtime import concurrently
 from airshed.sources.warehouse import Warehouse, split_name
@@ -43,15 +43,13 @@ def build_marts(warehouse: Warehouse, days: Days = None) -> None:
 def build_daily_weather(warehouse: Warehouse, days: Days = None) -> None:
     """Rebuild the weather mart: whole, or only on `days`."""
     days = _scope(warehouse, DAILY_WEATHER, days)
-    staged = STG_WEATHER.apply(warehouse.read(STG_WEATHER.source.relation, days))
-    _publish(warehouse, DAILY_WEATHER, marts.daily_weather(staged), days)
+    _publish(warehouse, DAILY_WEATHER, marts.daily_weather(warehouse.read(WEATHER_HOURLY.relation, days)), days)
 
 
 def build_daily_aqi(warehouse: Warehouse, days: Days = None) -> None:
     """Rebuild the air-quality mart: whole, or only on `days`."""
     days = _scope(warehouse, DAILY_AQI, days)
-    staged = STG_AIR_QUALITY.apply(warehouse.read(STG_AIR_QUALITY.source.relation, days))
-    _publish(warehouse, DAILY_AQI, marts.daily_aqi(staged), days)
+    _publish(warehouse, DAILY_AQI, marts.daily_aqi(warehouse.read(AIR_QUALITY.relation, days)), days)
 
 
 def build_combined_daily(warehouse: Warehouse, days: Days = None) -> None:
@@ -61,6 +59,14 @@ def build_combined_daily(warehouse: Warehouse, days: Days = None) -> None:
     _publish(warehouse, COMBINED_DAILY, combined, days)
 
 
+def read_model(warehouse: Warehouse, name: str, days: Days = None) -> DataFrame:
+    """A staging view or a mart: whole, or only its rows on `days`, without opening other days' files."""
+    view = next((model for model in STAGING_MODELS if model.relation == name), None)
+    if view is None or days is None:
+        return warehouse.read(name, days)
+    return view.apply(warehouse.read(view.source.relation, days))
+
+
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """The layer, kind, number of rows and number of cities of each published model."""
     summaries = []

@@ -1,15 +1,17 @@
 """The two runs from landed payloads to checked marts.
 
 Every stage can be repeated without changing its outcome, so after a stop the whole run is simply
-started again. Checks come last: a failed check shows in the verdict and holds back no data.
+started again. Checks come last: a failed check shows in the verdict and holds back no data. How
+each run ended is added to the table `RUN_LOG`.
 """
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +19,7 @@ from airshed.functions.times import utc_now
 from airshed.models.raw import RAW_TABLES
 from airshed.plans.audit import audit
 from airshed.plans.ingest import ingest_aqi, ingest_weather
-from airshed.plans.layers import ALL_RELATIONS, Days, build_marts, publish_staging
+from airshed.plans.layers import ALL_RELATIONS, Days, build_marts, publish_staging, read_model
 from airshed.plans.loading import Load, prepare_raw_table
 from airshed.quality.suite import Report
 from airshed.quality.volumes import enforce_row_counts
@@ -26,6 +28,9 @@ from airshed.sources.warehouse import Warehouse, split_name
 
 logger = logging.getLogger(__name__)
 
+RUN_LOG = "audit.run_log"
+_RUN_LOG_SCHEMA = "job string, started_at timestamp_ntz, ended_at timestamp_ntz, verdict string, failed_stage string"
+
 
 class StageFailed(RuntimeError):
     """A run ended early. `stage` says where, and the cause is chained."""
@@ -55,25 +60,33 @@ def daily_run(
 ) -> Run:
     """Ingest both feeds, stop unless both raw tables hold data, then publish and check the models.
 
-    `incremental` rebuilds the marts only on the days that these payloads touch. That is enough
-    as long as the marts were current before, and a stopped run is repeated with the same payloads.
+    `incremental` rebuilds and checks the models only on the days that these payloads touch, so the
+    run's cost no longer grows with the history. That is enough as long as the marts were current
+    before, and a stopped run is repeated with the same payloads.
     """
-    weather, aqi = _ingest_feeds(warehouse, weather_payloads, aqi_payloads, run_time or utc_now())
-    with _stage("row_count_gate"):
-        enforce_row_counts({table.name: warehouse.read(table.relation) for table in RAW_TABLES}, min_rows)
-    days = {*weather.days, *aqi.days} if incremental else None
-    return Run(weather, aqi, _publish_and_check(warehouse, run_time, days))
+
+    def stages() -> Run:
+        weather, aqi = _ingest_feeds(warehouse, weather_payloads, aqi_payloads, run_time or utc_now())
+        with _stage("row_count_gate"):
+            enforce_row_counts({table.name: warehouse.read(table.relation) for table in RAW_TABLES}, min_rows)
+        days = {*weather.days, *aqi.days} if incremental else None
+        return Run(weather, aqi, _publish_and_check(warehouse, run_time, days))
+
+    return _logged(warehouse, "daily", stages)
 
 
 def bootstrap_run(
     warehouse: Warehouse, weather_payloads: DataFrame, aqi_payloads: DataFrame, run_time: datetime | None = None
 ) -> Run:
     """Set up a warehouse and fill it for the first time. There is no gate: relations may end up empty."""
-    with _stage("create_tables"):
-        for table in RAW_TABLES:
-            prepare_raw_table(warehouse, table)
-    weather, aqi = _ingest_feeds(warehouse, weather_payloads, aqi_payloads, run_time or utc_now())
-    return Run(weather, aqi, _publish_and_check(warehouse, run_time, days=None))
+
+    def stages() -> Run:
+        with _stage("create_tables"):
+            concurrently(warehouse.spark, *(partial(prepare_raw_table, warehouse, table) for table in RAW_TABLES))
+        weather, aqi = _ingest_feeds(warehouse, weather_payloads, aqi_payloads, run_time or utc_now())
+        return Run(weather, aqi, _publish_and_check(warehouse, run_time, days=None))
+
+    return _logged(warehouse, "bootstrap", stages)
 
 
 def describe_run(warehouse: Warehouse, run: Run) -> DataFrame:
@@ -105,7 +118,7 @@ def _publish_and_check(warehouse: Warehouse, run_time: datetime | None, days: Da
     with _stage("marts"):
         build_marts(warehouse, days)
     with _stage("checks"):
-        return audit(warehouse)
+        return audit(warehouse, read=partial(read_model, warehouse, days=days))
 
 
 @contextmanager
@@ -116,3 +129,23 @@ def _stage(name: str) -> Iterator[None]:
     except Exception as error:
         raise StageFailed(name, error) from error
     logger.info("Stage %s took %.1f s", name, time.monotonic() - started)
+
+
+def _logged(warehouse: Warehouse, job: str, stages: Callable[[], Run]) -> Run:
+    started_at = utc_now()
+
+    def record(verdict: str | None, failed_stage: str | None) -> None:
+        # Whatever stopped the run may also stop this write, and must remain the error that is raised.
+        try:
+            entry = (job, started_at, utc_now(), verdict, failed_stage)
+            warehouse.append(RUN_LOG, small_frame(warehouse.spark, [entry], _RUN_LOG_SCHEMA))
+        except Exception:
+            logger.exception("The %s run could not be added to %s", job, RUN_LOG)
+
+    try:
+        run = stages()
+    except StageFailed as failure:
+        record(None, failure.stage)
+        raise
+    record(run.report.verdict, None)
+    return run

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from airshed.models import marts
 from airshed.models.raw import RawTable
-from airshed.models.staging import STG_AIR_QUALITY, STG_WEATHER
 from airshed.plans.loading import adopt
 from airshed.runtime import concurrently
 from airshed.sources.tables import SCHEMAS, read_table, table_path
@@ -48,12 +47,12 @@ def table_after(spark: SparkSession, data_dir: str, table: RawTable, job: Callab
 
 def weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the weather mart, computed on the fly."""
-    return marts.daily_weather(STG_WEATHER.apply(read_table(spark, data_dir, "weather_hourly")))
+    return marts.daily_weather(read_table(spark, data_dir, "weather_hourly"))
 
 
 def aqi_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the air-quality mart, computed on the fly."""
-    return marts.daily_aqi(STG_AIR_QUALITY.apply(read_table(spark, data_dir, "air_quality")))
+    return marts.daily_aqi(read_table(spark, data_dir, "air_quality"))
 
 
 def combined_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.models.marts import CITY_DAY, DAILY_AQI, MART_LAYOUT, daily_aqi
-from airshed.models.staging import STG_AIR_QUALITY
 from airshed.plans.increments import days_in, replace_matching
 from airshed.plans.ingest import ingest_aqi_records, ingest_weather_rows
 from airshed.plans.layers import build_combined_daily, build_daily_aqi, build_daily_weather
@@ -25,7 +24,6 @@ def start_daily_aqi(warehouse: Warehouse, readings: DataFrame, every: str | None
     state is a sum, a count and two extremes per mart row, and Spark versions it with each batch,
     which is what keeps a replay from counting twice. Only the groups that changed are written.
     """
-    figures = daily_aqi(STG_AIR_QUALITY.apply(readings))
 
     def publish(batch: DataFrame) -> None:
         with Workspace(warehouse.spark) as workspace:
@@ -33,7 +31,7 @@ def start_daily_aqi(warehouse: Warehouse, readings: DataFrame, every: str | None
             key = [*CITY_DAY, "pollutant_type"]
             replace_matching(warehouse, DAILY_AQI, changed, key, MART_LAYOUT, days_in(changed, "date"))
 
-    return start_job(warehouse, "daily_aqi", figures, publish, "update", every)
+    return start_job(warehouse, "daily_aqi", daily_aqi(readings), publish, "update", every)
 
 
 def start_combined_daily(

@@ -15,5 +15,5 @@ def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
     """
     spark = table.sparkSession
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    files_per_batch = math.ceil(len(StoragePath(spark, folder).children()) / batches)
+    files_per_batch = max(1, round(len(StoragePath(spark, folder).children()) / batches))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

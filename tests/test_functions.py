@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.functions import geo, keys, numbers, text, times, urls
+from airshed.functions import geo, hundredths, keys, numbers, text, times, urls
 from airshed.functions.columns import as_literal
 from tests.support import at, frame
 
@@ -59,8 +59,24 @@ def test_only_finite_decimal_numbers_are_parsed(spark):
     ],
 )
 def test_means_are_rounded_once_and_away_from_zero(spark, total, count, mean):
-    total = F.lit(Decimal(total)).cast("decimal(28,2)")
-    assert evaluate(spark, numbers.rounded_mean(total, F.lit(count).cast("bigint"))) == Decimal(mean)
+    total = F.lit(Decimal(total) * 100)
+    assert evaluate(spark, hundredths.rounded_mean(total, F.lit(count).cast("bigint"))) == Decimal(mean)
+
+
+def test_hundredths_equal_the_decimal_cast_at_every_magnitude(spark):
+    thousandths = spark.range(-100_000, 100_000).selectExpr("id / 1000 AS x")
+    magnitudes = spark.range(200_000).selectExpr("round((rand(1) - 0.5) * pow(10, id % 20), 2)")
+    neighbours = [math.nextafter(x, towards) for x in (1.005, 0.29, 1e7, 1e16) for towards in (0, x, math.inf)]
+    df = thousandths.union(magnitudes).union(frame(spark, "x double", *neighbours, math.nan, -math.inf, -0.0, None))
+    converted = hundredths.from_hundredths(hundredths.to_hundredths("x"))
+    assert df.where(~converted.eqNullSafe(F.col("x").try_cast("decimal(18,2)"))).collect() == []
+
+
+def test_totals_beyond_a_bigint_are_exact(spark):
+    values = [9e15] * 30 + [-0.01, -12_345_678.91, None]
+    amount = hundredths.to_hundredths("x")
+    sums = frame(spark, "x double", *values).agg(hundredths.exact_total(amount), hundredths.exact_mean(amount))
+    assert sums.first() == (Decimal("269999999987654321.08"), Decimal("8437499999614197.53"))
 
 
 def test_safe_arithmetic(spark):

@@ -8,7 +8,7 @@ from airshed.models.marts import COMBINED_DAILY, DAILY_WEATHER, MARTS
 from airshed.models.raw import AIR_QUALITY, RAW_TABLES, WEATHER_HOURLY
 from airshed.models.staging import STG_WEATHER
 from airshed.plans import layers, runs
-from airshed.plans.audit import QUALITY_REPORT
+from airshed.plans.audit import QUALITY_REPORT, audit
 from airshed.plans.ingest import ingest_weather_rows
 from airshed.plans.loading import adopt
 from airshed.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def test_the_dashboard_figures(undisturbed):
 def test_a_stopped_run_names_its_stage_and_a_restart_catches_up(
     spark, warehouse, monkeypatch, undisturbed, step, stage
 ):
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(runs.StageFailed, match="disk full") as failure:
@@ -65,6 +65,7 @@ def test_a_stopped_run_names_its_stage_and_a_restart_catches_up(
     restarted = reopened(warehouse)
     runs.daily_run(restarted, *feeds(spark), at("03-22"))
     assert tables(restarted) == undisturbed
+    assert rows_of(restarted.read(runs.RUN_LOG), "verdict", "failed_stage") == [(None, stage), ("pass", None)]
 
 
 def test_an_incremental_run_gives_the_same_tables(spark, warehouse, undisturbed):
@@ -75,6 +76,14 @@ def test_an_incremental_run_gives_the_same_tables(spark, warehouse, undisturbed)
     assert {path.parent.name for path in before - data_files(warehouse.root)} == {"partition_day=2024-03-10"}
 
 
+def test_an_incremental_run_checks_only_the_days_it_loaded(spark, warehouse):
+    old_fault = frame(spark, "weather_batches", waiting_hour(1, "03-15", "01-05", 3.0, humidity=None))
+    ingest_weather_rows(stock(warehouse), old_fault)
+    assert runs.daily_run(warehouse, *feeds(spark), incremental=True).report.verdict == "pass"
+    assert at("01-05") in values_of(warehouse.read(COMBINED_DAILY), "date")
+    assert audit(warehouse).verdict == "error"
+
+
 def test_the_gate_stops_a_run_before_any_model(spark, warehouse):
     with pytest.raises(runs.StageFailed, match="air_quality has 0 rows, the minimum is 1"):
         runs.daily_run(warehouse, feeds(spark)[0], responses(spark))

@@ -12,7 +12,7 @@ from airshed.functions.times import day_of
 from airshed.models.marts import DAILY_WEATHER_MEASURES
 from airshed.models.observations import valid_readings
 from airshed.models.raw import WEATHER_HOURLY
-from airshed.operators.joins import as_of_join
+from airshed.operators.joins import as_of_join, lookup_join
 from airshed.operators.merge import latest_per_key
 from airshed.operators.regression import fit_least_squares
 from airshed.operators.reshape import unpivot
@@ -64,7 +64,7 @@ def band_days(daily_aqi: DataFrame, bands: DataFrame) -> DataFrame:
     outside = (level < F.col("lower_bound")) | (level >= F.col("upper_bound"))
     month = F.trunc(day_of("date"), "month").alias("month")
     return (
-        daily_aqi.join(bands, "pollutant_type")
+        lookup_join(daily_aqi, bands.dropna(subset="pollutant_type"), ["pollutant_type"], "inner")
         .where(~outside.eqNullSafe(True))
         .groupBy("city_name", month, "band_id", "pollutant_type", "band")
         .agg(F.count("*").alias("days"), F.max("avg_value").alias("peak_value"))

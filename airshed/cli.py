@@ -17,7 +17,7 @@ from airshed.models.raw import RAW_TABLES
 from airshed.models.staging import STAGING_MODELS
 from airshed.plans import ingest, layers, runs
 from airshed.plans.audit import audit
-from airshed.plans.loading import adopt
+from airshed.plans.loading import adopt, describe_quarantine
 from airshed.quality.suite import Report
 from airshed.quality.volumes import census
 from airshed.queries.catalog import QUERIES
@@ -120,8 +120,10 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 
 
 def _census(spark: SparkSession, args: Namespace) -> None:
-    """Count the rows of every relation."""
-    census(spark, _with_views(_warehouse(spark, args)).read, layers.ALL_RELATIONS).show(truncate=False)
+    """Count the rows of every relation, and those in quarantine."""
+    warehouse = _with_views(_warehouse(spark, args))
+    census(spark, warehouse.read, layers.ALL_RELATIONS).show(truncate=False)
+    describe_quarantine(warehouse).orderBy("fetch_date", ascending=False).show(truncate=False)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

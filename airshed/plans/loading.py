@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from airshed.functions.columns import as_literal
 from airshed.functions.times import day_of, utc_now
-from airshed.models.raw import QUARANTINE_LAYOUT, RAW_LAYOUT, VERSION, VERSION_TYPES, RawTable
+from airshed.models.raw import QUARANTINE_LAYOUT, RAW_LAYOUT, RAW_TABLES, VERSION, VERSION_TYPES, RawTable
 from airshed.operators.merge import latest_per_key, number_rows, upsert
 from airshed.plans.increments import insert_missing
 from airshed.runtime import concurrently, small_frame
@@ -84,6 +84,16 @@ def as_new_rows(
     return numbered.withColumns({"id": new_id, "created_at": as_literal(run_time or utc_now())})
 
 
+def describe_quarantine(warehouse: Warehouse) -> DataFrame:
+    """The number of quarantined rows per raw table, fetch day and reason."""
+    rejects = small_frame(warehouse.spark, [], "table_name string, fetch_date date, reject_reason string")
+    for table in RAW_TABLES:
+        if warehouse.exists(table.quarantine):
+            rows = warehouse.read(table.quarantine)
+            rejects = rejects.union(rows.select(F.lit(table.name), day_of("fetched_at"), "reject_reason"))
+    return rejects.groupBy(*rejects.columns).agg(F.count("*").alias("rejected_rows"))
+
+
 def _quarantine(warehouse: Warehouse, table: RawTable, rejects: DataFrame, fetch_days: Sequence[date]) -> None:
     if fetch_days:
         insert_missing(warehouse, table.quarantine, rejects, [*table.key, *VERSION], QUARANTINE_LAYOUT, fetch_days)

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from airshed.models.raw import AIR_QUALITY, WEATHER_HOURLY
 from airshed.plans import ingest
+from airshed.plans.loading import describe_quarantine
 from airshed.queries.common import RUN_TIME, table_after
 from airshed.queries.payloads import CLEAN_RECORDS_SQL, FETCHED_RECORDS_SQL, WEATHER_CLEAN_SQL
 from airshed.queries.sql_fragments import RUN_TIME_SQL, finite_number, over
 from airshed.runtime import concurrently
+from airshed.scratch import shared_folder, unique_name
+from airshed.sources.settings import WarehouseSettings
 from airshed.sources.tables import read_table
 from airshed.sources.warehouse import Warehouse
 
@@ -90,7 +93,31 @@ def aqi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_after(spark, data_dir, AIR_QUALITY, lambda w: ingest.ingest_aqi(w, payloads, RUN_TIME))
 
 
-AQI_INGEST_SQL = over(AQI_UPSERT_SQL, aqi_records=f"SELECT *, payload_id AS record_id FROM ({FETCHED_RECORDS_SQL})")
+_SNAPSHOT_RECORDS = f"SELECT *, payload_id AS record_id FROM ({FETCHED_RECORDS_SQL})"
+AQI_INGEST_SQL = over(AQI_UPSERT_SQL, aqi_records=_SNAPSHOT_RECORDS)
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds, and count what their quarantines then hold per fetch day and reason."""
+    warehouse = Warehouse.scratch(spark)
+    concurrently(
+        spark,
+        lambda: ingest.ingest_weather(warehouse, read_table(spark, data_dir, "weather_payloads"), RUN_TIME),
+        lambda: ingest.ingest_aqi(warehouse, read_table(spark, data_dir, "aqi_payloads"), RUN_TIME),
+    )
+    return describe_quarantine(warehouse)
+
+
+INGEST_QUARANTINE_SQL = f"""
+SELECT table_name, fetched_at::DATE AS fetch_date, reject_reason, count(*) AS rejected_rows FROM (
+    SELECT 'weather_hourly' AS table_name, fetched_at, reject_reason
+    FROM ({over(RAW_CONSTRAINTS_SQL, weather_batches=WEATHER_CLEAN_SQL)})
+    UNION ALL
+    SELECT 'air_quality', fetched_at,
+           CASE WHEN length(city) > 100 THEN 'city_too_long' WHEN length(location) > 200 THEN 'location_too_long' END
+    FROM ({over(CLEAN_RECORDS_SQL, aqi_records=_SNAPSHOT_RECORDS)}))
+WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +144,8 @@ QUALIFY row_number() OVER (PARTITION BY timestamp, city ORDER BY exported_at DES
 
 def warehouse_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readings as a named table in the raw layer, and read them back by that name."""
-    warehouse = Warehouse.scratch(spark)
+    name = unique_name("warehouse")
+    warehouse = WarehouseSettings(str(shared_folder(spark) / name), schema_prefix=f"{name}_").open(spark)
     warehouse.replace(AIR_QUALITY.relation, read_table(spark, data_dir, AIR_QUALITY.name))
     return warehouse.read(AIR_QUALITY.relation)
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 partitions Spark records only average block sizes, which would hide every hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without sorting the large side, where the other is measured to be small enough.

@@ -4,11 +4,11 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import ColumnOrName
-from airshed.operators.joins import lookup_join, missing_from
+from airshed.operators.joins import lookup_join
 from airshed.scratch import Workspace
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
@@ -34,32 +34,33 @@ def latest_per_key(df: DataFrame, key: Sequence[ColumnOrName], version: Sequence
     return deduplicate(df, key, [F.desc_nulls_last(name) for name in version])
 
 
-def upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], values: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """`stored` after merging `incoming`, which has the same columns and one row per key.
+def find_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Those `incoming` rows, one per key, that an upsert into `stored` has to apply.
 
-    A stored row takes the incoming `values` and `version`, nulls too, if the incoming version is the
-    greater; its other columns stay. Incoming rows with a new key are added. No stored row is lost,
-    even if its key repeats, and merging the same rows again changes nothing.
+    These are the rows with a new key, marked by `is_new`, and those with a greater `version` than the
+    stored one. Only the key and version columns of `stored` are read.
     """
-    revised = [*values, *version]
-    revisions = incoming.select(*key, F.struct(*revised).alias("_revision"))
-    revision = F.col("_revision")
-    is_newer = F.struct(*(revision[name].alias(name) for name in version)) > F.struct(*version)
+    matched = lookup_join(stored, incoming.select(*key), key, "left_semi")
+    versions = matched.groupBy(*key).agg(F.max(F.struct(*version)).alias("_stored_version"))
+    is_new = F.col("_stored_version").isNull()
+    return (
+        lookup_join(incoming, versions, key)
+        .where(is_new | (F.struct(*version) > F.col("_stored_version")))
+        .select(*incoming.columns, is_new.alias("is_new"))
+    )
 
-    def current(name: str) -> Column:
-        return F.when(F.col("_is_newer"), revision[name]).otherwise(F.col(name))
 
-    kept = (
-        lookup_join(stored, revisions, key)
-        .withColumn("_is_newer", revision.isNotNull() & is_newer)
-        .withColumns({name: current(name) for name in revised})
-        .select(*stored.columns)
-    )
-    # A full outer join would be shorter, but can be neither broadcast nor split where a key is hot.
-    matched = lookup_join(stored.select(*key), incoming.select(*key), key, "left_semi")
-    return kept.unionByName(missing_from(incoming, matched, key).select(*stored.columns))
+def apply_revisions(stored: DataFrame, revisions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`stored` with the other columns of `revisions`, one row per key, overwritten where the key matches.
+
+    Nulls overwrite too, and no stored row is lost, even if its key repeats. New rows are to be added
+    by a union: a full outer join can be neither broadcast nor split where a key is hot.
+    """
+    revised = [name for name in revisions.columns if name not in key]
+    revision = F.col("_revision")
+    current = {name: F.when(revision.isNull(), F.col(name)).otherwise(revision[name]) for name in revised}
+    joined = lookup_join(stored, revisions.select(*key, F.struct(*revised).alias("_revision")), key)
+    return joined.withColumns(current).select(*stored.columns)
 
 
 def number_rows(df: DataFrame, name: str, workspace: Workspace) -> tuple[DataFrame, int]:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from airshed.functions.columns import as_literal
 from airshed.functions.times import day_of, utc_now
 from airshed.models.raw import QUARANTINE_LAYOUT, RAW_LAYOUT, RAW_TABLES, VERSION, VERSION_TYPES, RawTable
-from airshed.operators.merge import latest_per_key, number_rows, upsert
+from airshed.operators.merge import apply_revisions, find_changes, latest_per_key, number_rows
 from airshed.plans.increments import insert_missing
 from airshed.runtime import concurrently, small_frame
 from airshed.scratch import Workspace
@@ -23,9 +23,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """What a batch held: distinct accepted keys, distinct rejected rows, and the days of the former."""
+    """The keys that a batch inserted and revised, and the distinct rows of it that were rejected.
 
-    accepted: int
+    `days` are those of all its accepted rows, also of rows that changed nothing. A job that is run
+    again after a stop therefore still refreshes everything that the first attempt had loaded.
+    """
+
+    inserted: int
+    revised: int
     rejected: int
     days: Sequence[date]
 
@@ -51,8 +56,8 @@ def load(warehouse: Warehouse, table: RawTable, batch: DataFrame, run_time: date
 
     Rows that break a constraint go to the quarantine with their reason. Of the others, the greatest
     version of each key revises the stored row, or is inserted with a new id and `run_time` as
-    `created_at`. Only the days that the batch touches are read and rewritten. Batches may be
-    repeated, split and loaded in any order.
+    `created_at`. Only the batch's days are read, and only those on which it changes something are
+    rewritten. Batches may be repeated, split and loaded in any order.
     """
     prepare_raw_table(warehouse, table)
     rejected = F.col("reject_reason").isNotNull()
@@ -60,20 +65,19 @@ def load(warehouse: Warehouse, table: RawTable, batch: DataFrame, run_time: date
     # Rejects are told apart by version too: they lose only their copies and never outrank a good row.
     survivors = latest_per_key(judged, [*table.key, F.when(rejected, F.struct(*VERSION))], VERSION)
     with Workspace(warehouse.spark) as workspace:
-        survivors, count = number_rows(survivors, "id", workspace)
+        survivors = workspace.keep(survivors)
         rejects, reject_days, days = survivors.agg(
             F.count_if(rejected),
             F.collect_set(F.when(rejected, day_of("fetched_at"))),
             F.collect_set(F.when(~rejected, day_of("timestamp"))),
         ).first()
-        incoming = as_new_rows(warehouse, table, survivors, count, run_time).where(~rejected)
-        concurrently(
+        _, (inserted, revised) = concurrently(
             warehouse.spark,
-            lambda: _quarantine(warehouse, table, survivors.where(rejected).drop("id"), reject_days),
-            lambda: _merge(warehouse, table, incoming, days),
+            lambda: _quarantine(warehouse, table, survivors.where(rejected), reject_days),
+            lambda: _upsert(warehouse, table, survivors.where(~rejected), days, run_time),
         )
-    logger.info("%s: %d keys loaded, %d rows rejected", table.relation, count - rejects, rejects)
-    return Load(count - rejects, rejects, sorted(days))
+    logger.info("%s: %d rows inserted, %d revised, %d rejected", table.relation, inserted, revised, rejects)
+    return Load(inserted, revised, rejects, sorted(days))
 
 
 def as_new_rows(
@@ -99,7 +103,22 @@ def _quarantine(warehouse: Warehouse, table: RawTable, rejects: DataFrame, fetch
         insert_missing(warehouse, table.quarantine, rejects, [*table.key, *VERSION], QUARANTINE_LAYOUT, fetch_days)
 
 
-def _merge(warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Sequence[date]) -> None:
-    if days:
-        merged = upsert(warehouse.read(table.relation, days), incoming, table.key, table.values, VERSION)
-        warehouse.replace_days(table.relation, merged, RAW_LAYOUT, days)
+def _upsert(
+    warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Sequence[date], run_time: datetime | None
+) -> tuple[int, int]:
+    if not days:
+        return 0, 0
+    with Workspace(warehouse.spark) as workspace:
+        changes = find_changes(warehouse.read(table.relation, days), incoming, table.key, VERSION)
+        changes, count = number_rows(changes, "id", workspace)
+        # Kept by themselves, the revisions have a known size. If it is small, their join needs no shuffle.
+        revisions, (inserted, changed_days) = concurrently(
+            warehouse.spark,
+            lambda: workspace.keep(changes.where("NOT is_new").select(*table.key, *table.values, *VERSION)),
+            changes.agg(F.count_if("is_new"), F.collect_set(day_of("timestamp"))).first,
+        )
+        if changed_days:
+            kept = apply_revisions(warehouse.read(table.relation, changed_days), revisions, table.key)
+            added = as_new_rows(warehouse, table, changes, count, run_time).where("is_new").select(kept.columns)
+            warehouse.replace_days(table.relation, kept.union(added), RAW_LAYOUT, changed_days)
+    return inserted, count - inserted

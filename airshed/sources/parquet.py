@@ -6,6 +6,7 @@ which is kept until they are in place. A job that fails while computing has ther
 nothing, and one that is killed while writing back is completed by the table's next writer.
 """
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ from airshed.sources.files import StoragePath
 PARTITION = "partition_day"
 # Spark's name for the partition of rows without a day.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Hadoop publishes every finished task that it finds under a job's attempt number, which is 0 unless
+# set. With a number of its own, a write cannot publish what a killed one has left in the folder.
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -92,16 +96,10 @@ class ParquetTable:
         return bool(unfinished)
 
     def _write(self, rows: DataFrame, layout: ByDay | None, mode: str) -> None:
-        if PARTITION not in rows.columns:
-            rows.write.parquet(str(self.folder), mode=mode)
-            return
-        # Either way small days get about one file each, and a large day is spread over many tasks.
-        if layout and layout.cluster_by:
-            arranged = rows.repartitionByRange(PARTITION, *layout.cluster_by)
-        else:
-            arranged = rows.hint("rebalance", PARTITION)
-        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self.folder), mode=mode, partitionBy=PARTITION)
+        by_day = [PARTITION] if PARTITION in rows.columns else None
+        options = {"partitionOverwriteMode": "dynamic", _JOB_ATTEMPT: secrets.randbits(31)}
+        writer = (_arranged(rows, layout) if by_day else rows).write.options(**options)
+        writer.parquet(str(self.folder), mode=mode, partitionBy=by_day)
         if not self.exists():
             self._write_empty_day(rows, NO_DAY)
 
@@ -113,6 +111,13 @@ class ParquetTable:
         return self.folder / f"{PARTITION}={day}"
 
 
+def _arranged(rows: DataFrame, layout: ByDay | None) -> DataFrame:
+    """Rows placed so that a small day gets about one file and a large one is spread over many tasks."""
+    if layout and layout.cluster_by:
+        return rows.repartitionByRange(PARTITION, *layout.cluster_by)
+    return rows.hint("rebalance", PARTITION)
+
+
 def _days_of(rows: DataFrame) -> set[str]:
     if PARTITION not in rows.columns:
         return set()

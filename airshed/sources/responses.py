@@ -41,5 +41,5 @@ def parse_responses(responses: DataFrame, body_schema: str) -> DataFrame:
     return (
         parsed.withColumn("body", F.when(complete, F.get("documents", 0)))
         .withColumn("fault", fault)
-        .drop("payload", "documents", "closed", "suspect")
+        .drop("payload", "documents", "suspect")
     )

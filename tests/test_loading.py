@@ -37,21 +37,21 @@ def test_a_revision_overwrites_with_nulls_and_keeps_id_and_creation_time(warehou
         waiting_hour(1, "03-15", "03-10 02:00", 7.0, humidity=None),
         waiting_hour(2, "03-15", "03-10 02:00", 8.0, city="Åby"),
     )
-    assert loaded == Load(accepted=2, rejected=0, days=[date(2024, 3, 10)])
+    assert loaded == Load(inserted=1, revised=1, rejected=0, days=[date(2024, 3, 10)])
     revised, untouched, inserted = weather(warehouse, "id", "city", "temperature", "humidity", "created_at")
     assert revised == (5, "ÅBY", 7.0, None, at("01-01"))
     assert untouched == (9, "ÅBY", 2.0, 50.0, at("01-01"))
     assert inserted[0] > 9 and inserted[1:] == ("Åby", 8.0, 50.0, RUN_TIME)
 
 
-def test_an_older_fetch_that_arrives_later_changes_nothing(warehouse):
+def test_a_late_or_repeated_fetch_changes_no_row_and_no_file(warehouse):
     newer, older = waiting_hour(1, "03-16", "03-10", 2.0), waiting_hour(2, "03-15", "03-10", 1.0)
     load(warehouse, newer)
-    before = weather(warehouse)
+    before = weather(warehouse), data_files(warehouse.root)
     later = reopened(warehouse)
     load(later, older, run_time=at("04-01"))
     load(later, newer, older, run_time=at("04-02"))
-    assert weather(later) == before
+    assert (weather(later), data_files(warehouse.root)) == before
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -84,8 +84,8 @@ def test_rejects_are_quarantined_once_and_cost_no_other_row(warehouse):
         waiting_hour(4, "03-16", "03-10", 1.0, city="𝔸" * 101),
         waiting_hour(5, "03-16", "03-10", None, city="𝔸" * 100),
     ]
-    for _ in range(2):
-        assert load(warehouse, *batch, *batch) == Load(accepted=1, rejected=4, days=[date(2024, 3, 10)])
+    for inserted in (1, 0):
+        assert load(warehouse, *batch, *batch) == Load(inserted, revised=0, rejected=4, days=[date(2024, 3, 10)])
     assert weather(warehouse, "source_id") == [(5,)]
     assert rows_of(warehouse.read(WEATHER_HOURLY.quarantine), "source_id", "reject_reason") == [
         (1, "null_timestamp"),
@@ -112,7 +112,7 @@ def test_stored_rows_with_a_repeated_key_all_stay(spark, warehouse):
 def test_a_load_rewrites_only_its_days_and_leaves_no_scratch_files(spark, warehouse):
     store(warehouse, stored_hour(1, "03-09", 1.0), stored_hour(2, "03-10", 1.0))
     before, scratch = data_files(warehouse.root), shared_folder(spark).children()
-    assert load(warehouse) == Load(0, 0, [])
+    assert load(warehouse) == Load(0, 0, 0, [])
     assert data_files(warehouse.root) == before
     load(warehouse, waiting_hour(1, "03-15", "03-10", 2.0))
     assert [path.parent.name for path in before & data_files(warehouse.root)] == ["partition_day=2024-03-09"]

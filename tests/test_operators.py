@@ -112,12 +112,14 @@ def test_deduplicate_keeps_whole_rows_and_null_keys(spark):
     assert rows_of(merge.latest_per_key(df, ["k"], ["v"])) == [(None, 2, None), (1, 5, None)]
 
 
-def test_upsert_matches_null_keys_so_that_a_replay_adds_nothing(spark):
+def test_only_new_keys_and_greater_versions_are_changes_and_null_keys_match(spark):
     schema = "k string, v int, version int"
-    stored, incoming = frame(spark, schema, ("", 1, 1)), frame(spark, schema, (None, 2, 1))
-    once = merge.upsert(stored, incoming, ["k"], ["v"], ["version"])
-    twice = merge.upsert(once, incoming, ["k"], ["v"], ["version"])
-    assert rows_of(once) == rows_of(twice) == [(None, 2, 1), ("", 1, 1)]
+    stored = frame(spark, schema, (None, 1, None), ("same", 1, 5), ("newer", 1, 6))
+    incoming = frame(spark, schema, (None, None, 5), ("", 2, 5), ("same", 2, 5), ("newer", 2, 5))
+    changes = merge.find_changes(stored, incoming, ["k"], ["version"])
+    assert rows_of(changes) == [(None, None, 5, False), ("", 2, 5, True)]
+    revised = merge.apply_revisions(stored, changes.where("NOT is_new").drop("is_new"), ["k"])
+    assert rows_of(revised) == [(None, None, 5), ("newer", 1, 6), ("same", 1, 5)]
 
 
 def test_rows_are_numbered_without_holes_across_uneven_partitions(spark):

@@ -85,14 +85,15 @@ def test_reading_days_opens_only_their_files(spark, small_data):
     assert {path.split("/")[-2] for path in rows.inputFiles()} == {"partition_day=2024-03-10"}
 
 
-@pytest.mark.parametrize("operation", ["lookup", "missing", "upsert"])
+@pytest.mark.parametrize("operation", ["lookup", "missing", "find", "apply"])
 def test_the_partition_of_a_hot_key_is_split_in_joins(configure, skewed, operation):
     configure(SKEW_AT_SMALL_SIZES)
     per_key = skewed.where("key % 2 = 0").groupBy("key").agg(F.lit("new").alias("v"), F.lit(1).alias("n"))
     joined = {
         "lookup": joins.lookup_join(skewed, per_key.toDF("key", "a", "b"), ["key"]),
         "missing": joins.missing_from(skewed, per_key, ["key"]),
-        "upsert": merge.upsert(skewed, per_key, ["key"], ["v"], ["n"]),
+        "find": merge.find_changes(skewed.withColumn("n", F.hash("v")), per_key, ["key"], ["n"]),
+        "apply": merge.apply_revisions(skewed, per_key, ["key"]),
     }[operation]
     joined.toArrow()
     assert "skew=true" in plan_of(joined)

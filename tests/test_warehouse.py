@@ -132,6 +132,15 @@ def test_the_next_writer_completes_a_write_that_was_killed(spark, warehouse, mon
     assert values_of(restarted.read(TABLE), "id") == [3]
 
 
+def test_what_a_killed_append_left_behind_is_never_published(spark, warehouse):
+    warehouse.append(TABLE, figures(spark, ("03-01", 1)), BY_DAY)
+    # This is where Hadoop's committer keeps a finished task's files until the whole job is done.
+    finished_task = "marts/figures/_temporary/0/task_20240301_0001_m_000000/partition_day=2024-03-01"
+    figures(spark, ("03-01", 2)).write.parquet(str(warehouse.root / finished_task))
+    warehouse.append(TABLE, figures(spark, ("03-01", 2)), BY_DAY)
+    assert values_of(warehouse.read(TABLE), "id") == [1, 2]
+
+
 def test_an_empty_dated_table_keeps_its_columns_across_sessions(spark, warehouse):
     warehouse.replace(TABLE, figures(spark), BY_DAY)
     later = reopened(warehouse)

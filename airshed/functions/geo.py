@@ -29,7 +29,8 @@ def great_circle_distance(
     lat1, lon1, lat2, lon2 = map(as_column, (lat1, lon1, lat2, lon2))
     parallels = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
     half_chord = F.sqrt(_haversine(lat2 - lat1) + parallels * _haversine(lon2 - lon1))
-    # Between antipodes the sum can exceed 1 by a rounding error, and asin would give NaN.
+    # Between antipodes the sum can exceed 1 by a rounding error, which asin does not accept.
+    # least(1, ...) would also turn a missing position into half the globe.
     return 2 * _RADIUS[unit] * F.asin(F.when(half_chord > 1, F.signum(half_chord)).otherwise(half_chord))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import lookup_join
-from airshed.scratch import materialize
+from airshed.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,12 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contracted. Ranks are fresh hashes, so the graph shrinks by a constant factor whatever its shape:
     passes are logarithmic in a component's size, even for a chain, and no step adds edges.
     """
-    graph = materialize(edges.select("src", "dst"))
     steps = []
-    while not steps or not graph.isEmpty():
-        step = materialize(_lowest_neighbours(graph, seed=len(steps)))
-        steps.append(step)
-        graph = materialize(_contract(graph, step))
+    with Workspace(edges.sparkSession) as workspace:
+        graph = workspace.keep(edges.select("src", "dst"))
+        while not steps or not graph.isEmpty():
+            steps.append(materialize(_lowest_neighbours(graph, seed=len(steps))))
+            graph = workspace.keep(_contract(graph, steps[-1]))
 
     # Composing from the last, smallest step backwards keeps the joins small.
     components = steps.pop()

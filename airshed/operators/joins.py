@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.columns import all_of, quote
+from airshed.functions.columns import ColumnOrName, all_of, quote
 from airshed.functions.times import wall_seconds
 
 _DAY_SECONDS = 86_400
@@ -48,13 +48,14 @@ def as_of_join(
     The events themselves only take part in a final lookup by key and time.
     """
     stretch_seconds = max(_DAY_SECONDS, 8 * int(tolerance.total_seconds()))
+    max_age = F.expr(f"INTERVAL {tolerance // timedelta(microseconds=1)} MICROSECONDS")
     state_columns = [name for name in states.columns if name not in keys]
 
-    def stretch(time):
+    def stretch(time: ColumnOrName) -> Column:
         return F.floor(wall_seconds(time) / stretch_seconds)
 
     # A state near the end of a stretch also serves the start of the next one.
-    served = F.sequence(stretch(state_time), stretch(F.col(state_time) + _interval(tolerance)))
+    served = F.sequence(stretch(state_time), stretch(F.col(state_time) + max_age))
     answers = states.select(
         *keys,
         F.col(state_time).alias(event_time),
@@ -71,11 +72,7 @@ def as_of_join(
     resolved = (
         answers.unionByName(questions, allowMissingColumns=True)
         .withColumn("_latest", F.last("_state", ignorenulls=True).over(so_far))
-        .where(is_question & (F.col("_latest")[state_time] + _interval(tolerance) >= F.col(event_time)))
+        .where(is_question & (F.col("_latest")[state_time] + max_age >= F.col(event_time)))
         .select(*keys, event_time, "_latest.*")
     )
     return lookup_join(events, resolved, [*keys, event_time])
-
-
-def _interval(length: timedelta):
-    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")

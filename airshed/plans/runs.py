@@ -60,13 +60,16 @@ def daily_run(
 ) -> Run:
     """Ingest both feeds, stop unless both raw tables hold data, then publish and check the models.
 
-    `incremental` rebuilds and checks the models only on the days that these payloads touch, so the
-    run's cost no longer grows with the history. That is enough as long as the marts were current
-    before, and a stopped run is repeated with the same payloads.
+    `incremental` rebuilds and checks the models only on the days that these payloads touch. That is
+    enough as long as the marts were current before, and a stopped run is repeated with the same payloads.
     """
 
     def stages() -> Run:
-        weather, aqi = _ingest_feeds(warehouse, weather_payloads, aqi_payloads, run_time or utc_now())
+        weather, aqi = concurrently(
+            warehouse.spark,
+            _stage("ingest_weather")(lambda: ingest_weather(warehouse, weather_payloads, run_time)),
+            _stage("ingest_aqi")(lambda: ingest_aqi(warehouse, aqi_payloads, run_time)),
+        )
         with _stage("row_count_gate"):
             enforce_row_counts({table.name: warehouse.read(table.relation) for table in RAW_TABLES}, min_rows)
         days = {*weather.days, *aqi.days} if incremental else None
@@ -83,7 +86,10 @@ def bootstrap_run(
     def stages() -> Run:
         with _stage("create_tables"):
             concurrently(warehouse.spark, *(partial(prepare_raw_table, warehouse, table) for table in RAW_TABLES))
-        weather, aqi = _ingest_feeds(warehouse, weather_payloads, aqi_payloads, run_time or utc_now())
+        with _stage("ingest_weather"):
+            weather = ingest_weather(warehouse, weather_payloads, run_time)
+        with _stage("ingest_aqi"):
+            aqi = ingest_aqi(warehouse, aqi_payloads, run_time)
         return Run(weather, aqi, _publish_and_check(warehouse, run_time, days=None))
 
     return _logged(warehouse, "bootstrap", stages)
@@ -100,18 +106,6 @@ def describe_run(warehouse: Warehouse, run: Run) -> DataFrame:
     return small_frame(warehouse.spark, rows, schema)
 
 
-def _ingest_feeds(warehouse: Warehouse, weather: DataFrame, aqi: DataFrame, run_time: datetime) -> list[Load]:
-    @_stage("ingest_weather")
-    def load_weather() -> Load:
-        return ingest_weather(warehouse, weather, run_time)
-
-    @_stage("ingest_aqi")
-    def load_aqi() -> Load:
-        return ingest_aqi(warehouse, aqi, run_time)
-
-    return concurrently(warehouse.spark, load_weather, load_aqi)
-
-
 def _publish_and_check(warehouse: Warehouse, run_time: datetime | None, days: Days) -> Report:
     with _stage("staging"):
         publish_staging(warehouse, loaded_at=run_time)

@@ -22,18 +22,18 @@ from airshed.queries import (
 )
 
 _MODULES = (
-    runs,
-    loading,
     payloads,
     models,
-    reports,
-    streams,
-    checks,
     transforms,
     enrichment,
+    checks,
+    reports,
     geography,
     analyses,
     estimates,
+    loading,
+    runs,
+    streams,
 )
 
 

@@ -70,7 +70,8 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
     """Assert equal names, types and multisets of rows, and return the number of rows."""
     actual, expected = df.toArrow(), run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert actual.num_rows == expected.num_rows
+    assert_same_rows(_tuples(_without(actual, expected)), _tuples(_without(expected, actual)))
     return actual.num_rows
 
 
@@ -82,6 +83,14 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def _without(rows: pa.Table, others: pa.Table) -> pa.Table:
+    """The multiset difference, which leaves Python only the rows that are not exactly equal."""
+    with duckdb.connect() as connection:
+        connection.register("these", rows)
+        connection.register("those", others)
+        return pa.table(connection.sql("SELECT * FROM these EXCEPT ALL SELECT * FROM those"))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

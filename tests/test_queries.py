@@ -4,6 +4,7 @@ import pytest
 
 from airshed.plans.runs import StageFailed
 from airshed.queries.catalog import QUERIES
+from airshed.sources.tables import read_table
 from tests.awkward_data import awkward_tables, write_tables
 from tests.support import assert_matches_sql
 
@@ -59,3 +60,10 @@ def test_estimates_accept_empty_tables(spark, empty_data, name):
 def test_marts_come_newest_first(spark, small_data, name):
     dates = [row.date for row in QUERIES[name].run(spark, small_data).collect()]
     assert dates == sorted(dates, reverse=True)
+
+
+@pytest.mark.parametrize("change", ["value + 1e-6 AS value", "nullif(unit, '') AS unit", "id::INTEGER AS id"])
+def test_the_comparison_notices_small_differences(spark, awkward_data, change):
+    readings = read_table(spark, awkward_data, "air_quality")
+    with pytest.raises(AssertionError):
+        assert_matches_sql(readings, awkward_data, f"SELECT * REPLACE ({change}) FROM air_quality")

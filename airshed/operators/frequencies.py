@@ -24,10 +24,11 @@ def value_counts(
     return counts.orderBy(*(order_by or [F.desc("n_records")]), F.asc_nulls_last("value"))
 
 
-def top_values(df: DataFrame, column: ColumnOrName, limit: int, where: Column | str | None = None) -> DataFrame:
-    """The `limit` most frequent values, numbered by `position`. Only these are ever sorted in one task."""
-    position = F.row_number().over(Window.orderBy(F.desc("n_records"), F.asc_nulls_last("value")))
-    return value_counts(df, column, where).limit(limit).select(position.alias("position"), "*")
+def top_values(counts: DataFrame, limit: int) -> DataFrame:
+    """The `limit` most frequent of some value counts, numbered by `position`. Only these meet in one task."""
+    order = [F.desc("n_records"), F.asc_nulls_last("value")]
+    position = F.row_number().over(Window.orderBy(*order))
+    return counts.orderBy(*order).limit(limit).select(position.alias("position"), "*")
 
 
 def histogram(

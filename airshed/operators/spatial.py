@@ -64,10 +64,7 @@ def chain_clusters(points: DataFrame, link_km: float) -> DataFrame:
     located = points.where(valid).select(_point().alias("point")).withColumn("cell", _cell(F.col("point"), size))
     cells = materialize(_summarise(located, "cell"))
 
-    graph = _links_between(cells, _distinct_points(points), size, link_km)
-    nodes = cells.select("cell", F.col("first.id").alias("node"), "points")
-    labelled = nodes.join(connected_components(graph), "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = _connect_cells(cells, _distinct_points(points), size, link_km)
     clusters = labelled.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("points").alias("cluster_size")
     )
@@ -76,9 +73,32 @@ def chain_clusters(points: DataFrame, link_km: float) -> DataFrame:
     return clustered.select("point.id", "cluster_id", "cluster_size").unionByName(alone)
 
 
-def _links_between(cells: DataFrame, points: DataFrame, size: float, link_km: float) -> DataFrame:
-    """An edge for each two cells that hold a linked pair of points. A cell is named by its first point."""
-    reach = chord_km(link_km) + _SLACK_KM
+def _connect_cells(cells: DataFrame, points: DataFrame, size: float, link_km: float) -> DataFrame:
+    """Each cell with its `component`. As a `node` of the graph, a cell is named by its first point.
+
+    Comparing only the first points of nearby cells already connects the inside of every dense area.
+    Where that leaves two nearby cells apart, each point of one searches the other for a link.
+    """
+    pairs = materialize(_nearby_cells(cells, size, chord_km(link_km) + _SLACK_KM))
+    linked = _distance_km(F.col("a.first"), F.col("b.first")) <= link_km
+    ends = (F.col("a.first.id").alias("src"), F.col("b.first.id").alias("dst"))
+    labelled = cells.select("cell", "points", F.col("first.id").alias("node"), F.col("first.id").alias("component"))
+    labelled = _merge_components(labelled, pairs.where(linked).select(*ends))
+
+    undecided = pairs.where(~linked).select(F.col("a.cell").alias("home"), "b.cell")
+    for side, end in [("home", "src"), ("cell", "dst")]:
+        undecided = undecided.join(labelled.select("cell", "component").toDF(side, end), side)
+    undecided = materialize(undecided.where(F.col("src") != F.col("dst")))
+    if undecided.isEmpty():
+        return labelled
+    probes = lookup_join(points.withColumn("home", _cell(F.col("point"), size)), undecided, ["home"], "inner")
+    probes = probes.select(F.struct("src", "dst", "point.id").alias("probe"), "point", "cell")
+    links = _search_cells(probes, points, size, link_km).select("probe.src", "probe.dst").distinct()
+    return _merge_components(labelled, links)
+
+
+def _nearby_cells(cells: DataFrame, size: float, reach: float) -> DataFrame:
+    """Each two cells `a` and `b` whose points' boxes are within `reach`, found through blocks of 64 cells."""
     block = size * _DIVISIONS
     ours = cells.select(
         F.struct("*").alias("a"),
@@ -87,16 +107,12 @@ def _links_between(cells: DataFrame, points: DataFrame, size: float, link_km: fl
     theirs = cells.select(F.struct("*").alias("b"), _cell(F.col("first"), block).alias("block"))
     a, b = F.col("a"), F.col("b")
     within_reach = _gap(a["low"], a["high"], b["low"], b["high"]) <= reach
-    pairs = materialize(ours.join(theirs, "block").where((a["first"]["id"] < b["first"]["id"]) & within_reach))
+    return ours.join(theirs, "block").where((a["first"]["id"] < b["first"]["id"]) & within_reach).drop("block")
+
 
-    # Most pairs are settled by their first points. In the others each point searches the other cell.
-    edge = F.struct(a["first"]["id"].alias("src"), b["first"]["id"].alias("dst")).alias("edge")
-    settled = _distance_km(a["first"], b["first"]) <= link_km
-    open_pairs = pairs.where(~settled).select(edge, a["cell"].alias("home"), b["cell"].alias("cell"))
-    probes = lookup_join(points.withColumn("home", _cell(F.col("point"), size)), open_pairs, ["home"], "inner")
-    probes = probes.select(F.struct("edge", "point.id").alias("probe"), "point", "cell")
-    found = _search_cells(probes, points, size, link_km).select("probe.edge").distinct()
-    return pairs.where(settled).select(edge).unionByName(found).select("edge.*")
+def _merge_components(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    merged = lookup_join(labelled, connected_components(links).toDF("component", "merged"), ["component"])
+    return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
 
 def _search_cells(probes: DataFrame, targets: DataFrame, size: float, max_km: float) -> DataFrame:
@@ -123,6 +139,7 @@ def _search_cells(probes: DataFrame, targets: DataFrame, size: float, max_km: fl
 
     return (
         union_all(candidates)
+        .where(_chord(point, F.col("target")) <= F.col("reach"))
         .withColumn("distance_km", _distance_km(point, F.col("target")))
         .where(F.col("distance_km") <= max_km)
         .groupBy("probe")
@@ -146,10 +163,10 @@ def _crowded_cells(located: DataFrame, size: float) -> DataFrame | None:
 def _descend(probes: DataFrame) -> DataFrame:
     """Replace each probe's crowded cells by those of their parts that are still within its reach."""
     point, reach = F.col("point"), F.col("reach")
-    known = F.transform("parts", lambda part: _gap(point, point, part["first"], part["first"]) + _SLACK_KM)
+    known = F.transform("parts", lambda part: _chord(point, part["first"]))
     open_parts = F.filter("parts", lambda part: _gap(point, point, part["low"], part["high"]) <= reach)
     return (
-        probes.withColumn("reach", F.least(reach, F.array_min(known)))
+        probes.withColumn("reach", F.least(reach, F.array_min(known) + _SLACK_KM))
         .select("probe", "point", "reach", F.inline(open_parts))
         .withColumn("reach", F.min(reach).over(Window.partitionBy("probe")))
         .where(_gap(point, point, F.col("low"), F.col("high")) <= reach)
@@ -197,6 +214,11 @@ def _gap(low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column
     return F.sqrt(F.pow(x, 2) + F.pow(y, 2) + F.pow(z, 2))
 
 
+def _chord(a: Column, b: Column) -> Column:
+    x, y, z = (F.pow(a[axis] - b[axis], 2) for axis in _AXES)
+    return F.sqrt(x + y + z)
+
+
 def _distance_km(a: Column, b: Column) -> Column:
     return great_circle_distance(a["latitude"], a["longitude"], b["latitude"], b["longitude"], "km")
 

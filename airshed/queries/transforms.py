@@ -109,7 +109,8 @@ QUALIFY row_number() OVER (PARTITION BY timestamp, city ORDER BY fetched_at DESC
 def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred station names with the most PM2.5 readings."""
     warehouse = linked_warehouse(spark, data_dir, "air_quality")
-    return discovery.column_values(warehouse, "raw.air_quality", "location", 100, where="parameter = 'PM25'")
+    counts = discovery.column_values(warehouse, "raw.air_quality", "location", where="parameter = 'PM25'")
+    return frequencies.top_values(counts, 100)
 
 
 COLUMN_VALUES_SQL = """

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Few bytes can be much work here: JSON to parse, or a file to write for each of many days.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # One batch of a stream generates more classes than the default 100, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

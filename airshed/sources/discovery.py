@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import as_literal
-from airshed.operators.frequencies import top_values
+from airshed.operators.frequencies import value_counts
 from airshed.operators.union import union_relations
 from airshed.sources.warehouse import UnknownRelation, Warehouse, split_name
 
@@ -47,19 +47,19 @@ def column_values(
     warehouse: Warehouse,
     name: str,
     column: str,
-    limit: int,
     where: Column | str = "true",
+    order_by: Sequence[Column] | None = None,
     default: Sequence[Any] | None = None,
 ) -> DataFrame:
-    """The `limit` most frequent values of a column of a named relation, such as the values to pivot on.
+    """The `value_counts` of a column of a named relation, such as the values to pivot on.
 
     If the relation is missing or no row satisfies `where`, the `default` values stand in, each with
     0 records. Without a default, a missing relation is an error.
     """
     if default is not None and (not warehouse.exists(name) or warehouse.read(name).where(where).isEmpty()):
-        listed = warehouse.spark.tvf.posexplode(F.array(*map(as_literal, default)))
-        return listed.selectExpr("pos + 1 AS position", "col AS value", "0L AS n_records")
-    return top_values(warehouse.read(name), column, limit, where)
+        listed = warehouse.spark.tvf.explode(F.array(*map(as_literal, default)))
+        return listed.selectExpr("col AS value", "0L AS n_records")
+    return value_counts(warehouse.read(name), column, where, order_by)
 
 
 def _like(text: str, pattern: str) -> bool:

@@ -9,6 +9,7 @@ nothing, and one that is killed while writing back is completed by the table's n
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
@@ -80,8 +81,7 @@ class ParquetTable:
 
         rows = self.spark.read.schema(rows.schema).parquet(str(copy))
         filled, _ = concurrently(self.spark, lambda: _days_of(rows), lambda: self._write(rows, layout, "overwrite"))
-        for day in days - filled:
-            self._write_empty_day(rows, day)
+        concurrently(self.spark, *(partial(self._write_empty_day, rows, day) for day in days - filled))
         # The marker goes first, so that a half-removed copy never looks complete.
         (copy / "_READY").remove()
         copy.remove()

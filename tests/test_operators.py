@@ -96,7 +96,8 @@ def test_rows_are_counted_in_periods_that_start_in_mid_month(spark):
 
 def test_top_values_break_ties_by_value_with_null_last(spark):
     df = frame(spark, "v string, n int", (None, 1), ("b", 2), ("a", 3), ("Z", 4), ("c", 0), ("c", 0))
-    assert rows_of(frequencies.top_values(df, "v", 4)) == [(1, "c", 2), (2, "Z", 1), (3, "a", 1), (4, "b", 1)]
+    top = frequencies.top_values(frequencies.value_counts(df, "v"), 4)
+    assert rows_of(top) == [(1, "c", 2), (2, "Z", 1), (3, "a", 1), (4, "b", 1)]
     by_greatest_n = frequencies.value_counts(df, "v", where="n > 0", order_by=[F.max("n").desc()])
     assert [row.value for row in by_greatest_n.collect()] == ["Z", "a", "b", None]
 

@@ -79,6 +79,11 @@ def test_duplicates_are_thinned_out_before_the_shuffle(plan):
     assert re.search(r"Exchange [^\n]*\n[^\n]*WindowGroupLimit [^\n]*Partial", plan("deduplicate"))
 
 
+def test_the_top_values_are_found_without_sorting_them_all(plan):
+    text = plan("column_values")
+    assert "TakeOrderedAndProject(limit=100" in text and shuffles(text) == 1
+
+
 def test_reading_days_opens_only_their_files(spark, small_data):
     rows = adopted_warehouse(spark, small_data, AIR_QUALITY).read(AIR_QUALITY.relation, [date(2024, 3, 10)])
     assert re.search(r"PartitionFilters: \[[^\]]*2024-03-10", plan_of(rows))

@@ -198,10 +198,10 @@ def test_tables_are_found_by_pattern(spark, warehouse):
 
 
 def test_column_values_fall_back_on_the_default(spark, warehouse):
-    assert rows_of(discovery.column_values(warehouse, TABLE, "id", 5, default=[8, 9])) == [(1, 8, 0), (2, 9, 0)]
-    assert discovery.column_values(warehouse, TABLE, "id", 5, default=[]).isEmpty()
+    assert rows_of(discovery.column_values(warehouse, TABLE, "id", default=[8, 9])) == [(8, 0), (9, 0)]
+    assert discovery.column_values(warehouse, TABLE, "id", default=[]).isEmpty()
     with pytest.raises(UnknownRelation):
-        discovery.column_values(warehouse, TABLE, "id", 5)
+        discovery.column_values(warehouse, TABLE, "id")
     warehouse.replace(TABLE, figures(spark, ("03-01", 1)))
-    assert values_of(discovery.column_values(warehouse, TABLE, "id", 5, default=[8]), "value") == [1]
-    assert values_of(discovery.column_values(warehouse, TABLE, "id", 5, "id > 1", default=[8]), "value") == [8]
+    assert values_of(discovery.column_values(warehouse, TABLE, "id", default=[8]), "value") == [1]
+    assert values_of(discovery.column_values(warehouse, TABLE, "id", "id > 1", default=[8]), "value") == [8]

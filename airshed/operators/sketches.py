@@ -1,7 +1,7 @@
 """Estimates from one scan, with sketches of a fixed size in place of a shuffle of the values.
 
-Sketches of a whole table are merged in two steps. A table of a million splits would otherwise send
-a million sketches to a single task.
+Sketches are merged in two steps. A table or a hot group that spans a million splits would otherwise
+send a million sketches to a single task.
 """
 
 import math
@@ -16,20 +16,21 @@ _MERGE_GROUPS = 256
 
 
 def approx_quantiles(
-    df: DataFrame,
-    group_by: Sequence[str],
-    column: str,
-    quantiles: Mapping[str, float],
-    rank_error: float = 0.001,
+    df: DataFrame, group_by: Sequence[str], column: str, quantiles: Mapping[str, float], size: int = 2_000
 ) -> DataFrame:
-    """Per group, its exact `row_count` and one column for each named quantile.
+    """Per group that has values, their exact `row_count` and one column for each named quantile.
 
-    Every estimate is one of the group's values, whose rank is off by at most `rank_error` of them.
+    Every estimate is one of the group's values. It is exact for a group of up to `size` of them;
+    beyond that, the default KLL sketch is within about 0.15% of the right rank. `percentile_approx`
+    is no alternative: it merges a group in one task, which takes minutes from a few thousand splits on.
     """
-    estimates = F.percentile_approx(column, list(quantiles.values()), math.ceil(1 / rank_error))
-    groups = df.groupBy(*group_by).agg(F.count(column).alias("row_count"), estimates.alias("estimates"))
-    named = (F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles))
-    return groups.select(*group_by, "row_count", *named)
+    value = F.col(column).cast("double")
+    sketches = _merge_groups(df.where(value.isNotNull() & ~F.isnan(value)), *group_by).agg(
+        F.kll_sketch_agg_double(value, size).alias("sketch")
+    )
+    groups = sketches.groupBy(*group_by).agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    named = (F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in quantiles.items())
+    return groups.select(*group_by, F.kll_sketch_get_n_double("sketch").alias("row_count"), *named)
 
 
 def profile_columns(df: DataFrame, precision: int = 14) -> DataFrame:
@@ -78,5 +79,5 @@ def frequent_values(df: DataFrame, column: ColumnOrName, min_share: float, error
     )
 
 
-def _merge_groups(df: DataFrame) -> GroupedData:
-    return df.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge_group")
+def _merge_groups(df: DataFrame, *group_by: str) -> GroupedData:
+    return df.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*group_by, "_merge_group")

@@ -79,6 +79,14 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, medium_data, sorte
             assert first <= last and first - slack <= share * count <= last + slack
 
 
+def test_quantiles_of_a_hot_group_that_spans_many_splits(spark):
+    hot = spark.range(0, 1_000_000, 1, 300).selectExpr("'hot' AS name", "double(id * 7919 % 1000000) AS x")
+    others = frame(spark, "name string, x double", (None, 3.0), (None, None), (None, math.nan), ("none", None))
+    found = sketches.approx_quantiles(hot.union(others), ["name"], "x", {"median": 0.5, "high": 0.98})
+    close = [pytest.approx(rank, abs=2_000) for rank in (500_000, 980_000)]
+    assert rows_of(found) == [(None, 1, 3.0, 3.0), ("hot", 1_000_000, *close)]
+
+
 def test_the_column_profile_is_close(spark, large_data):
     profile = estimates.approx_column_profile(spark, large_data).collect()
     assert len(profile) == 8

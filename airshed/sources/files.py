@@ -1,5 +1,7 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +27,11 @@ class StoragePath:
 
     def children(self) -> list[str]:
         """The names in this folder that Spark would read, so none that starts with "_" or "."."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def has_children(self) -> bool:
+        """Whether `children` would list anything."""
+        return any(self._visible_names())
 
     def touch(self) -> None:
         """Create an empty file."""
@@ -36,3 +40,8 @@ class StoragePath:
     def remove(self) -> None:
         """Delete a file or folder that the caller has just made."""
         self._system.delete(self._path, True)
+
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))

@@ -54,7 +54,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self.folder.children())
+        return self.folder.has_children()
 
     def days(self) -> set[str]:
         """The days that have a partition."""
@@ -64,7 +64,7 @@ class ParquetTable:
     def schema(self) -> StructType:
         """The stored columns. One day is enough to tell them, and spares a listing of every file."""
         for folder in map(self._day_folder, self.days()):
-            if folder.children():
+            if folder.has_children():
                 return self.spark.read.parquet(str(folder)).schema.add(PARTITION, DateType())
         return self.spark.read.parquet(str(self.folder)).schema
 

@@ -34,6 +34,7 @@ class Warehouse:
         self.root = StoragePath(spark, root)
         self.schema_prefix = schema_prefix
         self._open_layers: set[str] = set()
+        self._announced_days: dict[str, set[str]] = {}
         # Registering takes several statements, and a reader between them would see no partitions.
         self._catalog_lock = threading.RLock()
 
@@ -181,19 +182,23 @@ class Warehouse:
                 known = (self.spark.table(table).schema.simpleString(), self._location(name))
                 if known != (schema.simpleString(), str(location)):
                     self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
-                f"LOCATION {_sql_text(str(location))}"
-            )
+            if not self.spark.catalog.tableExists(table):
+                self._announced_days.pop(table, None)
+                self.spark.sql(
+                    f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
+                    f"LOCATION {_sql_text(str(location))}"
+                )
             self._announce(name, days)
 
     def _announce(self, name: str, days: Collection[str]) -> None:
-        """Tell the catalog of a table's days, and make it forget the table's earlier files."""
+        """Tell the catalog of a table's new days, and make it forget the table's earlier files."""
         table = self.sql_name(name)
-        if days:
-            values = ("null" if day == NO_DAY else _sql_text(day) for day in days)
+        announced = self._announced_days.setdefault(table, set())
+        if new_days := set(days) - announced:
+            values = ("null" if day == NO_DAY else _sql_text(day) for day in new_days)
             partitions = " ".join(f"PARTITION ({PARTITION} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+            announced.update(new_days)
         self.spark.catalog.refreshTable(table)
 
     def _location(self, name: str) -> str | None:

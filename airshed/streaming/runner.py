@@ -1,5 +1,6 @@
 """Starting a stream whose batches update a warehouse."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start_job(
@@ -40,7 +42,7 @@ def start_job(
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: handle_batch(batch))
     )
-    with _session_defaults(stream.sparkSession, _STREAM_SETTINGS):
+    with _SETTINGS_LOCK, _session_defaults(stream.sparkSession, _STREAM_SETTINGS):
         return writer.start()
 
 

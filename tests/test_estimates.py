@@ -98,6 +98,7 @@ def test_the_column_profile_is_close(spark, large_data):
 def test_empty_text_and_nan_are_values_in_a_profile(spark):
     df = frame(spark, "a string, b double, c int", ("", math.nan, None), (" ", math.nan, None), (None, 0.0, None))
     assert rows_of(sketches.profile_columns(df)) == [("a", 3, 1, 2), ("b", 3, 0, 2), ("c", 3, 3, 0)]
+    assert rows_of(sketches.profile_columns(df.limit(0))) == [(name, 0, 0, 0) for name in "abc"]
 
 
 def test_frequent_cities_are_all_found(spark, large_data):

@@ -1,5 +1,7 @@
 """Every query against the SQL that states its result, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airshed.plans.runs import StageFailed
@@ -8,52 +10,58 @@ from airshed.sources.tables import read_table
 from tests.awkward_data import awkward_tables, write_tables
 from tests.support import assert_matches_sql
 
-WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
+ERRORS_WITHOUT_ROWS = {
+    "generate_series": (ValueError, "must be positive"),
+    "daily_run": (StageFailed, "row_count_gate"),
+}
+COMPARISONS = [
+    (tables, name)
+    for tables in ("realistic", "awkward", "empty")
+    for name, query in QUERIES.items()
+    if query.sql and not (tables == "empty" and name in ERRORS_WITHOUT_ROWS)
+]
 
 
 @pytest.fixture(scope="module")
-def awkward_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def folders(spark, medium_data, tmp_path_factory):
+    return {
+        "realistic": medium_data,
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-def compare(spark, data_dir, name):
-    return assert_matches_sql(QUERIES[name].run(spark, data_dir), data_dir, QUERIES[name].sql)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_realistic_tables(spark, medium_data, name):
-    assert compare(spark, medium_data, name) > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_tables(spark, awkward_data, name):
-    assert compare(spark, awkward_data, name) > 0
+def started(request, spark, folders):
+    """The selected comparisons, running side by side. One at a time they would leave most cores idle."""
 
+    def compare(tables, name):
+        query = QUERIES[name]
+        return assert_matches_sql(query.run(spark, folders[tables]), folders[tables], query.sql)
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in ("generate_series", "daily_run")])
-def test_matches_sql_on_empty_tables(spark, empty_data, name):
-    compare(spark, empty_data, name)
+    selected = [item.callspec.params for item in request.session.items if item.function is test_matches_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_the_daily_run_stops_on_empty_tables(spark, empty_data):
-    with pytest.raises(StageFailed, match="row_count_gate"):
-        QUERIES["daily_run"].run(spark, empty_data)
+@pytest.mark.parametrize(("tables", "name"), COMPARISONS)
+def test_matches_sql(started, tables, name):
+    matching_rows = started[tables, name].result()
+    assert matching_rows > 0 or tables == "empty"
 
 
-def test_a_series_as_long_as_an_empty_table_is_an_error(spark, empty_data):
-    with pytest.raises(ValueError, match="must be positive"):
-        QUERIES["generate_series"].run(spark, empty_data)
+@pytest.mark.parametrize("name", ERRORS_WITHOUT_ROWS)
+def test_queries_that_need_rows_say_so(spark, folders, name):
+    error, message = ERRORS_WITHOUT_ROWS[name]
+    with pytest.raises(error, match=message):
+        QUERIES[name].run(spark, folders["empty"])
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
-def test_estimates_accept_empty_tables(spark, empty_data, name):
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
+def test_estimates_accept_empty_tables(spark, folders, name):
     fixed_rows = {"approx_column_profile": 8, "pm25_weather_regression": 5}
-    assert len(QUERIES[name].run(spark, empty_data).collect()) == fixed_rows.get(name, 0)
+    assert len(QUERIES[name].run(spark, folders["empty"]).collect()) == fixed_rows.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ["mart_daily_weather", "mart_daily_aqi", "mart_combined_daily"])
@@ -63,7 +71,8 @@ def test_marts_come_newest_first(spark, small_data, name):
 
 
 @pytest.mark.parametrize("change", ["value + 1e-6 AS value", "nullif(unit, '') AS unit", "id::INTEGER AS id"])
-def test_the_comparison_notices_small_differences(spark, awkward_data, change):
-    readings = read_table(spark, awkward_data, "air_quality")
+def test_the_comparison_notices_small_differences(spark, folders, change):
+    readings = read_table(spark, folders["awkward"], "air_quality")
+    assert_matches_sql(readings, folders["awkward"], "SELECT * FROM air_quality")
     with pytest.raises(AssertionError):
-        assert_matches_sql(readings, awkward_data, f"SELECT * REPLACE ({change}) FROM air_quality")
+        assert_matches_sql(readings, folders["awkward"], f"SELECT * REPLACE ({change}) FROM air_quality")

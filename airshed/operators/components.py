@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,26 +9,28 @@ from airshed.operators.joins import lookup_join
 from airshed.scratch import Workspace, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """For undirected edges `(src, dst)`, every `node` with its `component`, named after one of its nodes.
 
     In each pass every node joins the lowest-ranked of itself and its neighbours, and the graph is
     contracted. Ranks are fresh hashes, so the graph shrinks by a constant factor whatever its shape:
     passes are logarithmic in a component's size, even for a chain, and no step adds edges.
+
+    The result is stored by `keep`; the files of the passes are removed.
     """
     steps = []
     with Workspace(edges.sparkSession) as workspace:
-        graph = workspace.keep(edges.select("src", "dst"))
-        while not steps or not graph.isEmpty():
-            steps.append(materialize(_lowest_neighbours(graph, seed=len(steps))))
-            graph = workspace.keep(_contract(graph, steps[-1]))
-
-    # Composing from the last, smallest step backwards keeps the joins small.
-    components = steps.pop()
-    for step in reversed(steps):
-        onward = lookup_join(step, components.toDF("component", "final"), ["component"])
-        components = onward.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+        graph, edges_left = workspace.keep_counted(edges.select("src", "dst"))
+        while edges_left or not steps:
+            steps.append(workspace.keep(_lowest_neighbours(graph, seed=len(steps))))
+            graph, edges_left = workspace.keep_counted(_contract(graph, steps[-1]))
+
+        # Composing from the last, smallest step backwards keeps the joins small.
+        components = steps.pop()
+        for step in reversed(steps):
+            onward = lookup_join(step, components.toDF("component", "final"), ["component"])
+            components = onward.select("node", F.coalesce("final", "component").alias("component"))
+        return keep(components)
 
 
 def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:

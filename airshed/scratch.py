@@ -8,7 +8,8 @@ JSON can look small enough to broadcast, and in a loop of joins the estimate gro
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.sources.files import StoragePath
 
@@ -52,6 +53,12 @@ class Workspace:
         df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def keep_counted(self, df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """As `keep`, with the number of rows, or of those that meet `where`. The write itself counts them."""
+        tally = Observation()
+        kept = self.keep(df.observe(tally, F.count_if(F.lit(True) if where is None else where).alias("rows")))
+        return kept, tally.get["rows"]
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, for a result that the caller may read at any later time."""

@@ -1,6 +1,7 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,11 @@ class StoragePath:
         """Create an empty file."""
         self._system.create(self._path).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._system.create(self._path)) as stream:
+            stream.write(content)
+
     def remove(self) -> None:
         """Delete a file or folder that the caller has just made."""
         self._system.delete(self._path, True)

@@ -1,14 +1,25 @@
 """Range numbers as a column, so that a window over ranges of a sort key needs only its own shuffle."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLES_PER_RANGE = 20
 
-def rank_among(value: Column, bounds: Column, most_bounds: int) -> Column:
-    """How many elements of the sorted array `bounds` are smaller than `value`, by binary search."""
 
-    def advance(rank: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, rank + step - 1) < value, rank + step).otherwise(rank)
+def sample_bounds(df: DataFrame, key: str, ranges: int) -> tuple[Column, int]:
+    """A sorted, constant array of values that cut the column `key` into about equal `ranges`, and its size."""
+    share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(1, df.count()))
+    sample = df.select(key).sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    stride = F.ceil(F.size("keys") / ranges)
+    bounds = F.filter("keys", lambda _, place: place % stride == stride - 1)
+    text, count = sample.select(F.to_json(bounds), F.size(bounds)).first()
+    # JSON may round a value, which only moves a cut a little. Sorting again keeps the array searchable.
+    return F.sort_array(F.from_json(F.lit(text), sample.schema["keys"].dataType)), count
 
-    steps = [1 << bit for bit in reversed(range(max(1, most_bounds.bit_length())))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+def with_range_number(df: DataFrame, name: str, key: str, bounds: Column, count: int) -> DataFrame:
+    """Add how many of the `count` sorted `bounds` are smaller than the column `key`, by binary search."""
+    df, rank = df.withColumn(name, F.lit(0)), F.col(name)
+    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+        df = df.withColumn(name, F.when(F.get(bounds, rank + step - 1) < F.col(key), rank + step).otherwise(rank))
+    return df

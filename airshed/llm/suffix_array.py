@@ -87,6 +87,8 @@ def _induce(data: np.ndarray, smaller: np.ndarray, sorted_smaller: np.ndarray) -
 
     place(sorted_smaller, smaller_from.copy())
     filled_to = bounds[:-1].copy()
+    # The empty suffix is the smallest of all, and places the last byte.
+    place(np.array([len(data) - 1]), filled_to)
     for bucket in np.flatnonzero(np.diff(bounds)):
         scanned_to = bounds[bucket]
         # A run of one byte feeds the bucket that is being scanned.

@@ -77,6 +77,10 @@ class KneserNeyModel:
             # A lower order counts the different characters that come before an n-gram, not its occurrences.
             grams, counts = np.unique(grams & _last_symbols(order - 1), return_counts=True)
 
+    def __len__(self) -> int:
+        """The number of n-grams of the highest order."""
+        return len(self._orders[-1][0].hashes)
+
     def surprisal(self, lookups: "Lookups") -> np.ndarray:
         """For each n-gram, the bits that its last character costs after the others."""
         probability = 2.0**-_SYMBOL_BITS

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airshed.llm.arrays import find
-from airshed.llm.frames import row_key, stepwise, text_or_empty
+from airshed.llm.frames import named, row_key, stepwise, text_or_empty
 from airshed.llm.shipping import ship_package
 from airshed.operators.components import connected_components
 from airshed.operators.joins import lookup_join
@@ -71,7 +71,7 @@ def drop_near_duplicates(
         prints = _fingerprints(docs, shingle_words, id_column, text_column)
         leaders = materialize(_leaders(prints, max_distance, joined_bucket, workspace).select("leader.doc").distinct())
     key, rank = unique_name("key"), unique_name("rank")
-    others = F.to_json(F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != text_column)))
+    others = F.to_json(F.struct(*(named(name) for name in docs.columns if name != text_column)))
     return (
         docs.withColumn(key, row_key(id_column, text_column))
         .join(leaders.toDF(key), key, "left_semi")

@@ -105,6 +105,7 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
         def close(after: Column) -> Column:
             return cursor(after.at - len(SEPARATOR) + len(END), after.spans)
 
-        return F.aggregate(message.texts, cursor(before.at + F.length(_header(message)), before.spans), past_text, close)
+        past_header = cursor(before.at + F.length(_header(message)), before.spans)
+        return F.aggregate(message.texts, past_header, past_text, close)
 
     return F.aggregate(messages, cursor(F.lit(0), F.array().cast(_SPANS)), past_message).spans

@@ -138,7 +138,8 @@ class _Index:
     def _partition(self, window: int, members: list[int], sets: list[np.ndarray]) -> _Partition:
         sizes = [len(sets[item]) for item in members]
         hashes, bands = np.concatenate([sets[item] for item in members]), self._search.bands(min(sizes), window)
-        values = np.concatenate([np.minimum.reduceat(hashes * odd, offsets_of(sizes)[:-1]) for odd in _permutations(bands)])
+        starts = offsets_of(sizes)[:-1]
+        values = np.concatenate([np.minimum.reduceat(hashes * odd, starts) for odd in _permutations(bands)])
         sieve = np.zeros(1 << min(_SIEVE_BITS, (64 * len(values)).bit_length()), bool)
         sieve[_sieve_slots(values, len(sieve))] = True
         order = np.argsort(values)

@@ -29,7 +29,7 @@ def sketch(text: ColumnOrName, k: int = SKETCH_SIZE, shingle_words: int = 5) ->
 
     def smallest_hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, shingle_words)), 1))
+        hashes = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
         return F.slice(F.sort_array(F.array_distinct(hashes)), 1, F.least(F.size(words), F.lit(k)))
 
     return let(F.array_remove(F.split(F.lower(text_or_empty(text)), r"\s+"), ""), smallest_hashes)
@@ -48,7 +48,9 @@ def merge(first: ColumnOrName, second: ColumnOrName, k: int = SKETCH_SIZE) -> Co
     return F.slice(F.sort_array(F.array_union(_or_empty(first), _or_empty(second))), 1, k)
 
 
-def merge_groups(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE, sketch_column: str = "sketch") -> DataFrame:
+def merge_groups(
+    parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE, sketch_column: str = "sketch"
+) -> DataFrame:
     """One merged sketch for each value of `keys`, null included: a book from its chapters, or a whole source.
 
     Sketches are first merged within 256 random shares of a group, so no task gathers a large group's hashes.
@@ -83,7 +85,8 @@ def containment(part: ColumnOrName, whole: ColumnOrName, k: int = SKETCH_SIZE) -
     """
     part, whole = _or_empty(part), _or_empty(whole)
     telling = F.filter(part, lambda value: F.coalesce(value <= F.get(whole, k - 1), F.lit(True)))
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(telling)))
+    shared = F.array_intersect(part, whole)
+    return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(F.size(shared), F.size(telling)))
 
 
 def distinct_count(values: ColumnOrName, k: int = SKETCH_SIZE) -> Column:
@@ -94,7 +97,8 @@ def distinct_count(values: ColumnOrName, k: int = SKETCH_SIZE) -> Column:
 
 def to_hex(values: ColumnOrName) -> Column:
     """A sketch as text: sixteen lower-case hex digits for each hash."""
-    return F.lower(F.array_join(F.transform(_or_empty(values), lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0")), ""))
+    digits = F.transform(_or_empty(values), lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def from_hex(text: ColumnOrName) -> Column:

@@ -246,10 +246,12 @@ def _date_format(pattern: str, layout: str) -> Format:
         return let(day_number(text), lambda day: day.between(0, major * minor - 1))
 
     def read(text: Column) -> Column:
-        return let(day_number(text), lambda day: F.array(_symbol(F.floor(day / minor), major), _symbol(day % minor, minor)))
+        day = day_number(text)
+        return F.array(_symbol(F.floor(day / minor), major), _symbol(day % minor, minor))
 
     def write(_: Column, values: Column) -> Column:
         iso = F.date_add(F.lit(_FIRST_DAY), (values[0] * minor + values[1]).cast("int")).cast("string")
-        return F.regexp_replace(iso, "(.*)-(.*)-(.*)", layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3"))
+        template = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
+        return F.regexp_replace(iso, "(.*)-(.*)-(.*)", template)
 
     return Format("date", pattern, is_valid, read, write)

@@ -63,7 +63,7 @@ def train_identifier(
     counts = (
         labelled.mapInArrow(_count_ngrams, "lang string, held_back boolean, gram bigint, count bigint")
         .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"), F.sum(F.when(~F.col("held_back"), F.col("count")).otherwise(0)).alias("seen"))
+        .agg(F.sum("count").alias("count"), F.expr("sum(if(held_back, 0, count))").alias("seen"))
     )
     with Workspace(docs.sparkSession) as workspace:
         table = most_frequent(workspace.keep(counts), max_ngrams, "lang").toArrow()
@@ -115,7 +115,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         labels = pa.table({"lang": batch["lang"], "held_back": batch["held_back"], "row": np.arange(len(batch))})
         for group in labels.group_by(["lang", "held_back"], use_threads=False).aggregate([("row", "list")]).to_pylist():
-            tallies = [pc.value_counts(grams.view(np.int64)) for grams, _, _ in ngrams(batch["text"].take(group["row_list"]))]
+            texts = batch["text"].take(group["row_list"])
+            tallies = [pc.value_counts(grams.view(np.int64)) for grams, _, _ in ngrams(texts)]
             if tallies:
                 tally = pa.Table.from_struct_array(pa.concat_arrays(tallies))
                 for sums in tally.group_by("values", use_threads=False).aggregate([("counts", "sum")]).to_batches():

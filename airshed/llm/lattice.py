@@ -81,13 +81,13 @@ def _would_merge_across(left: Column, right: Column, merges: Column) -> Column:
         before, after = 2 * (right.start - merge.start), 2 * (merge.end - right.start)
         left_arose, left_peak = left.tail[before - 2], left.tail[before - 1]
         right_arose, right_peak = right.head[after - 2], right.head[after - 1]
-        spans_the_gap = (
-            (merge.end > right.start) & (merge.start < right.start) & (merge.end <= right.end) & (merge.start >= left.start)
-        )
+        spans_the_gap = (merge.end > right.start) & (merge.start < right.start)
+        stays_inside = (merge.end <= right.end) & (merge.start >= left.start)
         # Among equal ranks the leftmost merge goes first.
         comes_first = (merge.rank < left_peak) & (merge.rank <= right_peak)
-        they_meet = (left_arose <= F.greatest(right_arose, right_peak)) & (right_arose < F.greatest(left_arose, left_peak))
-        return spans_the_gap & comes_first & they_meet
+        left_went, right_went = F.greatest(left_arose, left_peak), F.greatest(right_arose, right_peak)
+        they_meet = (left_arose <= right_went) & (right_arose < left_went)
+        return spans_the_gap & stays_inside & comes_first & they_meet
 
     return F.exists(merges, fires)
 

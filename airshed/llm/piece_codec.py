@@ -172,7 +172,8 @@ class _Dictionary:
             ids = pa.concat_arrays([self._ids, rare]).take(places)
             chunks.append(ids.values)
             lengths.append(np.diff(ids.offsets.to_numpy()[bounds]))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), pa.concat_arrays(chunks), mask=texts.is_null())
+        offsets = offsets_of(np.concatenate(lengths))
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(chunks), mask=texts.is_null())
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where each word is in the dictionary, or -1."""
@@ -217,4 +218,5 @@ def _compress(texts: pa.Array) -> pa.Array:
 
 def _decompress(packed: pa.Array) -> pa.Array:
     decompressor = zstandard.ZstdDecompressor()
-    return pa.array([decompressor.decompress(one.as_py()) if one.is_valid else None for one in packed], pa.large_binary())
+    texts = [decompressor.decompress(one.as_py()) if one.is_valid else None for one in packed]
+    return pa.array(texts, pa.large_binary())

@@ -73,7 +73,8 @@ def _replacement(value: Column, formats: Sequence[Format], secret: str, inverse:
             return let(symbols.radix, lambda radices: feistel.permute(symbols.value, radices, kind, secret, inverse))
 
         kind = F.lit([each.kind for each in formats])[chosen]
-        written = let(let(its(lambda each: each.read(value)), permuted), lambda new: its(lambda each: each.write(value, new)))
+        image = let(its(lambda each: each.read(value)), permuted)
+        written = let(image, lambda new: its(lambda each: each.write(value, new)))
         return F.struct(kind.alias("kind"), F.when(chosen.isNull(), value).otherwise(written).alias("value"))
 
     return let(F.coalesce(*accepted), as_format)

@@ -44,9 +44,9 @@ def test_items_of_every_size_are_found_whole_cut_scattered_and_restyled(spark):
 
 def test_odd_rows_on_both_sides(spark):
     item = prose(1, 30)
-    across_a_part_boundary = f"{'filler ' * 149_790}{item} {'filler ' * 1000}"
+    across_two_parts = f"{'filler ' * 149_790}{item} {'filler ' * 1000}"
     items = benchmark(spark, (7, item), (7, item), (None, "Two words"), (8, None), (9, "?!"))
-    docs = documents(spark, None, "", "...", "two, WORDS", "two words more", across_a_part_boundary, *[(None, item)] * 2)
+    docs = documents(spark, None, "", "...", "two, WORDS", "two words more", across_two_parts, *[(None, item)] * 2)
     docs = with_clashing_columns(docs)
     assert rows_of(find_contamination(docs, items)) == ordered([(3, None, 1.0), (5, 7, 1.0), *[(None, 7, 1.0)] * 2])
     kept = drop_contaminated(docs, items).collect()

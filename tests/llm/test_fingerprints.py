@@ -16,7 +16,8 @@ def numbered(start, end):
 
 def estimates(spark, *pairs, k=fp.SKETCH_SIZE):
     sketched = frame(spark, "a string, b string", *pairs).select(*(fp.sketch(name, k).alias(name) for name in "ab"))
-    return sketched.select(fp.resemblance("a", "b", k), fp.containment("a", "b", k), fp.distinct_count("a", k)).collect()
+    figures = fp.resemblance("a", "b", k), fp.containment("a", "b", k), fp.distinct_count("a", k)
+    return sketched.select(*figures).collect()
 
 
 def test_small_texts_are_judged_exactly(spark):
@@ -32,7 +33,8 @@ def test_small_texts_are_judged_exactly(spark):
 
 
 def test_large_texts_are_estimated_closely(spark):
-    overlapping, dwarfed = estimates(spark, (numbered(0, 20_004), numbered(5_000, 45_004)), ("x", numbered(0, 90_000)), k=512)
+    pairs = (numbered(0, 20_004), numbered(5_000, 45_004)), ("x", numbered(0, 90_000))
+    overlapping, dwarfed = estimates(spark, *pairs, k=512)
     assert overlapping == pytest.approx((1 / 3, 0.75, 20_000), rel=0.15)
     assert dwarfed == (0, None, 1)
 
@@ -40,7 +42,8 @@ def test_large_texts_are_estimated_closely(spark):
 def test_the_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
     parts = [(1, numbered(start, start + 104)) for start in range(0, 5000, 100)]
     odd = [parts[0], (1, None), (None, "nameless"), (2, "")]
-    merged = fp.merge_groups(fp.fingerprint_documents(with_clashing_columns(documents(spark, *parts, *odd))), ["doc_id"])
+    sketched = fp.fingerprint_documents(with_clashing_columns(documents(spark, *parts, *odd)))
+    merged = fp.merge_groups(sketched, ["doc_id"])
     wholes = fp.fingerprint_documents(documents(spark, (1, numbered(0, 5004)), (None, "nameless"), (2, None)))
     assert rows_of(merged) == rows_of(wholes, "doc_id", "sketch")
 

@@ -62,8 +62,11 @@ def test_a_unigram_model_gets_the_path_with_the_highest_score(spark):
 def test_a_bpe_model_gets_the_path_that_merging_gives(spark, seed):
     model = made_up_model(seed, merges=True)
 
+    def possible_merges(symbols):
+        return [(-model.pieces[a + b][1], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in model.pieces]
+
     def merged(symbols):
-        while found := [(-model.pieces[a + b][1], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in model.pieces]:
+        while found := possible_merges(symbols):
             _, at = min(found)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols

@@ -15,7 +15,7 @@ ITEM, FOOTER = prose("item", 30), prose("footer", 8)
 
 
 def table(spark, *rows):
-    return frame(spark, SCHEMAS["documents"], *((n, text, lang, "web", text and len(text) or 0) for n, text, lang in rows))
+    return frame(spark, SCHEMAS["documents"], *((n, text, lang, "web", len(text or "")) for n, text, lang in rows))
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
         (502, clean[7].replace(" ", "  "), "xx"),
         (503, f"{prose(503, 80)} {ITEM} {prose(504, 80)}", "xx"),
     ]
-    rows = [*((n, text, "xx") for n, text in clean.items()), *((n, f"{t}\n{FOOTER}", "xx") for n, t in with_footer.items())]
+    texts = clean | {number: f"{text}\n{FOOTER}" for number, text in with_footer.items()}
+    rows = [(number, text, "xx") for number, text in texts.items()]
     table(spark, *rows, *going).coalesce(2).write.parquet(str(folder / "documents.parquet"))
 
     model = PieceModel.load(vocabulary_path(PIECE_MODEL_FILE))
@@ -49,7 +50,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
 )
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, rows_left):
     stage = dict(corpus_pipeline.STAGES)[name]
-    odd = [(1, None, "xx"), (2, "", None), *[(3, prose(3, 20), "xx")] * 2, (None, ITEM, None), (4, "long " * 250_000, "xx")]
+    repeated, very_long = (3, prose(3, 20), "xx"), (4, "long " * 250_000, "xx")
+    odd = [(1, None, "xx"), (2, "", None), repeated, repeated, (None, ITEM, None), very_long]
     docs = with_clashing_columns(table(spark, *odd)).coalesce(2)
     result, empty = stage(spark, docs, str(folder)), stage(spark, docs.where("false"), str(folder))
     rows = result.collect()

@@ -80,7 +80,8 @@ def digits(text):
 
 
 def test_valid_values_change_within_their_format_and_others_stay(rows, pseudonyms):
-    assert [row.replaced for row in rows[: len(VALID)]] == [[(kind, pseudonyms[value])] for value, kind in VALID.items()]
+    expected = [[(kind, pseudonyms[value])] for value, kind in VALID.items()]
+    assert [row.replaced for row in rows[: len(VALID)]] == expected
     assert all(pseudonyms[value] != value and shape(pseudonyms[value]) == shape(value) for value in VALID)
     assert [pseudonyms[value] for value in INVALID] == INVALID
 

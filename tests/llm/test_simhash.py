@@ -31,10 +31,12 @@ def test_links_connect_exactly_the_close_fingerprints(spark, max_distance, joine
     dice, values = random.Random(max_distance), set()
     for _ in range(4):
         centre, unstable = dice.getrandbits(64), dice.sample(range(64), 22)
-        values |= {(centre ^ sum(1 << bit for bit in dice.sample(unstable, dice.randrange(6)))) - 2**63 for _ in range(90)}
+        flips = (sum(1 << bit for bit in dice.sample(unstable, dice.randrange(6))) for _ in range(90))
+        values |= {(centre ^ flip) - 2**63 for flip in flips}
     ship_package(spark)
     with Workspace(spark) as workspace:
-        links = hamming_links(frame(spark, "fingerprint bigint", *values), max_distance, joined_bucket, workspace).collect()
+        prints = frame(spark, "fingerprint bigint", *values)
+        links = hamming_links(prints, max_distance, joined_bucket, workspace).collect()
     close = [pair for pair in combinations(values, 2) if distance(*pair) <= max_distance]
     assert groups_of(values, links) == groups_of(values, close)
     assert 4 < len(set(groups_of(values, close).values())) < len(values)
@@ -67,7 +69,7 @@ def test_fingerprints_and_groups_follow_the_definition(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three = (prose(seed, 60) for seed in range(3))
-    docs = documents(spark, (4, one), (4, one), (9, one.title().replace("É", "é")), (None, one), (4, two), *[(None, three)] * 2)
+    docs = documents(spark, (4, one), (4, one), (9, f" {one}\n"), (None, one), (4, two), *[(None, three)] * 2)
     rows = drop_near_duplicates(with_clashing_columns(docs)).collect()
     assert ordered((row.doc_id, row.text) for row in rows) == ordered([(4, one), (4, two), (None, three)])
     assert clashing_columns_survive(rows) and rows[0].__fields__ == with_clashing_columns(docs).columns

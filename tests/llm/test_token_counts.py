@@ -1,5 +1,7 @@
 """Token counts and their running totals."""
 
+from dataclasses import replace
+
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ def test_millions_of_blanks_are_counted(spark, tokenizer):
 
 
 def test_another_vocabulary_or_pattern_is_another_version(tokenizer):
-    variants = [tokenizer, Tokenizer(tokenizer.name, tokenizer.ranks[:-20]), Tokenizer(tokenizer.name, tokenizer.ranks, ".")]
+    variants = [tokenizer, replace(tokenizer, ranks=tokenizer.ranks[:-20]), replace(tokenizer, pattern=".")]
     assert len({variant.version for variant in variants}) == 3
 
 

@@ -1,110 +1,62 @@
 """Repeated removal of outliers from many groups at once."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import lookup_join
 from airshed.operators.union import union_all
 from airshed.scratch import Workspace, materialize
 
+# How far rounding may push a value across the limit: through the sums, as a share of the limit, and
+# through decimals that a double cannot hold exactly, as a share of the values.
+_SUM_ERROR, _VALUE_ERROR = 1e-11, 1e-15
+
 
 def sigma_clip(
-    df: DataFrame,
-    group_by: Sequence[str],
-    column: str,
-    sigmas: float = 3.0,
-    max_passes: int = 10,
-    gather_limit: int = 100_000,
+    df: DataFrame, group_by: Sequence[str], column: str, sigmas: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Describe each group's values, which must be finite, after spikes were removed again and again.
 
     A pass removes the values that lie more than `sigmas` sample standard deviations from the mean
-    of those still kept. A group is done when a pass removes nothing, or after `max_passes`. The
-    result has `readings` at the start, `kept`, `min_value`, `max_value` and `mean_value` at the end,
-    and the number of `passes` that removed something.
+    of those still kept; a value on that limit, within rounding error, stays. A group is done when a
+    pass removes nothing, or after `max_passes`. The result has `readings` at the start, `kept`,
+    `min_value`, `max_value` and `mean_value` at the end, and the number of `passes` that removed something.
 
-    The table is read once, into counts per group and value. A group of at most `gather_limit`
-    distinct values then makes all its passes inside one row. Larger groups stay spread over the
-    cluster and take an aggregation per pass. Both ways give the same result.
+    The table is read once, into counts per group and value. What a group keeps is always an interval,
+    so a pass is one aggregation of those counts and writes only one row per unfinished group.
     """
     if sigmas < 1:
         raise ValueError("Below one standard deviation a pass could remove every value")
-    counts = materialize(df.groupBy(*group_by, F.col(column).cast("double").alias("value")).count())
-    sizes = counts.groupBy(*group_by).agg(
-        F.count("*").alias("values"),
-        F.sum("count").alias("readings"),
-        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("centre"),
-    )
-    large = materialize(sizes.where(F.col("values") > gather_limit).drop("values"))
-    gathered = _clip_in_rows(lookup_join(counts, large, group_by, "left_anti"), group_by, sigmas, max_passes)
-    if large.isEmpty():
-        return gathered
-    spread = _clip_in_passes(lookup_join(counts, large, group_by, "inner"), group_by, sigmas, max_passes)
-    return gathered.unionByName(spread)
-
-
-def _clip_in_rows(counts: DataFrame, group_by: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
-    def total(entries: Column, term: Callable[[Column], Column | int]) -> Column:
-        return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + entry["count"] * term(entry["value"]))
-
-    def described(entries: Column, passes: Column) -> Column:
-        size = total(entries, lambda value: 1)
-        mean = total(entries, lambda value: value) / size
-        return F.struct(entries.alias("entries"), size.alias("size"), mean.alias("mean"), passes.alias("passes"))
-
-    def clipped(state: Column, number: Column) -> Column:
-        entries, mean = state["entries"], state["mean"]
-        deviation = F.sqrt(total(entries, lambda value: (value - mean) ** 2) / (state["size"] - 1))
-        left = _let(sigmas * deviation, lambda limit: F.filter(entries, lambda e: F.abs(e["value"] - mean) <= limit))
-        after = _let(left, lambda kept: F.when(F.size(kept) < F.size(entries), described(kept, number + 1)))
-        goes_on = (state["passes"] == number) & (number < max_passes) & (F.size(entries) > 1)
-        return F.coalesce(F.when(goes_on, after), state)
-
-    groups = counts.groupBy(*group_by).agg(F.collect_list(F.struct("value", "count")).alias("start"))
-    final = F.aggregate(F.sequence(F.lit(0), F.lit(max_passes)), described(F.col("start"), F.lit(0)), clipped)
-    return groups.select("*", F.inline(F.array(final))).select(
-        *group_by,
-        total(F.col("start"), lambda value: 1).cast("bigint").alias("readings"),
-        F.col("size").cast("bigint").alias("kept"),
-        F.array_min("entries.value").alias("min_value"),
-        F.array_max("entries.value").alias("max_value"),
-        F.col("mean").alias("mean_value"),
-        "passes",
-    )
-
-
-def _clip_in_passes(kept: DataFrame, group_by: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
     # Sums are taken around the previous mean, so that large values do not swamp their variance.
-    weight, offset = F.col("count"), F.col("value") - F.col("centre")
+    value, weight = F.col("value"), F.col("count")
+    offset = value - F.col("centre")
     size, total, squares = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    variance = F.greatest(F.try_divide(squares - total * total / size, size - 1), F.lit(0.0))
+    deviation = F.sqrt(F.greatest(F.try_divide(squares - total * total / size, size - 1), F.lit(0.0)))
     description = [
         F.first("readings").alias("readings"),
         size.alias("kept"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
         (F.first("centre") + total / size).alias("mean_value"),
-        (sigmas * F.sqrt(variance)).alias("limit"),
+        F.first("passes").alias("passes"),
+        (sigmas * deviation * (1 + _SUM_ERROR) + F.max(F.abs(value)) * _VALUE_ERROR).alias("limit"),
     ]
-    low, mean, high, limit = map(F.col, ("min_value", "mean_value", "max_value", "limit"))
-    has_spikes = (low < high) & (F.greatest(high - mean, mean - low) > limit)
+    low, mean, high, limit, passes = map(F.col, ("min_value", "mean_value", "max_value", "limit", "passes"))
+    goes_on = (low < high) & ((low < mean - limit) | (high > mean + limit)) & (passes < max_passes)
+    narrowed = {"centre": mean, "low": F.greatest(low, mean - limit), "high": F.least(high, mean + limit)}
 
     finished = []
-    with Workspace(kept.sparkSession) as workspace:
-        for passes in range(max_passes + 1):
-            groups = materialize(kept.groupBy(*group_by).agg(*description, F.lit(passes).alias("passes")))
-            goes_on = has_spikes & (passes < max_passes)
+    with Workspace(df.sparkSession) as workspace:
+        counts = workspace.keep(df.groupBy(*group_by, F.col(column).cast("double").alias("value")).count())
+        start = counts.groupBy(*group_by).agg(size.alias("readings"), (F.sum(weight * value) / size).alias("centre"))
+        intervals = start.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "passes": F.lit(0)})
+        while True:
+            kept = lookup_join(counts, intervals, group_by, "inner").where(value.between(F.col("low"), F.col("high")))
+            groups, unfinished = workspace.keep_counted(kept.groupBy(*group_by).agg(*description), goes_on)
             finished.append(groups.where(~goes_on).drop("limit"))
-            limits = groups.where(goes_on).select(*group_by, "readings", mean.alias("centre"), limit)
-            if limits.isEmpty():
-                break
-            judged = lookup_join(kept.select(*group_by, "value", "count"), limits, group_by, "inner")
-            kept = workspace.keep(judged.where(F.abs(offset) <= limit))
-    return union_all(finished)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once. Inside a lambda it would be computed for each element."""
-    return F.transform(F.array(value), use)[0]
+            if not unfinished:
+                return materialize(union_all(finished))
+            intervals = groups.where(goes_on).withColumns({**narrowed, "passes": passes + 1})

@@ -1,43 +1,54 @@
 """K-means whose result depends only on the rows, not on their order or partitioning.
 
-Starting centres come from a weighted summary of fixed size, a lightweight coreset (Bachem, Lucic and
-Krause, KDD 2018), on which many starts can be tried for the price of one scan. Lloyd's iterations
-then run on all rows, each as one aggregation. MLlib's KMeans has a single start, drawn per partition.
+Several k-means++ starts are drawn, iterated and scored side by side, each on all rows. Every step is one
+aggregation that serves all starts, and only centres leave the cluster. MLlib's KMeans has a single start,
+drawn per partition.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import varies
-from airshed.scratch import materialize
+from airshed.scratch import Workspace, materialize
+
+Centres = list[list[float]]
 
-_CORESET_SIZE = 2_000
-_STARTS = 20
-_MAX_ITERATIONS = 50
 # Sums differ in their last digits with the order of tasks; cutting those off makes runs repeatable.
 _SIGNIFICANT_DIGITS = 10
+_CENTRES = "array<array<double>>"
 
 
 def assign_clusters(
-    df: DataFrame, features: Sequence[str], k: int, name: str = "cluster", tolerance: float = 0.01, seed: int = 0
+    df: DataFrame,
+    features: Sequence[str],
+    k: int,
+    name: str = "cluster",
+    tolerance: float = 0.01,
+    seed: int = 0,
+    starts: int = 12,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Add a cluster number below `k` to every row of `df` that has all the `features`.
 
-    Each feature is scaled to mean 0 and standard deviation 1. Iterations end once at most `tolerance`
-    of the rows lie nearer to another cluster's mean than to their own. With `k` or more distinct
-    points no cluster is empty.
+    Each feature is scaled to mean 0 and standard deviation 1. A start has settled once at most `tolerance`
+    of the rows lie nearer to another cluster's mean than to their own, and the settled start with the least
+    sum of squares is taken. If none settles within `max_iterations`, that is an error. With `k` or more
+    distinct points no cluster is empty.
     """
     rows = materialize(df.dropna(subset=list(features)))
     scaled = _standardise(rows, features)
-    points = rows.select(*(column.alias(f"x{index}") for index, column in enumerate(scaled)))
-    coreset, weights = _coreset(points, seed)
-    if len(coreset) == 0:
-        return rows.withColumn(name, F.lit(0))
-    centres = _refine(points, _best_start(coreset, weights, k, seed), tolerance)
-    return rows.withColumn(name, _nearest(scaled, centres))
+    with Workspace(df.sparkSession) as workspace:
+        axes = (column.alias(f"x{index}") for index, column in enumerate(scaled))
+        points, distinct = workspace.keep_counted(rows.groupBy(*axes).agg(F.count("*").alias("weight")))
+        if not distinct:
+            return rows.withColumn(name, F.lit(0))
+        centres = _best_settled(points, _draw_starts(points, min(k, distinct), starts, seed), tolerance, max_iterations)
+    distances = _squared_distances(scaled, _constant(sorted(centres), _CENTRES), len(centres))
+    return rows.withColumn(name, _index_of_least(distances))
 
 
 def _standardise(rows: DataFrame, features: Sequence[str]) -> list[Column]:
@@ -50,84 +61,80 @@ def _standardise(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     ]
 
 
-def _coreset(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of the distinct points that favours outlying ones, and weights that undo the favour."""
-    axes = points.columns
-    importance = F.col("count") * (1 + sum(F.col(axis) ** 2 for axis in axes) / len(axes))
-    uniform = (F.shiftrightunsigned(F.xxhash64(*axes, F.lit(seed)), 12) + 1) / 2.0**52
-    drawn = (
-        points.groupBy(*axes)
-        .count()
-        .withColumns({"importance": importance, "priority": importance / uniform})
-        .orderBy(F.desc("priority"), *axes)
-        .take(_CORESET_SIZE + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > _CORESET_SIZE else 0.0
-    weights = [row["count"] * max(1.0, threshold / row.importance) for row in drawn]
-    return np.array([row[: len(axes)] for row in drawn]), np.array(weights)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the coreset, sorted by the first feature."""
-    random = np.random.default_rng(seed)
-    runs = [_settle(points, weights, _spread_centres(points, weights, k, random)) for _ in range(_STARTS)]
-    best = min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-    return best[np.argsort(best[:, 0], kind="stable")]
-
-
-def _spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    labels = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        members = (labels == np.arange(len(centres))[:, None]) * weights
-        means = members @ points / members.sum(axis=1, keepdims=True)
-        relabelled = _squared_distances(points, means).argmin(axis=1)
-        if len(np.unique(relabelled)) < len(centres):
-            break
-        centres, labels, previous = means, relabelled, labels
-        if np.array_equal(labels, previous):
-            break
-    return centres
-
-
-def _refine(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
-    """Lloyd's iterations on all rows. Each also counts the rows that the one before it moved."""
-    axes = [F.col(axis) for axis in points.columns]
-    previous = centres
-    for iteration in range(_MAX_ITERATIONS):
-        clusters = (
-            points.withColumns({"label": _nearest(axes, centres), "before": _nearest(axes, previous)})
-            .groupBy("label")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(F.col("label") != F.col("before")).alias("moved"),
-                F.array(*map(F.avg, axes)).alias("mean"),
-            )
-            .collect()
+def _draw_starts(points: DataFrame, k: int, starts: int, seed: int) -> list[Centres]:
+    """For each start, `k` points, each drawn with odds of its weight times its squared distance to those before.
+
+    A draw is a race of exponential clocks that are hashed from the points, so no order of rows plays a part.
+    """
+    axes, drawn = _axes(points), [[] for _ in range(starts)]
+    for taken in range(k):
+        odds = F.col("weight") * (F.array_min(_squared_distances(axes, F.col("centres"), taken)) if taken else 1)
+        uniform = (F.shiftrightunsigned(F.xxhash64(*axes, "start", F.lit([taken, seed])), 12) + 1) / 2.0**52
+        winners = (
+            points.select("*", F.posexplode(_constant(drawn, f"array<{_CENTRES}>")).alias("start", "centres"))
+            .groupBy("start")
+            .agg(F.min_by(F.array(*axes), F.try_divide(-F.log(uniform), odds)))
         )
-        moved_share = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
-        if len(clusters) < len(centres) or (iteration > 0 and moved_share <= tolerance):
+        for start, point in winners.collect():
+            drawn[start].append(point)
+    return drawn
+
+
+def _best_settled(points: DataFrame, starts: list[Centres], tolerance: float, max_iterations: int) -> Centres:
+    """Lloyd's iterations. A pass compares the clusters of the centres `before` with those of their means, `now`."""
+    axes, weight, k = _axes(points), F.col("weight"), len(starts[0])
+    distances = {f"to_{when}": _squared_distances(axes, F.col(when), k) for when in ("before", "now")}
+    labels = {"was": _index_of_least(F.col("to_before")), "label": _index_of_least(F.col("to_now"))}
+    figures = [
+        F.sum(weight).alias("size"),
+        F.sum(weight * (F.col("label") != F.col("was")).cast("int")).alias("moved"),
+        F.sum(weight * F.get("to_now", "was")).alias("cost"),
+        F.array(*(F.sum(weight * axis) / F.sum(weight) for axis in axes)).alias("mean"),
+    ]
+    running = [{"start": start, "before": centres, "now": centres} for start, centres in enumerate(starts)]
+    settled = []
+    for iteration in range(max_iterations):
+        state = _constant(running, f"array<struct<start int, before {_CENTRES}, now {_CENTRES}>>")
+        labelled = points.select("*", F.inline(state)).withColumns(distances).withColumns(labels)
+        clusters = defaultdict(list)
+        for cluster in sorted(labelled.groupBy("start", "label").agg(*figures).collect()):
+            clusters[cluster.start].append(cluster)
+
+        unsettled = []
+        for run in running:
+            own = clusters[run["start"]]
+            # From the third pass on, the centres `before` are themselves means of all rows.
+            if iteration >= 2 and _total(own, "moved") <= tolerance * _total(own, "size"):
+                settled.append((_stable(_total(own, "cost")), run["start"], run["before"]))
+            elif len(own) == k:
+                unsettled.append(run | {"before": run["now"], "now": [list(map(_stable, c.mean)) for c in own]})
+        if not (running := unsettled):
             break
-        previous, centres = centres, np.array([list(map(_stable, row.mean)) for row in sorted(clusters)])
-    return previous
+    if not settled:
+        raise RuntimeError(f"None of {len(starts)} starts settled with {k} clusters in {max_iterations} iterations")
+    return min(settled)[-1]
+
+
+def _axes(points: DataFrame) -> list[Column]:
+    return [F.col(name) for name in points.columns if name != "weight"]
+
+
+def _constant(value: object, data_type: str) -> Column:
+    """Nested lists as one literal, so that Spark's generated code stays the same from pass to pass."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _squared_distances(axes: Sequence[Column], centres: Column, count: int) -> Column:
+    offsets = ([axis - centres[label][index] for index, axis in enumerate(axes)] for label in range(count))
+    return F.array(*(sum(offset * offset for offset in own) for own in offsets))
 
 
-def _nearest(axes: Sequence[Column], centres: np.ndarray) -> Column:
-    distances = [sum((axis - float(x)) ** 2 for axis, x in zip(axes, centre)) for centre in centres]
-    options = (F.struct(d.alias("distance"), F.lit(label).alias("label")) for label, d in enumerate(distances))
-    return F.array_min(F.array(*options))["label"]
+def _index_of_least(values: Column) -> Column:
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = points[:, None, :] - centres[None, :, :]
-    return np.einsum("pca,pca->pc", offsets, offsets)
+def _total(clusters: list[Row], figure: str) -> float:
+    return sum(cluster[figure] for cluster in clusters)
 
 
 def _stable(number: float) -> float:

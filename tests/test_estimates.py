@@ -6,6 +6,7 @@ import statistics
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -120,8 +121,7 @@ def test_clipped_ranges_equal_those_of_plain_python(spark, medium_data, sorted_g
     assert_same_rows(rows_of(estimates.clipped_value_ranges(spark, medium_data)), expected)
 
 
-@pytest.mark.parametrize("gather_limit", [0, 20, 100_000])
-def test_gathered_and_spread_groups_are_clipped_alike(spark, gather_limit):
+def test_groups_of_every_shape_are_clipped_as_in_plain_python(spark):
     chance = random.Random(2)
     groups = {
         None: [chance.lognormvariate(2, 1) for _ in range(400)],
@@ -134,7 +134,17 @@ def test_gathered_and_spread_groups_are_clipped_alike(spark, gather_limit):
     }
     df = frame(spark, "name string, x double", *((name, x) for name, values in groups.items() for x in values))
     expected = [(name, *clipped(values)) for name, values in groups.items()]
-    assert_same_rows(rows_of(sigma_clip(df, ["name"], "x", gather_limit=gather_limit)), expected)
+    assert_same_rows(rows_of(sigma_clip(df, ["name"], "x")), expected)
+
+
+def test_decimal_values_on_the_limit_stay_and_those_just_beyond_it_go(spark):
+    def group(tenths, distance, beyond):
+        return [tenths / 10] * 17 + [(tenths - distance) / 10, (tenths + distance) / 10 + beyond]
+
+    cases = [(*spread, beyond) for spread in product([76, 180, 333, 9_999_991], range(1, 20)) for beyond in (0.0, 1e-4)]
+    df = frame(spark, "tenths int, distance int, beyond double, x double", *((*c, x) for c in cases for x in group(*c)))
+    clipped_once = sigma_clip(df, ["tenths", "distance", "beyond"], "x", max_passes=1)
+    assert set(rows_of(clipped_once, "beyond", "kept")) == {(0.0, 19), (1e-4, 18)}
 
 
 def test_the_regression_equals_numpy_least_squares(spark, medium_data):
@@ -218,6 +228,12 @@ def test_each_rare_point_gets_a_cluster_while_there_are_enough(spark, distinct):
     assert clusters == [(number, number) for number in range(distinct)]
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    df = spark.range(2_000).selectExpr("sin(id) AS a", "cos(3 * id) * id AS b")
+    with pytest.raises(RuntimeError, match="settled"):
+        assign_clusters(df, ["a", "b"], 5, tolerance=0, starts=2, max_iterations=3)
+
+
 def test_a_lone_outlier_is_not_missed_among_many_points(spark):
     df = spark.range(50_000).selectExpr("sin(id) AS a", "if(id = 77, 1e6, cos(3 * id)) AS b")
     sizes = assign_clusters(df, ["a", "b"], 3).groupBy("cluster").count()

@@ -5,8 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.ranges import sample_bounds, with_range_number
+
 PREVIOUS, NEXT = -1, 1
 
+# Slices are dealt to partitions by their hash, which is even only if each partition gets several.
+_SLICES_PER_PARTITION = 8
+
 
 def filter_by_neighbour(
     df: DataFrame,
@@ -22,9 +27,9 @@ def filter_by_neighbour(
     with nulls last. `neighbour.value` is its `column`; the struct is null if there is no such row.
 
     A window over the group would give a hot group, or an ungrouped table, to a single task. Instead
-    the sorted table is cut into slices of equal size, regardless of groups. Nearly every row finds
-    its neighbour in its own slice. The first and last row of each slice then meet in one small
-    window, two rows per slice, to find the rest.
+    the sorted table is cut into slices of about equal size, regardless of groups, and shuffled once.
+    Nearly every row finds its neighbour in its own slice. The first and last row of each slice then
+    meet in one small window, two rows per slice, to find the rest.
     """
     sort_key = [F.asc_nulls_last(name) for name in (*group_by, *order_by)]
     own = F.struct(F.struct(F.lit(0), *group_by).alias("group"), F.col(column).alias("value"))
@@ -32,11 +37,11 @@ def filter_by_neighbour(
     neighbour = F.when(adjacent["group"] == own["group"], adjacent.dropFields("group"))
 
     # The input partition breaks ties, so that even a mass of identical rows can be cut.
-    sliced = (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_key, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    nulls_last = (part for name in (*group_by, *order_by) for part in (F.col(name).isNull(), F.col(name)))
+    parts = (part.alias(f"part_{place}") for place, part in enumerate((*nulls_last, F.spark_partition_id())))
+    keyed = df.withColumn("_key", F.struct(*parts))
+    slices = _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = with_range_number(keyed, "_slice", "_key", *sample_bounds(keyed, "_key", slices)).drop("_key")
     in_slice = Window.partitionBy("_slice").orderBy(*sort_key)
     shortlist = sliced.withColumns(
         {

@@ -17,7 +17,7 @@ from airshed.functions.geo import cartesian, chord_km, great_circle_distance, is
 from airshed.operators.components import connected_components
 from airshed.operators.joins import lookup_join
 from airshed.operators.union import union_all
-from airshed.scratch import materialize
+from airshed.scratch import Workspace, materialize
 
 # A cell with more points than this is divided instead of being compared point by point.
 CELL_CAPACITY = 32
@@ -43,8 +43,9 @@ def nearest_within(points: DataFrame, targets: DataFrame, max_km: float) -> Data
         "point",
         F.explode(_cells_around(F.col("point"), F.col("point"), reach, size)).alias("cell"),
     )
-    found = _search_cells(probes, _distinct_points(targets), size, max_km)
-    answers = found.select("probe.*", F.col("target.id").alias("nearest_id"), "distance_km")
+    with Workspace(points.sparkSession) as workspace:
+        found = _search_cells(probes, _distinct_points(targets), size, max_km, workspace)
+        answers = materialize(found.select("probe.*", F.col("target.id").alias("nearest_id"), "distance_km"))
     return lookup_join(points, answers, position).select("id", "nearest_id", "distance_km")
 
 
@@ -62,39 +63,39 @@ def chain_clusters(points: DataFrame, link_km: float) -> DataFrame:
     size = (chord_km(link_km) - _SLACK_KM) / math.sqrt(3)
     valid = is_valid_position("latitude", "longitude")
     located = points.where(valid).select(_point().alias("point")).withColumn("cell", _cell(F.col("point"), size))
-    cells = materialize(_summarise(located, "cell"))
-
-    labelled = _connect_cells(cells, _distinct_points(points), size, link_km)
-    clusters = labelled.groupBy("component").agg(
-        F.min("node").alias("cluster_id"), F.sum("points").alias("cluster_size")
-    )
-    clustered = lookup_join(located, lookup_join(labelled, clusters, ["component"]), ["cell"])
+    with Workspace(points.sparkSession) as workspace:
+        cells = workspace.keep(_summarise(located, "cell"))
+        labelled = _connect_cells(cells, _distinct_points(points), size, link_km, workspace)
+        clusters = labelled.groupBy("component").agg(
+            F.min("node").alias("cluster_id"), F.sum("points").alias("cluster_size")
+        )
+        clustered = lookup_join(located, materialize(lookup_join(labelled, clusters, ["component"])), ["cell"])
     alone = points.where(~valid).select("id", F.col("id").alias("cluster_id"), F.lit(1).alias("cluster_size"))
     return clustered.select("point.id", "cluster_id", "cluster_size").unionByName(alone)
 
 
-def _connect_cells(cells: DataFrame, points: DataFrame, size: float, link_km: float) -> DataFrame:
+def _connect_cells(cells: DataFrame, points: DataFrame, size: float, link_km: float, workspace: Workspace) -> DataFrame:
     """Each cell with its `component`. As a `node` of the graph, a cell is named by its first point.
 
     Comparing only the first points of nearby cells already connects the inside of every dense area.
     Where that leaves two nearby cells apart, each point of one searches the other for a link.
     """
-    pairs = materialize(_nearby_cells(cells, size, chord_km(link_km) + _SLACK_KM))
+    pairs = workspace.keep(_nearby_cells(cells, size, chord_km(link_km) + _SLACK_KM))
     linked = _distance_km(F.col("a.first"), F.col("b.first")) <= link_km
     ends = (F.col("a.first.id").alias("src"), F.col("b.first.id").alias("dst"))
     labelled = cells.select("cell", "points", F.col("first.id").alias("node"), F.col("first.id").alias("component"))
-    labelled = _merge_components(labelled, pairs.where(linked).select(*ends))
+    labelled = _merge_components(labelled, pairs.where(linked).select(*ends), workspace)
 
     undecided = pairs.where(~linked).select(F.col("a.cell").alias("home"), "b.cell")
     for side, end in [("home", "src"), ("cell", "dst")]:
         undecided = undecided.join(labelled.select("cell", "component").toDF(side, end), side)
-    undecided = materialize(undecided.where(F.col("src") != F.col("dst")))
-    if undecided.isEmpty():
+    undecided, open_pairs = workspace.keep_counted(undecided.where(F.col("src") != F.col("dst")))
+    if not open_pairs:
         return labelled
     probes = lookup_join(points.withColumn("home", _cell(F.col("point"), size)), undecided, ["home"], "inner")
     probes = probes.select(F.struct("src", "dst", "point.id").alias("probe"), "point", "cell")
-    links = _search_cells(probes, points, size, link_km).select("probe.src", "probe.dst").distinct()
-    return _merge_components(labelled, links)
+    links = _search_cells(probes, points, size, link_km, workspace).select("probe.src", "probe.dst").distinct()
+    return _merge_components(labelled, links, workspace)
 
 
 def _nearby_cells(cells: DataFrame, size: float, reach: float) -> DataFrame:
@@ -110,12 +111,15 @@ def _nearby_cells(cells: DataFrame, size: float, reach: float) -> DataFrame:
     return ours.join(theirs, "block").where((a["first"]["id"] < b["first"]["id"]) & within_reach).drop("block")
 
 
-def _merge_components(labelled: DataFrame, links: DataFrame) -> DataFrame:
-    merged = lookup_join(labelled, connected_components(links).toDF("component", "merged"), ["component"])
-    return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+def _merge_components(labelled: DataFrame, links: DataFrame, workspace: Workspace) -> DataFrame:
+    def relabel(components: DataFrame) -> DataFrame:
+        merged = lookup_join(labelled, components.toDF("component", "merged"), ["component"])
+        return workspace.keep(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+
+    return connected_components(links, relabel)
 
 
-def _search_cells(probes: DataFrame, targets: DataFrame, size: float, max_km: float) -> DataFrame:
+def _search_cells(probes: DataFrame, targets: DataFrame, size: float, max_km: float, workspace: Workspace) -> DataFrame:
     """For each `probe`, the `target` nearest to its `point` in the cells of `size` km that it lists.
 
     A probe meets the targets of a sparse cell directly. A crowded cell is divided, and the probe
@@ -126,15 +130,15 @@ def _search_cells(probes: DataFrame, targets: DataFrame, size: float, max_km: fl
     candidates = []
     while True:
         located = targets.select("point", _cell(point, size).alias("cell"))
-        crowded = _crowded_cells(located, size)
+        crowded = _crowded_cells(located, size, workspace)
         sparse = located if crowded is None else lookup_join(located, crowded, ["cell"], "left_anti")
         candidates.append(lookup_join(probes, sparse.withColumnRenamed("point", "target"), ["cell"], "inner"))
         if crowded is None:
             break
-        probes = materialize(_descend(lookup_join(probes, crowded, ["cell"], "inner")))
-        if probes.isEmpty():
+        probes, probes_left = workspace.keep_counted(_descend(lookup_join(probes, crowded, ["cell"], "inner")))
+        if not probes_left:
             break
-        targets = materialize(lookup_join(located, crowded, ["cell"], "left_semi").select("point"))
+        targets = workspace.keep(lookup_join(located, crowded, ["cell"], "left_semi").select("point"))
         size /= _DIVISIONS
 
     return (
@@ -148,7 +152,7 @@ def _search_cells(probes: DataFrame, targets: DataFrame, size: float, max_km: fl
     )
 
 
-def _crowded_cells(located: DataFrame, size: float) -> DataFrame | None:
+def _crowded_cells(located: DataFrame, size: float, workspace: Workspace) -> DataFrame | None:
     """The cells over capacity, each with summaries of its at most 64 occupied `parts`; None if none is."""
     if size < _SLACK_KM:
         return None
@@ -156,8 +160,8 @@ def _crowded_cells(located: DataFrame, size: float) -> DataFrame | None:
     cells = parts.groupBy("cell").agg(
         F.sum("points").alias("points"), F.collect_list(F.struct("part", "first", "low", "high")).alias("parts")
     )
-    crowded = materialize(cells.where(F.col("points") > CELL_CAPACITY).drop("points"))
-    return None if crowded.isEmpty() else crowded
+    crowded, count = workspace.keep_counted(cells.where(F.col("points") > CELL_CAPACITY).drop("points"))
+    return crowded if count else None
 
 
 def _descend(probes: DataFrame) -> DataFrame:

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.models.marts import MARTS
 from airshed.models.raw import RAW_TABLES
-from airshed.models.staging import STAGING_MODELS
 from airshed.plans import ingest, layers, runs
-from airshed.plans.audit import audit
-from airshed.plans.loading import adopt, describe_quarantine
+from airshed.plans.audit import audit, audit_declared
+from airshed.plans.folder_ingest import UNREADABLE_BODIES, ingest_folder
+from airshed.plans.loading import adopt, compact, describe_quarantine
+from airshed.plans.reconciliation import reconcile_load
 from airshed.quality.suite import Report
 from airshed.quality.volumes import census
 from airshed.queries.catalog import QUERIES
 from airshed.session import get_session
+from airshed.sources.files import StoragePath
 from airshed.sources.settings import WarehouseSettings
 from airshed.sources.tables import read_files, stream_files
 from airshed.sources.warehouse import Warehouse
@@ -89,6 +91,25 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     job(_warehouse(spark, args), read_files(spark, args.path, table, args.format))
 
 
+def _ingest_folder(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of saved response bodies, and show those that could not be read."""
+    warehouse = _warehouse(spark, args)
+    ingest_folder(warehouse, args.folder, city=args.city)
+    warehouse.read(UNREADABLE_BODIES).show(truncate=False)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Show what loading both feeds would do with each delivered hour and reading, and change nothing."""
+    warehouse = _warehouse(spark, args)
+    outcomes = reconcile_load(*_payloads(spark, args), *(warehouse.read(table.relation) for table in RAW_TABLES))
+    outcomes.orderBy(*outcomes.columns).show(outcomes.count(), truncate=False)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold a raw table's revisions into its stored rows and merge small files. No row changes."""
+    compact(_warehouse(spark, args), _RAW_TABLES[args.table])
+
+
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Replace a raw table with existing readings, from files or from the raw schema of a database."""
     table, source = _RAW_TABLES[args.table], WarehouseSettings.from_environment(args.source)
@@ -115,20 +136,25 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
-    """Run the standard checks on the published models and write the report."""
-    return _verdict(spark, audit(_with_views(_warehouse(spark, args)), store_failures=args.store_failures))
+    """Run the standard checks on the published models, or those that a file declares, and write the report."""
+    warehouse = _warehouse(spark, args)
+    if args.file is None:
+        return _verdict(spark, audit(warehouse, store_failures=args.store_failures))
+    if not (declarations := StoragePath(spark, args.file)).exists():
+        raise FileNotFoundError(args.file)
+    return _verdict(spark, audit_declared(warehouse, declarations.read_text(), store_failures=args.store_failures))
 
 
 def _census(spark: SparkSession, args: Namespace) -> None:
     """Count the rows of every relation, and those in quarantine."""
-    warehouse = _with_views(_warehouse(spark, args))
+    warehouse = _warehouse(spark, args)
     census(spark, warehouse.read, layers.ALL_RELATIONS).show(truncate=False)
     describe_quarantine(warehouse).orderBy("fetch_date", ascending=False).show(truncate=False)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Publish relations, by default the marts, in a database or another folder."""
-    warehouse = _with_views(_warehouse(spark, args))
+    warehouse = _warehouse(spark, args)
     target = WarehouseSettings.from_environment(args.to, f"{args.schema_prefix}export_").open(spark)
     for name in args.relations or MARTS:
         target.replace(name, warehouse.read(name))
@@ -157,13 +183,6 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.schema_prefix)
 
 
-def _with_views(warehouse: Warehouse) -> Warehouse:
-    """Without a metastore, views end with their session and have to be declared again."""
-    missing = [m for m in STAGING_MODELS if warehouse.exists(m.source.relation) and not warehouse.exists(m.relation)]
-    layers.publish_staging(warehouse, missing)
-    return warehouse
-
-
 def _payloads(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     return (
         read_files(spark, args.weather, "weather_payloads", args.format),
@@ -199,12 +218,20 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("daily", _daily, warehouse, feeds, files)
     options.add_argument("--min-rows", type=int, default=1, help="rows that each raw table must hold")
-    options.add_argument("--incremental", action="store_true", help="rebuild and check only the days loaded")
+    options.add_argument("--incremental", action="store_true", help="rebuild the marts only on the days loaded")
 
     options = command("ingest", _ingest, warehouse, files)
     options.add_argument("kind", choices=_INGESTS)
     options.add_argument("path")
 
+    options = command("ingest-folder", _ingest_folder, warehouse)
+    options.add_argument("folder", help="holds weather/<city>/*.json and aqi/<city>/*.json")
+    options.add_argument("--city", help="the city of files that lie in no city's folder")
+
+    command("reconcile", _reconcile, warehouse, feeds, files)
+
+    command("compact", _compact, warehouse).add_argument("table", choices=_RAW_TABLES)
+
     options = command("adopt", _adopt, warehouse, files)
     options.add_argument("table", choices=_RAW_TABLES)
     options.add_argument("source", help="a path or a JDBC URL")
@@ -216,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--day", type=date.fromisoformat, action="append", help="rebuild only this day; repeatable")
 
     options = command("check", _check, warehouse)
+    options.add_argument("--file", help="a TOML file of checks to run in place of the standard ones")
     options.add_argument("--store-failures", action="store_true", help="keep each check's failing rows as a table")
 
     command("census", _census, warehouse)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import first_label
-from airshed.sources.parquet import ByDay
+from airshed.operators.merge import revised_rows_sql
+from airshed.sources.parquet import PARTITION, ByDay
 from airshed.sources.tables import SCHEMAS
 
 # Which fetch a stored row's values came from, most significant part first. Keeping this with the
@@ -16,6 +17,7 @@ VERSION_TYPES = {"fetched_at": "timestamp_ntz", "source_id": "bigint", "source_p
 VERSION = tuple(VERSION_TYPES)
 
 RAW_LAYOUT = ByDay("timestamp", cluster_by=("city", "id"))
+REVISIONS_LAYOUT = ByDay("timestamp")
 QUARANTINE_LAYOUT = ByDay("fetched_at")
 
 
@@ -31,9 +33,19 @@ class RawTable:
 
     @property
     def relation(self) -> str:
-        """The table's name in the warehouse."""
+        """The name under which the table's current rows are read."""
         return f"raw.{self.name}"
 
+    @property
+    def stored(self) -> str:
+        """The name of the table that holds each row as it was inserted or last compacted."""
+        return f"stored.{self.name}"
+
+    @property
+    def revisions(self) -> str:
+        """The name of the table that holds the later versions of stored rows."""
+        return f"revisions.{self.name}"
+
     @property
     def quarantine(self) -> str:
         """The name of the table that keeps the rejected rows."""
@@ -44,6 +56,19 @@ class RawTable:
         """The table's own columns, followed by the version columns."""
         return ", ".join([SCHEMAS[self.name], *(f"{name} {kind}" for name, kind in VERSION_TYPES.items())])
 
+    @property
+    def revision_columns(self) -> tuple[str, ...]:
+        """What a revision consists of."""
+        return (*self.key, *self.values, *VERSION)
+
+    @property
+    def current_rows_sql(self) -> str:
+        """The query that defines `relation`. With the day in its key, a filter on days prunes both of its tables."""
+        columns = [*(column.split()[0] for column in self.stored_schema.split(", ")), PARTITION]
+        stored, revisions = (f"{{{name}}}" for name in (self.stored, self.revisions))
+        dated_revisions = f"{revisions} WHERE {PARTITION} IS NOT NULL"
+        return revised_rows_sql(stored, dated_revisions, columns, (PARTITION, *self.key), self.values, VERSION)
+
     def judge(self, batch: DataFrame) -> DataFrame:
         """Add `reject_reason`: the first constraint that a row breaks, null if it is accepted."""
         missing = [(F.col(name).isNull(), f"null_{name}") for name in self.required]

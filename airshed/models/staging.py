@@ -40,6 +40,10 @@ class StagingModel:
         columns = {**self.columns, **rounded, "loaded_at": _instant(loaded_at)}
         return [f"{expression} AS {name}" for name, expression in columns.items()]
 
+    def view_sql(self, loaded_at: datetime | None = None) -> str:
+        """The query that defines the view in a warehouse."""
+        return f"SELECT {', '.join(self.expressions(loaded_at))} FROM {{{self.source.relation}}} WHERE {self.condition}"
+
     def apply(self, raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
         """The view's rows for any DataFrame with the raw table's columns."""
         return raw.where(self.condition).selectExpr(*self.expressions(loaded_at))

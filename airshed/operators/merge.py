@@ -50,17 +50,31 @@ def find_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str], ver
     )
 
 
-def apply_revisions(stored: DataFrame, revisions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored` with the other columns of `revisions`, one row per key, overwritten where the key matches.
-
-    Nulls overwrite too, and no stored row is lost, even if its key repeats. New rows are to be added
-    by a union: a full outer join can be neither broadcast nor split where a key is hot.
+def revised_rows_sql(
+    stored: str,
+    revisions: str,
+    columns: Sequence[str],
+    key: Sequence[str],
+    values: Sequence[str],
+    version: Sequence[str],
+) -> str:
+    """SQL, as a view needs it, for the `columns` of `stored` with each key's latest revision laid over them.
+
+    A revision overwrites `values` and `version`, even with nulls, if its version is the greater one. No
+    stored row is lost, even if its key repeats. A filter on the first key column, which revisions must
+    have filled, reaches both tables. Few revisions are broadcast; with many, hot keys are split.
     """
-    revised = [name for name in revisions.columns if name not in key]
-    revision = F.col("_revision")
-    current = {name: F.when(revision.isNull(), F.col(name)).otherwise(revision[name]) for name in revised}
-    joined = lookup_join(stored, revisions.select(*key, F.struct(*revised).alias("_revision")), key)
-    return joined.withColumns(current).select(*stored.columns)
+    keys, newest_first = ", ".join(key), ", ".join(f"{name} DESC" for name in version)
+    rank = f"row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first})"
+    latest = f"SELECT * FROM (SELECT *, {rank} AS rank FROM {revisions}) WHERE rank = 1"
+    # Null-safe equality gives the revisions a shuffle of their own, without which no hot key is split.
+    same_key = " AND ".join([f"s.{key[0]} = r.{key[0]}", *(f"s.{name} <=> r.{name}" for name in key[1:])])
+    newer, older = (f"struct({', '.join(f'{side}.{name}' for name in version)})" for side in "rs")
+    shown = (
+        f"if(r.rank = 1, r.{name}, s.{name}) AS {name}" if name in (*values, *version) else f"s.{name}"
+        for name in columns
+    )
+    return f"SELECT {', '.join(shown)} FROM {stored} s LEFT JOIN ({latest}) r ON {same_key} AND {newer} > {older}"
 
 
 def number_rows(df: DataFrame, name: str, workspace: Workspace) -> tuple[DataFrame, int]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from airshed.functions.text import identifier
+from airshed.quality.declarations import declared_checks
 from airshed.quality.standard import STANDARD_CHECKS
 from airshed.quality.suite import Check, Reader, Report, run_checks
 from airshed.sources.warehouse import Warehouse
@@ -14,6 +15,7 @@ from airshed.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 QUALITY_REPORT = "audit.quality_report"
+DECLARED_REPORT = "audit.declared_report"
 
 
 def audit(
@@ -45,6 +47,14 @@ def audit(
     return report
 
 
+def audit_declared(
+    warehouse: Warehouse, declarations: str, *, report_name: str = DECLARED_REPORT, store_failures: bool = False
+) -> Report:
+    """Like `audit`, for the checks in a TOML text as `quality.declarations` describes it."""
+    checks = declared_checks(declarations, warehouse.read)
+    return audit(warehouse, checks, report_name=report_name, store_failures=store_failures)
+
+
 def failure_table(check: Check) -> str:
     """The name of the table that keeps a check's violations."""
     parts = (check.relation.replace(".", " "), check.column, check.name)

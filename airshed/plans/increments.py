@@ -1,6 +1,6 @@
 """Repeatable changes to a few days of a table. Their cost does not grow with its history."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.times import day_of
 from airshed.operators.joins import missing_from
 from airshed.sources.parquet import ByDay
-from airshed.sources.warehouse import Warehouse
+from airshed.sources.warehouse import Days, Warehouse
 
 
 def days_in(rows: DataFrame, time_column: str) -> list[date]:
@@ -17,7 +17,7 @@ def days_in(rows: DataFrame, time_column: str) -> list[date]:
 
 
 def insert_missing(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], layout: ByDay, days: Collection[date]
+    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], layout: ByDay, days: Days
 ) -> None:
     """Append those `rows`, all falling on `days`, whose key the table does not hold yet."""
     if warehouse.resume(name):
@@ -26,7 +26,7 @@ def insert_missing(
 
 
 def replace_matching(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], layout: ByDay, days: Collection[date]
+    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], layout: ByDay, days: Days
 ) -> None:
     """Put `rows`, all falling on `days`, in place of the stored rows with their keys, or add them."""
     if warehouse.resume(name):

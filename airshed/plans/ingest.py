@@ -5,28 +5,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.columns import as_literal
 from airshed.functions.numbers import is_finite, parse_number
 from airshed.functions.text import tidy_name
-from airshed.models.raw import AIR_QUALITY, RAW_LAYOUT, WEATHER_HOURLY
+from airshed.functions.times import utc_now
+from airshed.models.raw import AIR_QUALITY, WEATHER_HOURLY
 from airshed.operators.joins import missing_from
-from airshed.operators.merge import latest_per_key, number_rows
+from airshed.operators.merge import latest_per_key
 from airshed.plans.increments import days_in
-from airshed.plans.loading import Load, as_new_rows, load, prepare_raw_table
-from airshed.scratch import Workspace
+from airshed.plans.loading import Load, insert_rows, load, prepare_raw_table
 from airshed.sources import aqi_feed, weather_feed
 from airshed.sources.warehouse import Warehouse
 
 
 def ingest_weather(warehouse: Warehouse, payloads: DataFrame, run_time: datetime | None = None) -> Load:
     """Parse, clean and load landed weather responses. Within a response the later hour entry wins."""
-    hours = weather_feed.clean_hours(weather_feed.unnest_hours(payloads))
-    return load(warehouse, WEATHER_HOURLY, _versioned(hours, "payload_id", "position"), run_time)
+    return load(warehouse, WEATHER_HOURLY, weather_batch(weather_feed.unnest_hours(payloads, copies=True)), run_time)
 
 
 def ingest_aqi(warehouse: Warehouse, payloads: DataFrame, run_time: datetime | None = None) -> Load:
     """Parse, flatten, clean and load landed air-quality snapshots."""
-    readings = aqi_feed.clean_records(aqi_feed.unnest_records(payloads))
-    return load(warehouse, AIR_QUALITY, _versioned(readings, "payload_id"), run_time)
+    return load(warehouse, AIR_QUALITY, aqi_batch(aqi_feed.unnest_records(payloads, copies=True)), run_time)
 
 
 def ingest_weather_rows(warehouse: Warehouse, rows: DataFrame, run_time: datetime | None = None) -> Load:
@@ -53,13 +52,19 @@ def backfill_weather(warehouse: Warehouse, archive: DataFrame, run_time: datetim
     accepted = table.judge(typed).where(F.col("reject_reason").isNull())
     candidates = latest_per_key(accepted, table.key, ["exported_at", *measures]).select(*table.key, *measures)
 
-    stored = warehouse.read(table.relation, days_in(archive, "timestamp"))
+    stored = warehouse.read(table.stored, days_in(archive, "timestamp"))
     gaps = missing_from(candidates, stored.withColumn("city", tidy_name("city")), table.key)
-    with Workspace(warehouse.spark) as workspace:
-        gaps, count = number_rows(gaps, "id", workspace)
-        rows = as_new_rows(warehouse, table, gaps, count, run_time)
-        warehouse.append(table.relation, rows.to(stored.schema), RAW_LAYOUT)
-    return count
+    return insert_rows(warehouse, table, gaps.withColumn("created_at", as_literal(run_time or utc_now())))
+
+
+def weather_batch(hours: DataFrame) -> DataFrame:
+    """Unnested hours, cleaned and with the version that decides between those of one key."""
+    return _versioned(weather_feed.clean_hours(hours), "payload_id", "position")
+
+
+def aqi_batch(records: DataFrame) -> DataFrame:
+    """Unnested records, cleaned and with the version that decides between those of one key."""
+    return _versioned(aqi_feed.clean_records(records), "payload_id")
 
 
 def _versioned(rows: DataFrame, id_column: str, position_column: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing the staging views and the marts."""
+"""Publishing the staging views and the marts. A load that was stopped halfway is completed first."""
 
 from collections.abc import Collection
 from datetime import date, datetime
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from airshed.models import marts
 from airshed.models.marts import COMBINED_DAILY, DAILY_AQI, DAILY_WEATHER, MART_LAYOUT, MARTS
 from airshed.models.raw import AIR_QUALITY, RAW_TABLES, WEATHER_HOURLY
-from airshed.models.staging import STAGING_MODELS, StagingModel
+from airshed.models.staging import STAGING_MODELS
 from airshed.operators.union import union_all
+from airshed.plans.loading import finish_stopped_load
 from airshed.runtime import concurrently
 from airshed.sources.warehouse import Warehouse, split_name
 
@@ -21,12 +22,11 @@ ALL_RELATIONS = (*(table.relation for table in RAW_TABLES), *MODEL_RELATIONS)
 Days = Collection[date] | None
 
 
-def publish_staging(
-    warehouse: Warehouse, models: Collection[StagingModel] = STAGING_MODELS, loaded_at: datetime | None = None
-) -> None:
+def publish_staging(warehouse: Warehouse, loaded_at: datetime | None = None) -> None:
     """Define the staging views. They store nothing and follow the raw tables as these change."""
-    for model in models:
-        warehouse.publish_view(model.relation, model.source.relation, model.expressions(loaded_at), model.condition)
+    for model in STAGING_MODELS:
+        finish_stopped_load(warehouse, model.source)
+        warehouse.publish_view(model.relation, model.view_sql(loaded_at))
 
 
 def build_marts(warehouse: Warehouse, days: Days = None) -> None:
@@ -42,12 +42,14 @@ def build_marts(warehouse: Warehouse, days: Days = None) -> None:
 
 def build_daily_weather(warehouse: Warehouse, days: Days = None) -> None:
     """Rebuild the weather mart: whole, or only on `days`."""
+    finish_stopped_load(warehouse, WEATHER_HOURLY)
     days = _scope(warehouse, DAILY_WEATHER, days)
     _publish(warehouse, DAILY_WEATHER, marts.daily_weather(warehouse.read(WEATHER_HOURLY.relation, days)), days)
 
 
 def build_daily_aqi(warehouse: Warehouse, days: Days = None) -> None:
     """Rebuild the air-quality mart: whole, or only on `days`."""
+    finish_stopped_load(warehouse, AIR_QUALITY)
     days = _scope(warehouse, DAILY_AQI, days)
     _publish(warehouse, DAILY_AQI, marts.daily_aqi(warehouse.read(AIR_QUALITY.relation, days)), days)
 
@@ -59,14 +61,6 @@ def build_combined_daily(warehouse: Warehouse, days: Days = None) -> None:
     _publish(warehouse, COMBINED_DAILY, combined, days)
 
 
-def read_model(warehouse: Warehouse, name: str, days: Days = None) -> DataFrame:
-    """A staging view or a mart: whole, or only its rows on `days`, without opening other days' files."""
-    view = next((model for model in STAGING_MODELS if model.relation == name), None)
-    if view is None or days is None:
-        return warehouse.read(name, days)
-    return view.apply(warehouse.read(view.source.relation, days))
-
-
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """The layer, kind, number of rows and number of cities of each published model."""
     summaries = []

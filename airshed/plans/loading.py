@@ -1,9 +1,14 @@
-"""Loading batches into the raw tables: validate, quarantine, upsert."""
+"""Loading batches into the raw tables: validate, quarantine, upsert.
+
+A load only ever adds files. New keys go to the table of stored rows, revisions of known keys to a
+second table, and the raw table is a view that lays the latest revision over each stored row.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +16,17 @@ from pyspark.sql.types import StructType
 
 from airshed.functions.columns import as_literal
 from airshed.functions.times import day_of, utc_now
-from airshed.models.raw import QUARANTINE_LAYOUT, RAW_LAYOUT, RAW_TABLES, VERSION, VERSION_TYPES, RawTable
-from airshed.operators.merge import apply_revisions, find_changes, latest_per_key, number_rows
-from airshed.plans.increments import insert_missing
+from airshed.models.raw import (
+    QUARANTINE_LAYOUT,
+    RAW_LAYOUT,
+    RAW_TABLES,
+    REVISIONS_LAYOUT,
+    VERSION,
+    VERSION_TYPES,
+    RawTable,
+)
+from airshed.operators.merge import find_changes, latest_per_key, number_rows
+from airshed.plans.increments import days_in, insert_missing
 from airshed.runtime import concurrently, small_frame
 from airshed.scratch import Workspace
 from airshed.sources.warehouse import Warehouse
@@ -36,9 +49,18 @@ class Load:
 
 
 def prepare_raw_table(warehouse: Warehouse, table: RawTable) -> None:
-    """Create a raw table with its declared schema unless it exists, and complete any stopped write."""
-    if not warehouse.resume(table.relation):
-        warehouse.replace(table.relation, small_frame(warehouse.spark, [], table.stored_schema), RAW_LAYOUT)
+    """Create a raw table with its declared schema unless it exists, and complete any stopped load."""
+    if not warehouse.exists(table.relation):
+        adopt(warehouse, table, small_frame(warehouse.spark, [], table.stored_schema))
+    finish_stopped_load(warehouse, table)
+
+
+def finish_stopped_load(warehouse: Warehouse, table: RawTable) -> None:
+    """Merge the rest of a batch whose load was stopped, so that nothing is built on half of it."""
+    for part in (table.stored, table.revisions):
+        warehouse.resume(part)
+    read = warehouse.spark.read
+    warehouse.pending(table.relation).finish(lambda copy: _merge(warehouse, table, read.parquet(str(copy))))
 
 
 def adopt(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> None:
@@ -48,44 +70,66 @@ def adopt(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> None:
     """
     unversioned = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in VERSION_TYPES.items()})
     stored = unversioned.to(StructType.fromDDL(table.stored_schema))
-    warehouse.replace(table.relation, stored, RAW_LAYOUT)
+    if warehouse.exists(table.relation):
+        # With no revisions left, replacing the stored rows is the one step that changes what is read.
+        with Workspace(warehouse.spark) as workspace:
+            stored = workspace.keep(stored)
+            compact(warehouse, table)
+            warehouse.replace(table.stored, stored, RAW_LAYOUT)
+    else:
+        concurrently(
+            warehouse.spark,
+            partial(warehouse.replace, table.stored, stored, RAW_LAYOUT),
+            partial(_start_revisions_afresh, warehouse, table),
+        )
+        warehouse.publish_view(table.relation, table.current_rows_sql)
 
 
 def load(warehouse: Warehouse, table: RawTable, batch: DataFrame, run_time: datetime | None = None) -> Load:
     """Merge a batch with the table's key, value and version columns into a raw table.
 
-    Rows that break a constraint go to the quarantine with their reason. Of the others, the greatest
-    version of each key revises the stored row, or is inserted with a new id and `run_time` as
-    `created_at`. Only the batch's days are read, and only those on which it changes something are
-    rewritten. Batches may be repeated, split and loaded in any order.
+    Rows that break a constraint go to the quarantine with their reason, and with the batch's
+    `unreadable_time` if it has that column. Of the others, the greatest version of each key revises
+    the stored row, or is inserted with a new id and `run_time` as `created_at`. Only the batch's days
+    are read, and only the rows that it changes are written. Batches may be repeated, split and loaded
+    in any order.
     """
     prepare_raw_table(warehouse, table)
-    rejected = F.col("reject_reason").isNotNull()
-    judged = table.judge(batch.select(*table.key, *table.values, *VERSION))
+    unreadable_time = F.col("unreadable_time") if "unreadable_time" in batch.columns else F.lit(None).cast("string")
+    notes = unreadable_time.alias("unreadable_time"), as_literal(run_time or utc_now()).alias("created_at")
+    judged = table.judge(batch.select(*table.key, *table.values, *VERSION, *notes))
     # Rejects are told apart by version too: they lose only their copies and never outrank a good row.
-    survivors = latest_per_key(judged, [*table.key, F.when(rejected, F.struct(*VERSION))], VERSION)
-    with Workspace(warehouse.spark) as workspace:
-        survivors = workspace.keep(survivors)
-        rejects, reject_days, days = survivors.agg(
-            F.count_if(rejected),
-            F.collect_set(F.when(rejected, day_of("fetched_at"))),
-            F.collect_set(F.when(~rejected, day_of("timestamp"))),
-        ).first()
-        _, (inserted, revised) = concurrently(
-            warehouse.spark,
-            lambda: _quarantine(warehouse, table, survivors.where(rejected), reject_days),
-            lambda: _upsert(warehouse, table, survivors.where(~rejected), days, run_time),
-        )
-    logger.info("%s: %d rows inserted, %d revised, %d rejected", table.relation, inserted, revised, rejects)
-    return Load(inserted, revised, rejects, sorted(days))
+    own_version = F.when(F.col("reject_reason").isNotNull(), F.struct(*VERSION))
+    survivors = latest_per_key(judged, [*table.key, own_version], VERSION)
+    with warehouse.pending(table.relation).holding(lambda copy: survivors.write.parquet(str(copy))) as copy:
+        return _merge(warehouse, table, warehouse.spark.read.schema(survivors.schema).parquet(str(copy)))
 
 
-def as_new_rows(
-    warehouse: Warehouse, table: RawTable, numbered: DataFrame, count: int, run_time: datetime | None
-) -> DataFrame:
-    """Give rows whose `id` runs from 1 to `count` ids that the table has never used, and their `created_at`."""
-    new_id = F.col("id") + warehouse.reserve_ids(table.relation, count)
-    return numbered.withColumns({"id": new_id, "created_at": as_literal(run_time or utc_now())})
+def compact(warehouse: Warehouse, table: RawTable) -> int:
+    """Fold a raw table's revisions into its stored rows and merge small files. Returns the days rewritten.
+
+    No row, id or version changes, and a stop at any point leaves the same rows readable. Days that have
+    neither revisions nor added files are left alone, so a second call does nothing.
+    """
+    finish_stopped_load(warehouse, table)
+    revised_days = days_in(warehouse.read(table.revisions), "timestamp")
+    if days := {*revised_days, *warehouse.scattered_days(table.stored)}:
+        warehouse.replace_days(table.stored, warehouse.read(table.relation, days), RAW_LAYOUT, days)
+    if revised_days:
+        _start_revisions_afresh(warehouse, table)
+        warehouse.release_previous_build(table.revisions)
+    logger.info("%s: %d days compacted", table.relation, len(days))
+    return len(days)
+
+
+def insert_rows(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> int:
+    """Append rows whose keys are new, with ids that the table has never used, and return their number."""
+    with Workspace(warehouse.spark) as workspace:
+        numbered, count = number_rows(rows, "id", workspace)
+        if count:
+            with_ids = numbered.withColumn("id", F.col("id") + warehouse.reserve_ids(table.stored, count))
+            warehouse.append(table.stored, with_ids.to(StructType.fromDDL(table.stored_schema)), RAW_LAYOUT)
+    return count
 
 
 def describe_quarantine(warehouse: Warehouse) -> DataFrame:
@@ -98,27 +142,48 @@ def describe_quarantine(warehouse: Warehouse) -> DataFrame:
     return rejects.groupBy(*rejects.columns).agg(F.count("*").alias("rejected_rows"))
 
 
+def _merge(warehouse: Warehouse, table: RawTable, survivors: DataFrame) -> Load:
+    """Quarantine or upsert judged rows, one per key. Doing so again adds only what is still missing."""
+    rejected = F.col("reject_reason").isNotNull()
+    rejects, reject_days, days = survivors.agg(
+        F.count_if(rejected),
+        F.collect_set(F.when(rejected, day_of("fetched_at"))),
+        F.collect_set(F.when(~rejected, day_of("timestamp"))),
+    ).first()
+    _, (inserted, revised) = concurrently(
+        warehouse.spark,
+        lambda: _quarantine(warehouse, table, survivors.where(rejected).drop("created_at"), reject_days),
+        lambda: _upsert(warehouse, table, survivors.where(~rejected).drop("reject_reason", "unreadable_time"), days),
+    )
+    logger.info("%s: %d rows inserted, %d revised, %d rejected", table.relation, inserted, revised, rejects)
+    return Load(inserted, revised, rejects, sorted(days))
+
+
 def _quarantine(warehouse: Warehouse, table: RawTable, rejects: DataFrame, fetch_days: Sequence[date]) -> None:
     if fetch_days:
         insert_missing(warehouse, table.quarantine, rejects, [*table.key, *VERSION], QUARANTINE_LAYOUT, fetch_days)
 
 
-def _upsert(
-    warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Sequence[date], run_time: datetime | None
-) -> tuple[int, int]:
+def _upsert(warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Sequence[date]) -> list[int]:
     if not days:
-        return 0, 0
+        return [0, 0]
+    stored = warehouse.read(table.stored, days).select(*table.revision_columns)
+    all_versions = stored.union(warehouse.read(table.revisions, days))
+    is_new = F.col("is_new")
     with Workspace(warehouse.spark) as workspace:
-        changes = find_changes(warehouse.read(table.relation, days), incoming, table.key, VERSION)
-        changes, count = number_rows(changes, "id", workspace)
-        # Kept by themselves, the revisions have a known size. If it is small, their join needs no shuffle.
-        revisions, (inserted, changed_days) = concurrently(
-            warehouse.spark,
-            lambda: workspace.keep(changes.where("NOT is_new").select(*table.key, *table.values, *VERSION)),
-            changes.agg(F.count_if("is_new"), F.collect_set(day_of("timestamp"))).first,
-        )
-        if changed_days:
-            kept = apply_revisions(warehouse.read(table.relation, changed_days), revisions, table.key)
-            added = as_new_rows(warehouse, table, changes, count, run_time).where("is_new").select(kept.columns)
-            warehouse.replace_days(table.relation, kept.union(added), RAW_LAYOUT, changed_days)
-    return inserted, count - inserted
+        changes = find_changes(all_versions, incoming, table.key, VERSION)
+        changes, revised = workspace.keep_counted(changes, ~is_new)
+
+        def add_revisions() -> int:
+            if revised:
+                rows = changes.where(~is_new).select(*table.revision_columns)
+                warehouse.append(table.revisions, rows, REVISIONS_LAYOUT)
+            return revised
+
+        add_rows = partial(insert_rows, warehouse, table, changes.where(is_new))
+        return concurrently(warehouse.spark, add_rows, add_revisions)
+
+
+def _start_revisions_afresh(warehouse: Warehouse, table: RawTable) -> None:
+    no_rows = small_frame(warehouse.spark, [], table.stored_schema).select(*table.revision_columns)
+    warehouse.replace(table.revisions, no_rows, REVISIONS_LAYOUT)

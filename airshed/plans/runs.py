@@ -19,7 +19,7 @@ from airshed.functions.times import utc_now
 from airshed.models.raw import RAW_TABLES
 from airshed.plans.audit import audit
 from airshed.plans.ingest import ingest_aqi, ingest_weather
-from airshed.plans.layers import ALL_RELATIONS, Days, build_marts, publish_staging, read_model
+from airshed.plans.layers import ALL_RELATIONS, Days, build_marts, publish_staging
 from airshed.plans.loading import Load, prepare_raw_table
 from airshed.quality.suite import Report
 from airshed.quality.volumes import enforce_row_counts
@@ -60,8 +60,9 @@ def daily_run(
 ) -> Run:
     """Ingest both feeds, stop unless both raw tables hold data, then publish and check the models.
 
-    `incremental` rebuilds and checks the models only on the days that these payloads touch. That is
-    enough as long as the marts were current before, and a stopped run is repeated with the same payloads.
+    `incremental` rebuilds the marts only on the days that these payloads touch. That is enough as long as
+    the marts were current before, and a stopped run is repeated with the same payloads. The checks always
+    cover all days.
     """
 
     def stages() -> Run:
@@ -112,7 +113,7 @@ def _publish_and_check(warehouse: Warehouse, run_time: datetime | None, days: Da
     with _stage("marts"):
         build_marts(warehouse, days)
     with _stage("checks"):
-        return audit(warehouse, read=partial(read_model, warehouse, days=days))
+        return audit(warehouse)
 
 
 @contextmanager

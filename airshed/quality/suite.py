@@ -18,7 +18,7 @@ Reader = Callable[[str], DataFrame]
 
 _REPORT_SCHEMA = (
     "relation string, column_name string, check_name string, failures bigint, should_warn boolean, "
-    "should_error boolean, error string"
+    "should_error boolean, status string, error string"
 )
 
 
@@ -61,6 +61,13 @@ class Result:
         """Whether the error threshold is reached or the check could not run."""
         return self.failures is None or self.check.error_if(self.failures)
 
+    @property
+    def status(self) -> str:
+        """One of "pass", "warn" and "fail", or "error" if the check could not run."""
+        if self.failures is None:
+            return "error"
+        return "fail" if self.should_error else "warn" if self.should_warn else "pass"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -85,6 +92,7 @@ class Report:
                 result.failures,
                 result.should_warn,
                 result.should_error,
+                result.status,
                 result.error,
             )
             for result in self.results

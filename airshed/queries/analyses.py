@@ -29,7 +29,7 @@ GROUP BY 1, 2, 3
 
 def weather_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much overlapping fetches revise each city's hourly temperatures."""
-    hours = weather_feed.unnest_hours(read_table(spark, data_dir, "weather_payloads"))
+    hours = weather_feed.unnest_hours(read_table(spark, data_dir, "weather_payloads"), copies=True)
     return feeds.revision_audit(weather_feed.clean_hours(hours))
 
 

@@ -39,7 +39,7 @@ def adopted_warehouse(spark: SparkSession, data_dir: str, *tables: RawTable) ->
 def table_after(spark: SparkSession, data_dir: str, table: RawTable, job: Callable[[Warehouse], object]) -> DataFrame:
     """A copy of a stored table as read back after `job`. `stored_id` is null in the rows it inserted."""
     warehouse = adopted_warehouse(spark, data_dir, table)
-    last_stored_id = warehouse.reserve_ids(table.relation, 0)
+    last_stored_id = warehouse.reserve_ids(table.stored, 0)
     job(warehouse)
     stored_id = F.when(F.col("id") <= last_stored_id, F.col("id")).alias("stored_id")
     return warehouse.read(table.relation).select(*table.key, *table.values, stored_id, "created_at")

@@ -1,20 +1,31 @@
 """Loading of waiting data into copies of the stored tables."""
 
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.models.raw import AIR_QUALITY, WEATHER_HOURLY
+from airshed.functions.columns import as_literal
+from airshed.models.raw import AIR_QUALITY, RAW_TABLES, WEATHER_HOURLY
+from airshed.models.staging import STG_AIR_QUALITY, STG_WEATHER, StagingModel
 from airshed.plans import ingest
-from airshed.plans.loading import describe_quarantine
-from airshed.queries.common import RUN_TIME, table_after
-from airshed.queries.payloads import CLEAN_RECORDS_SQL, FETCHED_RECORDS_SQL, WEATHER_CLEAN_SQL
-from airshed.queries.sql_fragments import RUN_TIME_SQL, finite_number, over
+from airshed.plans.folder_ingest import ingest_folder
+from airshed.plans.loading import Load, compact, describe_quarantine
+from airshed.plans.reconciliation import control_totals, reconcile_load
+from airshed.queries.common import RUN_TIME, adopted_warehouse, table_after
+from airshed.queries.payloads import CLEAN_RECORDS_SQL, FETCHED_RECORDS_SQL, WEATHER_CLEAN_SQL, WEATHER_UNNEST_SQL
+from airshed.queries.sql_fragments import RUN_TIME_SQL, finite_number, from_scratch, over, two_places
 from airshed.runtime import concurrently
-from airshed.scratch import shared_folder, unique_name
+from airshed.scratch import Workspace, shared_folder, unique_name
+from airshed.sources.response_files import save_responses
 from airshed.sources.settings import WarehouseSettings
 from airshed.sources.tables import read_table
 from airshed.sources.warehouse import Warehouse
 
+SECOND_LOAD_FROM = datetime(2024, 3, 18)
+
 
 def raw_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split a weather batch into a table of accepted rows and a quarantine, and return both."""
@@ -120,6 +131,104 @@ WHERE reject_reason IS NOT NULL GROUP BY ALL
 """
 
 
+def response_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both feeds' bodies as plain files, load only that folder into empty raw tables, and stack the two."""
+    warehouse = Warehouse.scratch(spark)
+    with Workspace(spark) as workspace:
+        folder = workspace.new_folder()
+        landed = {feed: read_table(spark, data_dir, f"{feed}_payloads") for feed in ("weather", "aqi")}
+        concurrently(spark, *(partial(save_responses, responses, folder, feed) for feed, responses in landed.items()))
+        ingest_folder(warehouse, folder, RUN_TIME)
+    weather, air = (
+        warehouse.read(table.relation).select(F.lit(table.name).alias("table_name"), *table.key, *table.values)
+        for table in RAW_TABLES
+    )
+    return air.unionByName(weather, allowMissingColumns=True)
+
+
+_BOTH_TABLES = """
+SELECT 'air_quality' AS table_name, timestamp, city, location, parameter, value, unit FROM air_quality
+UNION ALL BY NAME
+SELECT 'weather_hourly' AS table_name, timestamp, city, temperature, humidity, windspeed, precipitation
+FROM weather_hourly
+"""
+RESPONSE_FOLDER_INGEST_SQL = from_scratch(_BOTH_TABLES, weather_hourly=WEATHER_INGEST_SQL, air_quality=AQI_INGEST_SQL)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per fetch day what a load would do with every delivered hour and reading, without loading."""
+    tables = ("weather_payloads", "aqi_payloads", "weather_hourly", "air_quality")
+    return reconcile_load(*(read_table(spark, data_dir, table) for table in tables))
+
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH hours AS (
+    SELECT u.fetched_at, c.* EXCLUDE (fetched_at), c.timestamp IS NULL OR length(c.city) > 100 AS rejected,
+           row_number() OVER (PARTITION BY c.timestamp, c.city
+                              ORDER BY u.fetched_at DESC, u.payload_id DESC, u.position DESC) AS rank
+    FROM ({WEATHER_UNNEST_SQL}) u
+    LEFT JOIN ({WEATHER_CLEAN_SQL}) c ON c.payload_id = u.payload_id AND c.position = u.position),
+readings AS (
+    SELECT u.fetched_at, c.* EXCLUDE (fetched_at), length(c.city) > 100 OR length(c.location) > 200 AS rejected,
+           row_number() OVER (PARTITION BY c.timestamp, c.city, c.location, c.parameter
+                              ORDER BY u.fetched_at DESC, u.payload_id DESC) AS rank
+    FROM ({FETCHED_RECORDS_SQL}) u
+    LEFT JOIN ({over(CLEAN_RECORDS_SQL, aqi_records=_SNAPSHOT_RECORDS)}) c
+           ON c.record_id = u.payload_id AND c.parameter = u.pollutant_type),
+items AS (
+    SELECT 'weather_hourly' AS table_name, fetched_at, temperature IS NULL AS dropped, rejected, rank,
+           (SELECT bool_and([s.temperature, s.humidity, s.windspeed, s.precipitation]
+                            IS NOT DISTINCT FROM [h.temperature, h.humidity, h.windspeed, h.precipitation])
+            FROM weather_hourly s WHERE s.timestamp = h.timestamp AND s.city = h.city) AS same
+    FROM hours h
+    UNION ALL
+    SELECT 'air_quality', fetched_at, value IS NULL, rejected, rank,
+           (SELECT bool_and(s.value IS NOT DISTINCT FROM r.value AND s.unit IS NOT DISTINCT FROM r.unit)
+            FROM air_quality s
+            WHERE s.timestamp = r.timestamp AND s.city = r.city AND s.location = r.location
+              AND s.parameter = r.parameter)
+    FROM readings r)
+SELECT table_name, fetched_at::DATE AS fetch_date,
+       CASE WHEN dropped THEN 'dropped' WHEN rejected THEN 'rejected' WHEN rank > 1 THEN 'superseded'
+            WHEN same IS NULL THEN 'inserted' WHEN same THEN 'unchanged' ELSE 'revised' END AS outcome,
+       count(*) AS items
+FROM items GROUP BY ALL
+"""
+
+
+def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both raw tables twice, compact them, replay the first load, and report control totals per day."""
+    warehouse = adopted_warehouse(spark, data_dir, *RAW_TABLES)
+    comes_first = F.col("fetched_at") < as_literal(SECOND_LOAD_FROM)
+
+    def totals_after(model: StagingModel, waiting_table: str, load: Callable[..., Load]) -> DataFrame:
+        rows = read_table(spark, data_dir, waiting_table)
+        last_stored_id = warehouse.reserve_ids(model.source.stored, 0)
+        load(warehouse, rows.where(comes_first), RUN_TIME)
+        load(warehouse, rows.where(~comes_first), RUN_TIME)
+        compact(warehouse, model.source)
+        load(warehouse, rows.where(comes_first), RUN_TIME)
+        return control_totals(model, warehouse.read(model.source.relation), last_stored_id)
+
+    weather, air = concurrently(
+        spark,
+        lambda: totals_after(STG_WEATHER, "weather_batches", ingest.ingest_weather_rows),
+        lambda: totals_after(STG_AIR_QUALITY, "aqi_records", ingest.ingest_aqi_records),
+    )
+    return weather.union(air)
+
+
+RAW_COMPACTION_SQL = f"""
+SELECT table_name, timestamp::DATE AS date, count(*) AS row_count,
+       count(*) FILTER (stored_id IS NULL) AS inserted_rows, sum(measure)::DECIMAL(28, 2) AS control_total
+FROM (SELECT 'weather_hourly' AS table_name, timestamp, stored_id, {two_places("temperature")} AS measure
+      FROM ({WEATHER_UPSERT_SQL})
+      UNION ALL
+      SELECT 'air_quality', timestamp, stored_id, if(value >= 0, {two_places("value")}, NULL) FROM ({AQI_UPSERT_SQL}))
+GROUP BY ALL
+"""
+
+
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps of the hourly weather from an older export, overwriting nothing."""
     archive = read_table(spark, data_dir, "weather_archive")

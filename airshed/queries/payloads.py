@@ -70,7 +70,7 @@ FROM elements WHERE position IS NOT NULL
 
 def weather_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn weather responses into typed, rounded hourly rows."""
-    return weather_feed.clean_hours(weather_unnest(spark, data_dir))
+    return weather_feed.clean_hours(weather_unnest(spark, data_dir)).drop("unreadable_time")
 
 
 _ROUNDED_MEASURES = ", ".join(

@@ -1,5 +1,8 @@
 """Verdicts on a whole warehouse: check suites, the row-count gate and the census."""
 
+from functools import partial
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed import quality
@@ -7,13 +10,14 @@ from airshed.models import marts
 from airshed.models.raw import AIR_QUALITY, RAW_TABLES, WEATHER_HOURLY
 from airshed.models.staging import STAGING_MODELS
 from airshed.plans import layers
-from airshed.plans.audit import QUALITY_REPORT, audit
+from airshed.plans.audit import DECLARED_REPORT, QUALITY_REPORT, audit, audit_declared
 from airshed.quality import Check, above, volumes
+from airshed.queries import checks
 from airshed.queries.common import CHECK_TIME, aqi_days, linked_warehouse, weather_days
 from airshed.queries.models import MODELS_SQL
 from airshed.queries.sql_fragments import POLLUTANT_LIST
 from airshed.runtime import concurrently
-from airshed.scratch import materialize
+from airshed.scratch import Workspace
 from airshed.sources.tables import read_table
 from airshed.sources.warehouse import Warehouse
 
@@ -22,18 +26,14 @@ _WITH_MODELS = "WITH " + ", ".join(f"{name} AS ({model})" for name, model in MOD
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 22 standard assertions on freshly built models, and report a verdict for each."""
-    weather, aqi = concurrently(
-        spark, lambda: materialize(weather_days(spark, data_dir)), lambda: materialize(aqi_days(spark, data_dir))
-    )
-    models = {
-        **{model.relation: model.apply(read_table(spark, data_dir, model.source.name)) for model in STAGING_MODELS},
-        marts.DAILY_WEATHER: weather,
-        marts.DAILY_AQI: aqi,
-        marts.COMBINED_DAILY: marts.combined_daily(weather, aqi),
-    }
     warehouse = Warehouse.scratch(spark)
-    audit(warehouse, read=lambda name: models[name])
-    return warehouse.read(QUALITY_REPORT).drop("error")
+    models = {model.relation: model.apply(read_table(spark, data_dir, model.source.name)) for model in STAGING_MODELS}
+    with Workspace(spark) as workspace:
+        builds = (partial(workspace.keep, days(spark, data_dir)) for days in (weather_days, aqi_days))
+        weather, aqi = concurrently(spark, *builds)
+        models |= dict(zip(marts.MARTS, (weather, aqi, marts.combined_daily(weather, aqi))))
+        audit(warehouse, read=lambda name: models[name])
+    return warehouse.read(QUALITY_REPORT).drop("status", "error")
 
 
 QUALITY_REPORT_SQL = f"""
@@ -115,6 +115,33 @@ SELECT check_name, failures, failures > 0 AS should_warn, failures > tolerated A
 """
 
 
+def declared_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the checks of every kind that a file declares, and report those that cannot run without stopping."""
+    tables = ("air_quality", "weather_hourly", "weather_archive", "aqi_records", "cities", "sensor_periods")
+    warehouse = linked_warehouse(spark, data_dir, *tables)
+    audit_declared(warehouse, resources.files(__package__).joinpath("raw_checks.toml").read_text("utf-8"))
+    return warehouse.read(DECLARED_REPORT).select("check_name", "failures", "status")
+
+
+_FAILURE_COUNTS = {
+    "check_equal_rowcount": "sum(diff_count)",
+    "check_fewer_rows_than": "sum(row_count_delta)",
+    "check_equality": "count(*) + abs(sum(if(which_diff = 'a_minus_b', 1, -1)))",
+}
+_COUNTED_VIOLATIONS = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, coalesce({_FAILURE_COUNTS.get(name, 'count(*)')}, 0)::BIGINT AS failures "
+    f"FROM ({getattr(checks, f'{name.upper()}_SQL')})"
+    for name in vars(checks)
+    if name.startswith("check_")
+)
+DECLARED_SUITE_RUN_SQL = f"""
+SELECT *, CASE WHEN failures = 0 THEN 'pass' WHEN check_name = 'check_sequential_ids' THEN 'warn'
+               ELSE 'fail' END AS status
+FROM ({_COUNTED_VIOLATIONS})
+UNION ALL SELECT unnest(['missing_table', 'missing_column']), NULL, 'error'
+"""
+
+
 def row_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm that both raw tables hold data."""
     return volumes.row_count_gate({table.name: read_table(spark, data_dir, table.name) for table in RAW_TABLES})

@@ -1,5 +1,8 @@
 """The streaming jobs, run to the end over input tables that are replayed in several batches."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.models.marts import COMBINED_DAILY, DAILY_AQI
@@ -8,6 +11,7 @@ from airshed.queries.common import CHECK_TIME, RUN_TIME, table_after
 from airshed.queries.loading import AQI_INGEST_SQL, AQI_UPSERT_SQL, WEATHER_INGEST_SQL, WEATHER_UPSERT_SQL
 from airshed.queries.models import MART_COMBINED_DAILY_SQL, MART_DAILY_AQI_SQL
 from airshed.queries.sql_fragments import TIDY_READINGS, from_scratch, spaced_time
+from airshed.scratch import Workspace
 from airshed.sources.tables import read_table
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming import ingest, marts, monitoring
@@ -20,8 +24,8 @@ def weather_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly weather current from a stream of landed responses."""
 
     def job(warehouse: Warehouse) -> None:
-        payloads = _stream(warehouse, data_dir, "weather_payloads")
-        ingest.start_weather_ingest(warehouse, payloads, RUN_TIME).awaitTermination()
+        with _stream(spark, data_dir, "weather_payloads") as payloads:
+            ingest.start_weather_ingest(warehouse, payloads, RUN_TIME).awaitTermination()
 
     return table_after(spark, data_dir, WEATHER_HOURLY, job)
 
@@ -33,8 +37,8 @@ def aqi_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the air-quality readings current from a stream of landed snapshots."""
 
     def job(warehouse: Warehouse) -> None:
-        payloads = _stream(warehouse, data_dir, "aqi_payloads")
-        ingest.start_aqi_ingest(warehouse, payloads, RUN_TIME).awaitTermination()
+        with _stream(spark, data_dir, "aqi_payloads") as payloads:
+            ingest.start_aqi_ingest(warehouse, payloads, RUN_TIME).awaitTermination()
 
     return table_after(spark, data_dir, AIR_QUALITY, job)
 
@@ -45,7 +49,8 @@ AQI_INCREMENTAL_INGEST_SQL = AQI_INGEST_SQL
 def stream_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily air-quality figures current as readings stream in, late ones included."""
     warehouse = Warehouse.scratch(spark)
-    marts.start_daily_aqi(warehouse, _stream(warehouse, data_dir, "air_quality")).awaitTermination()
+    with _stream(spark, data_dir, "air_quality") as readings:
+        marts.start_daily_aqi(warehouse, readings).awaitTermination()
     return warehouse.read(DAILY_AQI)
 
 
@@ -55,8 +60,8 @@ STREAM_DAILY_AQI_SQL = MART_DAILY_AQI_SQL
 def stream_combined_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard table current from two streams whose later rows revise earlier ones."""
     warehouse = Warehouse.scratch(spark)
-    weather, aqi = _stream(warehouse, data_dir, "weather_batches"), _stream(warehouse, data_dir, "aqi_records")
-    marts.start_combined_daily(warehouse, weather, aqi, RUN_TIME).awaitTermination()
+    with _stream(spark, data_dir, "weather_batches") as weather, _stream(spark, data_dir, "aqi_records") as aqi:
+        marts.start_combined_daily(warehouse, weather, aqi, RUN_TIME).awaitTermination()
     return warehouse.read(COMBINED_DAILY)
 
 
@@ -68,7 +73,8 @@ STREAM_COMBINED_DAILY_SQL = from_scratch(
 def stream_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per fetch hour the streamed records that pass or fail cleaning, ignoring redeliveries."""
     warehouse = Warehouse.scratch(spark)
-    monitoring.start_record_quality(warehouse, _stream(warehouse, data_dir, "aqi_records")).awaitTermination()
+    with _stream(spark, data_dir, "aqi_records") as records:
+        monitoring.start_record_quality(warehouse, records).awaitTermination()
     return warehouse.read(monitoring.RECORD_QUALITY)
 
 
@@ -86,8 +92,8 @@ FROM aqi_records GROUP BY 1, 2
 def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect from streamed readings the spells in which a station sent nothing for over a day."""
     warehouse = Warehouse.scratch(spark)
-    readings = _stream(warehouse, data_dir, "air_quality")
-    monitoring.start_station_outages(warehouse, readings, as_of=CHECK_TIME).awaitTermination()
+    with _stream(spark, data_dir, "air_quality") as readings:
+        monitoring.start_station_outages(warehouse, readings, as_of=CHECK_TIME).awaitTermination()
     return warehouse.read(monitoring.STATION_OUTAGES)
 
 
@@ -100,6 +106,8 @@ QUALIFY coalesce(resumed_at, TIMESTAMP '2024-03-15 08:00') > last_seen + INTERVA
 """
 
 
-def _stream(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
-    landing = warehouse.root / f"_landing/{table}"
-    return replay(read_table(warehouse.spark, data_dir, table), str(landing), BATCHES)
+@contextmanager
+def _stream(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
+    """The table as a stream of files, which are removed when the block ends."""
+    with Workspace(spark) as workspace:
+        yield replay(read_table(spark, data_dir, table), workspace.new_folder(), BATCHES)

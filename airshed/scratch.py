@@ -47,10 +47,14 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        """Compute `df` once and return its rows as read back."""
-        path = str(self._folder / unique_name("rows"))
-        df.write.parquet(path)
+    def new_folder(self) -> str:
+        """A path inside the workspace that nothing uses yet."""
+        return str(self._folder / unique_name("rows"))
+
+    def keep(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute `df` once and return its rows as read back. A filter on `partition_by` opens only its own files."""
+        path = self.new_folder()
+        df.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def keep_counted(self, df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

@@ -7,7 +7,7 @@ from airshed.functions.columns import any_of, first_label
 from airshed.functions.numbers import is_valid_reading, parse_number
 from airshed.functions.text import strip_white_space, tidy_name
 from airshed.functions.times import SPACED_SECONDS, parse_time
-from airshed.sources.responses import parse_responses
+from airshed.sources.responses import answered, parse_responses
 
 # The feed's keys that are loaded, and the unit recorded for them.
 POLLUTANT_KEYS = ("pm25", "pm10", "o3", "no2")
@@ -24,7 +24,7 @@ _BODY_SCHEMA = (
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload: its `outcome` and, if that is "ok", its time and station as sent."""
     usable = F.col("outcome") == "ok"
-    return _snapshots(payloads).select(
+    scanned = _snapshots(payloads).select(
         "payload_id",
         "city",
         "fetched_at",
@@ -32,12 +32,14 @@ def scan_payloads(payloads: DataFrame) -> DataFrame:
         F.when(usable, F.col("body.data.time.s")).alias("time_text"),
         F.when(usable, F.col("body.data.city.name")).alias("station_name"),
     )
+    return scanned.distinct()
 
 
-def unnest_records(payloads: DataFrame) -> DataFrame:
+def unnest_records(payloads: DataFrame, copies: bool = False) -> DataFrame:
     """One flat record per usable payload and pollutant that has a number.
 
-    The city comes from the request's slug, and stands in for a missing station name.
+    The city comes from the request's slug, and stands in for a missing station name. A payload that
+    landed twice counts once unless its `copies` may stay.
     """
     city_name = F.upper(F.translate("city", "-", " "))
     readings = [
@@ -47,7 +49,7 @@ def unnest_records(payloads: DataFrame) -> DataFrame:
         for key in POLLUTANT_KEYS
     ]
     return (
-        _snapshots(payloads)
+        _snapshots(answered(payloads, copies))
         .where(F.col("outcome") == "ok")
         .select(
             "payload_id",

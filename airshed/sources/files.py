@@ -1,7 +1,8 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
-from collections.abc import Iterator
 from contextlib import closing
+from copy import copy
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -10,17 +11,20 @@ class StoragePath:
     """A fully qualified path, with the few operations that Spark's readers and writers lack."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(given)
-        self._text = self._path.toString()
+        self._text = self._system.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, child: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self}/{child}")
+        below = copy(self)
+        vars(below).pop("_path", None)
+        below._text = f"{self._text.removesuffix('/')}/{child}"
+        return below
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -28,26 +32,37 @@ class StoragePath:
 
     def children(self) -> list[str]:
         """The names in this folder that Spark would read, so none that starts with "_" or "."."""
-        return sorted(self._visible_names())
-
-    def has_children(self) -> bool:
-        """Whether `children` would list anything."""
-        return any(self._visible_names())
+        if not self.exists():
+            return []
+        # Joined in the JVM, because a call from Python for every entry takes far longer than the listing.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = f",{listing}".split(f",{self / ''}")
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def touch(self) -> None:
         """Create an empty file."""
-        self._system.create(self._path).close()
+        self.write_bytes(b"")
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file."""
         with closing(self._system.create(self._path)) as stream:
             stream.write(content)
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file; empty if it is not there."""
+        if not self.exists():
+            return ""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def remove(self) -> None:
         """Delete a file or folder that the caller has just made."""
         self._system.delete(self._path, True)
 
-    def _visible_names(self) -> Iterator[str]:
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
+    @cached_property
+    def _path(self):
+        return self._new_path(self._text)
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

@@ -1,9 +1,11 @@
-"""Writing a folder of Parquet files so that a stopped job loses nothing.
+"""Writing a table of Parquet files so that a stopped job leaves either the old rows or the new ones.
 
-The result is an ordinary table that any engine can read, optionally partitioned by day. Stored rows
-are never overwritten straight from a running computation: the new rows first go to a pending copy,
-which is kept until they are in place. A job that fails while computing has therefore changed
-nothing, and one that is killed while writing back is completed by the table's next writer.
+A table has two folders, which hold its builds in turn. A whole new build is written once, into the
+folder that is not in use, and becomes the table when it gets its number. Queries that are still
+reading the build before it run on undisturbed.
+
+Single days are replaced inside the current build. Their new rows first go to a pending copy, which
+stands in for those days until they have been written back.
 """
 
 import secrets
@@ -16,8 +18,8 @@ from pyspark.sql.types import DateType, StructType
 
 from airshed.functions.times import day_of
 from airshed.runtime import concurrently
-from airshed.scratch import unique_name
 from airshed.sources.files import StoragePath
+from airshed.sources.pending import PendingCopies
 
 PARTITION = "partition_day"
 # Spark's name for the partition of rows without a day.
@@ -44,71 +46,99 @@ def with_partition(rows: DataFrame, layout: ByDay | None) -> DataFrame:
     return rows.withColumn(PARTITION, day_of(layout.column)) if layout else rows
 
 
-@dataclass(frozen=True)
 class ParquetTable:
-    """The table in `folder`, whose pending copies go to `pending`. Days are given as ISO text."""
+    """The table under `home`, as it is when this object is made. Days are given as ISO text."""
+
+    def __init__(self, spark: SparkSession, home: StoragePath, pending: PendingCopies):
+        self._spark, self._home, self._pending = spark, home, pending
+        self.build = max(int((self._folder_of(build) / "_BUILD").read_text() or 0) for build in (1, 2))
+
+    @property
+    def folder(self) -> StoragePath:
+        """Where the current build lies."""
+        return self._folder_of(self.build)
 
-    spark: SparkSession
-    folder: StoragePath
-    pending: StoragePath
+    @property
+    def previous_folder(self) -> StoragePath:
+        """Where the build before it lies, until the next one takes its place."""
+        return self._folder_of(self.build - 1)
 
     def exists(self) -> bool:
-        """Whether anything has been written."""
-        return self.folder.has_children()
+        """Whether any build has been completed."""
+        return self.build > 0
 
-    def days(self) -> set[str]:
-        """The days that have a partition."""
-        prefix = f"{PARTITION}="
-        return {child.removeprefix(prefix) for child in self.folder.children() if child.startswith(prefix)}
+    def days(self) -> dict[str, StoragePath]:
+        """The folder to read for each day."""
+        folders = (self.folder, *self._pending.unfinished())
+        return {day: folder / f"{PARTITION}={day}" for folder in folders for day in _days_under(folder)}
+
+    def scattered_days(self) -> list[str]:
+        """The days whose files come from more than one write. Spark names files part-<task>-<write>."""
+        writes = {day: {name.split("-", 2)[2][:36] for name in at.children()} for day, at in self.days().items()}
+        return [day for day, ids in writes.items() if len(ids) > 1]
 
     def schema(self) -> StructType:
         """The stored columns. One day is enough to tell them, and spares a listing of every file."""
-        for folder in map(self._day_folder, self.days()):
-            if folder.has_children():
-                return self.spark.read.parquet(str(folder)).schema.add(PARTITION, DateType())
-        return self.spark.read.parquet(str(self.folder)).schema
+        for folder in self.days().values():
+            if folder.children():
+                return self._spark.read.parquet(str(folder)).schema.add(PARTITION, DateType())
+        return self._spark.read.parquet(str(self.folder)).schema
+
+    def rebuild(self, rows: DataFrame, layout: ByDay | None) -> None:
+        """Make `rows` the whole table."""
+        folder = self._folder_of(self.build + 1)
+        _write(with_partition(rows, layout), folder, layout, "overwrite")
+        if not folder.children():
+            _write_empty_day(rows, folder, NO_DAY)
+        (folder / "_BUILD").write_bytes(b"%d" % (self.build + 1))
+        self.build += 1
 
     def append(self, rows: DataFrame, layout: ByDay | None) -> None:
         """Add files. No stored file is touched."""
-        self._write(with_partition(rows, layout), layout, "append")
-
-    def overwrite(self, rows: DataFrame, layout: ByDay | None, days: set[str]) -> None:
-        """Put `rows` in place of the stored `days`, or of everything if there is no layout."""
-        rows = with_partition(rows, layout)
-        copy = self.pending / unique_name("write")
-        rows.write.parquet(str(copy))
-        (copy / "_READY").touch()
-
-        rows = self.spark.read.schema(rows.schema).parquet(str(copy))
-        filled, _ = concurrently(self.spark, lambda: _days_of(rows), lambda: self._write(rows, layout, "overwrite"))
-        concurrently(self.spark, *(partial(self._write_empty_day, rows, day) for day in days - filled))
-        # The marker goes first, so that a half-removed copy never looks complete.
-        (copy / "_READY").remove()
-        copy.remove()
-
-    def finish_pending(self) -> bool:
-        """Write back what a killed job had ready, and tell whether there was anything. Its copy stays."""
-        copies = (self.pending / child for child in self.pending.children())
-        unfinished = [copy for copy in copies if (copy / "_READY").exists() and not (copy / "_APPLIED").exists()]
-        for copy in unfinished:
-            self._write(self.spark.read.parquet(str(copy)), None, "overwrite")
-            (copy / "_APPLIED").touch()
-        return bool(unfinished)
-
-    def _write(self, rows: DataFrame, layout: ByDay | None, mode: str) -> None:
-        by_day = [PARTITION] if PARTITION in rows.columns else None
-        options = {"partitionOverwriteMode": "dynamic", _JOB_ATTEMPT: secrets.randbits(31)}
-        writer = (_arranged(rows, layout) if by_day else rows).write.options(**options)
-        writer.parquet(str(self.folder), mode=mode, partitionBy=by_day)
-        if not self.exists():
-            self._write_empty_day(rows, NO_DAY)
-
-    def _write_empty_day(self, like: DataFrame, day: str) -> None:
-        """Leave a day with one file of no rows, which still tells readers the table's columns."""
-        like.drop(PARTITION).limit(0).write.parquet(str(self._day_folder(day)), mode="overwrite")
-
-    def _day_folder(self, day: str) -> StoragePath:
-        return self.folder / f"{PARTITION}={day}"
+        _write(with_partition(rows, layout), self.folder, layout, "append")
+
+    def overwrite(self, rows: DataFrame, layout: ByDay, days: set[str]) -> None:
+        """Put `rows` in place of the stored `days`."""
+        stored_form = with_partition(rows, layout)
+
+        def write_copy(copy: StoragePath) -> None:
+            _write(stored_form, copy, layout, "errorifexists")
+            emptied = (days & _days_under(self.folder)) - _days_under(copy)
+            concurrently(self._spark, *(partial(_write_empty_day, rows, copy, day) for day in emptied))
+
+        with self._pending.holding(write_copy) as copy:
+            self._write_back(copy, stored_form.schema, layout)
+
+    def finish_pending(self) -> None:
+        """Write back what a stopped job had ready."""
+        self._pending.finish(lambda copy: self._write_back(copy, self.schema(), None))
+
+    def _write_back(self, copy: StoragePath, schema: StructType, layout: ByDay | None) -> None:
+        if not (days := _days_under(copy)):
+            return
+        rows = self._spark.read.schema(schema).parquet(str(copy))
+        filled, _ = concurrently(
+            self._spark,
+            rows.select(PARTITION).distinct().collect,
+            lambda: _write(rows, self.folder, layout, "overwrite", replaces="dynamic"),
+        )
+        emptied = days - {str(day or NO_DAY) for (day,) in filled}
+        concurrently(self._spark, *(partial(_write_empty_day, rows, self.folder, day) for day in emptied))
+
+    def _folder_of(self, build: int) -> StoragePath:
+        return self._home / ("odd" if build % 2 else "even")
+
+
+def _write(rows: DataFrame, folder: StoragePath, layout: ByDay | None, mode: str, replaces: str = "static") -> None:
+    by_day = [PARTITION] if PARTITION in rows.columns else None
+    options = {"partitionOverwriteMode": replaces, _JOB_ATTEMPT: secrets.randbits(31)}
+    writer = (_arranged(rows, layout) if by_day else rows).write.options(**options)
+    writer.parquet(str(folder), mode=mode, partitionBy=by_day)
+
+
+def _write_empty_day(like: DataFrame, folder: StoragePath, day: str) -> None:
+    """Leave a day with one file of no rows, which still tells readers the table's columns."""
+    like.drop(PARTITION).limit(0).write.parquet(str(folder / f"{PARTITION}={day}"), mode="overwrite")
 
 
 def _arranged(rows: DataFrame, layout: ByDay | None) -> DataFrame:
@@ -118,7 +148,6 @@ def _arranged(rows: DataFrame, layout: ByDay | None) -> DataFrame:
     return rows.hint("rebalance", PARTITION)
 
 
-def _days_of(rows: DataFrame) -> set[str]:
-    if PARTITION not in rows.columns:
-        return set()
-    return {str(day or NO_DAY) for (day,) in rows.select(PARTITION).distinct().collect()}
+def _days_under(folder: StoragePath) -> set[str]:
+    prefix = f"{PARTITION}="
+    return {child.removeprefix(prefix) for child in folder.children() if child.startswith(prefix)}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import first_label
+from airshed.scratch import unique_name
 
 HTTP_OK = 200
 
@@ -14,32 +15,40 @@ _STRICT_JSON = {
 }
 
 
+def answered(responses: DataFrame, copies: bool) -> DataFrame:
+    """The responses with status 200, filtered at the scan.
+
+    Dropping their copies takes a shuffle, which a job can spare if it absorbs `copies` later anyway.
+    """
+    usable = responses.where(F.col("http_status") == HTTP_OK).drop("request_url")
+    return usable if copies else usable.distinct()
+
+
 def parse_responses(responses: DataFrame, body_schema: str) -> DataFrame:
-    """One row per `payload_id`, with the text column `payload` replaced by the parsed `body`, and `fault`.
+    """The responses with the text column `payload` replaced by the parsed `body`, and with `fault`.
 
     `fault` is "http_error" without status 200, "malformed" unless the payload is one complete JSON
     object, and otherwise null. `body` is null whenever there is a fault. A field whose type differs
-    from `body_schema` is null and leaves the other fields intact.
-
-    Copies are dropped first. That shuffle costs far less than parsing, and it spreads bodies that
-    compress into a few input splits over the whole cluster.
+    from `body_schema` is null and leaves the other fields intact. Keys may be repeated.
     """
-    responses = responses.dropDuplicates(["payload_id"])
-    answered = F.col("http_status").eqNullSafe(HTTP_OK)
+    is_answered = F.col("http_status").eqNullSafe(HTTP_OK)
     # from_json stops at the end of the first value and ignores what follows. So the payload goes into
     # an array before an end marker, which comes out second only if the payload is exactly one value.
-    opening, closing = '{"documents":[', ',{"_end_of_payload":true}]}'
-    envelope = F.concat(F.lit(opening), F.when(answered, F.col("payload")), F.lit(closing))
-    schema = f"documents array<struct<{body_schema}, _end_of_payload boolean>>, suspect string"
+    # Array and marker get a random name, so that no payload can reopen the one or forge the other.
+    seal = unique_name("seal")
+    pair = F.concat(F.lit("["), F.when(is_answered, F.col("payload")), F.lit(f',{{"{seal}":true}}]'))
+    envelope = F.concat(F.lit(f'{{"{seal}":'), pair, F.lit("}"))
+    schema = f"{seal} array<struct<{body_schema}, {seal} boolean>>, suspect string"
     # Filters cannot be pushed through a generator, so each payload is parsed once, not once per use.
     parsed = responses.select("*", F.inline_outer(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
 
-    # from_json flags bad syntax and unexpected types alike; only flagged payloads get a second look.
-    well_formed = F.col("suspect").isNull() | F.try_parse_json("payload").isNotNull()
-    complete = (F.array_size("documents") == 2) & F.get("documents", 1)["_end_of_payload"] & well_formed
-    fault = first_label([(~answered, "http_error"), (F.col("body").isNull(), "malformed")])
+    # from_json flags bad syntax and unexpected types alike. Only flagged payloads get a second look,
+    # as plain text, where no type can be unexpected.
+    well_formed = F.col("suspect").isNull() | F.from_json(pair, "array<string>", _STRICT_JSON).isNotNull()
+    complete = (F.array_size(seal) == 2) & F.get(seal, 1)[seal] & well_formed
+    fault = first_label([(~is_answered, "http_error"), (F.col("body").isNull(), "malformed")])
     return (
-        parsed.withColumn("body", F.when(complete, F.get("documents", 0)))
+        parsed.withColumn("body", F.when(complete, F.get(seal, 0)))
         .withColumn("fault", fault)
-        .drop("payload", "documents", "suspect")
+        .drop("payload", seal, "suspect")
     )

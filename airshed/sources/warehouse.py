@@ -1,12 +1,14 @@
 """A warehouse in a folder: plain Parquet tables and SQL views, named in Spark's catalog.
 
-A relation is called "layer.name", and a table's files lie in `<root>/<layer>/<name>`. The folder is
-the truth: a table that the catalog has forgotten, as it does without a metastore, is registered
-again on first use. A table must have only one writer at a time.
+A relation is called "layer.name", and its files or its definition lie under `<root>/<layer>/<name>`.
+The folder is the truth: on first use, and after every write, the catalog is brought into line with
+it. So no metastore is needed. A table must have only one writer at a time.
 """
 
+import re
 import threading
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import unquote
 
@@ -18,8 +20,13 @@ from airshed.functions.columns import quote
 from airshed.scratch import shared_folder, unique_name
 from airshed.sources.files import StoragePath
 from airshed.sources.parquet import NO_DAY, PARTITION, ByDay, ParquetTable, with_partition
+from airshed.sources.pending import PendingCopies
 
-_LAST_ID = "airshed.last_id"
+# None stands for the rows that have no day.
+Days = Collection[date | None]
+
+_RELATION = re.compile(r"\{(\w+\.\w+)\}")
+_SHOWS = "airshed.shows"
 
 
 class UnknownRelation(LookupError):
@@ -34,7 +41,9 @@ class Warehouse:
         self.root = StoragePath(spark, root)
         self.schema_prefix = schema_prefix
         self._open_layers: set[str] = set()
-        self._announced_days: dict[str, set[str]] = {}
+        # The relations that the catalog is known to show rightly, each with the days it was told of.
+        self._registered: dict[str, set[str]] = {}
+        self._own_builds: set[tuple[str, int]] = set()
         # Registering takes several statements, and a reader between them would see no partitions.
         self._catalog_lock = threading.RLock()
 
@@ -51,12 +60,13 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether `name` is a table or a view."""
-        layer, _ = split_name(name)
-        if layer not in self._open_layers and not (self.root / layer).exists():
-            return False
         with self._catalog_lock:
-            self._open_layer(layer)
-            return self.spark.catalog.tableExists(self.sql_name(name)) or self._register_from_files(name)
+            if self.sql_name(name) not in self._registered:
+                if (files := self._files(name)).exists():
+                    self._register_files(name, files, files.schema())
+                elif query := self._definition(name).read_text():
+                    self._register_view(name, query)
+            return self.sql_name(name) in self._registered
 
     def names(self) -> list[str]:
         """All relations, sorted."""
@@ -73,138 +83,177 @@ class Warehouse:
         self._require(name)
         return "view" if self.spark.catalog.getTable(self.sql_name(name)).tableType == "VIEW" else "table"
 
-    def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of a relation; with `days`, only those partitions of a table stored by day."""
-        self._require(name)
-        rows = self.spark.table(self.sql_name(name))
+    def folder(self, name: str) -> str:
+        """Where other engines find the Parquet files of a table, until it is next replaced whole."""
+        return str(self._stored_files(name).folder)
+
+    def read(self, name: str, days: Days | None = None) -> DataFrame:
+        """The rows of a relation; with `days`, only those partitions of one that is stored by day."""
+        with self._catalog_lock:
+            self._require(name)
+            rows = self.spark.table(self.sql_name(name))
         if days is not None:
-            listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-            rows = rows.where(f"{PARTITION} IN ({listed})" if days else "false")
+            listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day)
+            wanted = [f"{PARTITION} IN ({listed})"] * bool(listed) + [f"{PARTITION} IS NULL"] * (None in days)
+            rows = rows.where(" OR ".join(wanted) or "false")
         return rows.drop(PARTITION)
 
     def link(self, name: str, path: str, schema: str) -> None:
-        """Give a name to Parquet files outside the warehouse. They are neither copied nor ever written."""
-        self._register(name, StructType.fromDDL(schema), StoragePath(self.spark, path), days=())
+        """Name Parquet files outside the warehouse, for this session. They are neither copied nor ever written."""
+        self._register(name, StructType.fromDDL(schema), StoragePath(self.spark, path), {}, shows=path)
 
-    def publish_view(self, name: str, source: str, columns: Sequence[str], condition: str) -> None:
-        """Define a view of the relation `source` by SQL expressions. It lasts as long as the catalog does."""
-        self._require(source)
-        self._open_layer(split_name(name)[0])
-        query = f"SELECT {', '.join(columns)} FROM {self.sql_name(source)} WHERE {condition}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
+    def publish_view(self, name: str, query: str) -> None:
+        """Define a view by a SQL query, in which {layer.name} stands for a relation of the warehouse."""
+        self._register_view(name, query)
+        if self._definition(name).read_text() != query:
+            self._definition(name).write_bytes(query.encode())
 
     def resume(self, name: str) -> bool:
         """Complete any stopped write to a table, and tell whether the table exists.
 
         A writer calls this before it reads the rows that it is going to revise.
         """
-        files = self._files(name)
-        if files.finish_pending():
-            return self._register_from_files(name)
-        if not self.exists(name):
-            return False
-        self._announce(name, files.days())
-        return True
+        if self.exists(name) and (files := self._files(name)).exists():
+            with self._changing(name, files):
+                files.finish_pending()
+        return self.exists(name)
+
+    def pending(self, name: str) -> PendingCopies:
+        """Where the writer of a relation keeps rows until its change is complete."""
+        return PendingCopies(self.root / "/".join(("_pending", *split_name(name))))
 
     def replace(self, name: str, rows: DataFrame, layout: ByDay | None = None) -> None:
-        """Make `rows` the whole content of a table. Its columns may change."""
+        """Make `rows` the whole content of a table, all at once. Its columns may change."""
+        if self._definition(name).exists():
+            raise ValueError(f"{name} is a view, so it cannot be written")
         files = self._files(name)
-        if self.resume(name):
-            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} UNSET TBLPROPERTIES IF EXISTS ('{_LAST_ID}')")
-        if not files.exists():
-            files.append(rows, layout)
-        elif bool(layout) == bool(stored_days := files.days()):
-            files.overwrite(rows, layout, stored_days)
-        else:
-            raise ValueError(f"{name} is stored {'by day' if stored_days else 'whole'}, and has to stay so")
-        self._register(name, with_partition(rows, layout).schema, files.folder, files.days())
-
-    def replace_days(self, name: str, rows: DataFrame, layout: ByDay, days: Collection[date]) -> None:
+        if files.exists() and bool(layout) != bool(files.days()):
+            raise ValueError(f"{name} is stored {'whole' if layout else 'by day'}, and has to stay so")
+        files.finish_pending()
+        files.rebuild(rows, layout)
+        self._own_builds.add((self.sql_name(name), files.build))
+        self._register_files(name, files, with_partition(rows, layout).schema)
+
+    def release_previous_build(self, name: str) -> None:
+        """Free the files that the last `replace` superseded, if they were made through this object.
+
+        Files of an earlier run stay until the table's next build takes their place.
+        """
+        files = self._files(name)
+        if (self.sql_name(name), files.build - 1) in self._own_builds:
+            files.previous_folder.remove()
+
+    def replace_days(self, name: str, rows: DataFrame, layout: ByDay, days: Days) -> None:
         """Make `rows`, which must all fall on `days`, the whole content of those days.
 
         The files of other days stay as they are. `rows` may be computed from the table itself.
         """
-        self._update(name, rows, layout, {day.isoformat() for day in days})
+        self._update(name, rows, layout, {str(day or NO_DAY) for day in days})
 
     def append(self, name: str, rows: DataFrame, layout: ByDay | None = None) -> None:
         """Add rows to a table, creating it if need be. No stored file is touched."""
         self._update(name, rows, layout, set())
 
+    def days(self, name: str) -> Days:
+        """The days for which a table has files."""
+        return list(map(_as_day, self._stored_files(name).days()))
+
+    def scattered_days(self, name: str) -> Days:
+        """The days of a table that have been added to since they were last written in one piece."""
+        return list(map(_as_day, self._stored_files(name).scattered_days()))
+
     def reserve_ids(self, name: str, count: int) -> int:
         """Set aside `count` values of the table's `id` column and return the one before the first.
 
-        The catalog remembers the last id given out, so the table is scanned for it only once. As
-        with a database sequence, ids that were reserved but not used leave a hole.
+        The last id given out is noted beside the table's files, so each build is scanned for it only
+        once. As with a database sequence, ids that were reserved but not used leave a hole.
         """
-        self._require(name)
-        table = self.sql_name(name)
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-        last = int(properties.get(_LAST_ID) or self.read(name).agg(F.max("id")).first()[0] or 0)
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_LAST_ID}' = '{last + count}')")
+        note = self._stored_files(name).folder / "_LAST_ID"
+        last = int(note.read_text() or self.read(name).agg(F.max("id")).first()[0] or 0)
+        note.write_bytes(b"%d" % (last + count))
         return last
 
     def _update(self, name: str, rows: DataFrame, layout: ByDay | None, replaced_days: set[str]) -> None:
-        files, stored_form = self._files(name), with_partition(rows, layout)
-        files.finish_pending()
-        if self.exists(name):
-            if self._location(name) != str(files.folder):
-                raise ValueError(f"{name} is not stored in the warehouse, so it cannot be updated")
-            if (columns := self.spark.table(self.sql_name(name)).dtypes) != stored_form.dtypes:
-                raise ValueError(f"{name} has the columns {columns}, not {stored_form.dtypes}")
-        if at_stake := replaced_days & files.days():
-            files.overwrite(rows, layout, at_stake)
-        else:
-            files.append(rows, layout)
-        self._register(name, stored_form.schema, files.folder, files.days())
+        if not self.exists(name):
+            self.replace(name, rows, layout)
+            return
+        files, given = self._stored_files(name), with_partition(rows, layout).dtypes
+        if (columns := self.spark.table(self.sql_name(name)).dtypes) != given:
+            raise ValueError(f"{name} has the columns {columns}, not {given}")
+        with self._changing(name, files):
+            files.finish_pending()
+            if replaced_days:
+                files.overwrite(rows, layout, replaced_days)
+            else:
+                files.append(rows, layout)
+
+    @contextmanager
+    def _changing(self, name: str, files: ParquetTable) -> Iterator[None]:
+        """Show the table's files in the catalog afterwards, however far the change got."""
+        schema = self.spark.table(self.sql_name(name)).schema
+        try:
+            yield
+        finally:
+            self._register_files(name, files, schema)
 
     def _files(self, name: str) -> ParquetTable:
-        path = "/".join(split_name(name))
-        return ParquetTable(self.spark, self.root / path, self.root / f"_pending/{path}")
+        return ParquetTable(self.spark, self.root / "/".join(split_name(name)), self.pending(name))
+
+    def _stored_files(self, name: str) -> ParquetTable:
+        self._require(name)
+        if not (files := self._files(name)).exists():
+            raise ValueError(f"{name} is not stored in the warehouse, but a view or a link")
+        return files
+
+    def _definition(self, name: str) -> StoragePath:
+        return self.root / "/".join((*split_name(name), "view.sql"))
 
-    def _require(self, name: str) -> None:
+    def _require(self, name: str) -> str:
         if not self.exists(name):
             raise UnknownRelation(f"{name} is not in the warehouse {self.root}")
+        return self.sql_name(name)
 
-    def _register_from_files(self, name: str) -> bool:
-        files = self._files(name)
-        if not files.exists():
-            return False
-        self._register(name, files.schema(), files.folder, files.days())
-        return True
+    def _register_view(self, name: str, query: str) -> None:
+        with self._catalog_lock:
+            resolved = _RELATION.sub(lambda source: self._require(source[1]), query)
+            self._open_layer(split_name(name)[0])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {resolved}")
+            self._registered[self.sql_name(name)] = set()
+
+    def _register_files(self, name: str, files: ParquetTable, schema: StructType) -> None:
+        shows = " ".join(map(str, (files.build, *self.pending(name).unfinished())))
+        self._register(name, schema, files.folder, files.days(), shows)
 
-    def _register(self, name: str, schema: StructType, location: StoragePath, days: Collection[str]) -> None:
-        """Point the catalog at `location`. Tables are external, so redefining one deletes no file."""
+    def _register(
+        self, name: str, schema: StructType, location: StoragePath, days: dict[str, StoragePath], shows: str
+    ) -> None:
+        """Point the catalog at the files. Tables are external, so defining one anew deletes no file."""
         table = self.sql_name(name)
         partitioning = f"PARTITIONED BY ({PARTITION})" if PARTITION in schema.names else ""
         with self._catalog_lock:
             self._open_layer(split_name(name)[0])
-            if self.spark.catalog.tableExists(table):
-                known = (self.spark.table(table).schema.simpleString(), self._location(name))
-                if known != (schema.simpleString(), str(location)):
-                    self.spark.sql(f"DROP TABLE {table}")
-            if not self.spark.catalog.tableExists(table):
-                self._announced_days.pop(table, None)
+            announced = self._registered.pop(table, set())
+            if self._shown_by(table) != shows:
+                announced = set()
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
                 self.spark.sql(
                     f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
-                    f"LOCATION {_sql_text(str(location))}"
+                    f"LOCATION {_sql_text(location)} TBLPROPERTIES ('{_SHOWS}' = {_sql_text(shows)})"
                 )
-            self._announce(name, days)
+            if new_days := days.keys() - announced:
+                partitions = " ".join(
+                    f"PARTITION ({PARTITION} = {'null' if day == NO_DAY else _sql_text(day)}) "
+                    f"LOCATION {_sql_text(days[day])}"
+                    for day in new_days
+                )
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+            self.spark.catalog.refreshTable(table)
+            self._registered[table] = set(days)
 
-    def _announce(self, name: str, days: Collection[str]) -> None:
-        """Tell the catalog of a table's new days, and make it forget the table's earlier files."""
-        table = self.sql_name(name)
-        announced = self._announced_days.setdefault(table, set())
-        if new_days := set(days) - announced:
-            values = ("null" if day == NO_DAY else _sql_text(day) for day in new_days)
-            partitions = " ".join(f"PARTITION ({PARTITION} = {value})" for value in values)
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-            announced.update(new_days)
-        self.spark.catalog.refreshTable(table)
-
-    def _location(self, name: str) -> str | None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)}").collect()
-        location = {row.col_name: row.data_type for row in details}.get("Location")
-        return location and str(StoragePath(self.spark, location))
+    def _shown_by(self, table: str) -> str | None:
+        if not self.spark.catalog.tableExists(table):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_SHOWS)
 
     def _schema(self, layer: str) -> str:
         return quote(self.schema_prefix + layer)
@@ -228,5 +277,9 @@ def split_name(name: str) -> tuple[str, str]:
     return parts[0], parts[1]
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _as_day(partition: str) -> date | None:
+    return None if partition == NO_DAY else date.fromisoformat(partition)
+
+
+def _sql_text(text: object) -> str:
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"

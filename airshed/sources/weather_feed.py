@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.numbers import parse_number
 from airshed.functions.times import ISO_MINUTES, parse_time
-from airshed.sources.responses import parse_responses
+from airshed.sources.responses import answered, parse_responses
 
 # The feed's array for each measure, and the city of a request that names none.
 MEASURE_ARRAYS = {
@@ -25,7 +25,7 @@ _BODY_SCHEMA = "hourly struct<" + ", ".join(f"{name} array<string>" for name in
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload: its `outcome`, its complete `hours`, and whether its arrays are `ragged`."""
     hours = F.least(*_array_lengths())
-    return parse_responses(payloads, _BODY_SCHEMA).select(
+    scanned = parse_responses(payloads, _BODY_SCHEMA).select(
         "payload_id",
         "city",
         "fetched_at",
@@ -33,17 +33,19 @@ def scan_payloads(payloads: DataFrame) -> DataFrame:
         hours.alias("hours"),
         ((hours > 0) & (hours < F.greatest(*_array_lengths()))).alias("ragged"),
     )
+    return scanned.distinct()
 
 
-def unnest_hours(payloads: DataFrame) -> DataFrame:
+def unnest_hours(payloads: DataFrame, copies: bool = False) -> DataFrame:
     """One row per payload and array `position`, up to the shortest array, with the `time` as text.
 
-    A measure that is no finite number is null. Unusable payloads give no rows.
+    A measure that is no finite number is null. Unusable payloads give no rows, and a payload that
+    landed twice counts once unless its `copies` may stay.
     """
     zipped = F.arrays_zip(*(F.col(f"body.hourly.{name}").alias(name) for name in _ARRAYS))
     complete_hours = F.slice(zipped, 1, F.least(*_array_lengths()))
     return (
-        parse_responses(payloads, _BODY_SCHEMA)
+        parse_responses(answered(payloads, copies), _BODY_SCHEMA)
         .select("payload_id", "fetched_at", "city", F.posexplode(complete_hours).alias("position", "hour"))
         .select(
             "payload_id",
@@ -59,15 +61,18 @@ def unnest_hours(payloads: DataFrame) -> DataFrame:
 def clean_hours(hours: DataFrame, default_city: str = DEFAULT_CITY) -> DataFrame:
     """Read the times of unnested hours, round their measures, and drop those without a temperature.
 
-    An unreadable time becomes null and stays, so that the load can quarantine it with a reason.
+    An unreadable time becomes null and stays, with its text as `unreadable_time`, so that the load can
+    quarantine it with the evidence.
     """
+    timestamp = parse_time("time", ISO_MINUTES)
     return hours.where(F.col("temperature").isNotNull()).select(
         "payload_id",
         "position",
         "fetched_at",
-        parse_time("time", ISO_MINUTES).alias("timestamp"),
+        timestamp.alias("timestamp"),
         *(F.round(measure, 2).alias(measure) for measure in WEATHER_MEASURES),
         F.coalesce("city", F.lit(default_city)).alias("city"),
+        F.when(timestamp.isNull(), F.col("time")).alias("unreadable_time"),
     )
 
 

@@ -45,27 +45,29 @@ def start_combined_daily(
 
     Later rows revise earlier ones, and a running maximum cannot take a value back. So each batch is
     upserted, and the days it touched are aggregated again. Both streams run as one query: they share
-    one record of progress, and the dashboard table has a single writer.
+    one record of progress, and the dashboard table has a single writer. A batch is read once and
+    parted by feed.
     """
-    both = weather_rows.select(F.struct("*").alias("weather")).unionByName(
-        aqi_records.select(F.struct("*").alias("aqi")), allowMissingColumns=True
-    )
 
-    def publish(batch: DataFrame) -> None:
-        def feed(name: str) -> DataFrame:
-            return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+    def tagged(rows: DataFrame, feed: str) -> DataFrame:
+        return rows.select(F.struct("*").alias(feed), F.lit(feed).alias("feed"))
+
+    both = tagged(weather_rows, "weather").unionByName(tagged(aqi_records, "aqi"), allowMissingColumns=True)
 
+    def publish(batch: DataFrame) -> None:
         def update_weather() -> Load:
-            loaded = ingest_weather_rows(warehouse, feed("weather"), run_time)
+            loaded = ingest_weather_rows(warehouse, rows.where("feed = 'weather'").select("weather.*"), run_time)
             build_daily_weather(warehouse, loaded.days)
             return loaded
 
         def update_aqi() -> Load:
-            loaded = ingest_aqi_records(warehouse, feed("aqi"), run_time)
+            loaded = ingest_aqi_records(warehouse, rows.where("feed = 'aqi'").select("aqi.*"), run_time)
             build_daily_aqi(warehouse, loaded.days)
             return loaded
 
-        weather, aqi = concurrently(warehouse.spark, update_weather, update_aqi)
+        with Workspace(warehouse.spark) as workspace:
+            rows = workspace.keep(batch, partition_by="feed")
+            weather, aqi = concurrently(warehouse.spark, update_weather, update_aqi)
         build_combined_daily(warehouse, {*weather.days, *aqi.days})
 
     return start_job(warehouse, "combined_daily", both, publish, every=every)

@@ -2,14 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.columns import as_literal
-from airshed.functions.times import hour_start, utc_now
+from airshed.functions.times import day_of, hour_start, wall_seconds
 from airshed.models.observations import with_tidy_names
+from airshed.operators.joins import lookup_join, missing_from
 from airshed.plans.increments import days_in, insert_missing
+from airshed.runtime import small_frame
+from airshed.scratch import Workspace
 from airshed.sources.aqi_feed import record_outcome
 from airshed.sources.parquet import ByDay
 from airshed.sources.warehouse import Warehouse
@@ -17,10 +19,13 @@ from airshed.streaming.runner import start_job
 
 RECORD_OUTCOMES = "monitoring.record_outcomes"
 RECORD_QUALITY = "monitoring.record_quality"
+STATION_SILENCES = "monitoring.station_silences"
 STATION_OUTAGES = "monitoring.station_outages"
 
 _BY_FETCH_DAY = ByDay("fetch_hour")
+_BY_END_DAY = ByDay("resumed_at")
 _STATION = ("city_name", "station_name")
+_SILENCE = "city_name string, station_name string, last_seen timestamp_ntz, resumed_at timestamp_ntz"
 
 
 def start_record_quality(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -51,24 +56,77 @@ def start_station_outages(
     silent_hours: int = 24,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of the spells in which a station sent nothing for more than `silent_hours`.
+    """Keep `STATION_OUTAGES` current: the spells in which a station sent nothing for over `silent_hours`.
 
-    A station that has been silent that long at `as_of`, by default the time of each batch, has an
+    A station that has been silent that long at `as_of`, by default the time of reading in UTC, has an
     outage with a null `resumed_at`.
 
-    The state is one session window per unbroken spell of activity, not the readings. A late reading
-    extends or joins sessions, which shortens, splits or cancels the outages between them.
+    The outages are shown from the table `STATION_SILENCES`, which also holds the open spells before each
+    station's first reading and after its last. That is all the state there is: a reading matters only if it
+    falls into one of these spells, which it then shortens, splits or cancels. So a repeated batch changes
+    nothing, and a batch rewrites only the days on which a spell that it changed ends.
     """
-    active_spells = (
-        with_tidy_names(readings.where(F.col("location").isNotNull() & F.col("value").isNotNull()))
-        .groupBy(*_STATION, F.session_window("timestamp", f"{silent_hours} hours"))
-        .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    if not warehouse.resume(STATION_SILENCES):
+        warehouse.replace(STATION_SILENCES, small_frame(warehouse.spark, [], _SILENCE), _BY_END_DAY)
+    now = f"TIMESTAMP_NTZ '{as_of.isoformat()}'" if as_of else "convert_timezone('UTC', localtimestamp())"
+    warehouse.publish_view(
+        STATION_OUTAGES,
+        f"SELECT {', '.join(_STATION)}, last_seen, resumed_at FROM {{{STATION_SILENCES}}} "
+        f"WHERE timestampadd(HOUR, {silent_hours:d}, last_seen) < coalesce(resumed_at, {now})",
     )
 
-    def publish(spells: DataFrame) -> None:
-        resumed_at = F.lead("first_seen").over(Window.partitionBy(*_STATION).orderBy("first_seen"))
-        overdue = F.timestamp_add("hour", F.lit(silent_hours), "last_seen") < as_literal(as_of or utc_now())
-        gaps = spells.select(*_STATION, "last_seen", resumed_at.alias("resumed_at"))
-        warehouse.replace(STATION_OUTAGES, gaps.where(F.col("resumed_at").isNotNull() | overdue))
+    def publish(batch: DataFrame) -> None:
+        with Workspace(warehouse.spark) as workspace:
+            active = workspace.keep(_signs_of_life(batch, silent_hours))
+            if (earliest := active.agg(day_of(F.min(F.array_min("times")))).first()[0]) is None:
+                return
+            still_open = [day for day in warehouse.days(STATION_SILENCES) if day is None or day >= earliest]
+            silences = warehouse.read(STATION_SILENCES, still_open)
+            broken = workspace.keep(_broken_silences(active, silences, silent_hours))
+            parts = broken.select(*_STATION, F.inline("parts"))
+            ends = parts.select("resumed_at").union(broken.select("resumed_at"))
+            if days := [day for (day,) in ends.select(day_of("resumed_at")).distinct().collect()]:
+                intact = missing_from(warehouse.read(STATION_SILENCES, days), broken, [*_STATION, "last_seen"])
+                warehouse.replace_days(STATION_SILENCES, intact.union(parts), _BY_END_DAY, days)
+
+    measured = with_tidy_names(readings.where(F.col("location").isNotNull() & F.col("value").isNotNull()))
+    return start_job(warehouse, "station_outages", measured.select(*_STATION, "timestamp"), publish, every=every)
+
+
+def _signs_of_life(readings: DataFrame, silent_hours: int) -> DataFrame:
+    """Per station, the sorted `times` of its first and last reading in every stretch of `silent_hours`.
+
+    No outage fits between those two, so the others cannot matter, and the calendar bounds the list.
+    """
+    stretch = F.floor(wall_seconds("timestamp") / (3600 * silent_hours))
+    return (
+        readings.where(F.col("timestamp").isNotNull())
+        .groupBy(*_STATION, stretch)
+        .agg(F.array(F.min("timestamp"), F.max("timestamp")).alias("ends"))
+        .groupBy(*_STATION)
+        .agg(F.sort_array(F.flatten(F.collect_list("ends"))).alias("times"))
+    )
 
-    return start_job(warehouse, "station_outages", active_spells, publish, "complete", every)
+
+def _broken_silences(active: DataFrame, silences: DataFrame, silent_hours: int) -> DataFrame:
+    """The silences into which readings fall, each with the `parts` of it that are still long enough.
+
+    A null end is open. A station that is not known yet has one silence with two open ends.
+    """
+
+    def falls_inside(time: Column) -> Column:
+        return ~((time <= F.col("last_seen")) | (time >= F.col("resumed_at"))).eqNullSafe(True)
+
+    def is_long(part: Column) -> Column:
+        return ~(part.resumed_at <= F.timestamp_add("hour", F.lit(silent_hours), part.last_seen)).eqNullSafe(True)
+
+    def spell(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("last_seen"), end.alias("resumed_at"))
+
+    parts = F.zip_with(F.concat(F.array("last_seen"), "times"), F.concat("times", F.array("resumed_at")), spell)
+    return (
+        lookup_join(active, silences, _STATION)
+        .withColumn("times", F.filter("times", falls_inside))
+        .where(F.size("times") > 0)
+        .select(*silences.columns, F.filter(parts, is_long).alias("parts"))
+    )

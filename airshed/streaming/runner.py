@@ -10,13 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from airshed.sources.warehouse import Warehouse
 
 # No reading is ever too late, so state is never evicted and must not live on the executors' heaps.
-# Merging sessions before the shuffle keeps a very busy station from flooding one task.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _SETTINGS_LOCK = threading.Lock()
 

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from airshed.operators.merge import revised_rows_sql
 from airshed.runtime import small_frame
 from airshed.scratch import unique_name
 from airshed.sources.tables import SCHEMAS
@@ -50,6 +52,17 @@ def data_files(folder) -> set[Path]:
     return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
+def stored_rows(files) -> int:
+    """The number of rows in local Parquet files."""
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
+def with_revisions(stored: DataFrame, revisions: DataFrame, key: list[str], values: list[str], version: list[str]):
+    """The rows that a view of `stored` and its `revisions` shows."""
+    query = revised_rows_sql("{stored}", "{revisions}", stored.columns, key, values, version)
+    return stored.sparkSession.sql(query, stored=stored, revisions=revisions)
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same folder as a new process without a metastore sees it: with nothing in the catalog."""
     return Warehouse(warehouse.spark, str(warehouse.root), unique_name("reopened") + "_")

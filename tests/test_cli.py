@@ -5,6 +5,7 @@ import pytest
 from airshed import cli
 from airshed.models.marts import COMBINED_DAILY, DAILY_AQI
 from airshed.models.raw import AIR_QUALITY
+from airshed.plans.audit import DECLARED_REPORT
 from airshed.queries.models import MART_DAILY_AQI_SQL
 from airshed.queries.runs import DAILY_RUN_SQL
 from airshed.scratch import unique_name
@@ -49,6 +50,24 @@ def test_the_exit_status_tells_how_a_run_ended(run, json_feeds, caplog):
     assert "stopped in stage row_count_gate" in caplog.text
 
 
+def test_saved_bodies_are_loaded_compacted_and_checked_by_a_file(run, warehouse, json_feeds, tmp_path, capsys):
+    (tmp_path / "bodies/weather").mkdir(parents=True)
+    (tmp_path / "bodies/weather/today.json").write_text(weather_body(["2024-03-10T02:00"], [30]))
+    assert run("ingest-folder", tmp_path / "bodies", "--city", "ÅBY") == cli.SUCCESS
+    assert run("compact", "weather_hourly") == run("reconcile", *json_feeds) == cli.SUCCESS
+    assert "revised" in capsys.readouterr().out
+
+    checks, mild = tmp_path / "checks.toml", "table = 'raw.weather_hourly', column = 'temperature', maximum = 25"
+    checks.write_text(f"check = [{{name = 'mild', kind = 'accepted_range', {mild}, error_above = 1}}]")
+    assert run("check", "--file", checks) == cli.SUCCESS
+    kinds = ["'accepted_range'", "'accepted_range', where = 'humidity > 90'", "'not_null'", "'odd'"]
+    checks.write_text(f"check = [{', '.join(f'{{kind = {kind}, {mild}}}' for kind in kinds)}]")
+    assert run("check", "--file", checks) == cli.CHECKS_FAILED
+    report = rows_of(reopened(warehouse).read(DECLARED_REPORT), "check_name", "status", "error")
+    assert [status for _, status, _ in report] == ["fail", "pass", "error", "error"]
+    assert "maximum" in report[2][2] and "'odd'" in report[3][2]
+
+
 def test_a_table_goes_to_a_database_and_comes_back(spark, run, warehouse, small_data):
     readings = read_table(spark, small_data, "air_quality")
     database = f"jdbc:derby:memory:{unique_name('cli')};create=true"

@@ -37,7 +37,8 @@ def test_malformed_means_what_a_strict_parser_rejects(spark, scan, body):
     chance = random.Random(1)
     damaged = [body[:cut] for cut in range(len(body) + 1)]
     damaged += [body + tail for tail in [" \n", "x", "}", "]", ",", ",{}", body, ',"a":1', '],"a":[1', "]}"]]
-    damaged.append(body + ",{}]}")
+    damaged += [body + ",{}]}", body + ',{"_end_of_payload":true}]} junk', '],"documents":[' + body]
+    damaged += ['{}],"documents":[' + body, '{"status":"error","data":"Unknown","hourly":7,"x":1,"x":2}']
     for _ in range(3_000):
         place = chance.randrange(len(body))
         patch = chance.choice([*"{}[],:\"' 0\t", "", "NaN", "null"])
@@ -47,6 +48,18 @@ def test_malformed_means_what_a_strict_parser_rejects(spark, scan, body):
     assert disagreements == []
 
 
+def test_a_repeated_key_beside_an_unexpected_type_costs_no_reading(spark):
+    def with_repeated_key(body):
+        return body.removesuffix("}") + ', "x": 1, "x": 2}'
+
+    bodies = ['{"status": "error", "data": "Unknown"}', aqi_body(pm25=3, o3=5).replace('{"v": 5}', "5")]
+    snapshots = responses(spark, *map(with_repeated_key, bodies))
+    assert rows_of(aqi_feed.scan_payloads(snapshots), "payload_id", "outcome") == [(0, "bad_status"), (1, "ok")]
+    assert rows_of(aqi_feed.unnest_records(snapshots), "pollutant_type", "value") == [("PM25", 3)]
+    weather = responses(spark, with_repeated_key(weather_body(HOURS, [1, 2, 3], precipitation="dry")))
+    assert values_of(weather_feed.scan_payloads(weather), "outcome") == ["no_hours"]
+
+
 def test_a_field_of_another_type_spoils_no_other(spark):
     parsed = parse_responses(responses(spark, '{"a": "text", "b": "kept"}'), "a array<string>, b string")
     assert rows_of(parsed, "body.a", "body.b", "fault") == [(None, "kept", None)]

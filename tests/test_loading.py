@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 
 from airshed.models.raw import AIR_QUALITY, WEATHER_HOURLY
 from airshed.plans import ingest
-from airshed.plans.loading import Load, adopt
+from airshed.plans.folder_ingest import UNREADABLE_BODIES, ingest_folder
+from airshed.plans.loading import Load, adopt, compact
+from airshed.plans.reconciliation import reconcile_load
 from airshed.scratch import shared_folder
+from airshed.sources.parquet import ParquetTable
+from airshed.sources.response_files import save_responses
 from airshed.sources.warehouse import Warehouse
-from tests.samples import reading, record, responses, stored_hour, waiting_hour, weather_body
-from tests.support import at, data_files, frame, ordered, reopened, rows_of, values_of
+from tests.samples import aqi_body, reading, record, responses, stored_hour, waiting_hour, weather_body
+from tests.support import at, data_files, frame, ordered, reopened, rows_of, stored_rows, values_of
 
 RUN_TIME = at("03-22 08:00")
 
@@ -109,16 +114,120 @@ def test_stored_rows_with_a_repeated_key_all_stay(spark, warehouse):
     assert rows_of(warehouse.read(AIR_QUALITY.relation), "id", "value") == [(0, 5.0), (1, 5.0), (2, 1.0), (3, 1.0)]
 
 
-def test_a_load_rewrites_only_its_days_and_leaves_no_scratch_files(spark, warehouse):
-    store(warehouse, stored_hour(1, "03-09", 1.0), stored_hour(2, "03-10", 1.0))
+def test_a_load_writes_only_the_rows_it_changes_and_leaves_no_scratch_files(spark, warehouse):
+    days = [f"03-{day:02}" for day in range(1, 11)]
+    store(warehouse, *(stored_hour(n, days[n % 10], 1.0, city=f"CITY {n // 10}") for n in range(1_000)))
     before, scratch = data_files(warehouse.root), shared_folder(spark).children()
     assert load(warehouse) == Load(0, 0, 0, [])
     assert data_files(warehouse.root) == before
-    load(warehouse, waiting_hour(1, "03-15", "03-10", 2.0))
-    assert [path.parent.name for path in before & data_files(warehouse.root)] == ["partition_day=2024-03-09"]
+    revisions = [waiting_hour(n, "03-15", day, 2.0, city="CITY 7") for n, day in enumerate(days)]
+    load(warehouse, *revisions, waiting_hour(10, "03-15", "03-01", 3.0))
+    assert before < data_files(warehouse.root) and stored_rows(data_files(warehouse.root) - before) == 11
+    assert weather(warehouse, F.count("*"), F.sum("temperature")) == [(1_001, 1_013)]
     assert shared_folder(spark).children() == scratch
 
 
+def test_the_quarantine_keeps_an_unreadable_time_as_it_was_sent(spark, warehouse):
+    ingest.ingest_weather(warehouse, responses(spark, weather_body(["2024-02-30T02:00", "2024-03-10T02:00"], [1, 2])))
+    quarantined = warehouse.read(WEATHER_HOURLY.quarantine)
+    assert rows_of(quarantined, "reject_reason", "unreadable_time") == [("null_timestamp", "2024-02-30T02:00")]
+
+
+def revised_twice(warehouse):
+    """Three stored rows, of which two share a key that was revised twice, and an inserted one."""
+    store(warehouse, stored_hour(1, "03-08", 1.0), stored_hour(2, "03-09", 1.0), stored_hour(3, "03-09", 1.0))
+    first = [waiting_hour(1, "03-15", "03-09", 2.0), waiting_hour(2, "03-15", "03-09 01:00", 5.0)]
+    load(warehouse, *first)
+    load(warehouse, waiting_hour(3, "03-16", "03-09", None))
+    assert weather(warehouse, "id", "temperature") == [(1, 1.0), (2, None), (3, None), (4, 5.0)]
+    return first
+
+
+def test_compaction_stores_each_row_once_and_changes_none(warehouse):
+    first_batch = revised_twice(warehouse)
+    rows, before = weather(warehouse), data_files(warehouse.root)
+    assert compact(warehouse, WEATHER_HOURLY) == 1
+    files = data_files(warehouse.root)
+    assert weather(warehouse) == rows and stored_rows(files) == 4
+    assert [path.parent.name for path in before & files] == ["partition_day=2024-03-08"]
+    load(warehouse, *first_batch)
+    assert compact(reopened(warehouse), WEATHER_HOURLY) == 0
+    assert (weather(warehouse), data_files(warehouse.root)) == (rows, files)
+
+
+def test_a_stopped_compaction_leaves_the_same_rows(warehouse, monkeypatch):
+    def killed_with_a_day_half_written(*_):
+        next(path for path in data_files(warehouse.root / "stored") if "03-09" in path.parent.name).unlink()
+        raise SystemError("killed")
+
+    def killed(*_):
+        raise SystemError("killed")
+
+    revised_twice(warehouse)
+    rows = weather(warehouse)
+    for step, stop in [("_write_back", killed_with_a_day_half_written), ("rebuild", killed)]:
+        with monkeypatch.context() as patch, pytest.raises(SystemError):
+            patch.setattr(ParquetTable, step, stop)
+            compact(reopened(warehouse), WEATHER_HOURLY)
+        assert weather(reopened(warehouse)) == rows
+    compact(warehouse := reopened(warehouse), WEATHER_HOURLY)
+    assert weather(warehouse) == rows and warehouse.read(WEATHER_HOURLY.revisions).isEmpty()
+
+
+def test_adopting_again_forgets_earlier_revisions(warehouse):
+    revised_twice(warehouse)
+    store(warehouse, stored_hour(7, "03-09", 9.0))
+    assert weather(warehouse, "id", "temperature") == [(7, 9.0)]
+
+
+def test_reconciliation_gives_every_item_one_outcome(spark):
+    times = [f"2024-03-10T0{hour}:00" for hour in (0, 1, 2, 3, 3, 4)]
+    hours = responses(spark, weather_body([*times, "never"], [1.004, 2, 3, 4, 4, None, 5], precipitation=[0] * 7))
+    known = [("03-10 00:00", 1.0), ("03-10 01:00", 2.0), ("03-10 01:00", 2.001)]
+    stored = [stored_hour(number, *hour, humidity=60.0) for number, hour in enumerate(known)]
+    outcomes = reconcile_load(
+        hours.union(hours),
+        responses(spark, aqi_body(station="Mill", pm25=3, o3=-1), city="åby", fetched="03-16 23:59:59"),
+        frame(spark, "weather_hourly", *stored),
+        frame(spark, "air_quality", reading(1, "03-10 02:00", 3.0)),
+    )
+    assert rows_of(outcomes, "table_name", F.day("fetch_date"), "outcome", "items") == [
+        ("air_quality", 16, "dropped", 1),
+        ("air_quality", 16, "unchanged", 1),
+        ("weather_hourly", 15, "dropped", 1),
+        ("weather_hourly", 15, "inserted", 2),
+        ("weather_hourly", 15, "rejected", 1),
+        ("weather_hourly", 15, "revised", 1),
+        ("weather_hourly", 15, "superseded", 1),
+        ("weather_hourly", 15, "unchanged", 1),
+    ]
+
+
+def test_a_folder_of_single_and_packed_bodies_loads_and_names_the_unreadable(spark, warehouse, tmp_path):
+    folder, hour = tmp_path / "saved bodies", ["2024-03-10T02:00"]
+    # The cut-off and mangled bodies are made up for the test.
+    files = {
+        "weather/ÅBY + 100%/20240316T080000_7.json": weather_body(hour, [2]).replace(", ", ",\r\n"),
+        "weather/ÅBY + 100%/20240315T080000.json": weather_body(hour, [1]),
+        "weather/today.json": weather_body(hour, [3]),
+        "weather/cut.json": weather_body(hour, [4])[:-1],
+        "aqi/øvre-åby/now.json": aqi_body(pm25=5),
+        "aqi/stray.json": aqi_body(pm25=6),
+    }
+    for name, body in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body.encode())
+    packed = [aqi_body(o3=7).replace(", ", ",\n"), aqi_body(no2=8) + "\x1e"]
+    save_responses(responses(spark, *packed, city="åby"), str(folder), "aqi")
+
+    for inserted in (2, 0):
+        assert [loaded.inserted for loaded in ingest_folder(warehouse, str(folder))] == [inserted] * 2
+    assert weather(warehouse, "city", "temperature") == [("NEW YORK", 3), ("ÅBY + 100%", 2)]
+    assert rows_of(warehouse.read(AIR_QUALITY.relation), "city", "value") == [("ÅBY", 7), ("ØVRE ÅBY", 5)]
+    faults = {(row.fault, row.file[-8:]) for row in warehouse.read(UNREADABLE_BODIES).collect()}
+    assert faults == {("malformed", "cut.json"), ("no_city", "ray.json"), ("malformed", "c000.txt")}
+
+
 def test_a_load_survives_the_failure_of_its_tasks(spark, warehouse):
     def fail_once(batches):
         yield from batches

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators import frequencies, joins, merge, neighbours, reshape, series, union
 from airshed.scratch import Workspace
-from tests.support import at, frame, ordered, rows_of, values_of
+from tests.support import at, frame, ordered, rows_of, values_of, with_revisions
 
 
 @pytest.fixture
@@ -119,8 +119,9 @@ def test_only_new_keys_and_greater_versions_are_changes_and_null_keys_match(spar
     incoming = frame(spark, schema, (None, None, 5), ("", 2, 5), ("same", 2, 5), ("newer", 2, 5))
     changes = merge.find_changes(stored, incoming, ["k"], ["version"])
     assert rows_of(changes) == [(None, None, 5, False), ("", 2, 5, True)]
-    revised = merge.apply_revisions(stored, changes.where("NOT is_new").drop("is_new"), ["k"])
-    assert rows_of(revised) == [(None, None, 5), ("newer", 1, 6), ("same", 1, 5)]
+    dated = (df.withColumn("day", F.lit(1)) for df in (stored, incoming))
+    revised = with_revisions(*dated, ["day", "k"], ["v"], ["version"])
+    assert rows_of(revised.drop("day")) == [(None, None, 5), ("newer", 1, 6), ("same", 1, 5)]
 
 
 def test_rows_are_numbered_without_holes_across_uneven_partitions(spark):

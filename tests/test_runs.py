@@ -76,12 +76,29 @@ def test_an_incremental_run_gives_the_same_tables(spark, warehouse, undisturbed)
     assert {path.parent.name for path in before - data_files(warehouse.root)} == {"partition_day=2024-03-10"}
 
 
-def test_an_incremental_run_checks_only_the_days_it_loaded(spark, warehouse):
+def test_an_incremental_run_reports_on_all_days(spark, warehouse):
     old_fault = frame(spark, "weather_batches", waiting_hour(1, "03-15", "01-05", 3.0, humidity=None))
     ingest_weather_rows(stock(warehouse), old_fault)
-    assert runs.daily_run(warehouse, *feeds(spark), incremental=True).report.verdict == "pass"
+    assert runs.daily_run(warehouse, *feeds(spark), incremental=True).report.verdict == "error"
     assert at("01-05") in values_of(warehouse.read(COMBINED_DAILY), "date")
+    report = rows_of(warehouse.read(QUALITY_REPORT))
     assert audit(warehouse).verdict == "error"
+    assert rows_of(warehouse.read(QUALITY_REPORT)) == report and len(report) == 22
+
+
+def test_no_mart_is_built_from_half_a_load(spark, warehouse, monkeypatch):
+    def stop_at_the_revisions(self, name, *arguments):
+        if name == WEATHER_HOURLY.revisions:
+            raise OSError("disk full")
+        append(self, name, *arguments)
+
+    append = Warehouse.append
+    batch = [waiting_hour(1, "03-15", "03-08", 10.0), waiting_hour(2, "03-15", "03-11", 20.0)]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Warehouse, "append", stop_at_the_revisions)
+        ingest_weather_rows(stock(warehouse), frame(spark, "weather_batches", *batch))
+    layers.build_daily_weather(restarted := reopened(warehouse))
+    assert values_of(restarted.read(DAILY_WEATHER), "avg_temperature") == [2, 10, 15.5, 20]
 
 
 def test_the_gate_stops_a_run_before_any_model(spark, warehouse):

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from airshed.models.raw import AIR_QUALITY
 from airshed.operators import joins, merge
+from airshed.plans.ingest import ingest_aqi_records
 from airshed.queries.catalog import QUERIES
 from airshed.queries.common import adopted_warehouse, aqi_days, combined_days
 from airshed.runtime import concurrently
 from airshed.scratch import Workspace, materialize, shared_folder
+from airshed.sources.aqi_feed import unnest_records
 from airshed.sources.parquet import ByDay
-from tests.support import plan_of
+from airshed.sources.tables import read_table
+from airshed.sources.weather_feed import unnest_hours
+from tests.support import plan_of, with_revisions
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SKEW_AT_SMALL_SIZES = {
@@ -55,8 +59,36 @@ def test_queries_shuffle_no_more_than_they_must_and_stay_in_the_jvm(plan, expect
 
 
 @pytest.mark.parametrize("name", ["weather_payload_scan", "weather_clean", "aqi_unnest", "weather_revision_audit"])
-def test_a_payload_is_parsed_once(plan, name):
-    assert plan(name).count("from_json") == 1
+def test_a_payload_is_parsed_once_unless_it_is_suspect_and_is_never_sorted(plan, name):
+    text = plan(name)
+    assert text.count("from_json") - len(re.findall(r"isnull\(suspect#\d+\) OR isnotnull\(from_json", text)) == 1
+    assert not re.search(r"Sort[^\n]*payload#", text) and "Sort" not in text[text.rindex("from_json") :]
+
+
+@pytest.mark.parametrize(("unnest", "table"), [(unnest_hours, "weather_payloads"), (unnest_records, "aqi_payloads")])
+def test_an_ingest_filters_by_status_at_the_scan_and_moves_no_body(spark, small_data, unnest, table):
+    text = plan_of(unnest(read_table(spark, small_data, table), copies=True))
+    assert "EqualTo(http_status,200)" in text and not re.search("Exchange|Sort", text)
+
+
+@pytest.mark.parametrize("name", ["check_sequential_values", "check_sequential_ids", "check_mutually_exclusive_ranges"])
+def test_a_sequence_check_shuffles_all_rows_once(plan, name):
+    above, below = plan(name).rsplit("Window ", 1)
+    assert (shuffles(above), shuffles(below)) == (1, 1)
+
+
+def test_a_raw_table_with_few_revisions_is_read_without_shuffling_its_rows(spark, small_data):
+    warehouse = adopted_warehouse(spark, small_data, AIR_QUALITY)
+    assert ingest_aqi_records(warehouse, read_table(spark, small_data, "aqi_records")).revised > 0
+    text = plan_of(warehouse.read(AIR_QUALITY.relation))
+    assert re.search(r"BroadcastHashJoin[^\n]*\n[^\n]*FileScan[^\n]*stored", text)
+
+
+@pytest.mark.parametrize("name", ["station_sites", "clipped_value_ranges", "quality_report", "stream_record_quality"])
+def test_a_query_leaves_only_the_files_of_its_result(spark, small_data, name):
+    before = set(shared_folder(spark).children())
+    QUERIES[name].run(spark, small_data)
+    assert len(set(shared_folder(spark).children()) - before) == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_data, configure, plan):
@@ -94,11 +126,12 @@ def test_reading_days_opens_only_their_files(spark, small_data):
 def test_the_partition_of_a_hot_key_is_split_in_joins(configure, skewed, operation):
     configure(SKEW_AT_SMALL_SIZES)
     per_key = skewed.where("key % 2 = 0").groupBy("key").agg(F.lit("new").alias("v"), F.lit(1).alias("n"))
+    dated = (df.withColumn("day", df.key % 3) for df in (skewed, per_key))
     joined = {
         "lookup": joins.lookup_join(skewed, per_key.toDF("key", "a", "b"), ["key"]),
         "missing": joins.missing_from(skewed, per_key, ["key"]),
         "find": merge.find_changes(skewed.withColumn("n", F.hash("v")), per_key, ["key"], ["n"]),
-        "apply": merge.apply_revisions(skewed, per_key, ["key"]),
+        "apply": with_revisions(*dated, ["day", "key"], ["v"], ["n"]),
     }[operation]
     joined.toArrow()
     assert "skew=true" in plan_of(joined)

@@ -10,7 +10,7 @@ from airshed.streaming import ingest, marts, monitoring
 from airshed.streaming.replay import replay
 from airshed.streaming.runner import start_job
 from tests.samples import aqi_body, reading, record, responses, waiting_hour, weather_body
-from tests.support import at, frame, reopened, rows_of, values_of
+from tests.support import at, data_files, frame, reopened, rows_of, values_of
 
 
 class Job:
@@ -33,6 +33,7 @@ class Job:
         streams = [stream_files(self.warehouse.spark, str(path), table) for table, path in self.folders.items()]
         query = self.start(self.warehouse, *streams, **self.options)
         query.awaitTermination()
+        self.rows_read = sum(progress.numInputRows for progress in query.recentProgress)
         return sum(progress.numInputRows > 0 for progress in query.recentProgress)
 
     def repeat_last_batch(self):
@@ -87,6 +88,7 @@ def test_the_dashboard_follows_revisions_in_both_streams(warehouse, tmp_path):
     job.land(record(1, "03-15", "03-10", 90.0), table="aqi_records")
     assert job.rows(*figures) == []
     job.land(waiting_hour(1, "03-15", "03-10", 30.0), waiting_hour(2, "03-15", "03-11", 1.0))
+    assert job.rows_read == 2
     assert job.rows(*figures) == [(at("03-10"), 30, 90), (at("03-11"), 1, None)]
     job.land(waiting_hour(3, "03-16", "03-10", 20.0), waiting_hour(4, "03-16", "03-11", None))
     job.land(record(2, "03-16", "03-10", 9.0), table="aqi_records")
@@ -116,6 +118,16 @@ def test_late_readings_split_shorten_and_cancel_outages(warehouse, tmp_path):
     assert job.rows(*outages) == [(at("03-07 23:59:59"), at("03-09"))]
 
 
+def test_one_reading_leaves_the_files_of_other_outages(warehouse, tmp_path):
+    job = Job(warehouse, tmp_path, monitoring.start_station_outages, "air_quality")
+    job.land(*(reading(day, f"03-{day:02}", 1.0) for day in (1, 4, 7, 10)))
+    before = data_files(warehouse.root / "monitoring")
+    job.land(reading(11, "03-10 01:00", 1.0))
+    kept = {path.parent.name[-5:] for path in before & data_files(warehouse.root)}
+    assert kept == {"03-04", "03-07", "03-10"} and job.rows_read == 1
+    assert job.rows(monitoring.STATION_OUTAGES, "last_seen", "resumed_at")[-1] == (at("03-10 01:00"), None)
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, small_data, tmp_path):
     table, batches = read_table(spark, small_data, "aqi_records"), []
     stream = replay(table, str(tmp_path / "landing"), batches=3)

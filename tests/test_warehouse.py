@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.scratch import unique_name
-from airshed.sources import discovery
+from airshed.sources import discovery, parquet
 from airshed.sources.parquet import ByDay, ParquetTable
 from airshed.sources.settings import WarehouseSettings
 from airshed.sources.warehouse import UnknownRelation, Warehouse
@@ -100,6 +100,42 @@ def test_a_failed_rebuild_leaves_a_dated_table_readable(spark, warehouse):
     assert values_of(warehouse.read(TABLE), "id") == [1, 2]
 
 
+@pytest.mark.parametrize("layout", [BY_DAY, None], ids=["dated", "whole"])
+def test_a_rebuild_stopped_at_any_moment_leaves_exactly_the_old_rows_or_the_new(spark, warehouse, monkeypatch, layout):
+    def stop(*_):
+        raise SystemError("stop")
+
+    def write_and_stop(*arguments):
+        stop(write(*arguments))
+
+    write, new = parquet._write, figures(spark, ("03-09", 20))
+    warehouse.replace(TABLE, figures(spark, ("03-07", 0)), layout)
+    warehouse.replace(TABLE, figures(spark, ("03-08", 1), ("03-09", 2)), layout)
+    moments = {
+        "before the write": (new, (parquet, "_write", stop), [1, 2]),
+        "during the write": (failing(new), (parquet, "_write", write), [1, 2]),
+        "after the write": (new, (parquet, "_write", write_and_stop), [1, 2]),
+        "before the catalog is told": (new, (Warehouse, "_register_files", stop), [20]),
+    }
+    for moment, (rows, patched, expected) in moments.items():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
+            patch.setattr(*patched)
+            warehouse.replace(TABLE, rows, layout)
+        with_the_same_catalog = Warehouse(spark, str(warehouse.root), warehouse.schema_prefix)
+        for reader in (reopened(warehouse), with_the_same_catalog):
+            assert values_of(reader.read(TABLE), "id") == expected, moment
+        assert values_of(spark.read.parquet(warehouse.folder(TABLE)), "id") == expected, moment
+
+
+def test_a_view_outlasts_the_catalog_and_cannot_be_written(spark, warehouse):
+    warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 2)))
+    warehouse.publish_view("staging.large", "SELECT id FROM {marts.figures} WHERE id > 1")
+    later = reopened(warehouse)
+    assert (later.kind("staging.large"), values_of(later.read("staging.large"), "id")) == ("view", [2])
+    with pytest.raises(ValueError, match="is a view"):
+        later.replace("staging.large", figures(spark))
+
+
 def test_replacing_days_leaves_the_files_of_other_days(spark, warehouse):
     warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 2), ("03-03", 3)), BY_DAY)
     before = data_files(warehouse.root)
@@ -112,7 +148,7 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, warehouse):
 
 
 def test_the_next_writer_completes_a_write_that_was_killed(spark, warehouse, monkeypatch):
-    warehouse.replace(TABLE, figures(spark, ("03-01", 1)), BY_DAY)
+    warehouse.replace(TABLE, figures(spark, ("03-01", 1), ("03-02", 9)), BY_DAY)
 
     def killed_at_the_worst_moment(*_):
         for path in data_files(warehouse.root / "marts"):
@@ -120,11 +156,12 @@ def test_the_next_writer_completes_a_write_that_was_killed(spark, warehouse, mon
         raise SystemError("killed")
 
     with monkeypatch.context() as patch, pytest.raises(SystemError):
-        patch.setattr(ParquetTable, "_write", killed_at_the_worst_moment)
-        rows = warehouse.read(TABLE).union(figures(spark, ("03-01", 2)))
-        warehouse.replace_days(TABLE, rows, BY_DAY, [date(2024, 3, 1)])
+        patch.setattr(ParquetTable, "_write_back", killed_at_the_worst_moment)
+        rows = warehouse.read(TABLE).where("id = 1").union(figures(spark, ("03-01", 2)))
+        warehouse.replace_days(TABLE, rows, BY_DAY, [date(2024, 3, 1), date(2024, 3, 2)])
 
     restarted = reopened(warehouse)
+    assert values_of(warehouse.read(TABLE), "id") == values_of(restarted.read(TABLE), "id") == [1, 2]
     assert restarted.resume(TABLE)
     assert values_of(restarted.read(TABLE), "id") == [1, 2]
     restarted.replace(TABLE, figures(spark, ("03-01", 3)), BY_DAY)

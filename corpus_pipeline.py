@@ -4,6 +4,8 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folde
 that the stage before it kept, and all but the last return the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from airshed.llm.queries import tokenized
 from airshed.llm.simhash import drop_near_duplicates
 from airshed.llm.tables import read_corpus_table
 from airshed.scratch import materialize
+from airshed.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = workspace.keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(get_session(), args.data_dir).write.parquet(args.output)

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from airshed.llm.arrays import folded_parts, mix, offsets_of, ranges, span_hashes
 from airshed.llm.frames import decodable, named, schema_after
-from airshed.llm.shipping import ship_package
+from airshed.llm.shipping import prepare_python_tasks
 from airshed.scratch import materialize
 
 _NARROWEST_WINDOW, _WIDEST_WINDOW = 8, 64
@@ -185,7 +185,7 @@ class _Index:
 def _matchers(benchmark: DataFrame, search: _Search, text: Column, block_bytes: int) -> Iterator[Column]:
     """For each block of the benchmark, the array of its items that `text` contains."""
     spark = benchmark.sparkSession
-    ship_package(spark)
+    prepare_python_tasks(spark)
     items = benchmark.select("item_id", decodable("text").alias("text")).distinct()
     result_type = ArrayType(schema_after(items, "item_id", "containment double"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.frames import decodable, let, most_frequent, named, with_fields
 from airshed.llm.kneser_ney import ORDER, KneserNeyModel, Lookups, ngrams
-from airshed.llm.shipping import ship_package
+from airshed.llm.shipping import prepare_python_tasks
 from airshed.scratch import Workspace
 
 UNDETERMINED = "und"
@@ -54,7 +54,7 @@ def train_identifier(
     Repeated rows count as often as they come. With fewer than twenty texts held back, nothing is calibrated
     and only texts without letters will be rejected.
     """
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     text = decodable(text_column)
     held_back = F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.where(named(label_column).isNotNull()).select(

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from airshed.llm import bloom
 from airshed.llm.arrays import binary_array, bytes_of, changes
 from airshed.llm.frames import attach, let, named, row_key, schema_after, text_or_empty
-from airshed.llm.shipping import ship_package
+from airshed.llm.shipping import prepare_python_tasks
 
 _LINES_PER_CHUNK = 1 << 16
 
@@ -46,7 +46,7 @@ def dedup_lines(
     A null text counts as one empty line and stays null. Rows with the same id count as one document, so
     repeated rows fare alike. A null id ranks after all others.
     """
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     key, text = row_key(id_column, text_column), text_or_empty(text_column)
     texts = docs.select(key.alias("doc"), text.cast("binary").alias("bytes"))
     twice = docs.sparkSession.sparkContext.broadcast(_twice_seen(texts, min_chars, max_filter_bytes))

@@ -22,7 +22,7 @@ from airshed.llm.arrays import binary_array, bytes_of, changes, find, offsets_of
 from airshed.llm.frames import attach, decodable, most_frequent, named, row_key, schema_after, stepwise
 from airshed.llm.lattice import segment_words
 from airshed.llm.piece_model import PieceModel
-from airshed.llm.shipping import ship_package
+from airshed.llm.shipping import prepare_python_tasks
 from airshed.operators.joins import lookup_join
 from airshed.scratch import materialize, unique_name
 
@@ -50,7 +50,7 @@ def encode(
     repeated, and every row gets its own result.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_python_tasks(spark)
     key, content = row_key(id_column, text_column), decodable(text_column).cast("binary")
     texts = docs.select(key.alias("doc"), content.alias("bytes"))
     splitter = _Splitter(model)
@@ -93,7 +93,7 @@ def decode(docs: DataFrame, model: PieceModel, ids_column: str = "ids", text_col
     Null gives null and no ids an empty text. Control symbols, null ids and ids outside the vocabulary add
     nothing, and bytes that form no character become U+FFFD.
     """
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     surfaces = docs.sparkSession.sparkContext.broadcast(pa.array([*model.surfaces(), b""], pa.large_binary()))
     dummy_prefix = model.dummy_prefix
 

@@ -15,7 +15,7 @@ MAX_VOCABULARY_BYTES = 64 << 20
 _ARCHIVE = "airshed-sources.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_python_tasks(spark: SparkSession) -> None:
     """Make this library importable in Python tasks, whether or not the executors have it installed."""
     if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
         return

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from airshed.llm.arrays import find
 from airshed.llm.frames import named, row_key, stepwise, text_or_empty
-from airshed.llm.shipping import ship_package
+from airshed.llm.shipping import prepare_python_tasks
 from airshed.operators.components import connected_components
 from airshed.operators.joins import lookup_join
 from airshed.scratch import Workspace, materialize, unique_name
@@ -113,7 +113,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, joined_bucket: int
 def _fingerprints(docs: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from airshed.llm.arrays import bytes_of, changes, offsets_of, ranges
 from airshed.llm.frames import attach, row_key, schema_after, stepwise, text_or_empty
-from airshed.llm.shipping import ship_package
+from airshed.llm.shipping import prepare_python_tasks
 from airshed.llm.suffix_array import common_prefixes, suffix_array
 from airshed.operators.joins import lookup_join
 from airshed.scratch import Workspace, materialize
@@ -62,7 +62,7 @@ def remove_repeats(
     """
     if not 1 <= min_bytes <= _WINDOWS_PER_BLOCK:
         raise ValueError(f"min_bytes must lie between 1 and {_WINDOWS_PER_BLOCK}")
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     key, content = row_key(id_column, text_column), text_or_empty(text_column).cast("binary")
     texts = docs.select(key.alias("key"), content.alias("bytes"), F.lit(1).cast("bigint").alias("copies"))
     search = _Search(min_bytes, max(1, min_bytes // 3), shard_bytes)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.frames import decodable
-from airshed.llm.shipping import read_vocabulary, ship_package
+from airshed.llm.shipping import prepare_python_tasks, read_vocabulary
 from airshed.runtime import small_frame
 from airshed.scratch import unique_name
 from airshed.sources.files import StoragePath
@@ -52,7 +52,7 @@ class Tokenizer:
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
     """Add `tokenizer_version` and `n_tokens`. A null or empty text has none, and no string is special."""
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("bigint")

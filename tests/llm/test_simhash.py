@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm.shipping import ship_package
+from airshed.llm.shipping import prepare_python_tasks
 from airshed.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 from airshed.scratch import Workspace
 from tests.llm.support import clashing_columns_survive, documents, prose, with_clashing_columns
@@ -33,7 +33,7 @@ def test_links_connect_exactly_the_close_fingerprints(spark, max_distance, joine
         centre, unstable = dice.getrandbits(64), dice.sample(range(64), 22)
         flips = (sum(1 << bit for bit in dice.sample(unstable, dice.randrange(6))) for _ in range(90))
         values |= {(centre ^ flip) - 2**63 for flip in flips}
-    ship_package(spark)
+    prepare_python_tasks(spark)
     with Workspace(spark) as workspace:
         prints = frame(spark, "fingerprint bigint", *values)
         links = hamming_links(prints, max_distance, joined_bucket, workspace).collect()

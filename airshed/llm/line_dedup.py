@@ -20,8 +20,9 @@ from xxhash import xxh3_64_intdigest
 
 from airshed.llm import bloom
 from airshed.llm.arrays import binary_array, bytes_of, changes
-from airshed.llm.frames import attach, let, named, row_key, schema_after, text_or_empty
+from airshed.llm.frames import attach, let, named, row_key, schema_after, stepwise, text_or_empty
 from airshed.llm.shipping import prepare_python_tasks
+from airshed.scratch import materialize
 
 _LINES_PER_CHUNK = 1 << 16
 
@@ -51,17 +52,11 @@ def dedup_lines(
     texts = docs.select(key.alias("doc"), text.cast("binary").alias("bytes"))
     twice = docs.sparkSession.sparkContext.broadcast(_twice_seen(texts, min_chars, max_filter_bytes))
     layout = schema_after(texts, "doc", "key binary, lines array<int>")
-    suspects = texts.mapInArrow(partial(_suspects, twice, min_chars), layout)
-
-    beaten = F.col("key").isNull()
-    first = F.min("doc.id").over(Window.partitionBy("key", "beaten_doc"))
-    dropped = (
-        suspects.withColumn("beaten_doc", F.when(beaten, F.col("doc")))
-        .withColumn("goes", beaten | ~F.col("doc.id").eqNullSafe(first))
-        .where("goes")
-        .groupBy("doc")
-        .agg(F.flatten(F.collect_set("lines")))
-    )
+    with stepwise(docs.sparkSession) as workspace:
+        # Which suspect carries a key depends on the order of rows, so a repeated task must not decide it anew.
+        suspects = workspace.keep(texts.mapInArrow(partial(_suspects, twice, min_chars), layout))
+        dropped = materialize(_confirmed(suspects))
+    twice.unpersist()
 
     rows, numbers = attach(docs, key, dropped)
     shortened = let(F.split(text, "\n"), lambda lines: _without(lines, F.col(numbers)))
@@ -72,6 +67,19 @@ def dedup_lines(
     return rows.withColumns(results).drop(numbers)
 
 
+def _confirmed(suspects: DataFrame) -> DataFrame:
+    """For each `doc` that loses lines, their numbers: those beaten already, and those whose key has a smaller id."""
+    beaten = F.col("key").isNull()
+    first = F.min("doc.id").over(Window.partitionBy("key", "beaten_doc"))
+    return (
+        suspects.withColumn("beaten_doc", F.when(beaten, F.col("doc")))
+        .withColumn("goes", beaten | ~F.col("doc.id").eqNullSafe(first))
+        .where("goes")
+        .groupBy("doc")
+        .agg(F.flatten(F.collect_set("lines")).alias("numbers"))
+    )
+
+
 def _without(lines: Column, numbers: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")

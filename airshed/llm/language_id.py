@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.frames import decodable, let, most_frequent, named, with_fields
-from airshed.llm.kneser_ney import ORDER, KneserNeyModel, Lookups, ngrams
+from airshed.llm.kneser_ney import KneserNeyModel, Lookups, ngrams
 from airshed.llm.shipping import prepare_python_tasks
 from airshed.scratch import Workspace
 
@@ -75,7 +75,7 @@ def train_identifier(
 def identify_language(docs: DataFrame, identifier: LanguageIdentifier, text_column: str = "text") -> DataFrame:
     """Add `lang_pred`, `score`, `cross_entropy` and `rejected`, judging each row by its text alone.
 
-    `score` is the chance that `lang_pred` is the right one of the learned languages, and `cross_entropy` is in
+    `score`, from 0 to 1, is the confidence in `lang_pred` among the learned languages, and `cross_entropy` is in
     bits per character. `rejected` says that the text is probably in none of them. Ties go to the language
     whose name sorts first.
 
@@ -139,10 +139,11 @@ def _best_language(spark: SparkSession, identifier: LanguageIdentifier, text: Co
     @F.arrow_udf("chars bigint, language int, bits double, posterior double")
     def best_language(texts: pa.Array) -> pa.Array:
         chars, bits = _total_bits(texts, models.value)
-        lowest, unscored = bits.min(axis=0), (chars == 0) | (not models.value)
-        # Overlapping n-grams repeat their evidence, so the likelihoods are tempered by the order.
-        posterior = 1 / np.exp2((lowest - bits) / ORDER).sum(axis=0)
-        best = bits.argmin(axis=0).astype(np.int32), lowest / np.maximum(chars, 1), posterior
+        scored = np.maximum(chars, 1)
+        entropies, unscored = bits / scored, (chars == 0) | (not models.value)
+        # Characters are no independent evidence, so a margin counts only in units of its usual scatter.
+        odds = np.exp2((entropies.min(axis=0) - entropies) / _scatter(scored))
+        best = entropies.argmin(axis=0).astype(np.int32), entropies.min(axis=0), 1 / odds.sum(axis=0)
         columns = [pa.array(chars), *(pa.array(values, mask=unscored) for values in best)]
         return pa.StructArray.from_arrays(columns, ["chars", "language", "bits", "posterior"])
 

@@ -78,10 +78,10 @@ def remove_repeats(
 
 def _covered(texts: DataFrame, search: _Search, workspace: Workspace) -> DataFrame:
     """For texts `(key, bytes, copies)`, ranges `(key, start, end)` that cover exactly the repeated windows."""
-    layout = schema_after(texts, "key", "copies bigint, offset int, size int, anchor bigint, digest binary")
+    layout = schema_after(texts, "key", "copies bigint, offset int, size int, anchor bigint, picks int, digest binary")
     segments = workspace.keep(texts.mapInArrow(partial(_cut_segments, search), layout))
-    shared = segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1").select("anchor")
-    candidates = workspace.keep(lookup_join(segments, shared, ["anchor"], "left_semi"))
+    shared = segments.groupBy("anchor").agg(F.expr("sum(copies * picks) AS uses")).where("uses > 1").select("anchor")
+    candidates = workspace.keep(lookup_join(segments.drop("picks"), shared, ["anchor"], "left_semi"))
     distinct, crowded = workspace.keep_counted(_distinct_segments(texts, candidates, search), F.col("crowded"))
 
     repeats = (
@@ -135,7 +135,7 @@ def _cut_segments(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterato
         data, offsets = bytes_of(batch["bytes"])
         view = memoryview(data)
         for block in range(0, len(data) - search.window + 1, _WINDOWS_PER_BLOCK):
-            rows, starts, ends, anchors = _segments_of_block(data, offsets, block, search)
+            rows, starts, ends, anchors, picks = _segments_of_block(data, offsets, block, search)
             digests = [xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
             yield pa.record_batch(
                 {
@@ -144,13 +144,14 @@ def _cut_segments(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterato
                     "offset": (starts - offsets[rows]).astype(np.int32),
                     "size": (ends - starts).astype(np.int32),
                     "anchor": anchors.view(np.int64),
+                    "picks": picks.astype(np.int32),
                     "digest": pa.array(digests, pa.binary()),
                 }
             )
 
 
 def _segments_of_block(data: np.ndarray, offsets: np.ndarray, block: int, search: _Search) -> tuple[np.ndarray, ...]:
-    """The row, first byte, end and anchor hash of the segments whose windows start in one block."""
+    """For the windows that start in one block: each segment's row, start, end, anchor hash and places of the anchor."""
     picks = _anchor_positions(data[block : block + _WINDOWS_PER_BLOCK + search.window - 1], search)
     breaks = changes(picks)
     for edges in (offsets - block, offsets - block - search.window + 1):
@@ -165,7 +166,8 @@ def _segments_of_block(data: np.ndarray, offsets: np.ndarray, block: int, search
     anchors = np.array([xxh3_64_intdigest(view[at : at + size]) for at in picks[starts - block].tolist()], np.uint64)
     # In periodic text the pick moves on with every period, although the anchor's bytes stay the same.
     first = changes(anchors) | changes(rows) | changes(starts // _WINDOWS_PER_SEGMENT)
-    return rows[first], starts[first], ends[np.roll(first, -1)], anchors[first]
+    places = np.diff(np.flatnonzero(first), append=len(first))
+    return rows[first], starts[first], ends[np.roll(first, -1)], anchors[first], places
 
 
 def _anchor_positions(data: np.ndarray, search: _Search) -> np.ndarray:

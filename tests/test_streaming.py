@@ -124,7 +124,7 @@ def test_one_reading_leaves_the_files_of_other_outages(warehouse, tmp_path):
     before = data_files(warehouse.root / "monitoring")
     job.land(reading(11, "03-10 01:00", 1.0))
     kept = {path.parent.name[-5:] for path in before & data_files(warehouse.root)}
-    assert kept == {"03-04", "03-07", "03-10"} and job.rows_read == 1
+    assert kept == {"03-01", "03-04", "03-07", "03-10"} and job.rows_read == 1
     assert job.rows(monitoring.STATION_OUTAGES, "last_seen", "resumed_at")[-1] == (at("03-10 01:00"), None)
 
 

@@ -27,7 +27,7 @@ from airshed.scratch import materialize
 
 _NARROWEST_WINDOW, _WIDEST_WINDOW = 8, 64
 _WINDOWS_PER_STEP = 1024
-_SIEVE_BITS = 22
+_SIEVE_BITS = 24
 
 
 def find_contamination(
@@ -38,7 +38,7 @@ def find_contamination(
     id_column: str = "doc_id",
     text_column: str = "text",
     miss_rate: float = 1e-6,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 128 << 20,
 ) -> DataFrame:
     """One row for each document and item of `benchmark` `(item_id, text)` that the document contains.
 
@@ -67,7 +67,7 @@ def drop_contaminated(
     threshold: float = 0.8,
     text_column: str = "text",
     miss_rate: float = 1e-6,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 128 << 20,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` finds no item."""
     search = _Search(shingle_words, threshold, miss_rate)
@@ -143,7 +143,7 @@ class _Index:
         sieve = np.zeros(1 << min(_SIEVE_BITS, (64 * len(values)).bit_length()), bool)
         sieve[_sieve_slots(values, len(sieve))] = True
         order = np.argsort(values)
-        return _Partition(window, bands, values[order], np.tile(members, bands)[order], sieve)
+        return _Partition(window, bands, values[order], np.tile(np.int32(members), bands)[order], sieve)
 
     def _candidates(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
         """Pairs of a row and an item such that a window of the row and the item agree in a band."""

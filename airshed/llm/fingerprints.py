@@ -53,7 +53,7 @@ def merge_groups(
 ) -> DataFrame:
     """One merged sketch for each value of `keys`, null included: a book from its chapters, or a whole source.
 
-    Sketches are first merged within 256 random shares of a group, so no task gathers a large group's hashes.
+    Sketches are first merged within 256 shares of the hash values, so no task gathers a large group's hashes.
     """
     value, share, rank = unique_name("value"), unique_name("share"), unique_name("rank")
     groups = [named(key) for key in keys]

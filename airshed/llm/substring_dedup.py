@@ -151,7 +151,7 @@ def _cut_segments(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _segments_of_block(data: np.ndarray, offsets: np.ndarray, block: int, search: _Search) -> tuple[np.ndarray, ...]:
-    """For the windows that start in one block: each segment's row, start, end, anchor hash and places of the anchor."""
+    """The segments that start in one block: their rows, starts, ends, anchor hashes and places of the anchor."""
     picks = _anchor_positions(data[block : block + _WINDOWS_PER_BLOCK + search.window - 1], search)
     breaks = changes(picks)
     for edges in (offsets - block, offsets - block - search.window + 1):

@@ -12,11 +12,18 @@ from pyspark.sql import SparkSession
 from airshed.scratch import shared_folder
 
 MAX_VOCABULARY_BYTES = 64 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "airshed-sources.zip"
 
 
 def prepare_python_tasks(spark: SparkSession) -> None:
-    """Make this library importable in Python tasks, whether or not the executors have it installed."""
+    """Make this library importable on executors that do not have it installed, and bound their Arrow batches.
+
+    Spark's default batch suits narrow rows. A batch of texts is held several times over outside the heap, so
+    unless the session has chosen a size, it gets a smaller one.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
         return
     content = io.BytesIO()

@@ -2,6 +2,7 @@
 
 import io
 import os
+import threading
 import zipfile
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -14,6 +15,7 @@ from airshed.scratch import shared_folder
 MAX_VOCABULARY_BYTES = 64 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "airshed-sources.zip"
+_SHIPPING_LOCK = threading.Lock()
 
 
 def prepare_python_tasks(spark: SparkSession) -> None:
@@ -24,14 +26,13 @@ def prepare_python_tasks(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, resources.files("airshed"), "airshed")
-    target = shared_folder(spark) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(str(target))
+    with _SHIPPING_LOCK:
+        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            content, target = io.BytesIO(), shared_folder(spark) / _ARCHIVE
+            with zipfile.ZipFile(content, "w") as archive:
+                _add_sources(archive, resources.files("airshed"), "airshed")
+            target.write_bytes(content.getvalue())
+            spark.sparkContext.addPyFile(str(target))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:

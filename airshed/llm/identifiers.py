@@ -186,17 +186,28 @@ def _write_ssn(_: Column, values: Column) -> Column:
 
 
 def _is_north_american(phone: Column) -> Column:
-    return _digits(phone).rlike(r"[2-9]\d\d[2-9]\d{6}$")
+    """Area and exchange codes start at 200. With its country code, a mistyped number is still clearly one."""
+    return phone.startswith("+") | _digits(phone).rlike(r"[2-9]\d\d[2-9]\d{6}$")
+
+
+def _area_and_exchange(phone: Column) -> Column:
+    return F.array(_number(_digits(phone), -10, 3), _number(_digits(phone), -7, 3))
 
 
 def _read_north_american(phone: Column) -> Column:
-    area, exchange, line = (_number(_digits(phone), start, length) for start, length in ((-10, 3), (-7, 3), (-4, 4)))
-    return F.array(_symbol(area - 200, 800), _symbol(exchange - 200, 800), _symbol(line, 10_000))
+    def symbol(code: Column) -> Column:
+        return F.when(code < 200, _symbol(code, 200)).otherwise(_symbol(code - 200, 800))
+
+    line = _symbol(_number(_digits(phone), -4, 4), 10_000)
+    return F.array_append(F.transform(_area_and_exchange(phone), symbol), line)
 
 
 def _write_north_american(phone: Column, values: Column) -> Column:
+    def code(old: Column, place: Column) -> Column:
+        return _padded(values[place] + F.when(old < 200, 0).otherwise(200), 3)
+
     country = F.regexp_replace(_digits(phone), r"\d{10}$", "")
-    return _with_digits(phone, country, _padded(values[0] + 200, 3), _padded(values[1] + 200, 3), _padded(values[2], 4))
+    return _with_digits(phone, country, _joined(F.transform(_area_and_exchange(phone), code)), _padded(values[2], 4))
 
 
 def _read_subscriber(phone: Column) -> Column:

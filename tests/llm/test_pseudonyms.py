@@ -25,6 +25,7 @@ VALID = {
     "899-99-0001": "ssn",
     "+1 (301) 555-0146": "phone",
     "301.555.0146": "phone",
+    "+1 (152) 555-0146": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.44": "ipv4",
     "2024-02-29": "date",

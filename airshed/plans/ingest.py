@@ -15,17 +15,20 @@ from airshed.operators.merge import latest_per_key
 from airshed.plans.increments import days_in
 from airshed.plans.loading import Load, insert_rows, load, prepare_raw_table
 from airshed.sources import aqi_feed, weather_feed
+from airshed.sources.responses import spread
 from airshed.sources.warehouse import Warehouse
 
 
 def ingest_weather(warehouse: Warehouse, payloads: DataFrame, run_time: datetime | None = None) -> Load:
     """Parse, clean and load landed weather responses. Within a response the later hour entry wins."""
-    return load(warehouse, WEATHER_HOURLY, weather_batch(weather_feed.unnest_hours(payloads, copies=True)), run_time)
+    hours = weather_feed.unnest_hours(spread(payloads), copies=True)
+    return load(warehouse, WEATHER_HOURLY, weather_batch(hours), run_time)
 
 
 def ingest_aqi(warehouse: Warehouse, payloads: DataFrame, run_time: datetime | None = None) -> Load:
     """Parse, flatten, clean and load landed air-quality snapshots."""
-    return load(warehouse, AIR_QUALITY, aqi_batch(aqi_feed.unnest_records(payloads, copies=True)), run_time)
+    records = aqi_feed.unnest_records(spread(payloads), copies=True)
+    return load(warehouse, AIR_QUALITY, aqi_batch(records), run_time)
 
 
 def ingest_weather_rows(warehouse: Warehouse, rows: DataFrame, run_time: datetime | None = None) -> Load:

@@ -24,6 +24,15 @@ def answered(responses: DataFrame, copies: bool) -> DataFrame:
     return usable if copies else usable.distinct()
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Responses in enough partitions to parse them on every core. Input that has them is not moved.
+
+    Bodies compress so well that minutes of parsing can lie in a single input split.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses if responses.rdd.getNumPartitions() >= cores else responses.repartition(cores, "payload_id")
+
+
 def parse_responses(responses: DataFrame, body_schema: str) -> DataFrame:
     """The responses with the text column `payload` replaced by the parsed `body`, and with `fault`.
 

@@ -41,8 +41,8 @@ class Warehouse:
         self.root = StoragePath(spark, root)
         self.schema_prefix = schema_prefix
         self._open_layers: set[str] = set()
-        # The relations that the catalog is known to show rightly, each with the days it was told of.
-        self._registered: dict[str, set[str]] = {}
+        # The relations that the catalog is known to have, with what each shows and the days it was told of.
+        self._registered: dict[str, tuple[str, set[str]]] = {}
         self._own_builds: set[tuple[str, int]] = set()
         # Registering takes several statements, and a reader between them would see no partitions.
         self._catalog_lock = threading.RLock()
@@ -100,7 +100,7 @@ class Warehouse:
 
     def link(self, name: str, path: str, schema: str) -> None:
         """Name Parquet files outside the warehouse, for this session. They are neither copied nor ever written."""
-        self._register(name, StructType.fromDDL(schema), StoragePath(self.spark, path), {}, shows=path)
+        self._register(name, StructType.fromDDL(schema), StoragePath(self.spark, path), {}, shows=f"{path} {schema}")
 
     def publish_view(self, name: str, query: str) -> None:
         """Define a view by a SQL query, in which {layer.name} stands for a relation of the warehouse."""
@@ -218,10 +218,10 @@ class Warehouse:
             resolved = _RELATION.sub(lambda source: self._require(source[1]), query)
             self._open_layer(split_name(name)[0])
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {resolved}")
-            self._registered[self.sql_name(name)] = set()
+            self._registered[self.sql_name(name)] = (query, set())
 
     def _register_files(self, name: str, files: ParquetTable, schema: StructType) -> None:
-        shows = " ".join(map(str, (files.build, *self.pending(name).unfinished())))
+        shows = " ".join(map(str, (files.build, schema.simpleString(), *self.pending(name).unfinished())))
         self._register(name, schema, files.folder, files.days(), shows)
 
     def _register(
@@ -232,8 +232,8 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({PARTITION})" if PARTITION in schema.names else ""
         with self._catalog_lock:
             self._open_layer(split_name(name)[0])
-            announced = self._registered.pop(table, set())
-            if self._shown_by(table) != shows:
+            shown, announced = self._registered.pop(table, None) or (self._shown_by(table), set())
+            if shown != shows:
                 announced = set()
                 self.spark.sql(f"DROP TABLE IF EXISTS {table}")
                 self.spark.sql(
@@ -248,7 +248,7 @@ class Warehouse:
                 )
                 self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
             self.spark.catalog.refreshTable(table)
-            self._registered[table] = set(days)
+            self._registered[table] = (shows, set(days))
 
     def _shown_by(self, table: str) -> str | None:
         if not self.spark.catalog.tableExists(table):

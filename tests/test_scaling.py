@@ -16,6 +16,7 @@ from airshed.runtime import concurrently
 from airshed.scratch import Workspace, materialize, shared_folder
 from airshed.sources.aqi_feed import unnest_records
 from airshed.sources.parquet import ByDay
+from airshed.sources.responses import spread
 from airshed.sources.tables import read_table
 from airshed.sources.weather_feed import unnest_hours
 from tests.support import plan_of, with_revisions
@@ -66,9 +67,13 @@ def test_a_payload_is_parsed_once_unless_it_is_suspect_and_is_never_sorted(plan,
 
 
 @pytest.mark.parametrize(("unnest", "table"), [(unnest_hours, "weather_payloads"), (unnest_records, "aqi_payloads")])
-def test_an_ingest_filters_by_status_at_the_scan_and_moves_no_body(spark, small_data, unnest, table):
-    text = plan_of(unnest(read_table(spark, small_data, table), copies=True))
-    assert "EqualTo(http_status,200)" in text and not re.search("Exchange|Sort", text)
+def test_an_ingest_filters_by_status_at_the_scan_and_sorts_no_body(spark, configure, small_data, unnest, table):
+    def ingest_plan():
+        return plan_of(unnest(spread(read_table(spark, small_data, table)), copies=True))
+
+    assert "EqualTo(http_status,200)" in ingest_plan() and "Sort" not in ingest_plan()
+    configure({"spark.sql.files.maxPartitionBytes": "64"})
+    assert shuffles(ingest_plan()) == 0
 
 
 @pytest.mark.parametrize("name", ["check_sequential_values", "check_sequential_ids", "check_mutually_exclusive_ranges"])

@@ -25,6 +25,7 @@ from airshed.llm.shipping import prepare_python_tasks
 from airshed.scratch import materialize
 
 _LINES_PER_CHUNK = 1 << 16
+_REMEMBERED_KEY_BYTES = 4 << 20
 
 
 def dedup_lines(
@@ -136,18 +137,22 @@ def _hashes_by_shard(shards: int, min_chars: int, batches: Iterator[pa.RecordBat
 def _suspects(twice: Broadcast, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The suspected lines of each text.
 
-    Only the smallest id of a chunk competes for a key. The others are beaten already and carry no key,
-    so a line that is in every document sends one row per chunk to the task that decides on it.
+    Only the smallest id that the task has seen with a key competes for it. The others are beaten already and
+    carry no key, so a line that is in every document sends few rows to the task that decides on it.
     """
+    smallest = {}
     for batch in batches:
         ids = batch["doc"].field("id")
-        id_of = ids.to_pylist()
+        ranks = [(value is None, value) for value in ids.to_pylist()]
         for entries, hashes in _keyed_lines(batch["bytes"], pc.sort_indices(ids).to_pylist(), min_chars):
-            smallest, rows, keys, numbers = {}, [], [], []
+            if sum(map(len, smallest)) > _REMEMBERED_KEY_BYTES:
+                smallest.clear()
+            rows, keys, numbers = [], [], []
             for index in np.flatnonzero(twice.value.may_hold(hashes)).tolist():
                 row, key, lines = entries[index]
+                smallest[key] = min(ranks[row], smallest.get(key, ranks[row]))
                 rows.append(row)
-                keys.append(key if smallest.setdefault(key, id_of[row]) == id_of[row] else None)
+                keys.append(key if smallest[key] == ranks[row] else None)
                 numbers.append(lines)
             yield pa.record_batch(
                 {

@@ -12,9 +12,9 @@ from airshed.scratch import Workspace, materialize
 def connected_components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """For undirected edges `(src, dst)`, every `node` with its `component`, named after one of its nodes.
 
-    In each pass every node joins the lowest-ranked of itself and its neighbours, and the graph is
-    contracted. Ranks are fresh hashes, so the graph shrinks by a constant factor whatever its shape:
-    passes are logarithmic in a component's size, even for a chain, and no step adds edges.
+    In each pass every node points to the lowest-ranked of itself and its neighbours, and joins the node
+    that two such pointers lead to. Ranks are fresh hashes, so the graph shrinks by a constant factor whatever
+    its shape: passes are logarithmic in a component's size, even for a chain, and no step adds edges.
 
     The result is stored by `keep`; the files of the passes are removed.
     """
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame
     with Workspace(edges.sparkSession) as workspace:
         graph, edges_left = workspace.keep_counted(edges.select("src", "dst"))
         while edges_left or not steps:
-            steps.append(workspace.keep(_lowest_neighbours(graph, seed=len(steps))))
+            steps.append(workspace.keep(_followed_twice(_lowest_neighbours(graph, seed=len(steps)))))
             graph, edges_left = workspace.keep_counted(_contract(graph, steps[-1]))
 
         # Composing from the last, smallest step backwards keeps the joins small.
@@ -42,6 +42,11 @@ def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("lower_end.node", "lower_end.rank").alias("component"))
 
 
+def _followed_twice(pointers: DataFrame) -> DataFrame:
+    onward = lookup_join(pointers, pointers.toDF("component", "onward"), ["component"])
+    return onward.select("node", F.col("onward").alias("component"))
+
+
 def _contract(graph: DataFrame, step: DataFrame) -> DataFrame:
     relabelled = lookup_join(lookup_join(graph, step.toDF("src", "a"), ["src"]), step.toDF("dst", "b"), ["dst"])
     between = relabelled.where(F.col("a") != F.col("b"))

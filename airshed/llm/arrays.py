@@ -3,13 +3,14 @@
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 PART_CHARS = 1 << 20
 
+_LOW_BITS = 10
 _GAP = re.compile(r"\W")
 # Odd 64-bit multipliers: the golden ratio, and the two of the SplitMix64 finaliser.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -52,8 +53,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the values from each start up to the next. Trailing zeros do not count."""
     if not len(starts):
         return np.empty(0, np.uint64)
-    powers, inverses = _powers(1 << max(len(values), PART_CHARS).bit_length())
-    return mix(np.add.reduceat(values * powers[: len(values)], starts) * inverses[starts])
+    # A polynomial in the position, divided by the power at which each span starts.
+    terms = np.multiply.outer(*_power_factors(_GOLDEN, len(values))).ravel()[: len(values)]
+    terms *= values
+    high, low = _power_factors(pow(_GOLDEN, -1, 1 << 64), len(values))
+    return mix(np.add.reduceat(terms, starts) * high[starts >> _LOW_BITS] * low[starts & len(low) - 1])
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +116,7 @@ def _folding_table(digits: bool) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in (_GOLDEN, pow(_GOLDEN, -1, 1 << 64)))
+def _power_factors(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables whose products, row by row, are at least `count` consecutive powers of `base`."""
+    low = np.cumprod(np.full(1 << _LOW_BITS, base, np.uint64))
+    return np.cumprod(np.full((count >> _LOW_BITS) + 1, low[-1])), low

@@ -28,7 +28,7 @@ from airshed.scratch import materialize, unique_name
 
 MAX_WORD_BYTES = 512
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 _LONGEST_BROADCAST_WORD = 32
 _WORD_BYTES_PER_TASK = 1 << 18
 
@@ -99,14 +99,7 @@ def decode(docs: DataFrame, model: PieceModel, ids_column: str = "ids", text_col
 
     @F.arrow_udf("binary")
     def join_pieces(ids: pa.Array) -> pa.Array:
-        texts = []
-        lengths = ids.value_lengths().fill_null(0).to_numpy()
-        for rows in _chunks(lengths):
-            numbers = ids[rows].flatten().cast(pa.int64()).fill_null(-1).to_numpy().view(np.uint64)
-            data, offsets = bytes_of(surfaces.value.take(np.minimum(numbers, len(surfaces.value) - 1)))
-            texts += binary_array(data, offsets[offsets_of(lengths[rows])]).to_pylist()
-        texts = [text.removeprefix(b" ") for text in texts] if dummy_prefix else texts
-        return pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+        return _join_pieces(ids, surfaces.value, dummy_prefix)
 
     return docs.withColumn(text_column, F.make_valid_utf8(join_pieces(named(ids_column)).cast("string")))
 
@@ -187,10 +180,22 @@ class _Dictionary:
         return places.take(encoded.indices.to_numpy())
 
 
-def _chunks(sizes: np.ndarray) -> list[slice]:
+def _join_pieces(ids: pa.Array, surfaces: pa.Array, dummy_prefix: bool) -> pa.Array:
+    texts, lengths = [], ids.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    for rows in _chunks(lengths * np.dtype(np.uint64).itemsize):
+        numbers = ids[rows].flatten().cast(pa.int64()).fill_null(-1).to_numpy().view(np.uint64)
+        data, offsets = bytes_of(surfaces.take(np.minimum(numbers, len(surfaces) - 1)))
+        joined = binary_array(data, offsets[offsets_of(lengths[rows])]).to_pylist()
+        texts += (text.removeprefix(b" " * dummy_prefix) for text in joined)
+    return pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+
+def _chunks(sizes: np.ndarray) -> Iterator[slice]:
     """Runs of rows whose sizes add up to about a chunk, which bounds a task's temporary arrays."""
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // _CHUNK_BYTES)).tolist() or [0]
-    return [slice(start, end) for start, end in pairwise([*starts, len(sizes)])]
+    yield from (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
+    # Arrow would keep what the chunks have freed for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def _hashes(words: pa.Array) -> np.ndarray:

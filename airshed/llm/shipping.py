@@ -25,7 +25,7 @@ def prepare_python_tasks(spark: SparkSession) -> None:
     unless the session has chosen a size, it gets a smaller one.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "4m")
     with _SHIPPING_LOCK:
         if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             content, target = io.BytesIO(), shared_folder(spark) / _ARCHIVE

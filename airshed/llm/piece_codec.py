@@ -30,6 +30,7 @@ MAX_WORD_BYTES = 512
 
 _CHUNK_BYTES = 1 << 20
 _LONGEST_BROADCAST_WORD = 32
+_MAX_COMPRESSION = 4
 _WORD_BYTES_PER_TASK = 1 << 18
 
 
@@ -218,7 +219,12 @@ def _rare_words(dictionary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
 
 def _compress(texts: pa.Array) -> pa.Array:
     compressor = zstandard.ZstdCompressor(level=1)
-    return pa.array([compressor.compress(text.as_py()) if text.is_valid else None for text in texts], pa.binary())
+
+    def pack(text: bytes) -> bytes:
+        # Batches are sized by their bytes. Zeros cost a shuffle nothing, and keep a batch small once it is unpacked.
+        return compressor.compress(text).ljust(len(text) // _MAX_COMPRESSION, b"\0")
+
+    return pa.array([pack(text.as_py()) if text.is_valid else None for text in texts], pa.binary())
 
 
 def _decompress(packed: pa.Array) -> pa.Array:

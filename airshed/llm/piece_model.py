@@ -32,6 +32,7 @@ class PieceModel:
     @classmethod
     def load(cls, path: Path | str) -> "PieceModel":
         """Read a `.model` file of the unigram or BPE type that keeps text as it is and falls back on bytes."""
+        # Imported here, because executors need the model but not its file format.
         from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         model = ModelProto.FromString(read_vocabulary(path))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.arrays import binary_array, bytes_of, changes, find, offsets_of, span_hashes
@@ -40,6 +40,7 @@ def encode(
     id_column: str = "doc_id",
     text_column: str = "text",
     broadcast_words: int = 500_000,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Replace the text by `ids`, the array of its pieces. `broadcast_words` has no effect on the result.
 
@@ -47,6 +48,9 @@ def encode(
     bytes and not as a space, so that `decode` restores every text. A run of more than `MAX_WORD_BYTES` that has no
     safe place to cut is segmented in stretches of that length.
 
+    `with_decoded` also adds the text that `decode` gives for the ids. That is cheaper than decoding the result
+    before it is written, for which Spark would put the ids together a second time.
+
     A null text gives null and an empty one no ids. Broken UTF-8 is read as U+FFFD. Ids of documents may be null or
     repeated, and every row gets its own result.
     """
@@ -76,16 +80,22 @@ def encode(
             .agg(F.flatten(F.transform(placed, lambda word: F.array_append(word.ids, -1))))
         )
 
-    @F.arrow_udf("array<int>")
+    decoder = spark.sparkContext.broadcast(_Decoder(model))
+
+    @F.arrow_udf("ids array<int>, decoded binary")
     def assemble(packed: pa.Array, rest: pa.Array) -> pa.Array:
-        return dictionary.value.assemble(_decompress(packed), rest)
+        ids = dictionary.value.assemble(_decompress(packed), rest)
+        decoded = decoder.value.join_pieces(ids) if with_decoded else pa.nulls(len(ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     # Spark's shuffle compression is light, and the texts are nearly all that this last shuffle carries.
     key_name, packed_name = unique_name("key"), unique_name("packed")
     compressed = F.arrow_udf(_compress, "binary")(F.when(named(text_column).isNotNull(), content))
     travelling = docs.withColumns({key_name: key, packed_name: compressed}).drop(text_column)
     rows, rest_name = attach(travelling, F.col(key_name), rare_ids)
-    return rows.withColumn("ids", assemble(packed_name, rest_name)).drop(key_name, packed_name, rest_name)
+    assembled = assemble(packed_name, rest_name)
+    results = {"ids": assembled.ids} | ({text_column: _as_text(assembled.decoded)} if with_decoded else {})
+    return rows.withColumns(results).drop(key_name, packed_name, rest_name)
 
 
 def decode(docs: DataFrame, model: PieceModel, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
@@ -95,14 +105,13 @@ def decode(docs: DataFrame, model: PieceModel, ids_column: str = "ids", text_col
     nothing, and bytes that form no character become U+FFFD.
     """
     prepare_python_tasks(docs.sparkSession)
-    surfaces = docs.sparkSession.sparkContext.broadcast(pa.array([*model.surfaces(), b""], pa.large_binary()))
-    dummy_prefix = model.dummy_prefix
+    decoder = docs.sparkSession.sparkContext.broadcast(_Decoder(model))
 
     @F.arrow_udf("binary")
     def join_pieces(ids: pa.Array) -> pa.Array:
-        return _join_pieces(ids, surfaces.value, dummy_prefix)
+        return decoder.value.join_pieces(ids)
 
-    return docs.withColumn(text_column, F.make_valid_utf8(join_pieces(named(ids_column)).cast("string")))
+    return docs.withColumn(text_column, _as_text(join_pieces(named(ids_column))))
 
 
 class _Splitter:
@@ -150,7 +159,8 @@ class _Dictionary:
     def rare_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """The words that are not in the dictionary, each with its row and its place in that row."""
         for rows, words, bounds in self._splitter.words(texts):
-            rare = np.flatnonzero(self._places(words) < 0)
+            places, kinds = self._places(words)
+            rare = np.flatnonzero((places < 0).take(kinds))
             owners = np.searchsorted(bounds, rare, "right") - 1
             yield rows.start + owners, (rare - bounds[owners]).astype(np.int32), words.take(rare)
 
@@ -161,16 +171,16 @@ class _Dictionary:
             rest = rare_ids[rows].flatten().to_numpy()
             ends = np.flatnonzero(rest < 0)
             rare = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), rest[rest >= 0])
-            places = self._places(words)
-            places[places < 0] = len(self._ids) + np.arange(len(rare))
-            ids = pa.concat_arrays([self._ids, rare]).take(places)
+            places, kinds = self._places(words)
+            kinds[(places < 0).take(kinds)] = len(places) + np.arange(len(rare))
+            ids = pa.concat_arrays([self._ids.take(pa.array(places, mask=places < 0)), rare]).take(kinds)
             chunks.append(ids.values)
             lengths.append(np.diff(ids.offsets.to_numpy()[bounds]))
         offsets = offsets_of(np.concatenate(lengths))
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(chunks), mask=texts.is_null())
 
-    def _places(self, words: pa.Array) -> np.ndarray:
-        """Where each word is in the dictionary, or -1."""
+    def _places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each distinct word is in the dictionary, or -1, and which of them each of the `words` is."""
         encoded = pc.dictionary_encode(words)
         hashes = _hashes(encoded.dictionary)
         order = np.argsort(hashes)
@@ -178,17 +188,29 @@ class _Dictionary:
         same = pc.equal(self._words.take(at), encoded.dictionary.take(order[found])).to_numpy(zero_copy_only=False)
         places = np.full(len(hashes), -1)
         places[order[found[same]]] = at[same]
-        return places.take(encoded.indices.to_numpy())
+        return places, encoded.indices.to_numpy().astype(np.intp)
 
 
-def _join_pieces(ids: pa.Array, surfaces: pa.Array, dummy_prefix: bool) -> pa.Array:
-    texts, lengths = [], ids.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-    for rows in _chunks(lengths * np.dtype(np.uint64).itemsize):
-        numbers = ids[rows].flatten().cast(pa.int64()).fill_null(-1).to_numpy().view(np.uint64)
-        data, offsets = bytes_of(surfaces.take(np.minimum(numbers, len(surfaces) - 1)))
-        joined = binary_array(data, offsets[offsets_of(lengths[rows])]).to_pylist()
-        texts += (text.removeprefix(b" " * dummy_prefix) for text in joined)
-    return pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+class _Decoder:
+    """The bytes that each id stands for, and none for ids outside the vocabulary."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces = pa.array([*model.surfaces(), b""], pa.large_binary())
+        self._prefix = b" " * model.dummy_prefix
+
+    def join_pieces(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        texts, lengths = [], ids.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        for rows in _chunks(lengths * np.dtype(np.uint64).itemsize):
+            numbers = ids[rows].flatten().cast(pa.int64()).fill_null(-1).to_numpy().view(np.uint64)
+            data, offsets = bytes_of(self._surfaces.take(np.minimum(numbers, len(self._surfaces) - 1)))
+            joined = binary_array(data, offsets[offsets_of(lengths[rows])]).to_pylist()
+            texts += (text.removeprefix(self._prefix) for text in joined)
+        return pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))
 
 
 def _chunks(sizes: np.ndarray) -> Iterator[slice]:

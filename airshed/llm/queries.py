@@ -123,9 +123,9 @@ def sentencepiece(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """`docs` with `ids`, `n_tokens` and `round_trip` in place of the text, by the 32,000-piece vocabulary."""
     model = PieceModel.load(vocabulary_path(PIECE_MODEL_FILE, tokenizer_dir))
-    encoded = piece_codec.encode(docs.withColumn("text_sha256", F.sha2("text", 256)), model)
+    encoded = piece_codec.encode(docs.withColumn("text_sha256", F.sha2("text", 256)), model, with_decoded=True)
     results = {
         "n_tokens": F.coalesce(F.array_size("ids"), F.lit(0)).cast("bigint"),
         "round_trip": F.sha2("text", 256).eqNullSafe(F.col("text_sha256")),
     }
-    return piece_codec.decode(encoded, model).withColumns(results).drop("text")
+    return encoded.withColumns(results).drop("text")

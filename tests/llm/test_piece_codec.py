@@ -92,6 +92,17 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, small_data
         assert row["original"] in unlike_the_library or row["ids"] == library.encode(row["original"])
 
 
+def test_decoding_while_encoding_puts_the_ids_together_once(spark):
+    model = made_up_model(1, merges=True)
+    texts = [None, "", " ", "abc  cab é", "abc  cab é", "a▁b " * 300_000]
+    docs = with_clashing_columns(documents(spark, *texts))
+    both = piece_codec.encode(docs, model, broadcast_words=3, with_decoded=True)
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("assemble(") == 1
+    rows = sorted(both.collect(), key=lambda row: row.doc_id)
+    assert [row.text for row in rows] == texts and clashing_columns_survive(rows)
+    assert sorted(piece_codec.decode(both.drop("text"), model).collect(), key=lambda row: row.doc_id) == rows
+
+
 def test_decoding_odd_ids(spark, model):
     hello, half_a_character = model.pieces[" Hello"][0], model.byte_ids[0xC3]
     ids = frame(spark, "ids array<bigint>", None, [], [1, hello, None, -5, 10**12, hello, 2], [half_a_character])

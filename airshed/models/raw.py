@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import first_label
 from airshed.operators.merge import revised_rows_sql
-from airshed.sources.parquet import PARTITION, ByDay
+from airshed.sources.parquet import PARTITION, ByDay, with_partition
 from airshed.sources.tables import SCHEMAS
 
 # Which fetch a stored row's values came from, most significant part first. Keeping this with the
@@ -64,10 +64,12 @@ class RawTable:
     @property
     def current_rows_sql(self) -> str:
         """The query that defines `relation`. With the day in its key, a filter on days prunes both of its tables."""
-        columns = [*(column.split()[0] for column in self.stored_schema.split(", ")), PARTITION]
-        stored, revisions = (f"{{{name}}}" for name in (self.stored, self.revisions))
-        dated_revisions = f"{revisions} WHERE {PARTITION} IS NOT NULL"
-        return revised_rows_sql(stored, dated_revisions, columns, (PARTITION, *self.key), self.values, VERSION)
+        return self._revised_sql(*(f"{{{name}}}" for name in (self.stored, self.revisions)))
+
+    def revise(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
+        """What `relation` shows for some of its `stored` rows, given their `revisions`."""
+        tables = {"stored": with_partition(stored, RAW_LAYOUT), "revisions": with_partition(revisions, RAW_LAYOUT)}
+        return stored.sparkSession.sql(self._revised_sql("{stored}", "{revisions}"), **tables).drop(PARTITION)
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """Add `reject_reason`: the first constraint that a row breaks, null if it is accepted."""
@@ -75,6 +77,11 @@ class RawTable:
         too_long = [(F.length(name) > limit, f"{name}_too_long") for name, limit in self.max_lengths.items()]
         return batch.withColumn("reject_reason", first_label(missing + too_long))
 
+    def _revised_sql(self, stored: str, revisions: str) -> str:
+        columns = [*(column.split()[0] for column in self.stored_schema.split(", ")), PARTITION]
+        dated_revisions = f"{revisions} WHERE {PARTITION} IS NOT NULL"
+        return revised_rows_sql(stored, dated_revisions, columns, (PARTITION, *self.key), self.values, VERSION)
+
 
 WEATHER_HOURLY = RawTable(
     name="weather_hourly",

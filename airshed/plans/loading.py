@@ -6,7 +6,7 @@ second table, and the raw table is a view that lays the latest revision over eac
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -25,14 +25,20 @@ from airshed.models.raw import (
     VERSION_TYPES,
     RawTable,
 )
+from airshed.operators.key_filter import split_by_keys
 from airshed.operators.merge import find_changes, latest_per_key, number_rows
 from airshed.plans.increments import days_in, insert_missing
 from airshed.runtime import concurrently, small_frame
 from airshed.scratch import Workspace
-from airshed.sources.warehouse import Warehouse
+from airshed.sources.warehouse import Days, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Compaction merges the files that hold less than this share of the largest day, within these bounds.
+_SMALL_FILE_SHARE = 1 / 16
+_ALWAYS_SMALL_BYTES = 128 << 10
+_NEVER_SMALL_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class Load:
@@ -114,7 +120,8 @@ def compact(warehouse: Warehouse, table: RawTable) -> int:
     finish_stopped_load(warehouse, table)
     revised_days = days_in(warehouse.read(table.revisions), "timestamp")
     if days := {*revised_days, *warehouse.scattered_days(table.stored)}:
-        warehouse.replace_days(table.stored, warehouse.read(table.relation, days), RAW_LAYOUT, days)
+        rows = _compacted(warehouse, table, days)
+        warehouse.replace_days(table.stored, rows, replace(RAW_LAYOUT, arranged=True), days)
     if revised_days:
         _start_revisions_afresh(warehouse, table)
         warehouse.release_previous_build(table.revisions)
@@ -142,6 +149,18 @@ def describe_quarantine(warehouse: Warehouse) -> DataFrame:
     return rejects.groupBy(*rejects.columns).agg(F.count("*").alias("rejected_rows"))
 
 
+def _compacted(warehouse: Warehouse, table: RawTable, days: Days) -> DataFrame:
+    """The current rows of `days`, arranged. Only those that lie in small files or may have a revision are moved."""
+    stored, revisions = warehouse.read(table.stored, days), warehouse.read(table.revisions, days)
+    files = stored.select(day_of("timestamp").alias("day"), "_metadata.file_name", "_metadata.file_size").distinct()
+    largest_day = max((size for _, size in files.groupBy("day").sum("file_size").collect()), default=0)
+    limit = min(max(int(largest_day * _SMALL_FILE_SHARE), _ALWAYS_SMALL_BYTES), _NEVER_SMALL_BYTES)
+    in_small_file = F.col("_metadata.file_size") < limit
+    candidates, untouched = split_by_keys(stored.where(~in_small_file), revisions, table.key, "timestamp")
+    moved = table.revise(candidates.union(stored.where(in_small_file)), revisions)
+    return RAW_LAYOUT.arrange(moved).union(untouched)
+
+
 def _merge(warehouse: Warehouse, table: RawTable, survivors: DataFrame) -> Load:
     """Quarantine or upsert judged rows, one per key. Doing so again adds only what is still missing."""
     rejected = F.col("reject_reason").isNotNull()

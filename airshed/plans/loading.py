@@ -85,7 +85,7 @@ def adopt(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> None:
     else:
         concurrently(
             warehouse.spark,
-            partial(warehouse.replace, table.stored, stored, RAW_LAYOUT),
+            partial(warehouse.replace, table.stored, stored, RAW_LAYOUT.unless_scattered(stored)),
             partial(_start_revisions_afresh, warehouse, table),
         )
         warehouse.publish_view(table.relation, table.current_rows_sql)

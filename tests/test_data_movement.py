@@ -72,3 +72,23 @@ def test_writes_side_by_side_leave_the_session_as_it_was(spark, configure, wareh
     concurrently(spark, *(lambda n=n: warehouse.replace(f"marts.table_{n}", rows, layout) for n in range(2)))
     assert spark.conf.getAll == before
     assert rows_of(warehouse.read("marts.table_1")) == rows_of(rows) and len(data_files(warehouse.root)) == 80
+
+
+def test_a_reader_shuffles_only_revised_rows_even_if_no_revision_is_broadcast(configure, warehouse, history, capsys):
+    loading.adopt(warehouse, WEATHER_HOURLY, history)
+    load(warehouse, *(("03-09", f"CITY {n}") for n in range(500)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = warehouse.read(WEATHER_HOURLY.relation)
+    temperatures = rows.toArrow()["temperature"].to_pylist()
+    assert (len(temperatures), temperatures.count(7.0)) == (CITIES, 500)
+    rows.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage [^\n]*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 1_000
+
+
+def test_adopted_rows_are_shuffled_only_if_they_are_scattered(warehouse, history, rows_given_to):
+    moved = rows_given_to(type(history), "repartitionByRange")
+    loading.adopt(warehouse, WEATHER_HOURLY, history)
+    assert (moved, content(warehouse)[0][0]) == ([], CITIES)
+    scattered = history.withColumn("timestamp", F.expr("timestamp + make_dt_interval(id % 20)"))
+    assert not ByDay("timestamp").unless_scattered(scattered).arranged

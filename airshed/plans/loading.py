@@ -186,11 +186,15 @@ def _quarantine(warehouse: Warehouse, table: RawTable, rejects: DataFrame, fetch
 def _upsert(warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Sequence[date]) -> list[int]:
     if not days:
         return [0, 0]
+    on_stored_day = day_of("timestamp").isin([*{*days} & {*warehouse.days(table.stored)}])
+    maybe_known, surely_new = incoming.where(on_stored_day), incoming.where(~on_stored_day)
     stored = warehouse.read(table.stored, days).select(*table.revision_columns)
     all_versions = stored.union(warehouse.read(table.revisions, days))
+    candidates, _ = split_by_keys(all_versions, maybe_known, table.key, "timestamp")
     is_new = F.col("is_new")
     with Workspace(warehouse.spark) as workspace:
-        changes = find_changes(all_versions, incoming, table.key, VERSION)
+        changes = find_changes(candidates, maybe_known, table.key, VERSION)
+        changes = changes.union(surely_new.withColumn("is_new", F.lit(True)))
         changes, revised = workspace.keep_counted(changes, ~is_new)
 
         def add_revisions() -> int:

@@ -92,3 +92,10 @@ def test_adopted_rows_are_shuffled_only_if_they_are_scattered(warehouse, history
     assert (moved, content(warehouse)[0][0]) == ([], CITIES)
     scattered = history.withColumn("timestamp", F.expr("timestamp + make_dt_interval(id % 20)"))
     assert not ByDay("timestamp").unless_scattered(scattered).arranged
+
+
+def test_a_load_joins_only_the_rows_that_may_match(warehouse, history, rows_given_to):
+    loading.adopt(warehouse, WEATHER_HOURLY, history)
+    joined = rows_given_to(loading, "find_changes")
+    loaded = load(warehouse, ("03-09", "CITY 5"), ("03-09", "ÅBY"), ("03-10", "CITY 5"))
+    assert (loaded.inserted, loaded.revised, joined) == (2, 1, [1])

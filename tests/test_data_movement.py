@@ -99,3 +99,8 @@ def test_a_load_joins_only_the_rows_that_may_match(warehouse, history, rows_give
     joined = rows_given_to(loading, "find_changes")
     loaded = load(warehouse, ("03-09", "CITY 5"), ("03-09", "ÅBY"), ("03-10", "CITY 5"))
     assert (loaded.inserted, loaded.revised, joined) == (2, 1, [1])
+
+
+def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark, warehouse):
+    warehouse.replace("marts.keys", spark.range(CITIES).selectExpr("md5(string(id)) AS key"))
+    assert sum(path.stat().st_size for path in data_files(warehouse.root)) < 20 * CITIES

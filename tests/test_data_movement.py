@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.models.raw import WEATHER_HOURLY
-from airshed.plans import ingest, loading
+from airshed.plans import ingest, loading, reconciliation
 from airshed.runtime import concurrently
 from airshed.sources.parquet import ByDay
-from tests.samples import waiting_hour
+from tests.samples import responses, waiting_hour, weather_body
 from tests.support import data_files, frame, rows_of
 
 CITIES = 60_000
@@ -104,3 +104,11 @@ def test_a_load_joins_only_the_rows_that_may_match(warehouse, history, rows_give
 def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark, warehouse):
     warehouse.replace("marts.keys", spark.range(CITIES).selectExpr("md5(string(id)) AS key"))
     assert sum(path.stat().st_size for path in data_files(warehouse.root)) < 20 * CITIES
+
+
+def test_a_reconciliation_joins_only_the_stored_rows_that_may_match(spark, history, rows_given_to):
+    joined = rows_given_to(reconciliation, "lookup_join")
+    hours = responses(spark, weather_body(["2024-03-09T00:00", "2024-03-09T01:00"], [7, 8]), city="CITY 5")
+    outcomes = reconciliation.reconcile_load(hours, responses(spark), history, frame(spark, "air_quality"))
+    assert rows_of(outcomes, "outcome", "items") == [("inserted", 1), ("revised", 1)]
+    assert sorted(joined) == [0, 1]

@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airshed.llm import substring_dedup
 from airshed.llm.substring_dedup import remove_repeats
 from airshed.llm.suffix_array import common_prefixes, suffix_array
+from airshed.operators.joins import lookup_join
 from tests.llm.support import clashing_columns_survive, documents, prose, with_clashing_columns
 
 FEW_BYTES = st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 9, b"\0" * 20]), max_size=40).map(b"".join)
@@ -82,6 +84,21 @@ def test_a_passage_in_very_many_contexts_is_split_over_shards(spark):
     assert_matches_brute_force(documents(spark, *texts, texts[0]), 60, shard_bytes=300)
 
 
+def test_near_copies_get_each_repeat_in_one_piece(spark, monkeypatch):
+    pieces = []
+
+    def counting_join(rows, lookup, keys, how="left"):
+        if keys == ["digest"]:
+            pieces.extend(Counter(bytes(row[0]) for row in lookup.collect()).values())
+        return lookup_join(rows, lookup, keys, how)
+
+    monkeypatch.setattr(substring_dedup, "lookup_join", counting_join)
+    text = prose(0, 40)
+    near_copies = [f"{text[:at]}#{text[at:]}" for at in range(0, len(text), 7)]
+    assert_matches_brute_force(documents(spark, *near_copies), 60, shard_bytes=600)
+    assert max(pieces) == 1
+
+
 def test_short_repeats_over_a_tiny_alphabet(spark):
     dice = random.Random(2)
     assert_matches_brute_force(documents(spark, *("".join(dice.choices("a\0é", k=n)) for n in range(60))), 11)

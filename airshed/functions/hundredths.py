@@ -28,6 +28,15 @@ def to_hundredths(number: ColumnOrName) -> Column:
     return F.when(needs_no_rounding, nearest.cast("bigint")).otherwise(rounded.cast("bigint"))
 
 
+def round_to_hundredths(number: ColumnOrName) -> Column:
+    """`round(number, 2)` of a double, without the detour through text where it has two places at most."""
+    number = as_column(number)
+    nearest = F.rint(number * 100)
+    needs_no_rounding = (F.abs(nearest) < _HALF_OF_THE_DIGITS) & (nearest / 100 == number)
+    # Adding zero turns -0.0 into 0.0, as rounding does.
+    return F.when(needs_no_rounding, number + 0.0).otherwise(F.round(number, 2))
+
+
 def from_hundredths(hundredths: ColumnOrName, decimal_type: str = MEASURE_TYPE) -> Column:
     """A whole number of hundredths as a two-place decimal."""
     return (as_column(hundredths) * F.lit(Decimal("0.01"))).cast(decimal_type)

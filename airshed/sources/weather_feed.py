@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.hundredths import round_to_hundredths
 from airshed.functions.numbers import parse_number
 from airshed.functions.times import ISO_MINUTES, parse_time
 from airshed.sources.responses import answered, parse_responses
@@ -70,7 +71,7 @@ def clean_hours(hours: DataFrame, default_city: str = DEFAULT_CITY) -> DataFrame
         "position",
         "fetched_at",
         timestamp.alias("timestamp"),
-        *(F.round(measure, 2).alias(measure) for measure in WEATHER_MEASURES),
+        *(round_to_hundredths(measure).alias(measure) for measure in WEATHER_MEASURES),
         F.coalesce("city", F.lit(default_city)).alias("city"),
         F.when(timestamp.isNull(), F.col("time")).alias("unreadable_time"),
     )

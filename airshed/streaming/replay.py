@@ -10,10 +10,11 @@ from airshed.sources.files import StoragePath
 def replay(table: DataFrame, folder: str, batches: int) -> DataFrame:
     """Land all rows of `table`, unchanged, in the new folder `folder`, and stream them from there.
 
-    The stream arrives in about `batches` batches. A large table lands as many files, so each batch
-    is as parallel as the table's own scan. Nothing is shuffled.
+    The stream arrives in about `batches` batches. A large table lands as at least a file per core and
+    batch, because a file of one row group is read by one task however it is split. Nothing is shuffled.
     """
     spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+    tasks = min(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism) or 1
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * tasks))).parquet(folder)
     files_per_batch = max(1, round(len(StoragePath(spark, folder).children()) / batches))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -156,3 +156,10 @@ def test_distances_need_both_positions_and_a_known_unit(spark):
     assert evaluate(spark, geo.great_circle_distance(zero, zero, unknown, zero)) is None
     with pytest.raises(ValueError, match="unit"):
         geo.great_circle_distance(zero, zero, zero, zero, "furlong")
+
+
+def test_rounding_to_hundredths_gives_what_spark_rounds_to(spark):
+    odd = frame(spark, "x double", None, -0.0, -0.001, 1.005, 1e7, 1e17, 1e308, 5e-324, math.inf, math.nan)
+    values = odd.union(spark.range(-50_000, 50_000).selectExpr("explode(array(id / 1000, id * 199.99d))"))
+    ours, exact = hundredths.round_to_hundredths("x").cast("string"), F.round("x", 2).cast("string")
+    assert values.where(~ours.eqNullSafe(exact)).isEmpty()

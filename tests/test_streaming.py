@@ -137,6 +137,12 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, s
     assert sorted(sum(batches, [])) == values_of(table, "record_id")
 
 
+def test_every_batch_of_a_replay_has_a_file_for_each_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    replay(spark.range(0, 30 * cores, 1, cores), str(tmp_path / "landing"), batches=3)
+    assert len(data_files(tmp_path / "landing")) == 3 * cores
+
+
 def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, warehouse, tmp_path):
     before, seen = spark.conf.getAll, []
     (tmp_path / "landing").mkdir()

@@ -89,7 +89,7 @@ def _outcomes(
 def _compared(table: RawTable, winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winners whose key is stored, with their `step`. Stored rows that cannot match one are not shuffled."""
     values = F.struct(*table.values)
-    candidates, _ = split_by_keys(stored, winners, table.key, "timestamp")
+    candidates, _ = split_by_keys(stored.select(*table.key, *table.values), winners, table.key, "timestamp")
     incoming = winners.select(*table.key, "fetched_at", values.alias("incoming"))
     step = F.when(F.bool_and(values == F.col("incoming")), "unchanged").otherwise("revised")
     matched = lookup_join(candidates, incoming, table.key, "inner")

Count stored rows at the daily run's gate

Symptom: daily_run laid all revisions over both raw tables only to learn how many rows they hold.
Evidence: At 10 times sf0.1 the gate read 21.3M rows in 8 scans and 13 stages, and shuffled 53 MB, to count 9.9M rows.
Fix: A revision never adds or removes a row, so the gate counts the stored tables, each once and in full, with no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3172 -> 2283 s, shuffle 7.71 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 5.41 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 14139 -> 9806 s, shuffle 49.88 -> 45.68 GB, spill 5.25 -> 5.91 GB, read 49.35 -> 35.10 GB, longest task 141 -> 101 s, peak JVM execution memory of a task 839 -> 1141 MB; with hot keys, at 1 GB of input CPU 2658 -> 2646 s, shuffle 7.24 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.33 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -72,7 +72,8 @@ def daily_run(
             _stage("ingest_aqi")(lambda: ingest_aqi(warehouse, aqi_payloads, run_time)),
         )
         with _stage("row_count_gate"):
-            enforce_row_counts({table.name: warehouse.read(table.relation) for table in RAW_TABLES}, min_rows)
+            # Revisions neither add nor remove rows, so the count need not lay them over the stored ones.
+            enforce_row_counts({table.name: warehouse.read(table.stored) for table in RAW_TABLES}, min_rows)
         days = {*weather.days, *aqi.days} if incremental else None
         return Run(weather, aqi, _publish_and_check(warehouse, run_time, days))
 

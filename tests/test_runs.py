@@ -13,7 +13,7 @@ from airshed.plans.ingest import ingest_weather_rows
 from airshed.plans.loading import adopt
 from airshed.sources.warehouse import Warehouse
 from tests.samples import aqi_body, reading, responses, stored_hour, waiting_hour, weather_body
-from tests.support import at, data_files, frame, reopened, rows_of, values_of
+from tests.support import at, data_files, frame, plan_of, reopened, rows_of, values_of
 
 
 def stock(warehouse):
@@ -107,6 +107,22 @@ def test_the_gate_stops_a_run_before_any_model(spark, warehouse):
     assert not any(map(warehouse.exists, layers.MODEL_RELATIONS))
 
 
+def test_the_gate_counts_every_current_row_in_one_scan_of_each_table(spark, warehouse, monkeypatch):
+    def watched(tables, min_rows):
+        plans.extend(map(plan_of, tables.values()))
+        enforce(tables, min_rows)
+
+    plans, enforce = [], runs.enforce_row_counts
+    monkeypatch.setattr(runs, "enforce_row_counts", watched)
+    revised, undated = stored_hour(1, "03-10 02:00", 1.0), (3, None, "ÅBY", 1.0, None, None, None, None)
+    hours = [revised, revised, stored_hour(2, "03-10 02:00", None, city=None), undated]
+    adopt(warehouse, WEATHER_HOURLY, frame(spark, "weather_hourly", *hours))
+    with pytest.raises(runs.StageFailed, match="weather_hourly has 4 rows, the minimum is 5; air_quality has 1 rows"):
+        runs.daily_run(warehouse, *feeds(spark), min_rows=5)
+    assert values_of(warehouse.read(WEATHER_HOURLY.relation), "temperature") == [None, 1, 16, 16]
+    assert [(plan.count("FileScan"), "Join" in plan) for plan in plans] == [(1, False)] * 2
+
+
 def test_a_failed_check_holds_back_no_data_and_a_second_run_changes_nothing(spark, warehouse):
     run = runs.bootstrap_run(warehouse, *feeds(spark, humidity=140))
     assert run.report.verdict == "error"

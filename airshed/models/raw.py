@@ -16,7 +16,7 @@ from airshed.sources.tables import SCHEMAS
 VERSION_TYPES = {"fetched_at": "timestamp_ntz", "source_id": "bigint", "source_position": "int"}
 VERSION = tuple(VERSION_TYPES)
 
-RAW_LAYOUT = ByDay("timestamp", cluster_by=("city", "id"))
+RAW_LAYOUT = ByDay("timestamp", cluster_by=("city", "id"), numbered=True)
 REVISIONS_LAYOUT = ByDay("timestamp")
 QUARANTINE_LAYOUT = ByDay("fetched_at")
 

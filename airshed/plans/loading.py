@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,8 @@ from airshed.operators.merge import find_changes, latest_per_key, number_rows
 from airshed.plans.increments import days_in, insert_missing
 from airshed.runtime import concurrently, small_frame
 from airshed.scratch import Workspace
+from airshed.sources.files import StoragePath
+from airshed.sources.parquet import write_parts
 from airshed.sources.warehouse import Days, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,10 @@ _SMALL_FILE_SHARE = 1 / 16
 _ALWAYS_SMALL_BYTES = 128 << 10
 _NEVER_SMALL_BYTES = 32 << 20
 
+# A pending batch lies in three parts, so that each step of its load opens only the rows that it needs.
+_PART = "part"
+_REJECTED, _MAYBE_KNOWN, _SURELY_NEW = "rejected", "maybe_known", "surely_new"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -65,8 +71,7 @@ def finish_stopped_load(warehouse: Warehouse, table: RawTable) -> None:
     """Merge the rest of a batch whose load was stopped, so that nothing is built on half of it."""
     for part in (table.stored, table.revisions):
         warehouse.resume(part)
-    read = warehouse.spark.read
-    warehouse.pending(table.relation).finish(lambda copy: _merge(warehouse, table, read.parquet(str(copy))))
+    warehouse.pending(table.relation).finish(partial(_merge_again, warehouse, table))
 
 
 def adopt(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> None:
@@ -106,9 +111,11 @@ def load(warehouse: Warehouse, table: RawTable, batch: DataFrame, run_time: date
     judged = table.judge(batch.select(*table.key, *table.values, *VERSION, *notes))
     # Rejects are told apart by version too: they lose only their copies and never outrank a good row.
     own_version = F.when(F.col("reject_reason").isNotNull(), F.struct(*VERSION))
-    survivors = latest_per_key(judged, [*table.key, own_version], VERSION)
-    with warehouse.pending(table.relation).holding(lambda copy: survivors.write.parquet(str(copy))) as copy:
-        return _merge(warehouse, table, warehouse.spark.read.schema(survivors.schema).parquet(str(copy)))
+    survivors = _with_part(warehouse, table, latest_per_key(judged, [*table.key, own_version], VERSION))
+    summary = Observation()
+    write_copy = partial(write_parts, survivors.observe(summary, *_batch_summary()), _PART)
+    with warehouse.pending(table.relation).holding(write_copy) as copy:
+        return _merge(warehouse, table, warehouse.spark.read.schema(survivors.schema).parquet(str(copy)), **summary.get)
 
 
 def compact(warehouse: Warehouse, table: RawTable) -> int:
@@ -161,18 +168,49 @@ def _compacted(warehouse: Warehouse, table: RawTable, days: Days) -> DataFrame:
     return RAW_LAYOUT.arrange(moved).union(untouched)
 
 
-def _merge(warehouse: Warehouse, table: RawTable, survivors: DataFrame) -> Load:
-    """Quarantine or upsert judged rows, one per key. Doing so again adds only what is still missing."""
+def _with_part(warehouse: Warehouse, table: RawTable, judged: DataFrame) -> DataFrame:
+    """Tell each row its part of the batch. A key can only be known if the table has files for its day."""
+    rejected = F.col("reject_reason").isNotNull()
+    on_stored_day = day_of("timestamp").isin([day for day in warehouse.days(table.stored) if day])
+    part = F.when(rejected, _REJECTED).when(on_stored_day, _MAYBE_KNOWN).otherwise(_SURELY_NEW)
+    return judged.withColumn(_PART, part)
+
+
+def _batch_summary() -> list[Column]:
+    """The aggregates that `_merge` needs of a batch. They are bounded by the calendar, not by the rows."""
     rejected = F.col("reject_reason").isNotNull()
-    rejects, reject_days, days = survivors.agg(
-        F.count_if(rejected),
-        F.collect_set(F.when(rejected, day_of("fetched_at"))),
-        F.collect_set(F.when(~rejected, day_of("timestamp"))),
-    ).first()
+    return [
+        F.count_if(rejected).alias("rejects"),
+        F.collect_set(F.when(rejected, day_of("fetched_at"))).alias("reject_days"),
+        F.collect_set(F.when(~rejected, day_of("timestamp"))).alias("days"),
+    ]
+
+
+def _merge_again(warehouse: Warehouse, table: RawTable, copy: StoragePath) -> None:
+    """Merge the batch of a stopped load. It is parted anew, since that load may have stored its new days."""
+    if copy.children():
+        survivors = _with_part(warehouse, table, warehouse.spark.read.parquet(str(copy)))
+        _merge(warehouse, table, survivors, **survivors.agg(*_batch_summary()).first().asDict())
+
+
+def _merge(
+    warehouse: Warehouse,
+    table: RawTable,
+    survivors: DataFrame,
+    rejects: int,
+    reject_days: Sequence[date],
+    days: Sequence[date],
+) -> Load:
+    """Quarantine or upsert judged rows, one per key. Doing so again adds only what is still missing."""
+
+    def part(name: str, *unused: str) -> DataFrame:
+        return survivors.where(F.col(_PART) == name).drop(_PART, *unused)
+
+    maybe_known, surely_new = (part(name, "reject_reason", "unreadable_time") for name in (_MAYBE_KNOWN, _SURELY_NEW))
     _, (inserted, revised) = concurrently(
         warehouse.spark,
-        lambda: _quarantine(warehouse, table, survivors.where(rejected).drop("created_at"), reject_days),
-        lambda: _upsert(warehouse, table, survivors.where(~rejected).drop("reject_reason", "unreadable_time"), days),
+        lambda: _quarantine(warehouse, table, part(_REJECTED, "created_at"), reject_days),
+        lambda: _upsert(warehouse, table, maybe_known, surely_new, days),
     )
     logger.info("%s: %d rows inserted, %d revised, %d rejected", table.relation, inserted, revised, rejects)
     return Load(inserted, revised, rejects, sorted(days))
@@ -183,18 +221,17 @@ def _quarantine(warehouse: Warehouse, table: RawTable, rejects: DataFrame, fetch
         insert_missing(warehouse, table.quarantine, rejects, [*table.key, *VERSION], QUARANTINE_LAYOUT, fetch_days)
 
 
-def _upsert(warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Sequence[date]) -> list[int]:
+def _upsert(
+    warehouse: Warehouse, table: RawTable, maybe_known: DataFrame, surely_new: DataFrame, days: Sequence[date]
+) -> list[int]:
     if not days:
         return [0, 0]
-    on_stored_day = day_of("timestamp").isin([*{*days} & {*warehouse.days(table.stored)}])
-    maybe_known, surely_new = incoming.where(on_stored_day), incoming.where(~on_stored_day)
     stored = warehouse.read(table.stored, days).select(*table.revision_columns)
     all_versions = stored.union(warehouse.read(table.revisions, days))
     candidates, _ = split_by_keys(all_versions, maybe_known, table.key, "timestamp")
     is_new = F.col("is_new")
     with Workspace(warehouse.spark) as workspace:
         changes = find_changes(candidates, maybe_known, table.key, VERSION)
-        changes = changes.union(surely_new.withColumn("is_new", F.lit(True)))
         changes, revised = workspace.keep_counted(changes, ~is_new)
 
         def add_revisions() -> int:
@@ -203,7 +240,7 @@ def _upsert(warehouse: Warehouse, table: RawTable, incoming: DataFrame, days: Se
                 warehouse.append(table.revisions, rows, REVISIONS_LAYOUT)
             return revised
 
-        add_rows = partial(insert_rows, warehouse, table, changes.where(is_new))
+        add_rows = partial(insert_rows, warehouse, table, changes.where(is_new).drop("is_new").union(surely_new))
         return concurrently(warehouse.spark, add_rows, add_revisions)
 
 

@@ -5,6 +5,7 @@ The folder is the truth: on first use, and after every write, the catalog is bro
 it. So no metastore is needed. A table must have only one writer at a time.
 """
 
+import dataclasses
 import re
 import threading
 from collections.abc import Collection, Iterator
@@ -12,7 +13,7 @@ from contextlib import contextmanager
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,7 @@ Days = Collection[date | None]
 
 _RELATION = re.compile(r"\{(\w+\.\w+)\}")
 _SHOWS = "airshed.shows"
+_LAST_ID = "_LAST_ID"
 
 
 class UnknownRelation(LookupError):
@@ -130,7 +132,10 @@ class Warehouse:
         if files.exists() and bool(layout) != bool(files.days()):
             raise ValueError(f"{name} is stored {'whole' if layout else 'by day'}, and has to stay so")
         files.finish_pending()
-        files.rebuild(rows, layout)
+        if layout and layout.numbered:
+            _rebuild_numbered(files, rows, layout)
+        else:
+            files.rebuild(rows, layout)
         self._own_builds.add((self.sql_name(name), files.build))
         self._register_files(name, files, with_partition(rows, layout).schema)
 
@@ -165,10 +170,10 @@ class Warehouse:
     def reserve_ids(self, name: str, count: int) -> int:
         """Set aside `count` values of the table's `id` column and return the one before the first.
 
-        The last id given out is noted beside the table's files, so each build is scanned for it only
+        The last id given out is noted beside the table's files, so each build is scanned for it at most
         once. As with a database sequence, ids that were reserved but not used leave a hole.
         """
-        note = self._stored_files(name).folder / "_LAST_ID"
+        note = self._stored_files(name).folder / _LAST_ID
         last = int(note.read_text() or self.read(name).agg(F.max("id")).first()[0] or 0)
         note.write_bytes(b"%d" % (last + count))
         return last
@@ -277,6 +282,14 @@ def split_name(name: str) -> tuple[str, str]:
     return parts[0], parts[1]
 
 
+def _rebuild_numbered(files: ParquetTable, rows: DataFrame, layout: ByDay) -> None:
+    """Rebuild a table and note its greatest id. The write itself finds it, which spares a scan."""
+    ids = Observation()
+    arranged = layout.arrange(rows).observe(ids, F.max("id").alias("last"))
+    files.rebuild(arranged, dataclasses.replace(layout, arranged=True))
+    (files.folder / _LAST_ID).write_bytes(b"%d" % (ids.get["last"] or 0))
+
+
 def _as_day(partition: str) -> date | None:
     return None if partition == NO_DAY else date.fromisoformat(partition)
 

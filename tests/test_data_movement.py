@@ -1,6 +1,7 @@
 """How many rows and bytes the warehouse's jobs shuffle and write."""
 
 import re
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from airshed.plans import ingest, loading, reconciliation
 from airshed.runtime import concurrently
 from airshed.sources.parquet import ByDay
 from tests.samples import responses, waiting_hour, weather_body
-from tests.support import data_files, frame, rows_of
+from tests.support import data_files, frame, rows_of, stored_rows
 
 CITIES = 60_000
 
@@ -101,6 +102,32 @@ def test_a_load_joins_only_the_rows_that_may_match(warehouse, history, rows_give
     assert (loaded.inserted, loaded.revised, joined) == (2, 1, [1])
 
 
+def test_each_step_of_a_load_opens_only_its_own_part_of_the_batch(warehouse, history, monkeypatch):
+    def watch(name, position):
+        def watched(*arguments):
+            files = arguments[position].select(F.input_file_name()).distinct().collect()
+            opened[name] = stored_rows(unquote(urlparse(file).path) for (file,) in files)
+            return original(*arguments)
+
+        original = getattr(loading, name)
+        monkeypatch.setattr(loading, name, watched)
+
+    loading.adopt(warehouse, WEATHER_HOURLY, history)
+    opened = {}
+    watch("insert_missing", 2)
+    watch("find_changes", 1)
+    loaded = load(warehouse, ("03-09", "CITY 5"), ("03-09", "ÅBY"), ("03-10", "CITY 5"), ("03-09", None))
+    assert (loaded.inserted, loaded.revised, loaded.rejected) == (2, 1, 1)
+    assert opened == {"insert_missing": 1, "find_changes": 2}
+
+
+@pytest.mark.parametrize(("ids", "last"), [("id", CITIES - 1), ("nullif(id % 3, 0)", 2), ("bigint(null)", 0)])
+def test_the_last_id_of_a_raw_table_is_known_without_reading_it(warehouse, history, monkeypatch, ids, last):
+    loading.adopt(warehouse, WEATHER_HOURLY, history.withColumn("id", F.expr(ids)))
+    monkeypatch.setattr(warehouse, "read", lambda name: pytest.fail(f"{name} was read"))
+    assert warehouse.reserve_ids(WEATHER_HOURLY.stored, 1) == last
+
+
 def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark, warehouse):
     warehouse.replace("marts.keys", spark.range(CITIES).selectExpr("md5(string(id)) AS key"))
     assert sum(path.stat().st_size for path in data_files(warehouse.root)) < 20 * CITIES

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airshed.models.raw import AIR_QUALITY, WEATHER_HOURLY
-from airshed.plans import ingest
+from airshed.plans import ingest, loading
 from airshed.plans.folder_ingest import UNREADABLE_BODIES, ingest_folder
 from airshed.plans.loading import Load, adopt, compact
 from airshed.plans.reconciliation import reconcile_load
@@ -133,6 +133,24 @@ def test_the_quarantine_keeps_an_unreadable_time_as_it_was_sent(spark, warehouse
     assert rows_of(quarantined, "reject_reason", "unreadable_time") == [("null_timestamp", "2024-02-30T02:00")]
 
 
+def test_stopped_loads_of_odd_and_empty_batches_are_completed_without_doubling_a_row(warehouse, monkeypatch):
+    def killed_at_the_end(*arguments):
+        upsert(*arguments)
+        raise SystemError("killed")
+
+    upsert = loading._upsert
+    store(warehouse, *[stored_hour(1, "03-09", 1.0)] * 2, (2, None, "ÅBY", 1.0, None, None, None, None))
+    hours = [waiting_hour(n, "03-15", time, 7.0) for n, time in enumerate(["03-09", "03-10", None])]
+    for batch in (hours * 2, []):
+        with monkeypatch.context() as patch, pytest.raises(SystemError):
+            patch.setattr(loading, "_upsert", killed_at_the_end)
+            load(warehouse, *batch)
+        loading.finish_stopped_load(warehouse := reopened(warehouse), WEATHER_HOURLY)
+        assert not warehouse.pending(WEATHER_HOURLY.relation).unfinished()
+    assert weather(warehouse, "id", "temperature") == [(1, 7.0), (1, 7.0), (2, 1.0), (3, 7.0)]
+    assert values_of(warehouse.read(WEATHER_HOURLY.quarantine), "reject_reason") == ["null_timestamp"]
+
+
 def revised_twice(warehouse):
     """Three stored rows, of which two share a key that was revised twice, and an inserted one."""
     store(warehouse, stored_hour(1, "03-08", 1.0), stored_hour(2, "03-09", 1.0), stored_hour(3, "03-09", 1.0))

@@ -67,9 +67,13 @@ class RawTable:
         return self._revised_sql(*(f"{{{name}}}" for name in (self.stored, self.revisions)))
 
     def revise(self, stored: DataFrame, revisions: DataFrame) -> DataFrame:
-        """What `relation` shows for some of its `stored` rows, given their `revisions`."""
+        """What `relation` shows for some of its `stored` rows, given their `revisions`.
+
+        All of them are joined, so leave out those that cannot have a revision.
+        """
         tables = {"stored": with_partition(stored, RAW_LAYOUT), "revisions": with_partition(revisions, RAW_LAYOUT)}
-        return stored.sparkSession.sql(self._revised_sql("{stored}", "{revisions}"), **tables).drop(PARTITION)
+        query = self._revised_sql("{stored}", "{revisions}", narrowed=True)
+        return stored.sparkSession.sql(query, **tables).drop(PARTITION)
 
     def judge(self, batch: DataFrame) -> DataFrame:
         """Add `reject_reason`: the first constraint that a row breaks, null if it is accepted."""
@@ -77,10 +81,11 @@ class RawTable:
         too_long = [(F.length(name) > limit, f"{name}_too_long") for name, limit in self.max_lengths.items()]
         return batch.withColumn("reject_reason", first_label(missing + too_long))
 
-    def _revised_sql(self, stored: str, revisions: str) -> str:
+    def _revised_sql(self, stored: str, revisions: str, narrowed: bool = False) -> str:
         columns = [*(column.split()[0] for column in self.stored_schema.split(", ")), PARTITION]
         dated_revisions = f"{revisions} WHERE {PARTITION} IS NOT NULL"
-        return revised_rows_sql(stored, dated_revisions, columns, (PARTITION, *self.key), self.values, VERSION)
+        key = (PARTITION, *self.key)
+        return revised_rows_sql(stored, dated_revisions, columns, key, self.values, VERSION, narrowed)
 
 
 WEATHER_HOURLY = RawTable(

@@ -58,15 +58,17 @@ def revised_rows_sql(
     key: Sequence[str],
     values: Sequence[str],
     version: Sequence[str],
+    narrowed: bool = False,
 ) -> str:
     """SQL, as a view needs it, for the `columns` of `stored` with each key's latest revision laid over them.
 
     A revision overwrites `values` and `version`, even with nulls, if its version is the greater one. No
     stored row is lost, even if its key repeats. A filter on the first key column, which revisions must
     have filled, reaches both tables. That column is a day or has as few values. Stored rows that cannot
-    have a revision bypass the join. Few revisions are broadcast; with many, hot keys are split.
+    have a revision bypass the join, unless the caller has `narrowed` them away already. Few revisions are
+    broadcast; with many, hot keys are split.
     """
-    candidates, untouched = split_by_keys_sql(stored, revisions, key, key[0])
+    candidates, untouched = (stored, None) if narrowed else split_by_keys_sql(stored, revisions, key, key[0])
     keys, newest_first = ", ".join(key), ", ".join(f"{name} DESC" for name in version)
     rank = f"row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first})"
     latest = f"SELECT * FROM (SELECT *, {rank} AS rank FROM {revisions}) WHERE rank = 1"
@@ -77,10 +79,8 @@ def revised_rows_sql(
         f"if(r.rank = 1, r.{name}, s.{name}) AS {name}" if name in (*values, *version) else f"s.{name}"
         for name in columns
     )
-    return (
-        f"SELECT {', '.join(shown)} FROM {candidates} s LEFT JOIN ({latest}) r ON {same_key} AND {newer} > {older} "
-        f"UNION ALL SELECT {', '.join(columns)} FROM {untouched}"
-    )
+    joined = f"SELECT {', '.join(shown)} FROM {candidates} s LEFT JOIN ({latest}) r ON {same_key} AND {newer} > {older}"
+    return joined if narrowed else f"{joined} UNION ALL SELECT {', '.join(columns)} FROM {untouched}"
 
 
 def number_rows(df: DataFrame, name: str, workspace: Workspace) -> tuple[DataFrame, int]:

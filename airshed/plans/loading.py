@@ -159,13 +159,12 @@ def describe_quarantine(warehouse: Warehouse) -> DataFrame:
 def _compacted(warehouse: Warehouse, table: RawTable, days: Days) -> DataFrame:
     """The current rows of `days`, arranged. Only those that lie in small files or may have a revision are moved."""
     stored, revisions = warehouse.read(table.stored, days), warehouse.read(table.revisions, days)
-    files = stored.select(day_of("timestamp").alias("day"), "_metadata.file_name", "_metadata.file_size").distinct()
-    largest_day = max((size for _, size in files.groupBy("day").sum("file_size").collect()), default=0)
+    largest_day = max(warehouse.day_sizes(table.stored, days), default=0)
     limit = min(max(int(largest_day * _SMALL_FILE_SHARE), _ALWAYS_SMALL_BYTES), _NEVER_SMALL_BYTES)
-    in_small_file = F.col("_metadata.file_size") < limit
-    candidates, untouched = split_by_keys(stored.where(~in_small_file), revisions, table.key, "timestamp")
-    moved = table.revise(candidates.union(stored.where(in_small_file)), revisions)
-    return RAW_LAYOUT.arrange(moved).union(untouched)
+    candidates, untouched = split_by_keys(stored.select("*", "_metadata.file_size"), revisions, table.key, "timestamp")
+    in_small_file = F.col("file_size") < limit
+    moved = table.revise(candidates, revisions).union(untouched.where(in_small_file).drop("file_size"))
+    return RAW_LAYOUT.arrange(moved).union(untouched.where(~in_small_file).drop("file_size"))
 
 
 def _with_part(warehouse: Warehouse, table: RawTable, judged: DataFrame) -> DataFrame:

@@ -167,6 +167,10 @@ class Warehouse:
         """The days of a table that have been added to since they were last written in one piece."""
         return list(map(_as_day, self._stored_files(name).scattered_days()))
 
+    def day_sizes(self, name: str, days: Days) -> list[int]:
+        """The bytes of each of `days` for which a table has files. No data file is opened."""
+        return [folder.size() for day, folder in self._stored_files(name).days().items() if _as_day(day) in days]
+
     def reserve_ids(self, name: str, count: int) -> int:
         """Set aside `count` values of the table's `id` column and return the one before the first.
 

@@ -11,7 +11,7 @@ from airshed.plans import ingest, loading, reconciliation
 from airshed.runtime import concurrently
 from airshed.sources.parquet import ByDay
 from tests.samples import responses, waiting_hour, weather_body
-from tests.support import data_files, frame, rows_of, stored_rows
+from tests.support import data_files, frame, plan_of, rows_of, stored_rows
 
 CITIES = 60_000
 
@@ -65,6 +65,18 @@ def test_compaction_moves_only_revised_rows_and_those_of_small_files(configure,
     assert loading.compact(warehouse, WEATHER_HOURLY) == 0
 
 
+def test_compaction_splits_the_stored_rows_once_and_runs_no_job_for_file_sizes(spark, warehouse, history):
+    loading.adopt(warehouse, WEATHER_HOURLY, history)
+    days = load(warehouse, ("03-09", "CITY 5"), ("03-09", "ÅBY")).days
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    plan = plan_of(loading._compacted(warehouse, WEATHER_HOURLY, days))
+    assert (len(re.findall(r"FileScan parquet \S*stored\.", plan)), plan.count("LeftSemi")) == (3, 1)
+    assert max(jobs()) == last_job
+    stored_bytes = sum(path.stat().st_size for path in data_files(warehouse.root / "stored"))
+    assert warehouse.day_sizes(WEATHER_HOURLY.stored, days) == [stored_bytes]
+
+
 @pytest.mark.parametrize("settings", [{}, {"spark.sql.maxConcurrentOutputFileWriters": 2}])
 def test_writes_side_by_side_leave_the_session_as_it_was(spark, configure, warehouse, settings):
     configure(settings)

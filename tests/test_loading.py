@@ -173,6 +173,15 @@ def test_compaction_stores_each_row_once_and_changes_none(warehouse):
     assert (weather(warehouse), data_files(warehouse.root)) == (rows, files)
 
 
+def test_compaction_keeps_null_keys_and_repeated_ids(spark, warehouse):
+    undated = (3, None, "ÅBY", "Mill", "PM25", 1.0, None, None)
+    stored = [reading(1, "03-10", 1.0), reading(2, "03-10", None, station=None), undated]
+    adopt(warehouse, AIR_QUALITY, frame(spark, "air_quality", *stored, *stored))
+    ingest.ingest_aqi_records(warehouse, frame(spark, "aqi_records", record(1, "03-15", "03-10", 5.0)))
+    assert compact(warehouse, AIR_QUALITY) == 1
+    assert rows_of(warehouse.read(AIR_QUALITY.stored), "id", "value") == ordered([(1, 5.0), (2, None), (3, 1.0)] * 2)
+
+
 def test_a_stopped_compaction_leaves_the_same_rows(warehouse, monkeypatch):
     def killed_with_a_day_half_written(*_):
         next(path for path in data_files(warehouse.root / "stored") if "03-09" in path.parent.name).unlink()
